@@ -11,6 +11,7 @@ from starmart.model import AMOUNT, REVENUE
 
 # A number in a feed: no plus sign, exponent, separators or padding.
 NUMBER_PATTERN = r"\A-?[0-9]{1,12}(\.[0-9]{1,6})?\z"
+WHOLE_NUMBER_PATTERN = r"\A-?[0-9]{1,12}(\.0{1,6})?\z"
 NUMBER = DecimalType(18, 6)
 
 # Just wide enough for any storable price and discount at full precision, which keeps their
@@ -28,6 +29,12 @@ def parse_number(text: ColumnOrName) -> Column:
     return F.when(is_number(text), as_column(text).try_cast(NUMBER))
 
 
+def parse_whole_number(text: ColumnOrName) -> Column:
+    """Text such as 3 or 3.0 as an integer, null if it is no number or has a fraction."""
+    digits = F.substring_index(text, ".", 1)
+    return F.when(as_column(text).rlike(WHOLE_NUMBER_PATTERN), digits.try_cast("bigint"))
+
+
 def gross_amount(quantity: ColumnOrName, price: ColumnOrName) -> Column:
     """Quantity times price, to the cent; null if an amount column cannot hold it."""
     return _line_value(quantity, price).try_cast(AMOUNT)

@@ -55,6 +55,15 @@ def align_to(rows: DataFrame, schema: StructType) -> DataFrame:
     return rows.select([aligned(field.name, field.dataType) for field in schema])
 
 
+def computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column that later filters read instead of recomputing.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, and all
+    that they depend on. It does not do so for the output of a generator.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def flatten(rows: DataFrame, separator: str = ".") -> DataFrame:
     """One column per leaf of the nested structs, named by its path. Lists stay whole."""
 

@@ -12,6 +12,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.sizing import fits_broadcast
+
 # A key outside the 200 busiest holds under half a percent of the rows. Adaptive execution splits
 # whatever imbalance is left.
 SPREAD_KEYS = 200
@@ -44,12 +46,6 @@ def look_up(
     return joined
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def _busiest(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """Hashes of the most frequent keys in a sample."""
     sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(KEY_SAMPLE_FRACTION, seed=0)

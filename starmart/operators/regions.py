@@ -136,7 +136,7 @@ def _aliases(regions: DataFrame) -> DataFrame:
             for position, (alias, canonical) in enumerate(FIXED_ALIASES.items())
         ),
         struct_of(Field("alias"), Field("canonical"), Field("position", INT)),
-    )
+    ).coalesce(1)
     names = regions.select(strip(null_if_missing("region_name")).alias("canonical"), *FEED_ORDER)
     listed = keep_first(names.where(F.col("canonical") != ""), ["canonical"], FEED_ORDER)
     listed = listed.withColumns(

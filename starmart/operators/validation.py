@@ -8,33 +8,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions.money import is_number, parse_number
+from starmart.functions.money import is_number, parse_whole_number
 from starmart.model import INT, TEXT, Field
 
 
 def within_bounds(field: Field, value: Column) -> Column:
-    """Whether a value is present and within the field's range."""
-    within = value.isNotNull()
-    if field.low is not None:
-        within &= value >= field.low
-    if field.high is not None:
-        within &= value <= field.high
-    return within
+    """Whether a value lies in the field's range."""
+    above = F.lit(True) if field.low is None else value >= field.low
+    return above if field.high is None else above & (value <= field.high)
 
 
 def storable(field: Field, number: Column) -> Column:
-    """The number as the field stores it; null if it overflows or lies out of range.
-
-    Decimals are cut half-up to the field's scale before the range test. Integers must be whole.
-    """
+    """The number in the field's type, half-up; null if it then overflows or lies out of range."""
     value = number.try_cast(field.type)
-    fits = within_bounds(field, value)
-    return F.when(fits & (value == number) if field.type == INT else fits, value)
+    return F.when(within_bounds(field, value), value)
 
 
 def typed_value(field: Field, text: Column) -> Column:
-    """Text in the type of a text or numeric field."""
-    return text if field.type == TEXT else storable(field, parse_number(text))
+    """Text in the type of a text, integer or decimal field; null where a number does not fit."""
+    if field.type == TEXT:
+        return text
+    if field.type == INT:
+        return storable(field, parse_whole_number(text))
+    return F.when(is_number(text), storable(field, text))
 
 
 def fault(field: Field, text: Column) -> Column:

@@ -12,12 +12,12 @@ from starmart.functions.money import total
 from starmart.model import FACT_SALES, ORIGIN
 from starmart.operators.columns import union_all
 from starmart.operators.regions import RegionMatcher
-from starmart.plans.audit import LoadCounts, batch_audit, last_audit, record_load
+from starmart.plans.audit import batch_audit, last_audit, record_load
 from starmart.plans.dimensions import load_dates
 from starmart.plans.etl import load_feeds
 from starmart.plans.facts import REJECTED_SALES, append_sales
 from starmart.plans.monthly import update_monthly_sales
-from starmart.quality.sales import SalesJudge
+from starmart.quality.sales import PreparedSales
 from starmart.session import in_parallel
 from starmart.sources.feeds import Feeds
 from starmart.star import fact_totals
@@ -45,16 +45,11 @@ def replace_batch(
     They are judged against the stored members and the whole product feed. Readers see the old
     delivery or the new one, and no other batch is read or rewritten.
     """
-    sales = feeds.batch(batch_id).sales
+    sales = PreparedSales.scan(feeds.batch(batch_id).sales, RegionMatcher(feeds.regions))
     with warehouse.change() as draft:
-        judge, dates = in_parallel(
-            warehouse.spark,
-            partial(_judge, draft, feeds),
-            partial(load_dates, draft, sales, load_time),
-        )
         draft.drop_batch(FACT_SALES, batch_id)
         draft.drop_batch(REJECTED_SALES, batch_id)
-        _finish(draft, [dates, append_sales(draft, sales, judge, load_time)], load_time)
+        _take_in(draft, sales, feeds.products, load_time)
     return last_audit(draft)
 
 
@@ -67,8 +62,8 @@ def retry_rejected_sales(warehouse: Warehouse, feeds: Feeds, load_time: datetime
     with warehouse.change() as draft:
         quarantined = draft.read(REJECTED_SALES)
         draft.truncate(REJECTED_SALES)
-        sales = quarantined.select(*ORIGIN, "raw.*")
-        _finish(draft, [append_sales(draft, sales, _judge(draft, feeds), load_time)], load_time)
+        sales = PreparedSales.scan(quarantined.select(*ORIGIN, "raw.*"), RegionMatcher(feeds.regions))
+        _take_in(draft, sales, feeds.products, load_time)
 
     origin = F.struct(*ORIGIN).alias("_origin")
     earlier = quarantined.select(origin, "raw", F.col("reasons").alias("first_reasons"))
@@ -103,11 +98,11 @@ def batch_days(release: Release) -> DataFrame:
     )
 
 
-def _judge(draft: Draft, feeds: Feeds) -> SalesJudge:
-    return SalesJudge.for_star(draft.star(), feeds.products, RegionMatcher(feeds.regions))
-
-
-def _finish(draft: Draft, counts: list[LoadCounts], load_time: datetime) -> None:
+def _take_in(draft: Draft, sales: PreparedSales, catalog: DataFrame, load_time: datetime) -> None:
+    counts = [
+        load_dates(draft, sales.order_dates(), load_time),
+        append_sales(draft, sales, catalog, load_time),
+    ]
     in_parallel(
         draft.spark,
         partial(update_monthly_sales, draft),

@@ -64,8 +64,8 @@ def load_members(
 
 
 def load_dates(draft: Draft, sales: DataFrame, load_time: datetime) -> LoadCounts:
-    """Insert the days that the sales name and the date dimension lacks."""
-    days = materialize(calendar_of(sales), "days")
+    """Insert the days that the rows name as ``order_date`` and the date dimension lacks."""
+    days = calendar_of(sales)
     inserted, processed = in_parallel(
         draft.spark, lambda: insert_members(draft, DIM_DATE, days, load_time), days.count
     )

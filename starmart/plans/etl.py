@@ -16,14 +16,14 @@ from starmart.plans.dimensions import load_dates, load_members
 from starmart.plans.facts import load_sales
 from starmart.plans.monthly import update_monthly_sales
 from starmart.plans.schema import create_warehouse, import_star
-from starmart.quality.sales import SalesJudge
+from starmart.quality.sales import PreparedSales
 from starmart.reports.dashboards import store_dashboard
 from starmart.session import in_parallel
 from starmart.sources.feeds import Feeds
 from starmart.sources.files import FeedLocations, read_feed_files
 from starmart.sources.uploads import Uploads
 from starmart.star import Star
-from starmart.storage.warehouse import Warehouse
+from starmart.storage.warehouse import Draft, Warehouse
 
 REFUSED_FILES = Table(
     name="refused_files",
@@ -56,19 +56,22 @@ def load_feeds(
     if batch_id is not None:
         feeds = feeds.batch(batch_id)
 
+    def scan_sales(draft: Draft) -> tuple[PreparedSales, LoadCounts]:
+        matcher = RegionMatcher(feeds.regions, partial=partial_regions)
+        sales = PreparedSales.scan(feeds.sales, matcher)
+        return sales, load_dates(draft, sales.order_dates(), load_time)
+
     draft = warehouse.begin()
-    matcher, *counts = in_parallel(
+    (sales, dates), *members = in_parallel(
         spark,
-        partial(RegionMatcher, feeds.regions, partial=partial_regions),
-        partial(load_dates, draft, feeds.sales, load_time),
+        partial(scan_sales, draft),
         *(partial(load_members, draft, *feed, load_time) for feed in feeds.by_dimension().items()),
     )
     if not atomic:
         warehouse.publish(draft)
         draft = warehouse.begin()
 
-    judge = SalesJudge.for_star(draft.star(), feeds.products, matcher)
-    counts.append(load_sales(draft, feeds.sales, judge, load_time))
+    counts = [*members, dates, load_sales(draft, sales, feeds.products, load_time)]
     in_parallel(
         spark,
         partial(update_monthly_sales, draft),

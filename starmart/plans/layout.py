@@ -61,7 +61,7 @@ def analyze_tables(warehouse: Warehouse) -> DataFrame:
     """Refresh the catalog's statistics for the optimizer, and keep a copy as a table."""
     spark = warehouse.spark
     with warehouse.change() as draft:
-        database = draft.notes.get("database")
+        database = draft.database
         if database is None:
             raise ValueError("Statistics live in the catalog, so the warehouse needs a name")
         warehouse.register(draft)

@@ -29,7 +29,7 @@ def create_warehouse(
     """
     warehouse = Warehouse(spark, location)
     with warehouse.change() as draft:
-        name = name or draft.notes.get("database")
+        name = name or draft.database
         if reset:
             if name:
                 catalog.drop_objects(spark, name, list(draft.tables))

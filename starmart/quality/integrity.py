@@ -82,6 +82,6 @@ def _rule_violations(table: Table, rows: DataFrame) -> DataFrame:
         if field.max_length is not None:
             rules.append(rule(field.name, "length", F.length(value) > field.max_length))
         if field.low is not None or field.high is not None:
-            rules.append(rule(field.name, "range", value.isNotNull() & ~within_bounds(field, value)))
+            rules.append(rule(field.name, "range", ~within_bounds(field, value)))
     counted = rows.agg(F.count("*").alias("row_count"), F.array(*rules).alias("rules"))
     return counted.select(F.lit(table.name).alias("table_name"), F.inline("rules"), "row_count")

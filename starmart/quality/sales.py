@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_date
-from starmart.functions.money import gross_amount, net_amount, parse_number, ratio, total
-from starmart.functions.text import null_if_empty, null_if_missing
+from starmart.functions.money import (
+    gross_amount,
+    net_amount,
+    parse_number,
+    parse_whole_number,
+    ratio,
+    total,
+)
+from starmart.functions.text import null_if_missing
 from starmart.model import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -19,84 +26,101 @@ from starmart.model import (
     MEASURES,
     ORIGIN,
     SALE_COLUMNS,
-    Dimension,
 )
+from starmart.operators.columns import computed_once
 from starmart.operators.lookup import look_up
 from starmart.operators.regions import RegionMatcher
+from starmart.operators.sizing import use_all_cores
 from starmart.operators.validation import storable
 from starmart.quality.members import MemberFeed
 from starmart.sources.feeds import Feeds
 from starmart.star import Star
+from starmart.storage.scratch import materialize
 
+# The tests of a sale in the order in which reasons list them, each with the sign that it failed.
+FAILED_TESTS = {
+    "product": "product_key IS NULL",
+    "customer": "customer_key IS NULL",
+    "region": "region_key IS NULL",
+    "date": "full_date IS NULL",
+    "quantity": "quantity IS NULL",
+    "price": "unit_price IS NULL",
+    "discount": "discount IS NULL",
+    "amount": "quantity IS NOT NULL AND unit_price IS NOT NULL AND total_amount IS NULL",
+}
 
-class SalesJudge:
-    """Tests sales against known members, a product catalog and a region matcher.
+_NAMED_IN_SALES = (DIM_PRODUCT, DIM_CUSTOMER, DIM_REGION)
 
-    ``members`` holds the natural and surrogate keys of products, customers and regions. A product
-    must also be listed in the raw ``catalog`` rows: one that has dropped out can no longer be sold.
-    """
 
-    def __init__(
-        self, members: Mapping[Dimension, DataFrame], catalog: DataFrame, matcher: RegionMatcher
-    ):
-        self._matcher = matcher
-        self._keys = {d.natural_key: rows.select(*d.natural_key, d.key) for d, rows in members.items()}
-        listed = catalog.select(null_if_missing("product_id").alias("product_id")).distinct()
-        products = self._keys[DIM_PRODUCT.natural_key]
-        self._keys[DIM_PRODUCT.natural_key] = products.join(listed, "product_id", "left_semi")
+@dataclass(frozen=True)
+class PreparedSales:
+    """Raw sales, with the distinct values that a load must know before it takes the rows in."""
 
-    @classmethod
-    def for_star(cls, star: Star, catalog: DataFrame, matcher: RegionMatcher) -> SalesJudge:
-        """Judge against the members as stored."""
-        dimensions = (DIM_PRODUCT, DIM_CUSTOMER, DIM_REGION)
-        return cls({dimension: star.read(dimension) for dimension in dimensions}, catalog, matcher)
+    rows: DataFrame
+    values: DataFrame
 
     @classmethod
-    def for_dry_run(cls, star: Star, feeds: Feeds) -> SalesJudge:
-        """Judge as a load of the feeds would, without storing members. All keys come out as 0."""
-        members = {}
-        for dimension, rows in feeds.by_dimension().items():
-            stored = star.read(dimension).select(*dimension.natural_key)
-            arriving = MemberFeed(dimension, rows).valid().select(*dimension.natural_key)
-            known = stored.union(arriving).distinct()
-            members[dimension] = known.withColumn(dimension.key, F.lit(0))
-        return cls(members, feeds.products, RegionMatcher(feeds.regions))
-
-    def judge(self, sales: DataFrame) -> DataFrame:
-        """One row per sale: origin, ``raw`` values, the fact's columns and ``reasons``.
-
-        ``reasons`` joins the names of the failed tests with commas, and is null for a sound sale.
-        A key or measure is null where its test failed.
-        """
-        raw = F.struct(*SALE_COLUMNS).alias("raw")
-        ids = (null_if_missing(name).alias(name) for name in ("product_id", "customer_id"))
-        rows = self._matcher.conform(sales.select(*ORIGIN, raw, *ids, "region"), row_id=FEED_ORDER)
-        rows = _with_measures(look_up(rows, self._keys, row_id=FEED_ORDER))
-
-        has_factors = F.isnotnull("quantity") & F.isnotnull("unit_price")
-        failed = {
-            "product": F.isnull("product_key"),
-            "customer": F.isnull("customer_key"),
-            "region": F.isnull("region_key"),
-            "date": F.isnull("full_date"),
-            "quantity": F.isnull("quantity"),
-            "price": F.isnull("unit_price"),
-            "discount": F.isnull("discount"),
-            "amount": has_factors & F.isnull("total_amount"),
-        }
-        reasons = F.concat_ws(",", *(F.when(fails, name) for name, fails in failed.items()))
-        return rows.select(
-            *ORIGIN,
-            "raw",
-            null_if_missing("raw.order_id").alias("order_id"),
-            "product_key",
-            "customer_key",
-            "region_key",
-            "full_date",
-            *MEASURES,
-            "net_amount",
-            null_if_empty(reasons).alias("reasons"),
+    def scan(cls, rows: DataFrame, matcher: RegionMatcher) -> PreparedSales:
+        """Find the batches, dates and region spellings in one pass; match each spelling once."""
+        columns = ["batch_id", "order_date", "region"]
+        values = rows.groupingSets([[name] for name in columns], *columns).agg(
+            F.count("*").alias("row_count"), (F.grouping("batch_id") == 0).alias("is_batch")
         )
+        return cls(rows, materialize(matcher.conform(values, row_id=columns), "sales_values"))
+
+    def batch_sizes(self) -> dict[int | None, int]:
+        return dict(self.values.where("is_batch").select("batch_id", "row_count").collect())
+
+    def order_dates(self) -> DataFrame:
+        return self.values.select("order_date").dropna()
+
+    def spellings(self) -> DataFrame:
+        """Each raw ``region`` with the ``region_name`` that it stands for."""
+        return self.values.select("region", "region_name").dropna()
+
+
+def judge_sales(sales: PreparedSales, members: Star, catalog: DataFrame) -> DataFrame:
+    """One row per sale: its origin, the fact's columns, ``reasons`` and ``raw``.
+
+    ``reasons`` joins the names of the failed tests with commas, and ``raw`` holds the sale's text;
+    both are null for a sound sale. A key or measure is null where its test failed. A product must
+    be a member and also be listed in the raw ``catalog``: one that dropped out cannot be sold.
+    """
+    keys = {d.natural_key: members.read(d).select(*d.natural_key, d.key) for d in _NAMED_IN_SALES}
+    listed = catalog.select(null_if_missing("product_id").alias("product_id")).distinct()
+    keys[("product_id",)] = keys[("product_id",)].join(listed, "product_id", "left_semi")
+
+    raw = [F.expr(f"{name} AS raw_{name}") for name in SALE_COLUMNS]
+    customer_id = null_if_missing("customer_id").alias("customer_id")
+    rows = use_all_cores(sales.rows, FEED_ORDER)
+    rows = rows.select(*ORIGIN, *raw, "product_id", customer_id, "region")
+    rows = look_up(rows, {"region": sales.spellings()}, row_id=FEED_ORDER)
+    rows = _with_measures(look_up(rows, keys, row_id=FEED_ORDER))
+
+    names = ", ".join(f"if({failed}, '{name}', NULL)" for name, failed in FAILED_TESTS.items())
+    reasons = f"if({' OR '.join(FAILED_TESTS.values())}, concat_ws(',', {names}), NULL)"
+    raw_values = ", ".join(f"raw_{name} AS {name}" for name in SALE_COLUMNS)
+    return computed_once(rows, "reasons", F.expr(reasons)).select(
+        *ORIGIN,
+        null_if_missing("raw_order_id").alias("order_id"),
+        *(dimension.key for dimension in _NAMED_IN_SALES),
+        "full_date",
+        *MEASURES,
+        "net_amount",
+        "reasons",
+        F.expr(f"if(reasons IS NULL, NULL, struct({raw_values}))").alias("raw"),
+    )
+
+
+def dry_run(star: Star, feeds: Feeds) -> DataFrame:
+    """Judge the sales as a load of the feeds would, but store nothing. Found keys all read 0."""
+    members = {}
+    for dimension, rows in feeds.by_dimension().items():
+        stored = star.read(dimension).select(*dimension.natural_key)
+        arriving = MemberFeed(dimension, rows).valid().select(*dimension.natural_key)
+        members[dimension] = stored.union(arriving).distinct().withColumn(dimension.key, F.lit(0))
+    sales = PreparedSales.scan(feeds.sales, RegionMatcher(feeds.regions))
+    return judge_sales(sales, Star(members.get), feeds.products)
 
 
 def reconcile(judged: DataFrame) -> DataFrame:
@@ -114,12 +138,12 @@ def reconcile(judged: DataFrame) -> DataFrame:
 def _with_measures(rows: DataFrame) -> DataFrame:
     """Parse the raw date and numbers. Amounts use the exact price and discount, not their cents."""
     field = FACT_SALES.field
-    discount_text = F.coalesce(null_if_missing("raw.discount"), F.lit("0"))
+    discount_text = F.coalesce(null_if_missing("raw_discount"), F.lit("0"))
     parsed = rows.withColumns(
         {
-            "full_date": parse_date("raw.order_date"),
-            "_quantity": parse_number("raw.quantity"),
-            "_price": parse_number("raw.unit_price"),
+            "full_date": parse_date("raw_order_date"),
+            "_quantity": parse_whole_number("raw_quantity"),
+            "_price": parse_number("raw_unit_price"),
             "_discount": parse_number(discount_text),
         }
     )

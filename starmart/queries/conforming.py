@@ -12,7 +12,7 @@ from starmart.operators.dedup import keep_first
 from starmart.plans.dimensions import calendar_of, new_members
 from starmart.plans.facts import resolve_sales
 from starmart.quality.members import MemberFeed
-from starmart.quality.sales import SalesJudge
+from starmart.quality.sales import PreparedSales
 from starmart.queries.trial import SEED
 from starmart.sources.files import write_csv
 from starmart.sources.tables import read_feed, read_feeds, read_star, read_table
@@ -69,8 +69,8 @@ def anti_join_new_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's keys in the star as it is stored, and its measures; null where there is none."""
     star, feeds = read_star(spark, data_dir), read_feeds(spark, data_dir)
-    judge = SalesJudge.for_star(star, feeds.products, regions.RegionMatcher(feeds.regions))
-    resolved = resolve_sales(feeds.sales, judge, star.dates)
+    sales = PreparedSales.scan(feeds.sales, regions.RegionMatcher(feeds.regions))
+    resolved = resolve_sales(sales, star, feeds.products)
     return resolved.select("line_no", *DIMENSION_KEYS, *MEASURES)
 
 

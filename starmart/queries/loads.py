@@ -21,7 +21,7 @@ from starmart.operators.columns import union_all
 from starmart.operators.lookup import look_up
 from starmart.plans import batches, dimensions, edits, etl, extend, facts, layout, monthly, schema
 from starmart.quality.members import MemberFeed
-from starmart.quality.sales import SalesJudge
+from starmart.quality.sales import dry_run
 from starmart.queries.trial import now, trial_name, trial_warehouse
 from starmart.reports.trends import discount_impact
 from starmart.sources.tables import read_feed, read_feeds, read_star, read_table
@@ -103,10 +103,8 @@ def load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the sales that a load would skip, without loading anything."""
-    feeds = read_feeds(spark, data_dir)
     with trial_warehouse(spark, data_dir).change() as draft:
-        judge = SalesJudge.for_dry_run(draft.star(), feeds)
-        facts.quarantine_sales(draft, feeds.sales, judge, now())
+        facts.quarantine_sales(draft, dry_run(draft.star(), read_feeds(spark, data_dir)), now())
     return draft.read(facts.REJECTED_SALES).select("line_no", "batch_id", "reasons")
 
 

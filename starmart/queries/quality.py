@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.model import CUSTOMER_FEED, PRODUCT_FEED, REGION_FEED, SALES_FEED
 from starmart.operators.columns import union_all
 from starmart.quality import duplicates, integrity, profiles
-from starmart.quality.sales import SalesJudge, reconcile
+from starmart.quality.sales import dry_run, reconcile
 from starmart.sources.tables import read_feed, read_feeds, read_star, read_table
 from starmart.storage.outputs import store_table
 from starmart.storage.scratch import scratch_folder
@@ -51,8 +51,7 @@ def approx_frequent_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_sales_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load would do with every sale, and how much money the skipped ones carry."""
-    feeds = read_feeds(spark, data_dir)
-    return reconcile(SalesJudge.for_dry_run(read_star(spark, data_dir), feeds).judge(feeds.sales))
+    return reconcile(dry_run(read_star(spark, data_dir), read_feeds(spark, data_dir)))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

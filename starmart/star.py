@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from starmart.functions import ColumnOrName
 from starmart.functions.money import net_amount, total
 from starmart.model import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, DIM_REGION, FACT_SALES, Table
-from starmart.operators.lookup import fits_broadcast, look_up
+from starmart.operators.lookup import look_up
+from starmart.operators.sizing import fits_broadcast
 
 _DIMENSIONS = {
     "product": DIM_PRODUCT,

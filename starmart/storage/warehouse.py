@@ -58,6 +58,11 @@ class Release:
         self.tables = tables
         self.notes = notes
 
+    @property
+    def database(self) -> str | None:
+        """The name under which the warehouse is registered in the catalog, if any."""
+        return self.notes.get("database")
+
     def stored(self, table: Table) -> StoredTable:
         return self.tables.get(table.name) or StoredTable(table.comment, table.schema)
 
@@ -237,7 +242,7 @@ class Warehouse:
 
     def register(self, release: Release) -> None:
         """Point the warehouse's catalog tables, if it has a database, at a release's folders."""
-        database = release.notes.get("database")
+        database = release.database
         if database is None:
             return
         catalog.create_database(self.spark, database, self.location)

@@ -7,15 +7,15 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model import BIGINT, DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FEED_ORDER, Field
+from starmart.model import BIGINT, DIM_CUSTOMER, DIM_PRODUCT, FEED_ORDER, Field
 from starmart.operators.dedup import keep_first
 from starmart.operators.regions import RegionMatcher
-from starmart.plans.dimensions import calendar_of, insert_members, quarantine_members
+from starmart.plans.dimensions import insert_members, load_dates, quarantine_members
 from starmart.plans.edits import judge_edits, overlay_edits, winning_edits
 from starmart.plans.facts import append_sales
 from starmart.plans.monthly import mark_monthly_sales_stale
 from starmart.quality.members import MemberFeed
-from starmart.quality.sales import SalesJudge
+from starmart.quality.sales import PreparedSales
 from starmart.session import in_parallel
 from starmart.sources.feeds import conform_feed
 from starmart.storage.scratch import materialize
@@ -34,9 +34,9 @@ def load_sales(
     matcher = RegionMatcher(regions)
 
     def load(draft: Draft, arrived: DataFrame) -> None:
-        load_time = datetime.now(UTC)
-        insert_members(draft, DIM_DATE, calendar_of(arrived), load_time)
-        append_sales(draft, arrived, SalesJudge.for_star(draft.star(), catalog, matcher), load_time)
+        prepared, load_time = PreparedSales.scan(arrived, matcher), datetime.now(UTC)
+        load_dates(draft, prepared.order_dates(), load_time)
+        append_sales(draft, prepared, catalog, load_time)
         mark_monthly_sales_stale(draft)
 
     return StreamJob("load_sales", warehouse, conform_feed("sales", sales), load)
