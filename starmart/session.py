@@ -12,24 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-# Applied only where the cluster or the caller has not chosen a value. No result depends on them.
-PREFERRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.autoBroadcastJoinThreshold": "32m",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+# What a session starts with unless the caller says otherwise. No result depends on these.
+DEFAULT_SETTINGS = {
+    # A load compiles more than the 100 plans that Spark keeps, and the next batch needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session, or join the one that ``spark-submit`` has configured."""
-    builder = SparkSession.builder.appName("starmart").config(map=dict(settings or {}))
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    for name, value in PREFERRED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    """Start a session. Sizing it is left to the caller or to ``spark-submit``."""
+    builder = SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    return (builder.master(master) if master else builder).appName("starmart").getOrCreate()
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
