@@ -133,8 +133,8 @@ def refresh(warehouse: Warehouse, args: Namespace) -> DataFrame:
 
 def optimize(warehouse: Warehouse, args: Namespace) -> DataFrame | None:
     """Sort and compact the tables, and refresh their statistics if they are in the catalog."""
-    layout.cluster_tables(warehouse)
-    return layout.analyze_tables(warehouse) if warehouse.open().database else None
+    job = layout.cluster_and_analyze if warehouse.open().database else layout.cluster_tables
+    return job(warehouse)
 
 
 def unused(warehouse: Warehouse, args: Namespace) -> None:
@@ -205,7 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument("data", help="the folder with the staged tables")
         if timed:
             now = datetime.now(UTC)
-            sub.add_argument("--load-time", type=_instant, default=now, help="ISO 8601; default now")
+            sub.add_argument("--load-time", type=_instant, default=now, help="ISO 8601, or now")
         return sub.add_argument
 
     option = command(create)

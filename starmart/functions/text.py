@@ -19,9 +19,13 @@ WHITE_SPACE = (
 _CASED_LETTER = r"[\p{IsLowercase}\p{IsUppercase}\p{IsTitlecase}]"
 
 
+def is_present(text: ColumnOrName) -> Column:
+    """Whether feed text has a value. Like any comparison, this is null for null."""
+    return ~as_column(text).isin(*MISSING_TOKENS)
+
+
 def null_if_missing(text: ColumnOrName) -> Column:
-    text = as_column(text)
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(is_present(text), as_column(text))
 
 
 def null_if_empty(text: ColumnOrName) -> Column:

@@ -26,8 +26,9 @@ def quoted(name: str) -> str:
 
 def rename_if_absent(rows: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     """Rename old names to new ones, except where a column with the new name exists already."""
+    present = set(rows.columns)
     return rows.withColumnsRenamed(
-        {old: new for old, new in renames.items() if old in rows.columns and new not in rows.columns}
+        {old: new for old, new in renames.items() if old in present and new not in present}
     )
 
 

@@ -33,24 +33,25 @@ def look_up(
     Keys must be unique in their table. ``row_id`` names columns that tell the rows of one key
     apart. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
-    joined, small = rows, []
-    for key, table in tables.items():
-        keys = [key] if isinstance(key, str) else list(key)
-        if fits_broadcast(table):
-            small.append((keys, table))
-        else:
-            joined = _salted_join(joined, table, keys, _busiest(rows, keys), row_id, how)
+    keyed = {(key,) if isinstance(key, str) else key: table for key, table in tables.items()}
+    large = [keys for keys, table in keyed.items() if not fits_broadcast(table)]
+    for keys, busy_hashes in zip(large, _busiest(rows, large)):
+        rows = _salted_join(rows, keyed.pop(keys), list(keys), busy_hashes, row_id, how)
     # Small tables come last, so that their columns are not carried through the shuffles.
-    for keys, table in small:
-        joined = joined.join(F.broadcast(table), keys, how)
-    return joined
+    for keys, table in keyed.items():
+        rows = rows.join(F.broadcast(table), list(keys), how)
+    return rows
 
 
-def _busiest(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """Hashes of the most frequent keys in a sample."""
-    sample = rows.select(F.xxhash64(*keys).alias("hash")).sample(KEY_SAMPLE_FRACTION, seed=0)
-    repeated = sample.groupBy("hash").count().where(F.col("count") > 1)
-    return [row["hash"] for row in repeated.orderBy(F.desc("count")).take(SPREAD_KEYS)]
+def _busiest(rows: DataFrame, joins: Sequence[Sequence[str]]) -> list[list[int]]:
+    """For each join, the hashes of its most frequent keys. One sample serves all the joins."""
+    if not joins:
+        return []
+    hashes = rows.select(F.array(*(F.xxhash64(*keys) for keys in joins)).alias("hashes"))
+    sample = hashes.sample(KEY_SAMPLE_FRACTION, seed=0).select(F.posexplode("hashes"))
+    repeated = sample.groupBy("pos", "col").count().where(F.col("count") > 1)
+    busiest = repeated.orderBy(F.desc("count")).take(SPREAD_KEYS * len(joins))
+    return [[row["col"] for row in busiest if row["pos"] == join] for join in range(len(joins))]
 
 
 def _salted_join(

@@ -62,7 +62,8 @@ def retry_rejected_sales(warehouse: Warehouse, feeds: Feeds, load_time: datetime
     with warehouse.change() as draft:
         quarantined = draft.read(REJECTED_SALES)
         draft.truncate(REJECTED_SALES)
-        sales = PreparedSales.scan(quarantined.select(*ORIGIN, "raw.*"), RegionMatcher(feeds.regions))
+        raw = quarantined.select(*ORIGIN, "raw.*")
+        sales = PreparedSales.scan(raw, RegionMatcher(feeds.regions))
         _take_in(draft, sales, feeds.products, load_time)
 
     origin = F.struct(*ORIGIN).alias("_origin")

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from starmart.functions.dates import calendar_attributes, parse_date
 from starmart.model import (
     CREATED_AT,
     DIM_CUSTOMER,
@@ -30,7 +29,7 @@ from starmart.model import (
 from starmart.operators.dedup import keep_first, keep_last, unseen
 from starmart.operators.numbering import number_rows
 from starmart.plans.audit import LoadCounts
-from starmart.quality.members import MemberFeed
+from starmart.quality.members import MemberFeed, calendar_of
 from starmart.session import in_parallel
 from starmart.storage.scratch import materialize
 from starmart.storage.warehouse import Draft, Warehouse
@@ -63,21 +62,15 @@ def load_members(
     return LoadCounts(dimension.name, processed, rejected, inserted)
 
 
-def load_dates(draft: Draft, sales: DataFrame, load_time: datetime) -> LoadCounts:
-    """Insert the days that the rows name as ``order_date`` and the date dimension lacks."""
-    days = calendar_of(sales)
+def load_dates(draft: Draft, order_dates: DataFrame, load_time: datetime) -> LoadCounts:
+    """Insert the days in a small table of raw ``order_date`` texts that the dimension lacks."""
+    days = calendar_of(order_dates)
     inserted, processed = in_parallel(
         draft.spark, lambda: insert_members(draft, DIM_DATE, days, load_time), days.count
     )
     return LoadCounts(DIM_DATE.name, processed, 0, inserted)
 
 
-def calendar_of(sales: DataFrame) -> DataFrame:
-    """One calendar row per valid order date, even of an otherwise faulty sale. Gaps stay gaps."""
-    days = sales.select("order_date").distinct().select(parse_date("order_date").alias("full_date"))
-    return days.dropna().withColumns(calendar_attributes("full_date"))
-
-
 def new_members(dimension: Dimension, members: DataFrame, stored: DataFrame) -> DataFrame:
     """The members whose natural key is not stored yet."""
     return members.join(stored, list(dimension.natural_key), "left_anti")

@@ -57,14 +57,13 @@ def cluster_tables(warehouse: Warehouse) -> None:
         in_parallel(warehouse.spark, *(partial(_cluster, draft, table) for table in SORT_COLUMNS))
 
 
-def analyze_tables(warehouse: Warehouse) -> DataFrame:
-    """Refresh the catalog's statistics for the optimizer, and keep a copy as a table."""
-    spark = warehouse.spark
+def cluster_and_analyze(warehouse: Warehouse) -> DataFrame:
+    """Cluster the tables, then refresh the catalog's statistics and keep a copy as a table."""
+    spark, database = warehouse.spark, warehouse.open().database
+    if database is None:
+        raise ValueError("Statistics live in the catalog, so the warehouse needs a name")
+    cluster_tables(warehouse)
     with warehouse.change() as draft:
-        database = draft.database
-        if database is None:
-            raise ValueError("Statistics live in the catalog, so the warehouse needs a name")
-        warehouse.register(draft)
         steps = (partial(_analyze, spark, database, table) for table in ANALYZED_COLUMNS)
         rows = [row for table_rows in in_parallel(spark, *steps) for row in table_rows]
         statistics = local_table(spark, rows, COLUMN_STATISTICS.schema)

@@ -32,9 +32,9 @@ def create_warehouse(
         name = name or draft.database
         if reset:
             if name:
+                catalog.claim_database(spark, name, warehouse.location)
                 catalog.drop_objects(spark, name, list(draft.tables))
-            draft.tables.clear()
-            draft.notes.clear()
+            draft.clear()
         if name:
             draft.notes["database"] = name
         for table in CORE_TABLES:

@@ -60,7 +60,8 @@ def link_customers(customers: DataFrame) -> DataFrame:
     )
     shared = materialize(shared.drop("last_holder"), "shared_contacts")
     links = look_up(contacts, {("kind", "value"): shared}, row_id=["customer_id"], how="inner")
-    followers = connected_components(links, "customer_id", "holder").toDF("customer_id", "master_id")
+    components = connected_components(links, "customer_id", "holder")
+    followers = components.toDF("customer_id", "master_id")
 
     sizes = followers.groupBy("master_id").agg((F.count("*") + 1).alias("group_size"))
     grouped = look_up(followers, {"master_id": sizes}, row_id=["customer_id"]).unionByName(

@@ -16,7 +16,8 @@ from starmart.star import Star
 
 def foreign_key_violations(star: Star) -> DataFrame:
     """One row per fact and key that its dimension lacks. A sound warehouse gives none."""
-    return orphan_keys(star.facts, {dimension.key: star.read(dimension) for dimension in DIMENSIONS})
+    members = {dimension.key: star.read(dimension) for dimension in DIMENSIONS}
+    return orphan_keys(star.facts, members)
 
 
 def orphan_keys(facts: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,10 +1,11 @@
-"""Checking the product, customer and region feeds against their dimensions' rules."""
+"""Finding the valid dimension members in raw feeds, and the faults of the other rows."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.dates import calendar_attributes, parse_date
 from starmart.functions.text import null_if_empty, null_if_missing, strip
 from starmart.model import (
     CUSTOMER_FEED,
@@ -59,6 +60,12 @@ class MemberFeed:
         return self.rows.select(keys).dropna().distinct()
 
 
+def calendar_of(sales: DataFrame) -> DataFrame:
+    """One calendar row per valid order date, even of an otherwise faulty sale. Gaps stay gaps."""
+    days = sales.select("order_date").distinct().select(parse_date("order_date").alias("full_date"))
+    return days.dropna().withColumns(calendar_attributes("full_date"))
+
+
 def _text(dimension: Dimension, name: str) -> Column:
     """A feed column with its missing values as null."""
     if dimension is DIM_CUSTOMER:

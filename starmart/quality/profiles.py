@@ -53,7 +53,7 @@ def row_counts(feeds: Feeds) -> DataFrame:
         REGION_FEED.name: feeds.regions,
     }
     return union_all(
-        rows.groupBy().count().select(F.lit(name).alias("source"), F.col("count").alias("row_count"))
+        rows.groupBy().count().selectExpr(f"'{name}' AS source", "count AS row_count")
         for name, rows in named.items()
     )
 

@@ -16,11 +16,10 @@ from starmart.functions.money import (
     ratio,
     total,
 )
-from starmart.functions.text import null_if_missing
+from starmart.functions.text import is_present, null_if_missing
 from starmart.model import (
-    DIM_CUSTOMER,
-    DIM_PRODUCT,
-    DIM_REGION,
+    DIM_DATE,
+    DIMENSION_KEYS,
     FACT_SALES,
     FEED_ORDER,
     MEASURES,
@@ -32,7 +31,7 @@ from starmart.operators.lookup import look_up
 from starmart.operators.regions import RegionMatcher
 from starmart.operators.sizing import use_all_cores
 from starmart.operators.validation import storable
-from starmart.quality.members import MemberFeed
+from starmart.quality.members import MemberFeed, calendar_of
 from starmart.sources.feeds import Feeds
 from starmart.star import Star
 from starmart.storage.scratch import materialize
@@ -42,15 +41,15 @@ FAILED_TESTS = {
     "product": "product_key IS NULL",
     "customer": "customer_key IS NULL",
     "region": "region_key IS NULL",
-    "date": "full_date IS NULL",
-    "quantity": "quantity IS NULL",
-    "price": "unit_price IS NULL",
-    "discount": "discount IS NULL",
-    "amount": "quantity IS NOT NULL AND unit_price IS NOT NULL AND total_amount IS NULL",
+    "date": "date_key IS NULL",
+    "quantity": "fact_quantity IS NULL",
+    "price": "fact_unit_price IS NULL",
+    "discount": "fact_discount IS NULL",
+    "amount": (
+        "fact_total_amount IS NULL AND fact_quantity IS NOT NULL AND fact_unit_price IS NOT NULL"
+    ),
 }
 
-_NAMED_IN_SALES = (DIM_PRODUCT, DIM_CUSTOMER, DIM_REGION)
-
 
 @dataclass(frozen=True)
 class PreparedSales:
@@ -83,44 +82,35 @@ def judge_sales(sales: PreparedSales, members: Star, catalog: DataFrame) -> Data
     """One row per sale: its origin, the fact's columns, ``reasons`` and ``raw``.
 
     ``reasons`` joins the names of the failed tests with commas, and ``raw`` holds the sale's text;
-    both are null for a sound sale. A key or measure is null where its test failed. A product must
-    be a member and also be listed in the raw ``catalog``: one that dropped out cannot be sold.
-    """
-    keys = {d.natural_key: members.read(d).select(*d.natural_key, d.key) for d in _NAMED_IN_SALES}
-    listed = catalog.select(null_if_missing("product_id").alias("product_id")).distinct()
-    keys[("product_id",)] = keys[("product_id",)].join(listed, "product_id", "left_semi")
+    both are null for a sound sale. A key or measure is null where its test failed.
 
-    raw = [F.expr(f"{name} AS raw_{name}") for name in SALE_COLUMNS]
-    customer_id = null_if_missing("customer_id").alias("customer_id")
+    ``members`` should hold the sales' days already. A product must be a member and also be listed
+    in the raw ``catalog``: one that has dropped out cannot be sold.
+    """
     rows = use_all_cores(sales.rows, FEED_ORDER)
-    rows = rows.select(*ORIGIN, *raw, "product_id", customer_id, "region")
-    rows = look_up(rows, {"region": sales.spellings()}, row_id=FEED_ORDER)
-    rows = _with_measures(look_up(rows, keys, row_id=FEED_ORDER))
-
+    rows = _with_measures(look_up(rows, _keys_by_text(sales, members, catalog), row_id=FEED_ORDER))
     names = ", ".join(f"if({failed}, '{name}', NULL)" for name, failed in FAILED_TESTS.items())
     reasons = f"if({' OR '.join(FAILED_TESTS.values())}, concat_ws(',', {names}), NULL)"
-    raw_values = ", ".join(f"raw_{name} AS {name}" for name in SALE_COLUMNS)
     return computed_once(rows, "reasons", F.expr(reasons)).select(
         *ORIGIN,
-        null_if_missing("raw_order_id").alias("order_id"),
-        *(dimension.key for dimension in _NAMED_IN_SALES),
-        "full_date",
-        *MEASURES,
-        "net_amount",
+        null_if_missing("order_id").alias("order_id"),
+        *DIMENSION_KEYS,
+        *(F.col(f"fact_{name}").alias(name) for name in (*MEASURES, "net_amount")),
         "reasons",
-        F.expr(f"if(reasons IS NULL, NULL, struct({raw_values}))").alias("raw"),
+        F.when(F.isnotnull("reasons"), F.struct(*SALE_COLUMNS)).alias("raw"),
     )
 
 
 def dry_run(star: Star, feeds: Feeds) -> DataFrame:
     """Judge the sales as a load of the feeds would, but store nothing. Found keys all read 0."""
-    members = {}
+    sales = PreparedSales.scan(feeds.sales, RegionMatcher(feeds.regions))
+    members = {DIM_DATE: calendar_of(sales.order_dates())}
     for dimension, rows in feeds.by_dimension().items():
         stored = star.read(dimension).select(*dimension.natural_key)
         arriving = MemberFeed(dimension, rows).valid().select(*dimension.natural_key)
-        members[dimension] = stored.union(arriving).distinct().withColumn(dimension.key, F.lit(0))
-    sales = PreparedSales.scan(feeds.sales, RegionMatcher(feeds.regions))
-    return judge_sales(sales, Star(members.get), feeds.products)
+        members[dimension] = stored.union(arriving).distinct()
+    keyless = Star(lambda dimension: members[dimension].withColumn(dimension.key, F.lit(0)))
+    return judge_sales(sales, keyless, feeds.products)
 
 
 def reconcile(judged: DataFrame) -> DataFrame:
@@ -135,29 +125,37 @@ def reconcile(judged: DataFrame) -> DataFrame:
     return totals.withColumn("row_share", ratio("row_count", batch_rows))
 
 
+def _keys_by_text(sales: PreparedSales, members: Star, catalog: DataFrame) -> dict[str, DataFrame]:
+    """For four columns of a sale, the raw texts that name a member, each with that member's key."""
+    listed = catalog.select("product_id").where(is_present("product_id")).distinct()
+    products = members.products.select("product_id", "product_key")
+    customers = members.customers.select("customer_id", "customer_key")
+    days = members.dates.select(F.col("full_date").cast("string").alias("order_date"), "date_key")
+    regions = sales.spellings().join(members.regions, "region_name").select("region", "region_key")
+    return {
+        "product_id": products.join(listed, "product_id", "left_semi"),
+        "customer_id": customers.where(is_present("customer_id")),
+        "order_date": days.where(parse_date("order_date").isNotNull()),
+        "region": materialize(regions, "region_keys"),
+    }
+
+
 def _with_measures(rows: DataFrame) -> DataFrame:
-    """Parse the raw date and numbers. Amounts use the exact price and discount, not their cents."""
-    field = FACT_SALES.field
-    discount_text = F.coalesce(null_if_missing("raw_discount"), F.lit("0"))
+    """Add the measures, with the prefix fact_. Amounts use the exact price and discount."""
     parsed = rows.withColumns(
         {
-            "full_date": parse_date("raw_order_date"),
-            "_quantity": parse_whole_number("raw_quantity"),
-            "_price": parse_number("raw_unit_price"),
-            "_discount": parse_number(discount_text),
+            "exact_quantity": parse_whole_number("quantity"),
+            "exact_unit_price": parse_number("unit_price"),
+            "exact_discount": F.when(is_present("discount"), parse_number("discount")).otherwise(0),
         }
     )
     stored = parsed.withColumns(
         {
-            "quantity": storable(field("quantity"), F.col("_quantity")),
-            "unit_price": storable(field("unit_price"), F.col("_price")),
-            "discount": storable(field("discount"), F.col("_discount")),
-        }
-    )
-    gross = storable(field("total_amount"), gross_amount("quantity", "_price"))
-    return stored.withColumns(
-        {
-            "total_amount": F.when(F.isnotnull("unit_price"), gross),
-            "net_amount": net_amount("quantity", "_price", "_discount"),
+            f"fact_{name}": storable(FACT_SALES.field(name), F.col(f"exact_{name}"))
+            for name in ("quantity", "unit_price", "discount")
         }
     )
+    price = F.when(F.isnotnull("fact_unit_price"), F.col("exact_unit_price"))
+    gross = storable(FACT_SALES.field("total_amount"), gross_amount("fact_quantity", price))
+    net = net_amount("fact_quantity", price, "exact_discount")
+    return stored.withColumns({"fact_total_amount": gross, "fact_net_amount": net})

@@ -9,10 +9,9 @@ from starmart.model import DIM_CUSTOMER, DIM_DATE, DIMENSION_KEYS, FEED_ORDER, M
 from starmart.operators import regions, sampling
 from starmart.operators.columns import union_all
 from starmart.operators.dedup import keep_first
-from starmart.plans.dimensions import calendar_of, new_members
-from starmart.plans.facts import resolve_sales
-from starmart.quality.members import MemberFeed
-from starmart.quality.sales import PreparedSales
+from starmart.plans.dimensions import new_members
+from starmart.quality.members import MemberFeed, calendar_of
+from starmart.quality.sales import PreparedSales, judge_sales
 from starmart.queries.trial import SEED
 from starmart.sources.files import write_csv
 from starmart.sources.tables import read_feed, read_feeds, read_star, read_table
@@ -70,7 +69,7 @@ def lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale's keys in the star as it is stored, and its measures; null where there is none."""
     star, feeds = read_star(spark, data_dir), read_feeds(spark, data_dir)
     sales = PreparedSales.scan(feeds.sales, regions.RegionMatcher(feeds.regions))
-    resolved = resolve_sales(sales, star, feeds.products)
+    resolved = judge_sales(sales, star, feeds.products)
     return resolved.select("line_no", *DIMENSION_KEYS, *MEASURES)
 
 

@@ -14,7 +14,8 @@ def stripped(text: str) -> str:
 
 def number(text: str) -> str:
     pattern = r"-?[0-9]{1,12}(\.[0-9]{1,6})?"
-    return f"TRY_CAST(CASE WHEN regexp_full_match({text}, '{pattern}') THEN {text} END AS DECIMAL(20, 6))"
+    is_number = f"regexp_full_match({text}, '{pattern}')"
+    return f"TRY_CAST(CASE WHEN {is_number} THEN {text} END AS DECIMAL(20, 6))"
 
 
 def price(text: str) -> str:
@@ -177,7 +178,8 @@ judged AS (
 # All of the above, with the facts that a whole load adds and the facts stored after it.
 WHOLE_LOAD = f"""{MEMBERS}, {SPELLINGS}, {VERDICTS},
 new_facts AS (
-    SELECT *, TRY_CAST(round(exact_amount * (1 - exact_discount), 2) AS DECIMAL(12, 2)) AS net_amount
+    SELECT *,
+           TRY_CAST(round(exact_amount * (1 - exact_discount), 2) AS DECIMAL(12, 2)) AS net_amount
     FROM judged WHERE reasons = ''
 ),
 facts AS (FROM fact_sales UNION ALL BY NAME FROM new_facts)

@@ -25,7 +25,7 @@ from starmart.quality.sales import dry_run
 from starmart.queries.trial import now, trial_name, trial_warehouse
 from starmart.reports.trends import discount_impact
 from starmart.sources.tables import read_feed, read_feeds, read_star, read_table
-from starmart.storage.scratch import scratch_folder
+from starmart.storage.scratch import materialize, scratch_folder
 
 AUDIT_COLUMNS = (
     "table_name",
@@ -193,16 +193,17 @@ def backfill_net_amount(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cluster_and_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sort the tables for selective reads, and return their fresh statistics."""
-    warehouse = trial_warehouse(spark, data_dir, trial_name())
-    layout.cluster_tables(warehouse)
-    return layout.analyze_tables(warehouse)
+    return layout.cluster_and_analyze(trial_warehouse(spark, data_dir, trial_name()))
 
 
-def _load_dimension(spark: SparkSession, data_dir: str, dimension: Dimension, feed: str) -> DataFrame:
+def _load_dimension(
+    spark: SparkSession, data_dir: str, dimension: Dimension, feed: str
+) -> DataFrame:
     rows = read_feed(spark, data_dir, feed)
     with trial_warehouse(spark, data_dir).change() as draft:
         if dimension is DIM_DATE:
-            dimensions.load_dates(draft, rows, now())
+            order_dates = materialize(rows.select("order_date").distinct(), "order_dates")
+            dimensions.load_dates(draft, order_dates, now())
         else:
             dimensions.load_members(draft, dimension, rows, now())
     parts = {False: draft.base.read(dimension), True: draft.changed_rows(dimension)}

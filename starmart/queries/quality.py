@@ -62,10 +62,10 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """How keys repeat: never in the warehouse, and ordinarily in the feeds."""
-    feed_keys = {PRODUCT_FEED: "product_id", CUSTOMER_FEED: "customer_id", REGION_FEED: "region_name"}
+    keys = {PRODUCT_FEED: "product_id", CUSTOMER_FEED: "customer_id", REGION_FEED: "region_name"}
     in_feeds = (
         integrity.key_repeats(read_table(spark, data_dir, feed), feed.name, key)
-        for feed, key in feed_keys.items()
+        for feed, key in keys.items()
     )
     return union_all([integrity.key_uniqueness(read_star(spark, data_dir)), *in_feeds])
 

@@ -216,7 +216,8 @@ LEFT JOIN months last_year ON last_year.category = m.category AND last_year.numb
 CATEGORY_REVENUE_FORECAST = f"""
 WITH {_CATEGORY_MONTHS},
 history AS (
-    SELECT category, unnest((SELECT generate_series(min(number), max(number)) FROM months)) AS number
+    SELECT category,
+           unnest((SELECT generate_series(min(number), max(number)) FROM months)) AS number
     FROM (SELECT DISTINCT category FROM months)
 ),
 lines AS (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import total
-from starmart.functions.text import null_if_missing
+from starmart.functions.text import is_present
 from starmart.model import REVENUE
 from starmart.operators.numbering import number_rows
 from starmart.operators.pairs import frequent_pairs
@@ -73,9 +73,7 @@ def price_variance(star: Star) -> DataFrame:
 
 
 def bought_together(sales: DataFrame, min_orders: int = 3) -> DataFrame:
-    """Pairs of products that share at least ``min_orders`` orders of a raw feed, with their lift."""
-    lines = sales.select(
-        null_if_missing("order_id").alias("basket"), null_if_missing("product_id").alias("item")
-    )
-    pairs = frequent_pairs(lines.dropna(), min_orders)
+    """Pairs of products that share at least ``min_orders`` raw orders, with their lift."""
+    lines = sales.where(is_present("order_id") & is_present("product_id"))
+    pairs = frequent_pairs(lines.selectExpr("order_id AS basket", "product_id AS item"), min_orders)
     return pairs.toDF("product_a", "product_b", "pair_orders", "orders_a", "orders_b", "lift")

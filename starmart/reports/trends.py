@@ -34,7 +34,9 @@ def monthly_growth(star: Star) -> DataFrame:
 
     months = _category_months(star).withColumns({"mom_growth": growth(1), "yoy_growth": growth(12)})
     to_date = F.sum("revenue").over(this_year).cast(REVENUE).alias("ytd_revenue")
-    return months.select("category", "year", "month", "revenue", to_date, "mom_growth", "yoy_growth")
+    return months.select(
+        "category", "year", "month", "revenue", to_date, "mom_growth", "yoy_growth"
+    )
 
 
 def forecast_revenue(star: Star, months_ahead: int = 3) -> DataFrame:
@@ -76,7 +78,8 @@ def rolling_totals(star: Star, days: int = 30) -> DataFrame:
     are therefore counted by day and length of that span, and only these counts, whose number the
     calendar bounds, are spread over the days that they cover.
     """
-    visits = star.joined(date=["full_date"]).groupBy("customer_key", "full_date").agg(*fact_totals())
+    dated = star.joined(date=["full_date"])
+    visits = dated.groupBy("customer_key", "full_date").agg(*fact_totals())
     next_visit = F.lead("full_date").over(Window.partitionBy("customer_key").orderBy("full_date"))
     spans = (
         visits.withColumn("span", F.least(F.datediff(next_visit, "full_date"), F.lit(days)))

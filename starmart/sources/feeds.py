@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -33,10 +34,18 @@ REQUIRED_COLUMNS = {**FEED_COLUMNS, "customers": ()}
 ALTERNATIVE_NAMES = {"sales": {"sale_id": "order_id"}, "regions": {"region": "region_name"}}
 
 
+def check_columns(
+    raw: Mapping[str, DataFrame], required: Mapping[str, Sequence[str]] = REQUIRED_COLUMNS
+) -> dict[str, DataFrame]:
+    """The feeds with alternative names replaced, or one error that names all that they lack."""
+    renamed = {f: rename_if_absent(rows, ALTERNATIVE_NAMES.get(f, {})) for f, rows in raw.items()}
+    require_columns({feed: (rows, required[feed]) for feed, rows in renamed.items()})
+    return renamed
+
+
 def conform_feed(feed: str, rows: DataFrame) -> DataFrame:
-    """Reduce raw rows to their origin and the feed's columns, as text."""
-    renamed = rename_if_absent(rows, ALTERNATIVE_NAMES.get(feed, {}))
-    require_columns({feed: (renamed, ("line_no", *REQUIRED_COLUMNS[feed]))})
+    """Reduce raw rows, which need a ``line_no``, to their origin and the feed's columns as text."""
+    renamed = check_columns({feed: rows}, {feed: ("line_no", *REQUIRED_COLUMNS[feed])})[feed]
     return align_to(renamed, struct_of(*ORIGIN_FIELDS, *text_fields(*FEED_COLUMNS[feed])))
 
 
@@ -55,9 +64,7 @@ class Feeds:
     ) -> Feeds:
         """Conform four raw inputs, or raise one error that names all the columns they lack."""
         raw = {"sales": sales, "products": products, "customers": customers, "regions": regions}
-        raw = {f: rename_if_absent(rows, ALTERNATIVE_NAMES.get(f, {})) for f, rows in raw.items()}
-        require_columns({feed: (rows, REQUIRED_COLUMNS[feed]) for feed, rows in raw.items()})
-        return cls(**{feed: conform_feed(feed, rows) for feed, rows in raw.items()})
+        return cls(**{feed: conform_feed(feed, rows) for feed, rows in check_columns(raw).items()})
 
     def by_dimension(self) -> dict[Dimension, DataFrame]:
         """The feeds that list members, under the dimension that each one fills."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os.path
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -38,8 +39,12 @@ def identifier(*parts: str) -> str:
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
-def create_database(spark: SparkSession, database: str, location: str) -> None:
+def claim_database(spark: SparkSession, database: str, location: str) -> None:
+    """Create the database unless it exists. One at another location belongs to someone else."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)} LOCATION ?", [location])
+    found = unquote(spark.catalog.getDatabase(identifier(database)).locationUri)
+    if found != location:
+        raise ValueError(f"The database {database} exists for another location, {found}")
 
 
 def create_summary_view(spark: SparkSession, database: str) -> None:
@@ -76,15 +81,9 @@ def point_table(
 
 def drop_objects(spark: SparkSession, database: str, tables: Sequence[str]) -> None:
     """Drop the view and the tables from the catalog. External tables keep their files."""
-    if not spark.catalog.databaseExists(database):
-        return
-    existing = [identifier(database, name) for name in tables]
-    existing = [table for table in existing if spark.catalog.tableExists(table)]
-    if foreign := [t for t in existing if spark.catalog.getTable(t).tableType != "EXTERNAL"]:
-        raise ValueError(f"Not tables of this warehouse, so not dropped: {', '.join(foreign)}")
     spark.sql(f"DROP VIEW IF EXISTS {identifier(database, SUMMARY_VIEW)}")
-    for table in existing:
-        spark.sql(f"DROP TABLE {table}")
+    for name in tables:
+        spark.sql(f"DROP TABLE IF EXISTS {identifier(database, name)}")
 
 
 def _one_location(spark: SparkSession, folders: Sequence[str]) -> str:

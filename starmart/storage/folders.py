@@ -3,11 +3,15 @@
 from __future__ import annotations
 
 import json
+import threading
 import uuid
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+# Not every file system refuses to rename onto an existing file, so this process takes turns.
+_PUBLISHING = threading.Lock()
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published to the same location first; this job's changes stay invisible."""
@@ -59,5 +63,6 @@ def write_release(spark: SparkSession, location: str, number: int, content: dict
         stream.write(json.dumps(content, indent=1).encode())
     finally:
         stream.close()
-    if file_system.exists(path) or not file_system.rename(pending, path):
-        raise ConcurrentWriteError(f"Release {number} of {location} was published by another job")
+    with _PUBLISHING:
+        if file_system.exists(path) or not file_system.rename(pending, path):
+            raise ConcurrentWriteError(f"Another job has published release {number} of {location}")

@@ -11,6 +11,7 @@ job's changes or none, and whatever a failed job left behind is never read.
 
 from __future__ import annotations
 
+import re
 import threading
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -153,6 +154,10 @@ class Draft(Release):
     def truncate(self, table: Table) -> None:
         self._update(table, folders=())
 
+    def clear(self) -> None:
+        """Forget all tables and all progress, that of the streams included."""
+        self.tables, self.notes = {}, {"cleared_in": self.number}
+
     def changed_rows(self, table: Table) -> DataFrame:
         """The rows that this draft has added to the table or taken out of it."""
         changed = set(self.stored(table).folders) ^ set(self.base.stored(table).folders)
@@ -222,6 +227,10 @@ class Warehouse:
     def star(self) -> Star:
         return self.open().star()
 
+    def checkpoint_folder(self, stream: str) -> str:
+        """Where a stream keeps its progress. After a reset it is a new folder."""
+        return f"{self.location}/_streams/{self.open().notes.get('cleared_in', 0)}/{stream}"
+
     def begin(self) -> Draft:
         return Draft(self.open(), self.location)
 
@@ -234,36 +243,32 @@ class Warehouse:
 
     def publish(self, draft: Draft) -> None:
         """Show the draft's changes to all new readers at one moment."""
+        if draft.database:
+            catalog.claim_database(self.spark, draft.database, self.location)
         if (draft.tables, draft.notes) != (draft.base.tables, draft.base.notes):
             tables = {name: self._encode(stored) for name, stored in draft.tables.items()}
             content = {"tables": tables, "notes": draft.notes}
             write_release(self.spark, self.location, draft.number, content)
-        self.register(draft)
-
-    def register(self, release: Release) -> None:
-        """Point the warehouse's catalog tables, if it has a database, at a release's folders."""
-        database = release.database
-        if database is None:
-            return
-        catalog.create_database(self.spark, database, self.location)
-        dimensions_first = dict.fromkeys([*(table.name for table in STAR_TABLES), *release.tables])
-        for name in dimensions_first:
-            stored = release.tables[name]
-            folders = stored.folders or (f"{self.location}/{name}/empty",)
-            catalog.point_table(self.spark, database, name, stored.schema, stored.comment, folders)
-        catalog.create_summary_view(self.spark, database)
+        if draft.database:
+            self._update_catalog(draft.database, draft)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and failed jobs, for a retention policy to expire.
 
         The list includes the unpublished folders of a job that is still running.
         """
-        in_use = {
-            folder.split("/table=")[0].split("/batch=")[0]
-            for stored in self.open().tables.values()
-            for folder in stored.folders
-        }
-        return sorted(set(matching(self.spark, f"{self.location}/[a-z]*/[0-9]*")) - in_use)
+        written = matching(self.spark, f"{self.location}/[a-z]*/[0-9]*")
+        folders = (folder for stored in self.open().tables.values() for folder in stored.folders)
+        in_use = {re.sub(r"(/table=\w+)?/batch=[^/]+$", "", folder) for folder in folders}
+        return sorted(set(written) - in_use)
+
+    def _update_catalog(self, database: str, release: Release) -> None:
+        dimensions_first = dict.fromkeys([*(table.name for table in STAR_TABLES), *release.tables])
+        for name in dimensions_first:
+            stored = release.tables[name]
+            folders = stored.folders or (f"{self.location}/{name}/empty",)
+            catalog.point_table(self.spark, database, name, stored.schema, stored.comment, folders)
+        catalog.create_summary_view(self.spark, database)
 
     def _encode(self, stored: StoredTable) -> dict:
         """Own folders are recorded relative to the location, so that a warehouse can be moved."""

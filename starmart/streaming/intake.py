@@ -95,7 +95,7 @@ def drop_resent_sales(warehouse: Warehouse, sales: DataFrame) -> StreamJob:
 
 
 def watch_feed_health(warehouse: Warehouse, sales: DataFrame) -> StreamJob:
-    """Keep hourly counts of rows, gaps, malformed values and late rows. State is one row an hour."""
+    """Count rows, gaps, malformed values and late rows per hour. State is one row an hour."""
     day = F.col("day")
     has_numbers = F.coalesce(is_number("quantity") & is_number("unit_price"), F.lit(False))
     is_late = F.col("received_at") >= utc_midnight(F.date_add(day, LATE_AFTER_DAYS + 1))

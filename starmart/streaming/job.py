@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -10,14 +11,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model import Table
+from starmart.storage.folders import ConcurrentWriteError
 from starmart.storage.warehouse import Draft, Warehouse
 
+log = logging.getLogger(__name__)
+
+# How often a micro-batch is tried when other jobs keep publishing ahead of it.
+PUBLISH_ATTEMPTS = 20
+
 # State that grows with the data belongs on the executors' disks, not on their heaps.
 _LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -47,28 +55,33 @@ class StreamJob:
     output_mode: str = "append"
     large_state: bool = False
 
-    @property
-    def checkpoint(self) -> str:
-        return f"{self.warehouse.location}/_streams/{self.name}"
-
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the job, with a trigger such as ``processingTime="1 minute"``."""
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._deliver)
+        writer = writer.option("checkpointLocation", self.warehouse.checkpoint_folder(self.name))
         if trigger:
             writer = writer.trigger(**trigger)
         with _defaults(self.rows.sparkSession, _LARGE_STATE_SETTINGS if self.large_state else {}):
-            return writer.option("checkpointLocation", self.checkpoint).start()
+            return writer.start()
 
     def catch_up(self) -> None:
         """Process all that has arrived so far, then stop."""
         self.start(availableNow=True).awaitTermination()
 
     def _deliver(self, rows: DataFrame, number: int) -> None:
+        for _ in range(PUBLISH_ATTEMPTS - 1):
+            try:
+                return self._apply_once(rows, number)
+            except ConcurrentWriteError:
+                log.info("%s: another job published first; redoing batch %d", self.name, number)
+        return self._apply_once(rows, number)
+
+    def _apply_once(self, rows: DataFrame, number: int) -> None:
         note = f"stream_{self.name}"
         with self.warehouse.change() as draft:
             applied = draft.notes.get(note, -1)
             if number < applied:
-                raise RuntimeError(f"The checkpoint {self.checkpoint} is behind the warehouse")
+                raise RuntimeError(f"The checkpoint of {self.name} is behind the warehouse")
             if number == applied:
                 # Stateful operators only save their state if their output is consumed.
                 rows.write.format("noop").mode("append").save()

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from starmart.functions.dates import month_number, utc_midnight, year_and_month
-from starmart.functions.money import total
 from starmart.model import BIGINT, MONTHLY_SALES, REVENUE, Field, Table
 from starmart.operators.columns import union_all
 from starmart.plans.monthly import mark_monthly_sales_stale

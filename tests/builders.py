@@ -142,7 +142,8 @@ def workbook(rows: Mapping[int, Sequence], *, shared: bool = True) -> bytes:
             return f'<c r="{address}"><v>{value}</v></c>'
         if not shared:
             return f'<c r="{address}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
-        strings.append(f"<si><r><t>{escape(value[:2])}</t></r><r><t>{escape(value[2:])}</t></r></si>")
+        runs = "".join(f"<r><t>{escape(run)}</t></r>" for run in (value[:2], value[2:]))
+        strings.append(f"<si>{runs}</si>")
         return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
 
     def row(number: int, values: Sequence) -> str:
@@ -157,7 +158,8 @@ def workbook(rows: Mapping[int, Sequence], *, shared: bool = True) -> bytes:
         "xl/workbook.xml": f"""<workbook {main} xmlns:r="{links}"><sheets>
             <sheet name="Regions" sheetId="2" r:id="b"/><sheet name="Notes" sheetId="1" r:id="a"/>
             </sheets></workbook>""",
-        "xl/_rels/workbook.xml.rels": f"""<Relationships xmlns="{formats}/package/2006/relationships">
+        "xl/_rels/workbook.xml.rels": f"""<Relationships
+            xmlns="{formats}/package/2006/relationships">
             <Relationship Id="a" Type="{links}/worksheet" Target="worksheets/sheet1.xml"/>
             <Relationship Id="b" Type="{links}/worksheet" Target="/xl/worksheets/sheet2.xml"/>
             <Relationship Id="c" Type="{links}/sharedStrings" Target="sharedStrings.xml"/>

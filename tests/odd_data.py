@@ -33,7 +33,9 @@ def write_folder(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
     """Write a data folder; tables that are not given are empty."""
     for table in TABLES:
         rows = pa.Table.from_pylist(tables.get(table.name, []), to_arrow_schema(table.schema))
-        pq.write_table(rows.select(range(min(rows.num_columns, _width(table)))), _path(folder, table))
+        if table is model.FACT_SALES:
+            rows = rows.drop_columns(["order_id", "net_amount", *model.ORIGIN])
+        pq.write_table(rows, folder / f"{table.name}.parquet")
     return str(folder)
 
 
@@ -42,15 +44,6 @@ def write_odd_folder(folder: Path, seed: int) -> str:
     return write_folder(folder, {**_star(draw), **_feeds(draw), "dimension_edits": _edits(draw)})
 
 
-def _path(folder: Path, table: model.Table) -> Path:
-    return folder / f"{table.name}.parquet"
-
-
-def _width(table: model.Table) -> int:
-    """Exported facts end at created_at; only loads add the later columns."""
-    return table.columns.index("created_at") + 1 if table is model.FACT_SALES else len(table.fields)
-
-
 class _Draws(random.Random):
     def mostly(self, usual: Sequence, odd: Sequence, share: float = 0.12):
         return self.choice(odd if self.random() < share else usual)
@@ -77,7 +70,8 @@ def _ids(prefix: str, count: int) -> list[str]:
 def _star(draw: _Draws) -> dict[str, list[dict]]:
     def stamps() -> dict:
         start = datetime(2024, 11, 28, tzinfo=UTC)
-        return {name: draw.mostly([draw.instant(start)], [None]) for name in ("created_at", "updated_at")}
+        names = ("created_at", "updated_at")
+        return {name: draw.mostly([draw.instant(start)], [None]) for name in names}
 
     def money(usual: list[str], odd: list[str]) -> Decimal:
         return Decimal(draw.mostly(usual, odd))
@@ -108,14 +102,25 @@ def _star(draw: _Draws) -> dict[str, list[dict]]:
         for key, customer_id in enumerate([*_ids("c", 20)[::2], "", "N/A"])
     ]
     regions = [
-        {"region_key": 2**40 + key, "region_name": name, "country": "x", "continent": name[:1], **stamps()}
+        {
+            "region_key": 2**40 + key,
+            "region_name": name,
+            "country": "x",
+            "continent": name[:1],
+            **stamps(),
+        }
         for key, name in enumerate(["Europe West", "europe west", "Europe Central", "Isle-Of 9B"])
     ]
     dates = [calendar_day(90 - 7 * key, day) for key, day in enumerate(days)]
     members = {"product": products, "date": dates, "customer": customers, "region": regions}
+
+    def some_key(name: str) -> int:
+        """The first member never sells, and a few facts are orphans."""
+        return draw.mostly([row[f"{name}_key"] for row in members[name][1:]], [10**15], 0.04)
+
     facts = [
         {
-            **{f"{n}_key": draw.mostly(rows[1:], [{}], 0.04).get(f"{n}_key", 10**15) for n, rows in members.items()},
+            **{f"{name}_key": some_key(name) for name in members},
             "quantity": draw.mostly([1, 2], [99]),
             "unit_price": money(["1.00", "2.50"], ["0", "99999999.99"]),
             "discount": money(["0", "0.15"], ["1"]),
@@ -199,6 +204,7 @@ def _edits(draw: _Draws) -> list[dict]:
         table, ids, columns = draw.choice(targets[:1] + targets)
         column = draw.choice(columns)
         price = draw.mostly(["1", "1.004", "2.50"], PRICES + NOT_NUMBERS + MISSING, 0.3)
+        text = draw.text(draw.choice([50, 100, 200]))
         edits.append(
             {
                 "edit_id": edit_id,
@@ -206,7 +212,7 @@ def _edits(draw: _Draws) -> list[dict]:
                 "target_table": table,
                 "member_id": draw.choice(ids),
                 "column_name": column,
-                "new_value": price if column == "unit_price" else draw.text(draw.choice([50, 100, 200])),
+                "new_value": price if column == "unit_price" else text,
             }
         )
     return edits + draw.choices(edits, k=40)

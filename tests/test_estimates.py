@@ -24,8 +24,8 @@ def test_buyers_are_estimated_within_three_percent(spark):
         """
         SELECT grain, period, count(*), count(DISTINCT customer_key) FROM (
             SELECT customer_key, unnest(['month', 'quarter', 'year', 'all']) AS grain,
-                   unnest([printf('%d-%02d', year, month), year || '-Q' || quarter, year || '', 'all'])
-                       AS period
+                   unnest([printf('%d-%02d', year, month), year || '-Q' || quarter,
+                           year || '', 'all']) AS period
             FROM fact_sales JOIN dim_date USING (date_key)
         ) GROUP BY ALL ORDER BY ALL
         """
@@ -81,7 +81,8 @@ def test_two_percent_of_discounts_are_masked_across_all_batches(spark):
     feed = exact("SELECT line_no, sale_id, discount, batch_id FROM sales_feed ORDER BY 1")
     found = rows_of(conforming.mask_discounts(spark, data_folder(SCALE)))
     masked = Counter()
-    for (*values, is_masked), (line_no, sale_id, discount, batch_id) in zip(found, feed, strict=True):
+    assert len(found) == len(feed)
+    for (*values, is_masked), (line_no, sale_id, discount, batch_id) in zip(found, feed):
         assert values == [line_no, sale_id, None if is_masked else discount]
         masked[batch_id] += is_masked
     assert masked.total() == len(feed) // 50

@@ -82,7 +82,8 @@ def test_a_broken_workbook_stops_the_load(warehouse, delivery):
 def test_another_date_format_is_accepted_on_request(spark, delivery):
     Path(delivery.sales).write_text(builders.SALES_CSV.replace("2024-12-28", "28/12/2024"))
     feeds = files.read_feed_files(spark, replace(delivery, date_format="dd/MM/yyyy"))
-    assert rows_of(feeds.sales, "line_no", "order_date")[:2] == [(1, "2024-12-28"), (2, "2024-12-30")]
+    dates = rows_of(feeds.sales, "line_no", "order_date")
+    assert dates[:2] == [(1, "2024-12-28"), (2, "2024-12-30")]
 
 
 def test_a_file_with_another_header_is_not_misread(spark, tmp_path):

@@ -113,7 +113,8 @@ def test_dates_are_real_days_in_iso_form(spark):
 
 def test_other_date_formats_are_rewritten(spark):
     values = ["31/01/2025", "31/02/2025", "2025-01-05"]
-    assert evaluate(spark, dates.to_iso_date("x", "dd/MM/yyyy"), values) == ["2025-01-31", *values[1:]]
+    found = evaluate(spark, dates.to_iso_date("x", "dd/MM/yyyy"), values)
+    assert found == ["2025-01-31", *values[1:]]
 
 
 def test_calendar_attributes_ignore_the_time_zone(spark):
@@ -128,7 +129,7 @@ def test_calendar_attributes_ignore_the_time_zone(spark):
 
 
 def test_hours_are_those_of_utc(spark):
-    moments = [datetime(2025, 1, 1, 5, 59, 59, 999_999, UTC), datetime(1969, 12, 31, 23, 30, 0, 0, UTC)]
+    moments = [datetime(year, 12, 31, 23, 59, 59, 999_999, UTC) for year in (1969, 2025)]
     with session_settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         found = evaluate(spark, dates.utc_hour("x"), moments, "x timestamp")
     assert found == [moment.replace(minute=0, second=0, microsecond=0) for moment in moments]

@@ -204,7 +204,8 @@ def test_deliveries_are_loaded_retried_and_corrected(spark, warehouse):
     assert_monthly_totals_are_current(warehouse)
 
     first_batch = warehouse.open().read(FACT_SALES, [1]).inputFiles()
-    corrected = replace(feeds, sales=shop_feeds(spark, sales=[sale(batch_id=2, quantity="1")]).sales)
+    redelivery = shop_feeds(spark, sales=[sale(batch_id=2, quantity="1")])
+    corrected = replace(feeds, sales=redelivery.sales)
     for _ in range(2):
         batches.replace_batch(warehouse, corrected, 2, LATER)
         assert rows_of(batches.batch_contents(warehouse.open())) == [
@@ -246,7 +247,8 @@ def test_uploads_load_like_staged_feeds(spark, warehouse, shop):
 def test_the_report_follows_only_a_successful_load(spark, tmp_path):
     def run(feeds):
         location, output = str(tmp_path / "warehouse"), str(tmp_path / "dashboard")
-        return rows_of(etl.load_and_report(spark, None, location, feeds, output, LOAD_TIME, history))
+        report = etl.load_and_report(spark, None, location, feeds, output, LOAD_TIME, history)
+        return rows_of(report)
 
     history = builders.star_of(spark, fact_sales=[builders.fact(1, "1000.00")])
     with pytest.raises(PySparkException, match="lost"):

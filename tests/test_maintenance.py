@@ -59,7 +59,8 @@ def test_the_catalog_follows_loads_until_a_reset(spark, tmp_path):
     etl.load_feeds(warehouse, shop_feeds(spark), LOAD_TIME)
     etl.load_feeds(warehouse, shop_feeds(spark, sales=[sale(batch_id=2)]), LATER)
     schema.create_warehouse(spark, name, location)
-    assert counts().items() >= {"fact_sales": 6, "vw_sales_summary": 5, "mv_monthly_sales": 3}.items()
+    loaded = {"fact_sales": 6, "vw_sales_summary": 5, "mv_monthly_sales": 3}
+    assert counts().items() >= loaded.items()
     assert spark.table(f"{name}.rejected_sales").count() == 6
 
     schema.create_warehouse(spark, name, location, reset=True)
@@ -142,9 +143,11 @@ def test_the_latest_usable_edit_wins_and_the_unusable_are_kept(spark, warehouse)
         edit(8, "product_id", "q", hours=9),
         edit(9, "category", "Garden", member="P"),
     ]
+    delivered_twice = frame(spark, DIMENSION_EDITS, changes * 2)
     for _ in range(2):
-        edited = edits.apply_edits(warehouse, DIM_PRODUCT, frame(spark, DIMENSION_EDITS, changes * 2))
-    assert rows_of(edited, "category", "subcategory", "unit_price") == [("Home", None, Decimal("2.01"))]
+        edited = edits.apply_edits(warehouse, DIM_PRODUCT, delivered_twice)
+    values = rows_of(edited, "category", "subcategory", "unit_price")
+    assert values == [("Home", None, Decimal("2.01"))]
     assert instants(edited, "product_key", "updated_at") == {1: LATER + timedelta(hours=2)}
     assert rows_of(warehouse.read(edits.REJECTED_EDITS), "edit_id", "reason") == [
         (5, "missing"),
@@ -197,7 +200,7 @@ def test_clustered_files_cover_separate_ranges_and_have_statistics(spark, like_a
     folder, name = data_folder("sf0.001"), trial_name()
     warehouse = trial_warehouse(spark, folder, name)
     before = rows_of(warehouse.read(FACT_SALES))
-    layout.cluster_tables(warehouse)
+    statistics = rows_of(layout.cluster_and_analyze(warehouse))
     facts = warehouse.read(FACT_SALES)
     assert rows_of(facts) == before
 
@@ -206,7 +209,6 @@ def test_clustered_files_cover_separate_ranges_and_have_statistics(spark, like_a
     assert len(keys) == 8
     assert all(a <= b for a, b in pairwise(key for in_file in keys for key in in_file))
 
-    statistics = rows_of(layout.analyze_tables(warehouse))
     assert len(statistics) == 7
     for table, column, *exact, estimate in statistics:
         key = column if column.endswith("_key") else "NULL"
@@ -219,3 +221,13 @@ def test_clustered_files_cover_separate_ranges_and_have_statistics(spark, like_a
     described = {row[0]: row[1] for row in spark.sql(f"DESC EXTENDED {name}.fact_sales").collect()}
     assert described["Statistics"].endswith(f"{len(before)} rows")
     assert not described["Statistics"].startswith("0 bytes")
+
+
+def test_a_database_of_another_warehouse_is_left_alone(spark, tmp_path):
+    name = trial_name()
+    first = schema.create_warehouse(spark, name, str(tmp_path / "first"))
+    schema.import_star(first, star_of(spark, dim_customer=[customer(1)]))
+    for reset in (False, True):
+        with pytest.raises(ValueError, match="another location"):
+            schema.create_warehouse(spark, name, str(tmp_path / "second"), reset=reset)
+    assert spark.table(f"{name}.dim_customer").count() == 1

@@ -51,7 +51,8 @@ def test_flatten_reaches_any_depth_and_keeps_lists(spark):
 
 
 def test_first_and_last_rows_stay_whole(spark):
-    rows = table(spark, "k string, n int, v string", [("a", 2, "x"), ("a", 1, None), (None, 3, "y")])
+    values = [("a", 2, "x"), ("a", 1, None), (None, 3, "y")]
+    rows = table(spark, "k string, n int, v string", values)
     assert rows_of(dedup.keep_first(rows, ["k"], ["n"])) == [("a", 1, None), (None, 3, "y")]
     assert rows_of(dedup.keep_last(rows, ["k"], ["n"])) == [("a", 2, "x"), (None, 3, "y")]
 
@@ -91,7 +92,8 @@ def test_lookup_spreads_a_key_that_holds_half_the_rows(spark, like_a_cluster):
 def test_numbers_and_running_totals_continue_across_blocks(spark, like_a_cluster):
     amounts = [Decimal(n * 37 % 1_001) / 100 for n in range(1_000)]
     rows = table(spark, "amount decimal(22,2)", [(amount,) for amount in amounts])
-    numbered = number_rows(rows, [F.desc("amount")], "n", after=-5, running_totals={"sum": "amount"})
+    order = [F.desc("amount")]
+    numbered = number_rows(rows, order, "n", after=-5, running_totals={"sum": "amount"})
     in_order = sorted(amounts, reverse=True)
     expected = list(zip(range(-4, 996), in_order, accumulate(in_order)))
     assert rows_of(numbered, "n", "amount", "sum") == expected
@@ -126,7 +128,8 @@ def test_an_empty_pool_gives_nulls(spark):
 
 
 @pytest.mark.parametrize(
-    ("size", "fraction", "expected"), [(49, 0.02, 0), (100, 0.29, 29), (30_049, 0.02, 600), (7, 1, 7)]
+    ("size", "fraction", "expected"),
+    [(49, 0.02, 0), (100, 0.29, 29), (30_049, 0.02, 600), (7, 1, 7)],
 )
 def test_masking_hits_the_exact_share(spark, size, fraction, expected):
     rows = spark.range(size).withColumn("value", F.lit("x"))

@@ -105,7 +105,8 @@ def test_query_matches_its_sql(spark, data_dir, query):
 def test_new_facts_match_their_sql_and_have_unused_keys(spark, data_dir):
     facts = loads.load_fact_sales(spark, data_dir)
     assert_matches_sql(facts.drop("sale_key"), data_dir, loads_sql.NEW_FACTS)
-    keys = facts.select("sale_key").collect() + duckdb_rows(data_dir, "SELECT sale_key FROM fact_sales")
+    stored_keys = duckdb_rows(data_dir, "SELECT sale_key FROM fact_sales")
+    keys = facts.select("sale_key").collect() + stored_keys
     assert len(keys) == len({key for (key,) in keys})
 
 

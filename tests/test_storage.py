@@ -50,7 +50,8 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, warehouse):
     with warehouse.change() as draft:
         draft.append(NOTES, spark.range(4))
         draft.add_columns(NOTES, Field("twice", BIGINT))
-        draft.replace(NOTES, draft.read(NOTES).where("id > 1").withColumn("twice", F.expr("id * 2")))
+        kept = draft.read(NOTES).where("id > 1")
+        draft.replace(NOTES, kept.withColumn("twice", F.expr("id * 2")))
     assert rows_of(warehouse.read(NOTES), "id", "twice") == [(2, 4), (3, 6)]
 
 

@@ -1,7 +1,8 @@
-"""Every stream is stopped after each delivery, and the last delivery is replayed as after a crash."""
+"""Each stream is stopped after every delivery, and replays the last one as after a crash."""
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from functools import partial
@@ -15,7 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from starmart import Warehouse, model
 from starmart.plans import batches, etl
 from starmart.plans.facts import REJECTED_SALES
-from starmart.plans.schema import import_star
+from starmart.plans.schema import create_warehouse, import_star
 from starmart.reports.sales import monthly_sales
 from starmart.streaming import intake, loads, totals
 from starmart.streaming.job import watch_folder
@@ -154,7 +155,8 @@ def test_feed_health_counts_late_arrivals_in_their_hour(deliver):
     )
     hours = release.read(intake.FEED_HEALTH)
     assert [row[1:] for row in rows_of(hours)] == [(2, 1, 1, 1, 0), (1, 0, 0, 0, 1)]
-    assert instants(hours, "row_count", "hour_start") == {2: closing - timedelta(hours=1), 1: closing}
+    starts = instants(hours, "row_count", "hour_start")
+    assert starts == {2: closing - timedelta(hours=1), 1: closing}
 
 
 def test_a_buyer_of_several_deliveries_counts_once(spark, warehouse, deliver):
@@ -184,3 +186,27 @@ def test_facts_after_the_day_has_closed_are_shown_apart(spark, warehouse, delive
     assert rows_of(release.read(totals.DAILY_REGION_REVENUE)) == [
         (date(2025, 1, 10), "North", 2, Decimal(3), 1, Decimal(4))
     ]
+
+
+def test_a_micro_batch_is_redone_if_another_job_publishes_first(spark, warehouse, deliver):
+    def overtaken(target, sales):
+        job = intake.drop_resent_sales(target, sales)
+
+        def apply(draft, rows):
+            job.apply(draft, rows)
+            with warehouse.change() as other:
+                other.notes["other_job"] = "done"
+
+        return replace(job, apply=apply)
+
+    release = deliver(overtaken, model.SALES_FEED, [sale()], [sale(), sale(quantity="9")])
+    assert rows_of(release.read(intake.UNIQUE_SALES), "quantity") == [("2",), ("9",)]
+    assert release.notes["other_job"] == "done"
+
+
+def test_a_reset_lets_streams_start_from_the_beginning(spark, warehouse, deliver):
+    deliver(intake.watch_feed_health, model.SALES_FEED, [sale(received_at=LOAD_TIME)])
+    create_warehouse(spark, None, warehouse.location, reset=True)
+    release = deliver(intake.watch_feed_health, model.SALES_FEED, [sale(received_at=LOAD_TIME)])
+    assert rows_of(release.read(intake.FEED_HEALTH), "row_count") == [(2,)]
+    assert release.notes["stream_watch_feed_health"] == 0
