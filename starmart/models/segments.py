@@ -17,10 +17,10 @@ from starmart.star import Star
 from starmart.storage.scratch import materialize
 
 # Each fact counts in one quantity band (half a doubling wide), one discount band (5% wide) and one
-# slot that its category hashes to.
-QUANTITY_BANDS = 16
-DISCOUNT_BANDS = 21
-CATEGORY_SLOTS = 91
+# slot that its category hashes to. The last band of each kind is open-ended.
+QUANTITY_BANDS = 14
+DISCOUNT_BANDS = 10
+CATEGORY_SLOTS = 31
 FOLDS = 2
 
 
@@ -63,24 +63,22 @@ def apply_segment_model(star: Star, location: str) -> DataFrame:
 
 
 def _habit_counts(star: Star) -> DataFrame:
-    """Per customer_key, a map of bounded size from feature slot to number of facts."""
+    """Per customer_key, the number of facts in each feature slot."""
     categories = star.products.select("product_key", "category")
     facts = look_up(star.facts, {"product_key": categories}, row_id=["sale_key"])
-    slots = F.array(
-        F.least(F.floor(2 * F.log2("quantity")), F.lit(QUANTITY_BANDS - 1)),
-        QUANTITY_BANDS + F.ceil(F.col("discount") * (DISCOUNT_BANDS - 1)),
-        QUANTITY_BANDS + DISCOUNT_BANDS + F.pmod(F.hash("category"), CATEGORY_SLOTS),
-    ).cast("array<int>")
+    slots = {
+        "quantity_band": F.least(F.floor(2 * F.log2("quantity")), F.lit(QUANTITY_BANDS - 1)),
+        "discount_band": F.least(F.ceil(20 * F.col("discount")), F.lit(DISCOUNT_BANDS - 1)),
+        "category_slot": F.pmod(F.hash("category"), CATEGORY_SLOTS),
+    }
+    sizes = zip(slots, (QUANTITY_BANDS, DISCOUNT_BANDS, CATEGORY_SLOTS))
+    counts = ", ".join(f"count_if({name} = {n})" for name, size in sizes for n in range(size))
     return (
-        facts.select("customer_key", F.explode(slots).alias("slot"))
-        .groupBy("customer_key", "slot")
-        .count()
+        facts.withColumns({name: slot.cast("int") for name, slot in slots.items()})
         .groupBy("customer_key")
-        .agg(F.map_from_entries(F.collect_list(F.struct("slot", "count"))).alias("counts"))
+        .agg(F.expr(f"array({counts})").alias("counts"))
     )
 
 
 def _as_features(habits: DataFrame) -> DataFrame:
-    slots = F.sequence(F.lit(0), F.lit(QUANTITY_BANDS + DISCOUNT_BANDS + CATEGORY_SLOTS - 1))
-    counts = F.transform(slots, lambda slot: F.coalesce(F.col("counts")[slot], F.lit(0.0)))
-    return habits.withColumn("features", array_to_vector(counts)).drop("counts")
+    return habits.withColumn("features", array_to_vector("counts")).drop("counts")

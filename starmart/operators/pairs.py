@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import look_up
-from starmart.session import in_parallel
 from starmart.storage.scratch import materialize
 
 # Baskets up to this size yield few pairs per line, so setting them aside would not pay.
@@ -31,12 +30,7 @@ def frequent_pairs(
     once per basket.
     """
     entries = materialize(lines.select("basket", "item").distinct(), "entries")
-    sizes = entries.groupBy("basket").agg(F.count("*").alias("size"))
-    all_baskets, large = in_parallel(
-        lines.sparkSession,
-        sizes.count,
-        lambda: materialize(sizes.where(F.col("size") > small_basket), "large_baskets"),
-    )
+    all_baskets, large = _count_baskets(entries, small_basket)
     # A null size sorts first, so small baskets come before all large ones.
     sized = look_up(entries, {"basket": large}, row_id=["item"])
     sized = sized.withColumn("place", F.struct("size", "basket"))
@@ -54,6 +48,14 @@ def frequent_pairs(
     )
 
 
+def _count_baskets(entries: DataFrame, small_basket: int) -> tuple[int, DataFrame]:
+    """The number of all baskets, and the size of each large one."""
+    large_basket = F.when(F.col("count") > small_basket, F.col("basket")).alias("basket")
+    sizes = entries.groupBy("basket").count().groupBy(large_basket)
+    sizes = materialize(sizes.agg(F.max("count").alias("size"), F.count("*").alias("n")), "sizes")
+    return sizes.agg(F.sum("n")).first()[0] or 0, sizes.dropna().drop("n")
+
+
 def _frequent_items(entries: DataFrame, in_large: DataFrame, min_baskets: int) -> DataFrame:
     """Per item in enough baskets: their number, those it sets ``aside``, and the first of these."""
     largest_first = Window.partitionBy("item").orderBy(F.desc("place"))

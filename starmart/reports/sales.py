@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_label, quarter_label
 from starmart.functions.money import divide_half_up, money_label, total
 from starmart.model import MEASURES, REVENUE
+from starmart.operators.sizing import use_all_cores
 from starmart.reports.ranking import ranked, with_share
 from starmart.star import Star
 
@@ -101,6 +102,7 @@ def sales_detail(star: Star) -> DataFrame:
     """Every fact with all its descriptive attributes, for tools that want one wide table."""
     list_price, country = F.col("unit_price").alias("list_price"), F.col("country")
     person = ["customer_id", "customer_name", "segment"]
+    star = star.with_facts(use_all_cores(star.facts, ["sale_key"]))
     return star.joined(
         product=["product_id", "product_name", "category", "subcategory", list_price],
         customer=[*person, country.alias("customer_country"), "city"],

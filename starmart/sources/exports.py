@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import padded_id
 from starmart.model import DIM_CUSTOMER, SALES_FILE_COLUMNS
+from starmart.operators.sizing import use_all_cores
 from starmart.sources.files import read_csv, read_json, write_csv, write_json
 from starmart.star import Star
 
@@ -17,6 +18,7 @@ SALE_ID_DIGITS = 7
 
 def export_sales(star: Star, location: str) -> DataFrame:
     """Write every fact that has all its members as a CSV record; return the files as read back."""
+    star = star.with_facts(use_all_cores(star.facts, ["sale_key"]))
     sales = star.joined(
         product=["product_id"],
         customer=["customer_id"],

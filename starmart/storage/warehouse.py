@@ -81,13 +81,6 @@ class Release:
         """The deliveries that have rows in a table stored by batch."""
         return {_batch_of(folder) for folder in self.stored(table).folders} - {None}
 
-    def highest_key(self, table: Table) -> int:
-        """The highest surrogate key given out so far, 0 if there is none."""
-        stored = self.stored(table)
-        if stored.highest_key is None and stored.folders:
-            return self.read(table).agg(F.max(table.key)).first()[0] or 0
-        return stored.highest_key or 0
-
     def _read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
         schema = self.stored(table).schema
         if not folders:
@@ -104,6 +97,13 @@ class Draft(Release):
         self._location = location
         self._lock = threading.RLock()
 
+    def highest_key(self, table: Table) -> int:
+        """The highest surrogate key given out so far, or 0. Attached files are scanned once."""
+        stored = self.stored(table)
+        if stored.highest_key is None and stored.folders:
+            self._update(table, highest_key=self.read(table).agg(F.max(table.key)).first()[0])
+        return self.stored(table).highest_key or 0
+
     def create(self, table: Table) -> None:
         """Add an empty table unless it exists."""
         self._update(table)
