@@ -16,14 +16,16 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import model
+from starmart.operators.columns import MissingColumnsError
 from starmart.plans import batches, dimensions, edits, etl, layout, monthly, schema
 from starmart.quality import duplicates, integrity
 from starmart.reports import adhoc, customers, dashboards, hierarchies, products, sales, trends
 from starmart.session import build_session
 from starmart.sources import exports
 from starmart.sources.database import Database, publish_star
-from starmart.sources.files import FeedLocations, read_feed_files
+from starmart.sources.files import FeedLocations, UnreadableFileError, read_feed_files
 from starmart.sources.tables import read_feeds, read_star, read_table
+from starmart.storage.folders import ConcurrentWriteError
 from starmart.storage.outputs import store_table
 from starmart.storage.warehouse import Warehouse
 from starmart.streaming import intake, loads, totals
@@ -268,7 +270,10 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     warehouse = Warehouse(spark or build_session(), args.warehouse)
     if args.run is not create and not warehouse.open().tables:
         raise SystemExit(f"There is no warehouse at {warehouse.location}; run create first")
-    result = args.run(warehouse, args)
+    try:
+        result = args.run(warehouse, args)
+    except (ConcurrentWriteError, MissingColumnsError, UnreadableFileError) as error:
+        raise SystemExit(str(error)) from error
     if result is not None and args.output:
         store_table(result, args.output)
     elif result is not None:

@@ -7,7 +7,6 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from starmart.model import MONTHLY_SALES, STAR_TABLES
 from starmart.storage.catalog import SUMMARY_VIEW, SUMMARY_VIEW_QUERY
 from starmart.storage.warehouse import Release
 
@@ -15,13 +14,13 @@ from starmart.storage.warehouse import Release
 def run_sql(
     release: Release, statement: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:
-    """Run SQL over the star's tables, the monthly totals and the summary view, by their names.
+    """Run SQL over the warehouse's tables and its summary view, by their names.
 
     The names become temporary views of the session that all show the one release, so a load that
     is published meanwhile cannot mix into the result. ``parameters`` fill markers such as
     ``:region``. Spark binds them as values, so they can never change the statement.
     """
-    for table in (*STAR_TABLES, MONTHLY_SALES):
-        release.read(table).createOrReplaceTempView(table.name)
+    for name, rows in release.read_all().items():
+        rows.createOrReplaceTempView(name)
     release.spark.sql(SUMMARY_VIEW_QUERY.format(prefix="")).createOrReplaceTempView(SUMMARY_VIEW)
     return release.spark.sql(statement, dict(parameters or {}))

@@ -20,13 +20,18 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# This logger prints a harmless stack trace whenever a glob is read.
+_GLOB_WARNINGS = "org.apache.spark.sql.execution.streaming.sinks.FileStreamSink"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start a session. Sizing it is left to the caller or to ``spark-submit``."""
     builder = SparkSession.builder.config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).appName("starmart").getOrCreate()
+    spark = (builder.master(master) if master else builder).appName("starmart").getOrCreate()
+    spark._jvm.org.apache.logging.log4j.core.config.Configurator.setLevel(_GLOB_WARNINGS, "ERROR")
+    return spark
 
 
 def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -29,6 +29,13 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Create the folder unless it exists, and return its absolute URI."""
+    file_system, path = hadoop_path(spark, location)
+    file_system.mkdirs(path)
+    return qualified(spark, location)
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, path = hadoop_path(spark, pattern)

@@ -8,7 +8,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.storage.folders import hadoop_path, unique_name
+from starmart.storage.folders import hadoop_path, make_folder, unique_name
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -38,7 +38,7 @@ def _shared_folder(spark: SparkSession) -> str:
 @cache
 def _application_folder(spark: SparkSession, shared_folder: str) -> str:
     """Make a folder for this application alone; only this new folder is removed on exit."""
-    file_system, path = hadoop_path(spark, f"{shared_folder}/starmart_{unique_name()}")
-    file_system.mkdirs(path)
+    folder = make_folder(spark, f"{shared_folder}/starmart_{unique_name()}")
+    file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+    return folder

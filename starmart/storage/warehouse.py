@@ -27,6 +27,7 @@ from starmart.session import local_table
 from starmart.star import Star
 from starmart.storage import catalog
 from starmart.storage.folders import (
+    make_folder,
     matching,
     qualified,
     read_latest_release,
@@ -72,7 +73,11 @@ class Release:
         folders = self.stored(table).folders
         if batches is not None:
             folders = [folder for folder in folders if _batch_of(folder) in batches]
-        return self._read_folders(table, folders)
+        return self._read(self.stored(table).schema, folders)
+
+    def read_all(self) -> dict[str, DataFrame]:
+        """Every table by name, including the quarantines and the audit."""
+        return {name: self._read(t.schema, t.folders) for name, t in self.tables.items()}
 
     def star(self) -> Star:
         return Star(self.read)
@@ -81,8 +86,7 @@ class Release:
         """The deliveries that have rows in a table stored by batch."""
         return {_batch_of(folder) for folder in self.stored(table).folders} - {None}
 
-    def _read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
-        schema = self.stored(table).schema
+    def _read(self, schema: StructType, folders: Collection[str]) -> DataFrame:
         if not folders:
             return local_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*sorted(folders))
@@ -161,7 +165,7 @@ class Draft(Release):
     def changed_rows(self, table: Table) -> DataFrame:
         """The rows that this draft has added to the table or taken out of it."""
         changed = set(self.stored(table).folders) ^ set(self.base.stored(table).folders)
-        return self._read_folders(table, changed)
+        return self._read(self.stored(table).schema, changed)
 
     def _write(
         self, table: Table, rows: DataFrame, order: Sequence[str] = ()
@@ -266,7 +270,7 @@ class Warehouse:
         dimensions_first = dict.fromkeys([*(table.name for table in STAR_TABLES), *release.tables])
         for name in dimensions_first:
             stored = release.tables[name]
-            folders = stored.folders or (f"{self.location}/{name}/empty",)
+            folders = stored.folders or [make_folder(self.spark, f"{self.location}/{name}/empty")]
             catalog.point_table(self.spark, database, name, stored.schema, stored.comment, folders)
         catalog.create_summary_view(self.spark, database)
 
