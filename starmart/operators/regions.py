@@ -71,12 +71,12 @@ class RegionMatcher:
         if len(self._inline) > inline_limit:
             self._inline, self._aliases = None, materialize(self._aliases, "aliases")
 
-    def conform(self, rows: DataFrame, *, row_id: Sequence[str]) -> DataFrame:
-        """Add ``region_name`` and ``match_kind`` to rows that have a raw ``region``."""
-        rows = rows.withColumn("_text", match_key(null_if_missing("region")))
+    def conform(self, spellings: DataFrame) -> DataFrame:
+        """Add ``region_name`` and ``match_kind`` to rows with distinct raw ``region`` values."""
+        rows = spellings.withColumn("_text", match_key(null_if_missing("region")))
         text, exact, partial = F.col("_text"), F.col("_exact"), F.col("_partial")
         if self._inline is None:
-            rows = look_up(rows, {"_text": self._match_by_joins(rows)}, row_id=row_id)
+            rows = look_up(rows, {"_text": self._match_by_joins(rows)}, row_id=["region"])
         else:
             canonical = {alias["alias"]: alias["canonical"] for alias in self._inline}
             rows = rows.withColumn("_exact", constant(canonical, "map<string,string>")[text])
@@ -111,7 +111,7 @@ class RegionMatcher:
 def region_spellings(sales: DataFrame, regions: DataFrame) -> DataFrame:
     """Every raw spelling in the sales, with its rows and what it is conformed to."""
     spellings = sales.groupBy("region").agg(F.count("*").alias("row_count"))
-    conformed = RegionMatcher(regions).conform(spellings, row_id=["region"])
+    conformed = RegionMatcher(regions).conform(spellings)
     return conformed.select("region", "region_name", "match_kind", "row_count")
 
 

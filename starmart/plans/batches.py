@@ -11,13 +11,12 @@ from pyspark.sql import functions as F
 from starmart.functions.money import total
 from starmart.model import FACT_SALES, ORIGIN
 from starmart.operators.columns import union_all
-from starmart.operators.regions import RegionMatcher
 from starmart.plans.audit import batch_audit, last_audit, record_load
 from starmart.plans.dimensions import load_dates
 from starmart.plans.etl import load_feeds
 from starmart.plans.facts import REJECTED_SALES, append_sales
 from starmart.plans.monthly import update_monthly_sales
-from starmart.quality.sales import PreparedSales
+from starmart.quality.sales import PreparedSales, SaleRules
 from starmart.session import in_parallel
 from starmart.sources.feeds import Feeds
 from starmart.star import fact_totals
@@ -45,11 +44,10 @@ def replace_batch(
     They are judged against the stored members and the whole product feed. Readers see the old
     delivery or the new one, and no other batch is read or rewritten.
     """
-    sales = PreparedSales.scan(feeds.batch(batch_id).sales, RegionMatcher(feeds.regions))
     with warehouse.change() as draft:
         draft.drop_batch(FACT_SALES, batch_id)
         draft.drop_batch(REJECTED_SALES, batch_id)
-        _take_in(draft, sales, feeds.products, load_time)
+        _take_in(draft, feeds.batch(batch_id).sales, feeds, load_time)
     return last_audit(draft)
 
 
@@ -62,9 +60,7 @@ def retry_rejected_sales(warehouse: Warehouse, feeds: Feeds, load_time: datetime
     with warehouse.change() as draft:
         quarantined = draft.read(REJECTED_SALES)
         draft.truncate(REJECTED_SALES)
-        raw = quarantined.select(*ORIGIN, "raw.*")
-        sales = PreparedSales.scan(raw, RegionMatcher(feeds.regions))
-        _take_in(draft, sales, feeds.products, load_time)
+        _take_in(draft, quarantined.select(*ORIGIN, "raw.*"), feeds, load_time)
 
     origin = F.struct(*ORIGIN).alias("_origin")
     earlier = quarantined.select(origin, "raw", F.col("reasons").alias("first_reasons"))
@@ -99,11 +95,15 @@ def batch_days(release: Release) -> DataFrame:
     )
 
 
-def _take_in(draft: Draft, sales: PreparedSales, catalog: DataFrame, load_time: datetime) -> None:
-    counts = [
-        load_dates(draft, sales.order_dates(), load_time),
-        append_sales(draft, sales, catalog, load_time),
-    ]
+def _take_in(draft: Draft, rows: DataFrame, feeds: Feeds, load_time: datetime) -> None:
+    """Load sales against the stored members, adding only their dates."""
+    sales, rules = in_parallel(
+        draft.spark,
+        partial(PreparedSales.scan, rows),
+        partial(SaleRules, feeds.products, feeds.regions),
+    )
+    dates = load_dates(draft, sales.order_dates(), load_time)
+    counts = [dates, append_sales(draft, sales, rules, load_time)]
     in_parallel(
         draft.spark,
         partial(update_monthly_sales, draft),

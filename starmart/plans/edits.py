@@ -49,11 +49,10 @@ def apply_edits(warehouse: Warehouse, dimension: Dimension, edits: DataFrame) ->
 
     Per member and column the latest usable edit wins, so their order and repeats don't matter.
     """
-    judged = judge_edits(dimension, edits)
     with warehouse.change() as draft:
         members = draft.read(dimension)
-        edited = overlay_edits(dimension, members, winning_edits(dimension, judged))
-        unusable = _unusable(dimension, judged, members)
+        edited = with_edits(dimension, members, usable_edits(dimension, edits))
+        unusable = _unusable_edits(dimension, edits, members)
         new_rejects = unseen(unusable, draft.read(REJECTED_EDITS), ["edit_id"])
         in_parallel(
             warehouse.spark,
@@ -63,42 +62,27 @@ def apply_edits(warehouse: Warehouse, dimension: Dimension, edits: DataFrame) ->
     return draft.read(dimension)
 
 
-def judge_edits(dimension: Dimension, edits: DataFrame) -> DataFrame:
-    """The dimension's edits with a ``reason``, null where the column can hold the new value."""
-    reason = F.lit("not_editable")
-    for field in dimension.attributes:
-        is_field = F.col("column_name") == field.name
-        reason = F.when(is_field, fault(field, F.col("new_value"))).otherwise(reason)
-    return edits.where(F.col("target_table") == dimension.name).withColumn("reason", reason)
+def usable_edits(dimension: Dimension, edits: DataFrame) -> DataFrame:
+    """The dimension's edits whose column can hold the new value. Works on a stream as well."""
+    return _judged(dimension, edits).where(F.isnull("reason")).drop("reason")
 
 
-def winning_edits(dimension: Dimension, judged: DataFrame) -> DataFrame:
-    """One row per member_id: its usable edits' count and latest time, and each column's winner.
+def with_edits(dimension: Dimension, members: DataFrame, usable: DataFrame) -> DataFrame:
+    """The members with each column's latest edit in place, and its time as ``updated_at``.
 
-    A single aggregate, so it also runs on a stream, and a much-edited member is reduced early.
+    One aggregate finds the winners of all columns, so a much-edited member is reduced early.
     """
-    edit = F.struct("edited_at", "edit_id", "new_value")
-    winners = (
-        F.max(F.when(F.col("column_name") == field.name, edit)).alias(f"{field.name}_edit")
-        for field in dimension.attributes
-    )
-    return (
-        judged.where(F.isnull("reason"))
-        .groupBy("member_id")
-        .agg(*winners, F.max("edited_at").alias("last_edit"), F.count("*").alias("edit_count"))
-    )
-
-
-def overlay_edits(dimension: Dimension, members: DataFrame, winners: DataFrame) -> DataFrame:
-    """The members with the winning values in place, next to the columns of ``winners``."""
     (natural_key,) = dimension.natural_key
+    edit = F.struct("edited_at", "edit_id", "new_value")
+    latest = [F.max("edited_at").alias("last_edit")]
     changes = {"updated_at": F.coalesce("last_edit", "updated_at")}
     for field in dimension.attributes:
-        edit = F.col(f"{field.name}_edit")
-        value = typed_value(field, edit["new_value"])
-        changes[field.name] = F.when(edit.isNull(), F.col(field.name)).otherwise(value)
-    by_member = winners.withColumnRenamed("member_id", natural_key)
-    return members.join(by_member, natural_key, "left").withColumns(changes)
+        winner = f"{field.name}_edit"
+        latest.append(F.max(F.when(F.col("column_name") == field.name, edit)).alias(winner))
+        value = typed_value(field, F.col(winner)["new_value"])
+        changes[field.name] = F.when(F.isnull(winner), F.col(field.name)).otherwise(value)
+    winners = usable.groupBy(F.col("member_id").alias(natural_key)).agg(*latest)
+    return members.join(winners, natural_key, "left").withColumns(changes).select(members.columns)
 
 
 def store_price_history(warehouse: Warehouse, edits: DataFrame) -> DataFrame:
@@ -116,8 +100,8 @@ def price_history(products: DataFrame, edits: DataFrame) -> DataFrame:
     """
     price = typed_value(DIM_PRODUCT.field("unit_price"), F.col("new_value"))
     edited = (
-        judge_edits(DIM_PRODUCT, edits)
-        .where((F.col("column_name") == "unit_price") & F.isnull("reason"))
+        usable_edits(DIM_PRODUCT, edits)
+        .where(F.col("column_name") == "unit_price")
         .groupBy(F.col("member_id").alias("product_id"), F.col("edited_at").alias("valid_from"))
         .agg(F.max_by(price, "edit_id").alias("unit_price"))
     )
@@ -138,10 +122,18 @@ def price_history(products: DataFrame, edits: DataFrame) -> DataFrame:
     return known.withColumn("version", version).select(PRICE_HISTORY.columns)
 
 
-def _unusable(dimension: Dimension, judged: DataFrame, members: DataFrame) -> DataFrame:
+def _judged(dimension: Dimension, edits: DataFrame) -> DataFrame:
+    reason = F.lit("not_editable")
+    for field in dimension.attributes:
+        is_field = F.col("column_name") == field.name
+        reason = F.when(is_field, fault(field, F.col("new_value"))).otherwise(reason)
+    return edits.where(F.col("target_table") == dimension.name).withColumn("reason", reason)
+
+
+def _unusable_edits(dimension: Dimension, edits: DataFrame, members: DataFrame) -> DataFrame:
     (natural_key,) = dimension.natural_key
     stored = members.select(F.col(natural_key).alias("member_id"), dimension.key)
-    found = look_up(judged, {"member_id": stored}, row_id=["edit_id"])
+    found = look_up(_judged(dimension, edits), {"member_id": stored}, row_id=["edit_id"])
     reason = F.when(F.isnull(dimension.key), "unknown_member").otherwise(F.col("reason"))
     unusable = found.withColumn("reason", reason).dropna(subset=["reason"])
     return unusable.select(REJECTED_EDITS.columns).distinct()

@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 
 from starmart.model import BATCH_ID, CREATED_AT, FILE_ID, FILE_NAME, STAR_TABLES, Table, text_fields
 from starmart.operators.dedup import unseen
-from starmart.operators.regions import RegionMatcher
 from starmart.plans.audit import last_audit, record_load
 from starmart.plans.dimensions import load_dates, load_members
 from starmart.plans.facts import load_sales
 from starmart.plans.monthly import update_monthly_sales
 from starmart.plans.schema import create_warehouse, import_star
-from starmart.quality.sales import PreparedSales
+from starmart.quality.sales import PreparedSales, SaleRules
 from starmart.reports.dashboards import store_dashboard
 from starmart.session import in_parallel
 from starmart.sources.feeds import Feeds
@@ -57,21 +56,21 @@ def load_feeds(
         feeds = feeds.batch(batch_id)
 
     def scan_sales(draft: Draft) -> tuple[PreparedSales, LoadCounts]:
-        matcher = RegionMatcher(feeds.regions, partial=partial_regions)
-        sales = PreparedSales.scan(feeds.sales, matcher)
+        sales = PreparedSales.scan(feeds.sales)
         return sales, load_dates(draft, sales.order_dates(), load_time)
 
     draft = warehouse.begin()
-    (sales, dates), *members = in_parallel(
+    (sales, dates), rules, *members = in_parallel(
         spark,
         partial(scan_sales, draft),
+        partial(SaleRules, feeds.products, feeds.regions, partial_regions=partial_regions),
         *(partial(load_members, draft, *feed, load_time) for feed in feeds.by_dimension().items()),
     )
     if not atomic:
         warehouse.publish(draft)
         draft = warehouse.begin()
 
-    counts = [*members, dates, load_sales(draft, sales, feeds.products, load_time)]
+    counts = [*members, dates, load_sales(draft, sales, rules, load_time)]
     in_parallel(
         spark,
         partial(update_monthly_sales, draft),

@@ -32,6 +32,7 @@ from starmart.operators.regions import RegionMatcher
 from starmart.operators.sizing import use_all_cores
 from starmart.operators.validation import storable
 from starmart.quality.members import MemberFeed, calendar_of
+from starmart.session import in_parallel
 from starmart.sources.feeds import Feeds
 from starmart.star import Star
 from starmart.storage.scratch import materialize
@@ -59,13 +60,13 @@ class PreparedSales:
     values: DataFrame
 
     @classmethod
-    def scan(cls, rows: DataFrame, matcher: RegionMatcher) -> PreparedSales:
-        """Find the batches, dates and region spellings in one pass; match each spelling once."""
+    def scan(cls, rows: DataFrame) -> PreparedSales:
+        """Find the batches, the order dates and the region spellings in one pass."""
         columns = ["batch_id", "order_date", "region"]
         values = rows.groupingSets([[name] for name in columns], *columns).agg(
             F.count("*").alias("row_count"), (F.grouping("batch_id") == 0).alias("is_batch")
         )
-        return cls(rows, materialize(matcher.conform(values, row_id=columns), "sales_values"))
+        return cls(rows, materialize(values, "sales_values"))
 
     def batch_sizes(self) -> dict[int | None, int]:
         return dict(self.values.where("is_batch").select("batch_id", "row_count").collect())
@@ -74,21 +75,32 @@ class PreparedSales:
         return self.values.select("order_date").dropna()
 
     def spellings(self) -> DataFrame:
-        """Each raw ``region`` with the ``region_name`` that it stands for."""
-        return self.values.select("region", "region_name").dropna()
+        return self.values.select("region").dropna()
 
 
-def judge_sales(sales: PreparedSales, members: Star, catalog: DataFrame) -> DataFrame:
+class SaleRules:
+    """What the product and region feeds mean for sales.
+
+    Only a product that the catalog lists can be sold, even if it is stored from an earlier one. The
+    region feed extends the spellings that are understood.
+    """
+
+    def __init__(self, catalog: DataFrame, regions: DataFrame, *, partial_regions: bool = True):
+        listed = catalog.where(is_present("product_id"))
+        self.listed_products = listed.select("product_id").distinct()
+        self.region_matcher = RegionMatcher(regions, partial=partial_regions)
+
+
+def judge_sales(sales: PreparedSales, members: Star, rules: SaleRules) -> DataFrame:
     """One row per sale: its origin, the fact's columns, ``reasons`` and ``raw``.
 
     ``reasons`` joins the names of the failed tests with commas, and ``raw`` holds the sale's text;
     both are null for a sound sale. A key or measure is null where its test failed.
 
-    ``members`` should hold the sales' days already. A product must be a member and also be listed
-    in the raw ``catalog``: one that has dropped out cannot be sold.
+    ``members`` should hold the sales' days already.
     """
     rows = use_all_cores(sales.rows, FEED_ORDER)
-    rows = _with_measures(look_up(rows, _keys_by_text(sales, members, catalog), row_id=FEED_ORDER))
+    rows = _with_measures(look_up(rows, _keys_by_text(sales, members, rules), row_id=FEED_ORDER))
     names = ", ".join(f"if({failed}, '{name}', NULL)" for name, failed in FAILED_TESTS.items())
     reasons = f"if({' OR '.join(FAILED_TESTS.values())}, concat_ws(',', {names}), NULL)"
     return computed_once(rows, "reasons", F.expr(reasons)).select(
@@ -103,14 +115,18 @@ def judge_sales(sales: PreparedSales, members: Star, catalog: DataFrame) -> Data
 
 def dry_run(star: Star, feeds: Feeds) -> DataFrame:
     """Judge the sales as a load of the feeds would, but store nothing. Found keys all read 0."""
-    sales = PreparedSales.scan(feeds.sales, RegionMatcher(feeds.regions))
+    sales, rules = in_parallel(
+        feeds.sales.sparkSession,
+        lambda: PreparedSales.scan(feeds.sales),
+        lambda: SaleRules(feeds.products, feeds.regions),
+    )
     members = {DIM_DATE: calendar_of(sales.order_dates())}
     for dimension, rows in feeds.by_dimension().items():
         stored = star.read(dimension).select(*dimension.natural_key)
         arriving = MemberFeed(dimension, rows).valid().select(*dimension.natural_key)
         members[dimension] = stored.union(arriving).distinct()
     keyless = Star(lambda dimension: members[dimension].withColumn(dimension.key, F.lit(0)))
-    return judge_sales(sales, keyless, feeds.products)
+    return judge_sales(sales, keyless, rules)
 
 
 def reconcile(judged: DataFrame) -> DataFrame:
@@ -125,15 +141,15 @@ def reconcile(judged: DataFrame) -> DataFrame:
     return totals.withColumn("row_share", ratio("row_count", batch_rows))
 
 
-def _keys_by_text(sales: PreparedSales, members: Star, catalog: DataFrame) -> dict[str, DataFrame]:
+def _keys_by_text(sales: PreparedSales, members: Star, rules: SaleRules) -> dict[str, DataFrame]:
     """For four columns of a sale, the raw texts that name a member, each with that member's key."""
-    listed = catalog.select("product_id").where(is_present("product_id")).distinct()
     products = members.products.select("product_id", "product_key")
     customers = members.customers.select("customer_id", "customer_key")
     days = members.dates.select(F.col("full_date").cast("string").alias("order_date"), "date_key")
-    regions = sales.spellings().join(members.regions, "region_name").select("region", "region_key")
+    conformed = rules.region_matcher.conform(sales.spellings())
+    regions = conformed.join(members.regions, "region_name").select("region", "region_key")
     return {
-        "product_id": products.join(listed, "product_id", "left_semi"),
+        "product_id": products.join(rules.listed_products, "product_id", "left_semi"),
         "customer_id": customers.where(is_present("customer_id")),
         "order_date": days.where(parse_date("order_date").isNotNull()),
         "region": materialize(regions, "region_keys"),

@@ -11,11 +11,11 @@ job's changes or none, and whatever a failed job left behind is never read.
 
 from __future__ import annotations
 
+import dataclasses
 import re
 import threading
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,7 +36,7 @@ from starmart.storage.folders import (
 )
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class StoredTable:
     """A table within a release. ``highest_key`` is None where it has not been seen yet."""
 
@@ -173,7 +173,7 @@ class Draft(Release):
         folder, figures = self._save(table, align_to(rows, self.stored(table).schema), order=order)
         if table.by_batch:
             return matching(self.spark, f"{folder}/batch=*"), figures
-        return [folder] if figures["rows"] else [], figures
+        return ([folder] if figures["rows"] else []), figures
 
     def _save(
         self,
@@ -209,7 +209,7 @@ class Draft(Release):
 
     def _update(self, table: Table, **changes) -> None:
         with self._lock:
-            self.tables[table.name] = replace(self.stored(table), **changes)
+            self.tables[table.name] = dataclasses.replace(self.stored(table), **changes)
 
 
 class Warehouse:

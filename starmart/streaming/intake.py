@@ -23,7 +23,7 @@ from starmart.session import in_parallel
 from starmart.sources.uploads import Uploads
 from starmart.storage.scratch import materialize
 from starmart.storage.warehouse import Draft, Release, Warehouse
-from starmart.streaming.job import StreamJob
+from starmart.streaming.job import StreamJob, first_arrivals
 
 LATE_AFTER_DAYS = 7
 
@@ -77,21 +77,13 @@ def upload_summary(release: Release) -> DataFrame:
 
 
 def drop_resent_sales(warehouse: Warehouse, sales: DataFrame) -> StreamJob:
-    """Pass on each combination of the file columns once, however far apart its copies arrive.
-
-    ``dropDuplicates`` would shuffle every copy to one task. An aggregate combines them first, and a
-    row is new exactly if all its copies so far came in the current micro-batch.
-    """
-    arrivals = (
-        sales.withColumn("seen_at", F.current_timestamp())
-        .groupBy(*SALES_FILE_COLUMNS)
-        .agg((F.min("seen_at") == F.max("seen_at")).alias("is_new"))
-    )
+    """Pass on each combination of the file columns once. The lines of one order all stay."""
 
-    def append(draft: Draft, updated: DataFrame) -> None:
-        draft.append(UNIQUE_SALES, updated.where("is_new"))
+    def append(draft: Draft, new: DataFrame) -> None:
+        draft.append(UNIQUE_SALES, new)
 
-    return StreamJob("drop_resent_sales", warehouse, arrivals, append, "update", large_state=True)
+    unique = first_arrivals(sales, SALES_FILE_COLUMNS)
+    return StreamJob("drop_resent_sales", warehouse, unique, append, "update", large_state=True)
 
 
 def watch_feed_health(warehouse: Warehouse, sales: DataFrame) -> StreamJob:

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model import Table
@@ -39,6 +40,21 @@ def watch_folder(
     return reader.parquet(folder)
 
 
+def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each combination of the columns once, however far apart its copies come. Use update mode.
+
+    ``dropDuplicates`` would shuffle every copy to one task. An aggregate combines them first, and a
+    row is new exactly if all its copies so far carry the time of one and the same micro-batch.
+    """
+    return (
+        stream.withColumn("_seen_at", F.current_timestamp())
+        .groupBy(*columns)
+        .agg((F.min("_seen_at") == F.max("_seen_at")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and what each of its micro-batches does to a draft of the warehouse.

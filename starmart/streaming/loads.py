@@ -7,20 +7,33 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model import BIGINT, DIM_CUSTOMER, DIM_PRODUCT, FEED_ORDER, Field
-from starmart.operators.dedup import keep_first
-from starmart.operators.regions import RegionMatcher
+from starmart.model import (
+    BIGINT,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIMENSION_EDITS,
+    FEED_ORDER,
+    Field,
+    Table,
+)
+from starmart.operators.dedup import keep_first, keep_last
 from starmart.plans.dimensions import insert_members, load_dates, quarantine_members
-from starmart.plans.edits import judge_edits, overlay_edits, winning_edits
+from starmart.plans.edits import usable_edits, with_edits
 from starmart.plans.facts import append_sales
 from starmart.plans.monthly import mark_monthly_sales_stale
 from starmart.quality.members import MemberFeed
-from starmart.quality.sales import PreparedSales
+from starmart.quality.sales import PreparedSales, SaleRules
 from starmart.session import in_parallel
 from starmart.sources.feeds import conform_feed
 from starmart.storage.scratch import materialize
 from starmart.storage.warehouse import Draft, Warehouse
-from starmart.streaming.job import StreamJob
+from starmart.streaming.job import StreamJob, first_arrivals
+
+NEWEST_PRODUCT_EDITS = Table(
+    name="newest_product_edits",
+    comment="The streamed edit that is in force for each product and column",
+    fields=DIMENSION_EDITS.fields,
+)
 
 
 def load_sales(
@@ -31,12 +44,12 @@ def load_sales(
     Sales are judged against the members stored at that moment, the product feed ``catalog`` and the
     region feed. The monthly totals are left to a refresh job.
     """
-    matcher = RegionMatcher(regions)
+    rules = SaleRules(catalog, regions)
 
     def load(draft: Draft, arrived: DataFrame) -> None:
-        prepared, load_time = PreparedSales.scan(arrived, matcher), datetime.now(UTC)
+        prepared, load_time = PreparedSales.scan(arrived), datetime.now(UTC)
         load_dates(draft, prepared.order_dates(), load_time)
-        append_sales(draft, prepared, catalog, load_time)
+        append_sales(draft, prepared, rules, load_time)
         mark_monthly_sales_stale(draft)
 
     return StreamJob("load_sales", warehouse, conform_feed("sales", sales), load)
@@ -67,17 +80,29 @@ def load_customers(warehouse: Warehouse, customers: DataFrame) -> StreamJob:
 def apply_product_edits(warehouse: Warehouse, edits: DataFrame) -> StreamJob:
     """Keep products current from edits that come late, twice and out of order.
 
-    The stream's state holds each column's newest edit, so an older one can never overwrite it.
-    ``edits_seen`` counts a product's distinct usable edits.
+    Each column's newest edit is stored beside the dimension, so that an older one can never
+    overwrite it. ``edits_seen`` counts a product's distinct usable edits.
     """
-    usable = judge_edits(DIM_PRODUCT, edits).where(F.isnull("reason"))
-    winners = winning_edits(DIM_PRODUCT, usable.dropDuplicates(["edit_id"]))
-
-    def update(draft: Draft, changed: DataFrame) -> None:
-        draft.add_columns(DIM_PRODUCT, Field("edits_seen", BIGINT))
-        changed = materialize(changed, "winning_edits")
-        edited = overlay_edits(DIM_PRODUCT, draft.read(DIM_PRODUCT), changed)
-        edits_seen = F.coalesce("edit_count", "edits_seen", F.lit(0))
-        draft.replace(DIM_PRODUCT, edited.withColumn("edits_seen", edits_seen))
-
-    return StreamJob("apply_product_edits", warehouse, winners, update, "update", large_state=True)
+    new_edits = first_arrivals(usable_edits(DIM_PRODUCT, edits), DIMENSION_EDITS.columns)
+    return StreamJob(
+        "apply_product_edits", warehouse, new_edits, _edit_products, "update", large_state=True
+    )
+
+
+def _edit_products(draft: Draft, new_edits: DataFrame) -> None:
+    new_edits = materialize(new_edits, "new_edits")
+    contenders = draft.read(NEWEST_PRODUCT_EDITS).unionByName(new_edits)
+    newest = keep_last(contenders, ["member_id", "column_name"], ["edited_at", "edit_id"])
+
+    draft.add_columns(DIM_PRODUCT, Field("edits_seen", BIGINT))
+    counts = new_edits.groupBy(F.col("member_id").alias("product_id")).count()
+    products = (
+        with_edits(DIM_PRODUCT, draft.read(DIM_PRODUCT), contenders)
+        .join(counts, "product_id", "left")
+        .withColumn("edits_seen", F.zeroifnull("edits_seen") + F.zeroifnull("count"))
+    )
+    in_parallel(
+        draft.spark,
+        lambda: draft.replace(NEWEST_PRODUCT_EDITS, newest),
+        lambda: draft.replace(DIM_PRODUCT, products),
+    )

@@ -28,7 +28,7 @@ SPELLINGS = {
 
 def matches(spark, **options):
     feeds = shop_feeds(spark, sales=[{"region": spelling} for spelling in SPELLINGS])
-    conformed = RegionMatcher(feeds.regions, **options).conform(feeds.sales, row_id=["line_no"])
+    conformed = RegionMatcher(feeds.regions, **options).conform(feeds.sales)
     return {row["region"]: (row["region_name"], row["match_kind"]) for row in conformed.collect()}
 
 
