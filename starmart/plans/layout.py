@@ -51,10 +51,20 @@ COLUMN_STATISTICS = Table(
 )
 
 
-def cluster_tables(warehouse: Warehouse) -> None:
-    """Rewrite the tables in sorted order. Nothing is published if a row was lost or changed."""
+def cluster_tables(warehouse: Warehouse, max_folders: int = 32) -> None:
+    """Sort the star's tables, and merge any other table that has more than ``max_folders``.
+
+    Nothing is published if a row was lost or changed.
+    """
     with warehouse.change() as draft:
-        in_parallel(warehouse.spark, *(partial(_cluster, draft, table) for table in SORT_COLUMNS))
+        # The unique key comes last, so that the rows of one busy value can span several files.
+        orders = {table.name: [*columns, table.key] for table, columns in SORT_COLUMNS.items()}
+        steps = []
+        for table in draft.all_tables():
+            surplus = len(draft.stored(table).folders) - len(draft.batches(table))
+            if table.name in orders or surplus > max_folders:
+                steps.append(partial(_rewrite, draft, table, orders.get(table.name, [])))
+        in_parallel(warehouse.spark, *steps)
 
 
 def cluster_and_analyze(warehouse: Warehouse) -> DataFrame:
@@ -71,12 +81,12 @@ def cluster_and_analyze(warehouse: Warehouse) -> DataFrame:
     return draft.read(COLUMN_STATISTICS)
 
 
-def _cluster(draft: Draft, table: Table) -> None:
+def _rewrite(draft: Draft, table: Table, order: list[str]) -> None:
     rows = draft.read(table)
-    # The unique key comes last, so that the rows of one busy value can span several files.
-    order = [*SORT_COLUMNS[table], table.key]
     before, _ = in_parallel(
-        draft.spark, partial(_fingerprint, rows), partial(draft.replace, table, rows, order)
+        draft.spark,
+        partial(_fingerprint, rows),
+        partial(draft.replace, table, rows if order else rows.hint("rebalance"), order),
     )
     if _fingerprint(draft.read(table)) != before:
         raise RuntimeError(f"Rewriting {table.name} changed its rows")

@@ -20,7 +20,7 @@ def run_sql(
     is published meanwhile cannot mix into the result. ``parameters`` fill markers such as
     ``:region``. Spark binds them as values, so they can never change the statement.
     """
-    for name, rows in release.read_all().items():
-        rows.createOrReplaceTempView(name)
+    for table in release.all_tables():
+        release.read(table).createOrReplaceTempView(table.name)
     release.spark.sql(SUMMARY_VIEW_QUERY.format(prefix="")).createOrReplaceTempView(SUMMARY_VIEW)
     return release.spark.sql(statement, dict(parameters or {}))

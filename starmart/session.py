@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 import pyarrow as pa
@@ -39,8 +40,9 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. A failure is raised after every step has ended.
     """
+    in_callers_job_group = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, in_callers_job_group(step)) for step in steps]
     return [future.result() for future in futures]
 
 

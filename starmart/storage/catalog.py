@@ -9,6 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from starmart.model import Table
 from starmart.storage.folders import matching
 
 SUMMARY_VIEW = "vw_sales_summary"
@@ -56,27 +57,19 @@ def create_summary_view(spark: SparkSession, database: str) -> None:
         spark.sql(f"CREATE VIEW {view} COMMENT '{comment}' AS {query}")
 
 
-def point_table(
-    spark: SparkSession,
-    database: str,
-    name: str,
-    schema: StructType,
-    comment: str,
-    folders: Sequence[str],
-) -> None:
-    """Create or alter an external table so that it has this schema and reads these folders."""
-    table = identifier(database, name)
-    location = _one_location(spark, folders)
-    if not spark.catalog.tableExists(table):
+def point_table(spark: SparkSession, database: str, table: Table, folders: Sequence[str]) -> None:
+    """Create or alter an external table so that it has all columns and reads these folders."""
+    name, location = identifier(database, table.name), _one_location(spark, folders)
+    if not spark.catalog.tableExists(name):
         spark.catalog.createTable(
-            table, location, "parquet", schema, comment, recursiveFileLookup="true"
+            name, location, "parquet", table.schema, table.comment, recursiveFileLookup="true"
         )
         return
-    described = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
-    if added := [field for field in schema if field.name not in described]:
-        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({StructType(added).toDDL()})")
+    described = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    if added := [field for field in table.schema if field.name not in described]:
+        spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
     if described["Location"] != location:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION ?", [location])
+        spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [location])
 
 
 def drop_objects(spark: SparkSession, database: str, tables: Sequence[str]) -> None:

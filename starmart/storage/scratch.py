@@ -4,16 +4,34 @@ from __future__ import annotations
 
 import re
 import tempfile
-from functools import cache
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.storage.folders import hadoop_path, make_folder, unique_name
 
+_APPLICATION_FOLDER = f"starmart_{unique_name()}"
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A path not used before, which every executor can reach until the application ends."""
-    return f"{_application_folder(spark, _shared_folder(spark))}/{purpose}_{unique_name()}"
+    return f"{_scope.get() or _application_folder(spark)}/{purpose}_{unique_name()}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give a block a new scratch folder and remove it afterwards, for jobs that never end."""
+    folder = scratch_folder(spark, "scope")
+    token = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        file_system, path = hadoop_path(spark, folder)
+        file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -35,10 +53,9 @@ def _shared_folder(spark: SparkSession) -> str:
     raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share")
 
 
-@cache
-def _application_folder(spark: SparkSession, shared_folder: str) -> str:
+def _application_folder(spark: SparkSession) -> str:
     """Make a folder for this application alone; only this new folder is removed on exit."""
-    folder = make_folder(spark, f"{shared_folder}/starmart_{unique_name()}")
+    folder = make_folder(spark, f"{_shared_folder(spark)}/{_APPLICATION_FOLDER}")
     file_system, path = hadoop_path(spark, folder)
     file_system.deleteOnExit(path)
     return folder

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.model import STAR_TABLES, Field, Table, struct_of
+from starmart.model import STAR_TABLES, Field, Table
 from starmart.operators.columns import align_to
 from starmart.session import local_table
 from starmart.star import Star
@@ -38,10 +38,12 @@ from starmart.storage.folders import (
 
 @dataclasses.dataclass(frozen=True)
 class StoredTable:
-    """A table within a release. ``highest_key`` is None where it has not been seen yet."""
+    """A table within a release, with any columns added since it was declared.
 
-    comment: str
-    schema: StructType
+    ``highest_key`` is None where it has not been seen yet.
+    """
+
+    table: Table
     folders: tuple[str, ...] = ()
     highest_key: int | None = None
 
@@ -66,18 +68,18 @@ class Release:
         return self.notes.get("database")
 
     def stored(self, table: Table) -> StoredTable:
-        return self.tables.get(table.name) or StoredTable(table.comment, table.schema)
+        return self.tables.get(table.name) or StoredTable(table)
 
     def read(self, table: Table, batches: Collection[int | None] | None = None) -> DataFrame:
         """The table's rows, or those of some batches. A table never written is empty."""
         folders = self.stored(table).folders
         if batches is not None:
             folders = [folder for folder in folders if _batch_of(folder) in batches]
-        return self._read(self.stored(table).schema, folders)
+        return self._read(table, folders)
 
-    def read_all(self) -> dict[str, DataFrame]:
-        """Every table by name, including the quarantines and the audit."""
-        return {name: self._read(t.schema, t.folders) for name, t in self.tables.items()}
+    def all_tables(self) -> list[Table]:
+        """Every stored table, including the quarantines and the audit."""
+        return [stored.table for stored in self.tables.values()]
 
     def star(self) -> Star:
         return Star(self.read)
@@ -86,7 +88,8 @@ class Release:
         """The deliveries that have rows in a table stored by batch."""
         return {_batch_of(folder) for folder in self.stored(table).folders} - {None}
 
-    def _read(self, schema: StructType, folders: Collection[str]) -> DataFrame:
+    def _read(self, table: Table, folders: Collection[str]) -> DataFrame:
+        schema = self.stored(table).table.schema
         if not folders:
             return local_table(self.spark, [], schema)
         return self.spark.read.schema(schema).parquet(*sorted(folders))
@@ -118,9 +121,9 @@ class Draft(Release):
 
     def add_columns(self, table: Table, *fields: Field) -> None:
         """Add the nullable columns that the table lacks. Stored rows read null there."""
-        schema = self.stored(table).schema
-        added = struct_of(*(field for field in fields if field.name not in schema.names))
-        self._update(table, schema=StructType(schema.fields + added.fields))
+        current = self.stored(table).table
+        widened = (*current.fields, *(f for f in fields if f.name not in current.columns))
+        self._update(table, table=dataclasses.replace(current, fields=widened))
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows and return their number. Columns match by name; absent ones are null."""
@@ -165,12 +168,13 @@ class Draft(Release):
     def changed_rows(self, table: Table) -> DataFrame:
         """The rows that this draft has added to the table or taken out of it."""
         changed = set(self.stored(table).folders) ^ set(self.base.stored(table).folders)
-        return self._read(self.stored(table).schema, changed)
+        return self._read(table, changed)
 
     def _write(
         self, table: Table, rows: DataFrame, order: Sequence[str] = ()
     ) -> tuple[list[str], dict]:
-        folder, figures = self._save(table, align_to(rows, self.stored(table).schema), order=order)
+        aligned = align_to(rows, self.stored(table).table.schema)
+        folder, figures = self._save(table, aligned, order=order)
         if table.by_batch:
             return matching(self.spark, f"{folder}/batch=*"), figures
         return ([folder] if figures["rows"] else []), figures
@@ -207,7 +211,7 @@ class Draft(Release):
                 table, folders=(*stored.folders, *folders), highest_key=max(keys, default=None)
             )
 
-    def _update(self, table: Table, **changes) -> None:
+    def _update(self, table: Table, /, **changes) -> None:
         with self._lock:
             self.tables[table.name] = dataclasses.replace(self.stored(table), **changes)
 
@@ -222,7 +226,8 @@ class Warehouse:
     def open(self) -> Release:
         """The newest release."""
         number, content = read_latest_release(self.spark, self.location)
-        tables = {name: self._decode(entry) for name, entry in content.get("tables", {}).items()}
+        entries = content.get("tables", {})
+        tables = {name: self._decode(name, entry) for name, entry in entries.items()}
         return Release(self.spark, number, tables, content.get("notes", {}))
 
     def read(self, table: Table) -> DataFrame:
@@ -271,22 +276,30 @@ class Warehouse:
         for name in dimensions_first:
             stored = release.tables[name]
             folders = stored.folders or [make_folder(self.spark, f"{self.location}/{name}/empty")]
-            catalog.point_table(self.spark, database, name, stored.schema, stored.comment, folders)
+            catalog.point_table(self.spark, database, stored.table, folders)
         catalog.create_summary_view(self.spark, database)
 
     def _encode(self, stored: StoredTable) -> dict:
         """Own folders are recorded relative to the location, so that a warehouse can be moved."""
         return {
-            "comment": stored.comment,
-            "schema": stored.schema.jsonValue(),
+            "comment": stored.table.comment,
+            "key": stored.table.key,
+            "by_batch": stored.table.by_batch,
+            "schema": stored.table.schema.jsonValue(),
             "folders": [folder.removeprefix(f"{self.location}/") for folder in stored.folders],
             "highest_key": stored.highest_key,
         }
 
-    def _decode(self, entry: dict) -> StoredTable:
+    def _decode(self, name: str, entry: dict) -> StoredTable:
+        table = Table(
+            name=name,
+            comment=entry["comment"],
+            key=entry["key"],
+            by_batch=entry["by_batch"],
+            fields=tuple(Field(f.name, f.dataType) for f in StructType.fromJson(entry["schema"])),
+        )
         folders = tuple(f if ":/" in f else f"{self.location}/{f}" for f in entry["folders"])
-        schema = StructType.fromJson(entry["schema"])
-        return StoredTable(entry["comment"], schema, folders, entry["highest_key"])
+        return StoredTable(table, folders, entry["highest_key"])
 
 
 def _batch_of(folder: str) -> int | None:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.model import Table
 from starmart.storage.folders import ConcurrentWriteError
+from starmart.storage.scratch import short_lived_scratch
 from starmart.storage.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -94,7 +95,7 @@ class StreamJob:
 
     def _apply_once(self, rows: DataFrame, number: int) -> None:
         note = f"stream_{self.name}"
-        with self.warehouse.change() as draft:
+        with short_lived_scratch(self.warehouse.spark), self.warehouse.change() as draft:
             applied = draft.notes.get(note, -1)
             if number < applied:
                 raise RuntimeError(f"The checkpoint of {self.name} is behind the warehouse")

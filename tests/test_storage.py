@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from starmart import Warehouse
 from starmart.model import BATCH_ID, BIGINT, Field, Table
+from starmart.plans.layout import cluster_tables
+from starmart.session import in_parallel
 from starmart.storage.folders import ConcurrentWriteError
 from starmart.storage.outputs import current_output, store_table
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize, short_lived_scratch
 from tests.builders import frame, rows_of
 
 NOTES = Table(name="notes", comment="", key="id", fields=(Field("id", BIGINT), Field("text")))
@@ -61,7 +63,7 @@ def test_the_highest_key_covers_attached_files(spark, warehouse, tmp_path):
         assert draft.highest_key(NOTES) == 0
         draft.attach(NOTES, str(tmp_path / "export"))
         draft.append(NOTES, spark.range(3))
-    assert warehouse.open().highest_key(NOTES) == 99
+    assert warehouse.begin().highest_key(NOTES) == 99
 
 
 def test_batches_are_read_and_dropped_on_their_own(spark, warehouse):
@@ -98,3 +100,23 @@ def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(3), "test").inputFiles()
     assert files and all(str(Path(shared.removeprefix("file:"))) in name for name in files)
+
+
+def test_short_lived_scratch_removes_only_its_own_tables(spark):
+    lasting = materialize(spark.range(3), "test")
+    with short_lived_scratch(spark):
+        [passing] = in_parallel(spark, lambda: materialize(lasting, "test"))
+        files = [Path(name.removeprefix("file://")) for name in passing.inputFiles()]
+        assert files and all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert lasting.count() == 3
+
+
+def test_many_small_folders_are_merged(spark, warehouse):
+    with warehouse.change() as draft:
+        for number in range(4):
+            draft.append(BATCHED, frame(spark, BATCHED, [{"id": number, "batch_id": number % 2}]))
+    cluster_tables(warehouse, max_folders=1)
+    release = warehouse.open()
+    assert len(release.stored(BATCHED).folders) == 2
+    assert rows_of(release.read(BATCHED, [1])) == [(1, 1), (3, 1)]
