@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import pyarrow.parquet as pq
 import pytest
 
+from starmart.model import STAR_TABLES
 from starmart.queries import (
     conforming,
     conforming_sql,
@@ -16,7 +18,10 @@ from starmart.queries import (
     reports,
     reports_sql,
 )
+from starmart.sources.tables import table_path
+from tests.builders import staged
 from tests.comparison import assert_matches_sql, data_folder, duckdb_rows
+from tests.odd_data import write_folder
 
 EXPECTED = {
     loads.create_star_schema: loads_sql.WAREHOUSE_OBJECTS,
@@ -110,6 +115,22 @@ def test_new_facts_match_their_sql_and_have_unused_keys(spark, data_dir):
     assert len(keys) == len({key for (key,) in keys})
 
 
+def test_loading_uploads_equals_the_sql_load_of_their_records(spark, tmp_path):
+    folder = data_folder("sf0.01")
+    tables = {t.name: pq.read_table(table_path(folder, t)).to_pylist() for t in STAR_TABLES}
+    scans = {
+        "sales_feed": exchange.scan_sales_csv,
+        "product_feed": exchange.scan_products_csv,
+        "customer_feed": exchange.scan_customers_json,
+        "region_feed": exchange.scan_regions_xlsx,
+    }
+    for feed, scan in scans.items():
+        records = scan(spark, folder).orderBy("file_id", "record_no").collect()
+        tables[feed] = staged([row.asDict() for row in records])
+    audit = loads.load_uploaded_files(spark, folder)
+    assert_matches_sql(audit, write_folder(tmp_path, tables), loads_sql.LOAD_AUDIT)
+
+
 @pytest.mark.parametrize(
     "query",
     [
