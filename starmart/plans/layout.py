@@ -94,7 +94,8 @@ def _rewrite(draft: Draft, table: Table, order: list[str]) -> None:
 
 def _fingerprint(rows: DataFrame) -> Row:
     """The row count and a checksum over all values that does not depend on the rows' order."""
-    return rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()
+    hashable = (F.map_entries(c) if kind.startswith("map") else c for c, kind in rows.dtypes)
+    return rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*hashable))).first()
 
 
 def _analyze(spark: SparkSession, database: str, table: Table) -> list[dict]:

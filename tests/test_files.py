@@ -14,9 +14,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from starmart import cli
 from starmart.model import DIM_CUSTOMER, DIMENSIONS, FACT_SALES, REGION_FEED
-from starmart.operators.columns import MissingColumnsError
-from starmart.plans.etl import load_files
+from starmart.operators.columns import MissingColumnsError, union_all
+from starmart.plans.etl import REFUSED_FILES, load_files, load_uploads
 from starmart.plans.facts import REJECTED_SALES
 from starmart.sources import files
 from starmart.sources.database import Database, in_process_database, publish_star
@@ -168,3 +169,27 @@ def test_rows_doubled_by_a_repeated_task_are_written_afresh(spark, odd_folder):
 def test_credentials_stay_out_of_logs():
     database = Database("jdbc:example://host/db?password=made-up", {"password": "made-up"})
     assert "made-up" not in f"{database} {database!r}"
+
+
+def test_a_folder_with_varying_headers_loads_as_uploads(spark, warehouse, delivery, tmp_path):
+    rows = csv.reader(io.StringIO(builders.SALES_CSV))
+    with open(tmp_path / "sales_reordered.csv", "w", newline="") as file:
+        csv.writer(file).writerows(row[::-1] for row in rows)
+    (tmp_path / "sales_incomplete.csv").write_text("sale_id\ns1\n")
+    locations = {
+        "sales": f"{tmp_path}/sales*.csv",
+        "products": delivery.products,
+        "customers": delivery.customers,
+        "regions": delivery.regions,
+    }
+    uploads = union_all(files.read_as_uploads(spark, at, feed) for feed, at in locations.items())
+    load_uploads(warehouse, uploads, 1, LOAD_TIME)
+    assert warehouse.read(FACT_SALES).count() == 10
+    assert rows_of(warehouse.read(REFUSED_FILES), "status") == [("missing_columns",)]
+
+
+def test_the_command_line_names_absent_columns(spark, warehouse, delivery):
+    arguments = ["load-files", warehouse.location, "--batch-id", "1", "--sales", delivery.products]
+    arguments += ["--products", delivery.products, "--customers", delivery.customers]
+    with pytest.raises(SystemExit, match="sales lacks order_id, customer_id"):
+        cli.main([*arguments, "--regions", delivery.regions], spark)

@@ -231,3 +231,15 @@ def test_a_database_of_another_warehouse_is_left_alone(spark, tmp_path):
         with pytest.raises(ValueError, match="another location"):
             schema.create_warehouse(spark, name, str(tmp_path / "second"), reset=reset)
     assert spark.table(f"{name}.dim_customer").count() == 1
+
+
+def test_every_table_of_a_load_survives_being_merged(spark, warehouse):
+    def contents():
+        release = warehouse.open()
+        tables = release.all_tables()
+        return {t.name: sorted(map(repr, release.read(t).collect())) for t in tables}
+
+    etl.load_feeds(warehouse, shop_feeds(spark), LOAD_TIME)
+    before = contents()
+    layout.cluster_tables(warehouse, max_folders=0)
+    assert contents() == before
