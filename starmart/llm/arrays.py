@@ -57,6 +57,17 @@ def group_sums(groups: np.ndarray, counts: np.ndarray, n_groups: int) -> np.ndar
     return sums
 
 
+def smallest_linked(first: np.ndarray, second: np.ndarray, n_items: int) -> np.ndarray:
+    """For each of the items ``0 .. n_items - 1``, the smallest one that the links lead to."""
+    roots = np.arange(n_items)
+    while (apart := roots[first] != roots[second]).any():
+        first, second = roots[first[apart]], roots[second[apart]]
+        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+    return roots
+
+
 def as_lists(values: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import struct
 from collections.abc import Callable, Iterator, Sequence
+from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -19,6 +20,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.llm.arrays import changes
 from starmart.llm.tasks import BLOCK_BYTES, KEY_SCHEMA, KEYS, map_blocks
@@ -151,6 +153,26 @@ def send_from_blocks(
     return map_blocks(texts.sortWithinPartitions(*KEYS), work, PARCELS, block_bytes)
 
 
+def meet(
+    sources: Sequence[DataFrame],
+    work: Callable[..., pa.Table],
+    schema: str = PARCELS,
+    by: Sequence[str] = ("address",),
+) -> DataFrame:
+    """For each address, call ``work`` with its parcels from each source, sorted by sender."""
+    n_sources = len(sources)
+
+    def apart(parcels: pa.Table) -> pa.Table:
+        parcels = parcels.sort_by("sender")
+        return work(*(parcels.filter(pc.field("source") == n) for n in range(n_sources)))
+
+    numbered = (
+        source.select(*by, "sender", "payload", F.lit(number).alias("source"))
+        for number, source in enumerate(sources)
+    )
+    return reduce(DataFrame.union, numbered).groupBy(*by).applyInArrow(apart, schema)
+
+
 class Questions(NamedTuple):
     """The records that a block sends, the shard of each, and what the block wants to remember."""
 

@@ -5,12 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.embedding_dedup import find_similar_vectors
+from starmart.llm.katz import score_documents, train_katz
+from starmart.llm.near_dedup import find_near_duplicates
 from starmart.llm.packing import pack_documents
+from starmart.llm.quality import COUNTS, judge_quality
 from starmart.llm.sentence_pieces import encode_pieces
+from starmart.llm.sharding import assign_shards
 from starmart.llm.substring_dedup import remove_repeated_windows
 from starmart.llm.suffix_dedup import remove_repeated_bytes
 from starmart.llm.tasks import text_or_empty
 from starmart.llm.texts import WHITE_SPACE
+from starmart.llm.toxicity import SeverityModel, score_toxicity, train_severity
+from starmart.storage.scratch import scratch_folder
+
+# A toxic document is mild, or from these numbers of abusive words on, moderate and severe.
+SEVERITY_STEPS = (4, 16)
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -62,3 +72,53 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return encode_pieces(_texts(spark, data_dir)).select(
         "doc_id", "piece_ids", F.size("piece_ids").cast("long").alias("n_pieces"), "round_trip"
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's score under a trigram model of the documents outside a held-out seventh."""
+    documents = _texts(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = train_katz(documents.where(~held_out), scratch_folder(spark, "katz"), order=3)
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+        "perplexity",
+    )
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shard of every document, with at most 64 MiB of text in each."""
+    return assign_shards(_texts(spark, data_dir), max_bytes=64 << 20).drop("text")
+
+
+def similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and the group of every vector, at a cosine of 0.9 or more."""
+    groups = find_similar_vectors(read(spark, data_dir, "embeddings"), threshold=0.9)
+    return groups.select("vec_id", "n_links", "component_id", "kept")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where links need 80% of the word pairs in common."""
+    return find_near_duplicates(_texts(spark, data_dir), 2, threshold=0.8).drop("text")
+
+
+def severity_model(spark: SparkSession, data_dir: str) -> SeverityModel:
+    """A model of four grades, trained on the folder's labelled documents."""
+    grades = read(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
+    return train_severity(_texts(spark, data_dir), grades, escalate_at=SEVERITY_STEPS)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's expected severity from 0 to 3, and whether it is toxic."""
+    return score_toxicity(_texts(spark, data_dir), severity_model(spark, data_dir)).drop("text")
+
+
+def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality counts, and its verdict under the cutoff of its language."""
+    judged = judge_quality(read(spark, data_dir, "documents"), read(spark, data_dir, "labels"))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", "excess", "cutoff")

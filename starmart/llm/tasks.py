@@ -7,7 +7,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import Context
-from functools import lru_cache
+from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 import starmart
 from starmart.llm.arrays import changes, offsets_of
 from starmart.storage.folders import hadoop_path
-from starmart.storage.scratch import scratch_folder
+from starmart.storage.scratch import scratch_folder, short_lived_scratch
 
 # A task works on this much text at a time, or on one text if that is longer.
 BLOCK_BYTES = 8 << 20
@@ -32,6 +32,11 @@ _LAST_ID = 2**63 - 1
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def exact_column(name: str) -> Column:
+    """The column with this name, even if it has dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 
@@ -44,6 +49,11 @@ def key_columns(id_column: str = "doc_id", content: Column | None = None) -> lis
     ]
 
 
+def id_of(doc_key: Column) -> Column:
+    """The id that a ``doc_key`` stands for."""
+    return F.when(doc_key != _LAST_ID, doc_key)
+
+
 def keyed_texts(documents: DataFrame) -> DataFrame:
     return documents.select(*key_columns(), text_or_empty().alias("text"))
 
@@ -52,14 +62,23 @@ def text_bytes(documents: DataFrame) -> int:
     return documents.agg(F.sum(F.octet_length(text_or_empty()))).first()[0] or 0
 
 
+def wrap(rows: DataFrame, *working_columns: Column) -> DataFrame:
+    """Put the caller's columns into the struct ``row``, where no name can clash with them."""
+    return rows.select(F.struct("*").alias("row"), *working_columns)
+
+
+def unwrap(wrapped: DataFrame, *added: str) -> DataFrame:
+    """The caller's columns again, and the added ones in the place of any with the same name."""
+    names = [name for name in wrapped.schema["row"].dataType.names if name.lower() not in added]
+    return wrapped.select(*(F.col("row")[name].alias(name) for name in names), *added)
+
+
 def with_results(
     rows: DataFrame, results: DataFrame, keys: list[Column] | None = None
 ) -> DataFrame:
     """Add the columns of ``results``, which has one row per ``KEYS``, replacing equal names."""
     added = [name for name in results.columns if name not in KEYS]
-    wrapped = rows.select(*(keys or key_columns()), F.struct("*").alias("row"))
-    own = [F.col("row")[name].alias(name) for name in rows.columns if name.lower() not in added]
-    return wrapped.join(results, KEYS, "left").select(*own, *added)
+    return unwrap(wrap(rows, *(keys or key_columns())).join(results, KEYS, "left"), *added)
 
 
 def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> list[slice]:
@@ -115,6 +134,14 @@ def passing_table(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
         file_system.delete(path, True)
 
 
+@contextmanager
+def working_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove the checkpoints that a block makes. It is given a function to keep one result."""
+    folder = scratch_folder(spark, purpose)
+    with short_lived_scratch(spark):
+        yield partial(store, folder=folder)
+
+
 @lru_cache(maxsize=1)
 def ship_package(spark: SparkSession) -> None:
     """Let executors import this package even where it is not installed."""
