@@ -60,7 +60,7 @@ def distinct_rows(columns: Columns) -> tuple[Columns, np.ndarray]:
     for column in columns[1:]:
         radix = int(column.max(initial=0)) + 1
         if (int(codes.max(initial=0)) + 1) * radix >= 2**63:
-            _, codes = distinct_rows([codes])
+            codes = distinct_rows([codes])[1].astype(np.int64)
         codes = codes * radix + column
     order = np.argsort(codes)
     new = changes(codes[order])
