@@ -28,8 +28,8 @@ from starmart.storage.folders import read_latest_release, write_release
 STEM_BYTES = (4, 5, 6)
 # A marker is at least this many times as common in toxic examples as in clean ones,
 MIN_LIFT = 8
-# and its G statistic reaches this value, which chance does about once in 10,000 times.
-MIN_EVIDENCE = 15
+# and its G statistic reaches this value, which chance does about once in 1,000 times.
+MIN_EVIDENCE = 10.8
 PENALTY = 0.02
 FIT_STEPS = 600
 
