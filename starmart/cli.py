@@ -17,14 +17,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart import model
 from starmart.operators.columns import MissingColumnsError
-from starmart.plans import batches, dimensions, edits, etl, layout, monthly, schema
+from starmart.plans import (
+    archive,
+    batches,
+    databases,
+    dimensions,
+    edits,
+    etl,
+    layout,
+    mergers,
+    monthly,
+    schema,
+)
+from starmart.plans.facts import RedeliveryError
 from starmart.quality import duplicates, integrity
 from starmart.reports import adhoc, customers, dashboards, hierarchies, products, sales, trends
 from starmart.session import build_session
 from starmart.sources import exports
-from starmart.sources.database import Database, publish_star
-from starmart.sources.files import FeedLocations, UnreadableFileError, read_feed_files
+from starmart.sources.database import Database
+from starmart.sources.files import FeedLocations, read_feed_files
+from starmart.sources.layouts import UnreadableFileError
 from starmart.sources.tables import read_feeds, read_star, read_table
+from starmart.star import Star
 from starmart.storage.folders import ConcurrentWriteError
 from starmart.storage.outputs import store_table
 from starmart.storage.warehouse import Warehouse
@@ -72,21 +86,43 @@ STREAMS = {
 }
 
 SHOWN_ROWS = 50
+CONNECTION_HELP = "a JSON file with the url and other JDBC options, such as user"
+# Failures that a message explains better than a stack trace.
+REFUSALS = (
+    ConcurrentWriteError,
+    FileExistsError,
+    MissingColumnsError,
+    RedeliveryError,
+    UnreadableFileError,
+)
 
 
 def create(warehouse: Warehouse, args: Namespace) -> None:
-    """Create the tables and the summary view, and optionally import an exported star."""
+    """Create the tables and the summary view, and optionally import a star."""
     schema.create_warehouse(warehouse.spark, args.name, warehouse.location, reset=args.reset)
     if args.data:
         schema.import_star(warehouse, read_star(warehouse.spark, args.data))
+    elif args.database:
+        schema.import_star(warehouse, _star(warehouse, args))
 
 
 def load_files(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Load a delivery of CSV, JSON and workbook files."""
     files = (args.sales, args.products, args.customers, args.regions)
-    locations = FeedLocations(*files, args.batch_id, args.date_format, not args.single_line)
+    locations = FeedLocations(*files, args.batch_id, args.date_format, not args.ignore_line_no)
+    if args.database and args.replace:
+        raise SystemExit("--replace is for a warehouse, not for a SQL database")
+    if args.database:
+        database = _database(warehouse.spark, args)
+        databases.load_into_database(
+            database, locations, warehouse, args.load_time, more_files=args.more_files
+        )
+        return databases.database_contents(database, with_view=False)
     if not args.replace:
-        return etl.load_files(warehouse, locations, args.load_time, atomic=not args.stepwise)
+        options = {"atomic": not args.stepwise, "recount": args.recount}
+        return etl.load_files(
+            warehouse, locations, args.load_time, more_files=args.more_files, **options
+        )
     if args.batch_id is None:
         raise SystemExit("--replace needs --batch-id")
     feeds = read_feed_files(warehouse.spark, locations)
@@ -120,6 +156,17 @@ def merge(warehouse: Warehouse, args: Namespace) -> None:
     dimensions.merge_customers(warehouse, feeds.customers, args.load_time)
 
 
+def merge_star(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Merge another shop's star in, matching members by their ids."""
+    imported = read_star(warehouse.spark, args.data, args.prefix)
+    return mergers.merge_star(warehouse, imported, args.shop, args.load_time)
+
+
+def remove_reloaded(warehouse: Warehouse, args: Namespace) -> DataFrame:
+    """Move the facts that a repeated load stored again to the archive."""
+    return archive.remove_reloaded_facts(warehouse).orderBy("year", "month")
+
+
 def edit(warehouse: Warehouse, args: Namespace) -> None:
     """Apply the manual edits to products, customers and regions."""
     changes = read_table(warehouse.spark, args.data, model.DIMENSION_EDITS)
@@ -147,13 +194,13 @@ def unused(warehouse: Warehouse, args: Namespace) -> None:
 
 def report(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Run a report or an integrity check."""
-    star = warehouse.star()
+    star = _star(warehouse, args)
     return REPORTS[args.name](star.after_discount() if args.net else star)
 
 
 def dashboard(warehouse: Warehouse, args: Namespace) -> DataFrame:
     """Store a dashboard's datasets, one folder per panel."""
-    star = warehouse.star()
+    star = _star(warehouse, args)
     store = dashboards.store_kpi_dashboard if args.kpi else dashboards.store_dashboard
     return store(star.after_discount() if args.net else star, args.to).orderBy("panel", "rank_no")
 
@@ -171,9 +218,8 @@ def export(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def publish(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    """Copy the star schema into a SQL database."""
-    options = json.loads(Path(args.connection).read_text(encoding="utf-8"))
-    return publish_star(warehouse.star(), Database(options.pop("url"), options, args.connections))
+    """Bring the copy of the star schema in a SQL database up to date."""
+    return databases.publish_star(warehouse.star(), _database(warehouse.spark, args))
 
 
 def stream(warehouse: Warehouse, args: Namespace) -> None:
@@ -196,31 +242,39 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starmart", description="A sales warehouse on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def command(run: Callable, *, data: bool = False, timed: bool = False) -> Callable:
+    def command(
+        run: Callable, *, data: bool = False, timed: bool = False, database: str | None = None
+    ) -> Callable:
         sub = commands.add_parser(
             run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__
         )
-        sub.set_defaults(run=run)
+        sub.set_defaults(run=run, database=None)
         sub.add_argument("warehouse", help="the warehouse's location")
         sub.add_argument("--output", help="store the result here as Parquet instead of showing it")
         if data:
             sub.add_argument("data", help="the folder with the staged tables")
+        if database:
+            sub.add_argument("--database", help=f"{database}: {CONNECTION_HELP}")
+        if database or run is publish:
+            sub.add_argument("--connections", type=int, default=8, help="how many to use at once")
         if timed:
             now = datetime.now(UTC)
             sub.add_argument("--load-time", type=_instant, default=now, help="ISO 8601, or now")
         return sub.add_argument
 
-    option = command(create)
+    option = command(create, database="import from a SQL database")
     option("--name", help="register the tables in the catalog under this database name")
     option("--import", dest="data", help="a folder with the five tables to copy in")
     option("--reset", action="store_true", help="drop everything and start empty")
 
-    option = command(load_files, timed=True)
+    option = command(load_files, timed=True, database="load a SQL database, keep rejects here")
     for feed in ("sales", "products", "customers", "regions"):
         option(f"--{feed}", required=True, help="a file, folder or glob")
     option("--batch-id", type=int, help="the delivery's number, unless the files carry it")
     option("--date-format", help="a further format of order dates, such as dd/MM/yyyy")
-    option("--single-line", action="store_true", help="no CSV value spans lines: split big files")
+    option("--ignore-line-no", action="store_true", help="order rows by file, not by their line_no")
+    option("--more-files", action="store_true", help="add further files to a stored batch")
+    option("--recount", action="store_true", help="add every table's totals to the audit")
     option("--stepwise", action="store_true", help="publish new members before loading facts")
     option("--replace", action="store_true", help="replace the batch's stored facts and rejects")
 
@@ -228,16 +282,20 @@ def build_parser() -> argparse.ArgumentParser:
     command(load_uploads, data=True, timed=True)("--batch-id", type=int, required=True)
     command(retry, data=True, timed=True)
     command(merge, data=True, timed=True)
+    option = command(merge_star, data=True, timed=True)
+    option("--shop", required=True, help="the name under which its facts can be traced")
+    option("--prefix", default="", help="what the names of its five tables start with")
+    command(remove_reloaded)
     command(edit, data=True)
     command(refresh)("--changed", action="store_true", help="only the months with new facts")
     command(optimize)
     command(unused)
 
-    option = command(report)
+    option = command(report, database="read a SQL database instead")
     option("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     option("--net", action="store_true", help="revenue after discount")
 
-    option = command(dashboard)
+    option = command(dashboard, database="read a SQL database instead")
     option("to", help="the location of the datasets")
     option("--kpi", action="store_true", help="the small four-chart dashboard")
     option("--net", action="store_true", help="revenue after discount")
@@ -250,9 +308,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("what", choices=["sales", "customers"])
     option("to", help="the location of the export")
 
-    option = command(publish)
-    option("connection", help="a JSON file with the url and other JDBC options, such as user")
-    option("--connections", type=int, default=8, help="how many to use at once")
+    command(publish)("database", help=CONNECTION_HELP)
 
     option = command(stream)
     option("name", choices=STREAMS, metavar="name", help=", ".join(STREAMS))
@@ -268,11 +324,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
     warehouse = Warehouse(spark or build_session(), args.warehouse)
-    if args.run is not create and not warehouse.open().tables:
+    needs_warehouse = args.run is publish or not (args.run is create or args.database)
+    if needs_warehouse and not warehouse.open().tables:
         raise SystemExit(f"There is no warehouse at {warehouse.location}; run create first")
     try:
         result = args.run(warehouse, args)
-    except (ConcurrentWriteError, MissingColumnsError, UnreadableFileError) as error:
+    except REFUSALS as error:
         raise SystemExit(str(error)) from error
     if result is not None and args.output:
         store_table(result, args.output)
@@ -281,6 +338,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     return 0
 
 
+def _database(spark: SparkSession, args: Namespace) -> Database:
+    options = json.loads(Path(args.database).read_text(encoding="utf-8"))
+    return Database(spark, options.pop("url"), options, args.connections)
+
+
+def _star(warehouse: Warehouse, args: Namespace) -> Star:
+    if args.database:
+        return databases.snapshot(_database(warehouse.spark, args))
+    return warehouse.star()
+
+
 def _instant(text: str) -> datetime:
     """A time without a zone is taken as UTC."""
     parsed = datetime.fromisoformat(text)

@@ -18,3 +18,8 @@ def as_column(value: ColumnOrName) -> Column:
 def constant(value: Any, data_type: str) -> Column:
     """A list or mapping as one literal; ``F.lit`` would make a JVM call for every element."""
     return F.from_json(F.lit(json.dumps(value, default=str)), data_type)
+
+
+def sql_text(text: str) -> str:
+    """The text as a Spark SQL literal, for statements that take no parameters."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

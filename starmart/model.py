@@ -46,6 +46,7 @@ class Table:
 
     ``key`` names its surrogate key, if any. A table stored ``by_batch`` keeps each delivery in
     folders of its own, so that one delivery can be read or replaced without touching the others.
+    One stored ``by_month`` divides these further, by the month of each row's ``date_key``.
     """
 
     name: str
@@ -53,6 +54,7 @@ class Table:
     fields: tuple[Field, ...]
     key: str | None = None
     by_batch: bool = False
+    by_month: bool = False
 
     @property
     def columns(self) -> list[str]:
@@ -198,6 +200,7 @@ FACT_SALES = Table(
     comment="One row per loaded order line; total_amount is before discount, net_amount after",
     key="sale_key",
     by_batch=True,
+    by_month=True,
     fields=(
         Field("sale_key", BIGINT, required=True),
         Field("product_key", BIGINT, required=True),
@@ -220,6 +223,13 @@ DIMENSION_KEYS = tuple(dimension.key for dimension in DIMENSIONS)
 MEASURES = ("quantity", "unit_price", "discount", "total_amount")
 STAR_TABLES = (*DIMENSIONS, FACT_SALES)
 
+ARCHIVED_FACTS = Table(
+    name="archived_facts",
+    comment="Facts that a repeated load had stored again, as they were when they were taken out",
+    by_batch=True,
+    fields=FACT_SALES.fields,
+)
+
 MONTHLY_SALES = Table(
     name="mv_monthly_sales",
     comment="Stored revenue, distinct buyers and order lines per month",

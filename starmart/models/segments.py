@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions import constant
 from starmart.models.classifier import Classifier, report_accuracy
 from starmart.operators.columns import union_all
 from starmart.operators.lookup import look_up
@@ -16,11 +17,11 @@ from starmart.session import in_parallel
 from starmart.star import Star
 from starmart.storage.scratch import materialize
 
-# Each fact counts in one quantity band (half a doubling wide), one discount band (5% wide) and one
-# slot that its category hashes to. The last band of each kind is open-ended.
+# Each fact counts in one quantity band (half a doubling wide), one discount band (5% wide) and its
+# category's slot. The last band of each kind is open-ended, and slot 0 is for all other categories.
 QUANTITY_BANDS = 14
 DISCOUNT_BANDS = 10
-CATEGORY_SLOTS = 31
+MAX_CATEGORIES = 64
 FOLDS = 2
 
 
@@ -29,9 +30,13 @@ def predict_segments(star: Star, location: str) -> DataFrame:
 
     The buyers are dealt into folds, each predicted by a model of the others, so nobody's own
     segment shapes their prediction. The accuracy of these predictions is stored at
-    ``<location>/accuracy``, and a model of all buyers at ``<location>/model``.
+    ``<location>/accuracy``, and a model of all buyers at ``<location>/model``, with the largest
+    categories, which have slots of their own, at ``<location>/categories``.
     """
-    buyers = _habit_counts(star).join(star.customers, "customer_key")
+    sizes = star.products.groupBy("category").count().dropna()
+    largest = sizes.orderBy(F.desc("count"), "category").limit(MAX_CATEGORIES)
+    categories = store_table(largest, f"{location}/categories")
+    buyers = _habit_counts(star, categories).join(star.customers, "customer_key")
     # Labelled buyers are dealt first, so that every fold gets its share of them.
     dealt = number_rows(
         buyers.select("customer_key", "segment", "counts"),
@@ -57,21 +62,24 @@ def predict_segments(star: Star, location: str) -> DataFrame:
 
 def apply_segment_model(star: Star, location: str) -> DataFrame:
     """Predict the segments of a star's buyers with the model that was stored at the location."""
-    habits = _as_features(_habit_counts(star))
-    model = Classifier.load(habits.sparkSession, f"{location}/model")
+    spark = star.products.sparkSession
+    categories = spark.read.parquet(current_output(spark, f"{location}/categories"))
+    habits = _as_features(_habit_counts(star, categories))
+    model = Classifier.load(spark, f"{location}/model")
     return model.predict(habits, "predicted_segment")
 
 
-def _habit_counts(star: Star) -> DataFrame:
+def _habit_counts(star: Star, categories: DataFrame) -> DataFrame:
     """Per customer_key, the number of facts in each feature slot."""
-    categories = star.products.select("product_key", "category")
-    facts = look_up(star.facts, {"product_key": categories}, row_id=["sale_key"])
+    names = sorted(row["category"] for row in categories.collect())
+    products = star.products.select("product_key", "category")
+    facts = look_up(star.facts, {"product_key": products}, row_id=["sale_key"])
     slots = {
         "quantity_band": F.least(F.floor(2 * F.log2("quantity")), F.lit(QUANTITY_BANDS - 1)),
         "discount_band": F.least(F.ceil(20 * F.col("discount")), F.lit(DISCOUNT_BANDS - 1)),
-        "category_slot": F.pmod(F.hash("category"), CATEGORY_SLOTS),
+        "category_slot": F.array_position(constant(names, "array<string>"), F.col("category")),
     }
-    sizes = zip(slots, (QUANTITY_BANDS, DISCOUNT_BANDS, CATEGORY_SLOTS))
+    sizes = zip(slots, (QUANTITY_BANDS, DISCOUNT_BANDS, len(names) + 1))
     counts = ", ".join(f"count_if({name} = {n})" for name, size in sizes for n in range(size))
     return (
         facts.withColumns({name: slot.cast("int") for name, slot in slots.items()})

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.lookup import look_up
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import iterate, materialize
 
 
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
@@ -22,10 +22,11 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     edges = links.where(F.col(first) != F.col(second)).select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
     )
-    edges = materialize(edges.distinct(), "edges")
-    while not _only_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges), "edges")), "edges")
-    return edges
+    return iterate(edges.distinct(), _contract, _only_stars)
+
+
+def _contract(edges: DataFrame) -> DataFrame:
+    return _small_star(materialize(_large_star(edges), "edges"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -6,6 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from starmart.functions import ColumnOrName
+
 # Less input than this is not worth a task of its own.
 MIN_BYTES_PER_TASK = 512 * 1024
 
@@ -19,7 +21,7 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def use_all_cores(rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
+def use_all_cores(rows: DataFrame, by: Sequence[ColumnOrName]) -> DataFrame:
     """Before costly per-row work, deal out an input that is too small to give every core a split.
 
     A large input has enough splits already and is left where it is.
@@ -28,4 +30,4 @@ def use_all_cores(rows: DataFrame, row_id: Sequence[str]) -> DataFrame:
     cores, size = spark.sparkContext.defaultParallelism, estimated_bytes(rows)
     tasks = min(cores, size // MIN_BYTES_PER_TASK)
     full_splits = size // spark._jconf.filesMaxPartitionBytes() + 1
-    return rows.repartition(tasks, *row_id) if tasks >= 4 * full_splits else rows
+    return rows.repartition(tasks, *by) if tasks >= 4 * full_splits else rows

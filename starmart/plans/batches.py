@@ -25,7 +25,7 @@ from starmart.storage.warehouse import Draft, Release, Warehouse
 
 def load_batch(warehouse: Warehouse, feeds: Feeds, batch_id: int, load_time: datetime) -> DataFrame:
     """Load one delivery, at a cost that follows its size and the months that it touches."""
-    return load_feeds(warehouse, feeds, load_time, batch_id=batch_id, recount=False)
+    return load_feeds(warehouse, feeds, load_time, batch_id=batch_id)
 
 
 def load_pending_batches(warehouse: Warehouse, feeds: Feeds, load_time: datetime) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.model import BATCH_ID, CREATED_AT, FILE_ID, FILE_NAME, STAR_TABLES, Table, text_fields
 from starmart.operators.dedup import unseen
-from starmart.plans.audit import last_audit, record_load
+from starmart.plans.audit import LoadCounts, last_audit, record_load
 from starmart.plans.dimensions import load_dates, load_members
 from starmart.plans.facts import load_sales
 from starmart.plans.monthly import update_monthly_sales
@@ -38,7 +38,8 @@ def load_feeds(
     *,
     batch_id: int | None = None,
     atomic: bool = True,
-    recount: bool = True,
+    recount: bool = False,
+    more_files: bool = False,
     partial_regions: bool = True,
 ) -> DataFrame:
     """Load new members, then facts, then the monthly totals, and return the stored audit rows.
@@ -49,6 +50,7 @@ def load_feeds(
     :param atomic: readers see the whole load or none of it. If false, the new members are published
         before the facts are started, so that a restart keeps them and their keys.
     :param recount: read every table back for the audit, which scans one column of all facts.
+    :param more_files: accept sales of a stored batch from files that it did not come from.
     :param partial_regions: let a region match an alias that it only overlaps with.
     """
     spark = warehouse.spark
@@ -70,7 +72,7 @@ def load_feeds(
         warehouse.publish(draft)
         draft = warehouse.begin()
 
-    counts = [*members, dates, load_sales(draft, sales, rules, load_time)]
+    counts = [*members, dates, load_sales(draft, sales, rules, load_time, more_files=more_files)]
     in_parallel(
         spark,
         partial(update_monthly_sales, draft),

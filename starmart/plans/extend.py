@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from datetime import datetime
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model import BIGINT, CREATED_AT, FACT_SALES, Dimension, Field
+from starmart.model import BIGINT, CREATED_AT, FACT_SALES, Dimension, Field, Table
 from starmart.operators.lookup import look_up
 from starmart.plans.dimensions import insert_members
 from starmart.quality.integrity import orphan_keys
 from starmart.star import with_net_amount
 from starmart.storage.scratch import materialize
-from starmart.storage.warehouse import Warehouse
+from starmart.storage.warehouse import Draft, Release, Warehouse
 
 DIM_CITY = Dimension(
     name="dim_city",
@@ -27,30 +29,45 @@ DIM_CITY = Dimension(
     ),
 )
 
+# The release note that lists the added dimensions, each with its source and natural key.
+_ADDED = "added_dimensions"
+
 
 def add_dimension(
     warehouse: Warehouse, dimension: Dimension, source: Dimension, load_time: datetime
 ) -> None:
     """Promote attributes of the ``source`` dimension to a dimension with its own key in the facts.
 
-    The key is null for a fact whose source member is unknown or lacks one of the attributes, and
-    for facts loaded afterwards. Running this again fills those in and keeps the keys given so far.
+    The key is null for a fact whose source member is unknown or lacks one of the attributes. Later
+    loads grow the dimension and give their facts the key.
     """
-    natural_key = dimension.natural_key
     with warehouse.change() as draft:
-        holders = draft.read(source).select(source.key, *natural_key).dropna()
+        declaration = {"source": source.name, "natural_key": list(dimension.natural_key)}
+        draft.notes[_ADDED] = {**draft.notes.get(_ADDED, {}), dimension.name: declaration}
         draft.create(dimension)
-        insert_members(draft, dimension, holders.select(*natural_key).distinct(), load_time)
-
-        members = draft.read(dimension).select(*natural_key, dimension.key)
-        keys = look_up(holders, {natural_key: members}, row_id=[source.key])
-        keys = materialize(keys.select(source.key, dimension.key), "keys")
+        keys = _grow(draft, dimension, source, load_time)
         facts = draft.read(FACT_SALES).drop(dimension.key)
         draft.add_columns(FACT_SALES, Field(dimension.key, BIGINT))
         draft.replace(FACT_SALES, look_up(facts, {source.key: keys}, row_id=["sale_key"]))
+        check_added_keys(draft)
+
+
+def with_added_keys(
+    draft: Draft, facts: DataFrame, row_id: Sequence[str], load_time: datetime
+) -> DataFrame:
+    """Store the new members of every added dimension, and give facts about to be stored its key."""
+    for dimension, source in _added_dimensions(draft):
+        keys = _grow(draft, dimension, source, load_time)
+        facts = look_up(facts, {source.key: keys}, row_id=row_id)
+    return facts
+
 
-        filled = draft.read(FACT_SALES).where(F.isnotnull(dimension.key))
-        if not orphan_keys(filled, {dimension.key: members}).isEmpty():
+def check_added_keys(draft: Draft) -> None:
+    """Raise if a fact that the draft has written holds a key that its added dimension lacks."""
+    for dimension, _ in _added_dimensions(draft):
+        written = draft.read_folders(FACT_SALES, draft.folders_after(FACT_SALES, draft.base.number))
+        filled = written.where(F.isnotnull(dimension.key))
+        if not orphan_keys(filled, {dimension.key: draft.read(dimension)}).isEmpty():
             raise RuntimeError(f"Some facts hold a {dimension.key} that {dimension.name} lacks")
 
 
@@ -58,3 +75,19 @@ def backfill_net_amount(warehouse: Warehouse) -> None:
     """Store the discounted amount for the facts that have none; nothing else changes."""
     with warehouse.change() as draft:
         draft.replace(FACT_SALES, with_net_amount(draft.read(FACT_SALES)))
+
+
+def _added_dimensions(release: Release) -> Iterator[tuple[Dimension, Table]]:
+    for name, declaration in release.notes.get(_ADDED, {}).items():
+        table, source = (release.tables[each].table for each in (name, declaration["source"]))
+        yield Dimension(**vars(table) | {"natural_key": tuple(declaration["natural_key"])}), source
+
+
+def _grow(draft: Draft, dimension: Dimension, source: Table, load_time: datetime) -> DataFrame:
+    """Insert the members that the dimension lacks, and pair each source key with its key."""
+    natural_key = dimension.natural_key
+    holders = draft.read(source).select(source.key, *natural_key).dropna()
+    insert_members(draft, dimension, holders.select(*natural_key).distinct(), load_time)
+    members = draft.read(dimension).select(*natural_key, dimension.key)
+    keys = look_up(holders, {natural_key: members}, row_id=[source.key])
+    return materialize(keys.select(source.key, dimension.key), "keys")

@@ -24,7 +24,7 @@ from starmart.model import (
     Table,
 )
 from starmart.session import in_parallel, local_table
-from starmart.storage.catalog import identifier
+from starmart.storage.catalog import storage_table
 from starmart.storage.warehouse import Draft, Warehouse
 
 SORT_COLUMNS = {
@@ -99,7 +99,7 @@ def _fingerprint(rows: DataFrame) -> Row:
 
 
 def _analyze(spark: SparkSession, database: str, table: Table) -> list[dict]:
-    name, columns = identifier(database, table.name), ANALYZED_COLUMNS[table]
+    name, columns = storage_table(database, table), ANALYZED_COLUMNS[table]
     spark.sql(f"ANALYZE TABLE {name} COMPUTE STATISTICS FOR COLUMNS {', '.join(columns)}")
     row_count = spark.table(name).count()
 

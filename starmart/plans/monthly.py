@@ -11,15 +11,19 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model import FACT_SALES, MONTHLY_SALES
+from starmart.functions.dates import month_label
+from starmart.model import DIM_DATE, FACT_SALES, MONTHLY_SALES
 from starmart.reports.sales import monthly_sales
 from starmart.session import local_table
+from starmart.star import Star
 from starmart.storage.warehouse import Draft, Release, Warehouse
 
 _MONTH = ["year", "month"]
-# Release notes: whether the totals cover every fact, and the newest created_at that they cover.
+# Release notes: whether the totals cover every fact, and the newest created_at and the last release
+# that a refresh has seen.
 _COMPLETE = "monthly_sales_complete"
 _REFRESHED_TO = "monthly_sales_refreshed_to"
+_REFRESHED_RELEASE = "monthly_sales_refreshed_release"
 
 
 def refresh_monthly_sales(warehouse: Warehouse) -> DataFrame:
@@ -32,15 +36,18 @@ def refresh_monthly_sales(warehouse: Warehouse) -> DataFrame:
 def refresh_changed_months(warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
     """Recompute only the months with a fact created at or after ``since``.
 
-    By default this continues from where its last run got to; the first run takes all facts.
+    By default this continues from where its last run got to, and opens only the facts stored since
+    and their months. The first run, or one with ``since``, reads the creation time of all facts.
     Returns the stored table, with ``refreshed`` marking the recomputed months.
     """
     with warehouse.change() as draft:
-        since = since or refreshed_to(draft)
-        new_facts = draft.read(FACT_SALES)
+        unseen = draft.folders_after(FACT_SALES, 0 if since else draft.notes.get(_REFRESHED_RELEASE, 0))
+        since, new_facts = since or refreshed_to(draft), draft.read_folders(FACT_SALES, unseen)
+        if unseen:
+            draft.notes[_REFRESHED_RELEASE] = draft.base.number
         if since is not None:
             new_facts = new_facts.where(F.col("created_at") >= since)
-        months = _replace_months(draft, new_facts)
+        months = replace_months(draft, new_facts)
         newest = new_facts.agg(F.unix_micros(F.max("created_at"))).first()[0]
         if newest is not None:
             since = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=newest)
@@ -61,12 +68,12 @@ def rebuild_monthly_sales(draft: Draft) -> None:
     draft.notes[_COMPLETE] = True
 
 
-def update_monthly_sales(draft: Draft) -> None:
-    """Follow the facts that the draft adds or removes, so that a load never rereads all history."""
-    if draft.notes.get(_COMPLETE):
-        _replace_months(draft, draft.changed_rows(FACT_SALES))
-    else:
+def update_monthly_sales(draft: Draft, changed_facts: DataFrame | None = None) -> None:
+    """Follow the facts that the draft adds or removes, opening only the folders of their months."""
+    if not draft.notes.get(_COMPLETE):
         rebuild_monthly_sales(draft)
+    else:
+        replace_months(draft, changed_facts or draft.changed_rows(FACT_SALES))
 
 
 def mark_monthly_sales_stale(draft: Draft) -> None:
@@ -74,18 +81,22 @@ def mark_monthly_sales_stale(draft: Draft) -> None:
     draft.notes[_COMPLETE] = False
 
 
-def _replace_months(draft: Draft, changed_facts: DataFrame) -> DataFrame:
+def months_of(release: Release, facts: DataFrame) -> dict[str, dict]:
+    """The year and month of the facts' days, by label. There is one entry per month at most."""
+    days = release.read(DIM_DATE).join(facts.select("date_key").distinct(), "date_key", "left_semi")
+    months = days.select(month_label().alias("label"), *_MONTH).collect()
+    return {month["label"]: month.asDict() for month in months}
+
+
+def replace_months(draft: Draft, changed_facts: DataFrame) -> DataFrame:
     """Recompute the months of these facts and return those months."""
-    star = draft.star()
-    changed_days = changed_facts.select("date_key").distinct()
-    touched = star.dates.join(changed_days, "date_key", "left_semi").select(_MONTH)
-    # One row per calendar day at most. As a literal list, the keys reach the fact scan.
-    days = star.dates.join(touched, _MONTH, "left_semi").select("date_key", *_MONTH).collect()
-    distinct_months = {(day["year"], day["month"]): day.asDict() for day in days}
-    months = local_table(draft.spark, distinct_months.values(), touched.schema)
-    if days:
-        keys = ", ".join(str(day["date_key"]) for day in days)
-        recomputed = monthly_sales(star.with_facts(star.facts.where(f"date_key IN ({keys})")))
-        kept = draft.read(MONTHLY_SALES).join(months, _MONTH, "left_anti")
+    touched = months_of(draft, changed_facts)
+    months = local_table(draft.spark, touched.values(), MONTHLY_SALES.schema[:2])
+    if touched:
+        # Attached history and facts without a known day are not divided by month, and are read too.
+        facts = draft.read_folders(FACT_SALES, draft.folders_with(FACT_SALES, "month", touched))
+        days = draft.read(DIM_DATE).where(month_label().isin(*touched))
+        recomputed = monthly_sales(Star({FACT_SALES: facts, DIM_DATE: days}.get))
+        kept = draft.read(MONTHLY_SALES).where(~month_label().isin(*touched))
         draft.replace(MONTHLY_SALES, kept.unionByName(recomputed))
     return months

@@ -8,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model import MONTHLY_SALES, STAR_TABLES, Table
+from starmart.model import DIMENSIONS, FACT_SALES, MONTHLY_SALES, STAR_TABLES, Table
 from starmart.operators.columns import union_all
 from starmart.plans.monthly import rebuild_monthly_sales
 from starmart.session import in_parallel
@@ -33,7 +33,7 @@ def create_warehouse(
         if reset:
             if name:
                 catalog.claim_database(spark, name, warehouse.location)
-                catalog.drop_objects(spark, name, list(draft.tables))
+                catalog.drop_objects(spark, name, draft.all_tables())
             draft.clear()
         if name:
             draft.notes["database"] = name
@@ -47,8 +47,9 @@ def import_star(warehouse: Warehouse, source: Star) -> None:
     with warehouse.change() as draft:
         if filled := [table.name for table in STAR_TABLES if draft.stored(table).folders]:
             raise ValueError(f"An import needs empty tables, but there are rows in {filled}")
-        copies = (partial(draft.replace, table, source.read(table)) for table in STAR_TABLES)
+        copies = (partial(draft.replace, table, source.read(table)) for table in DIMENSIONS)
         in_parallel(warehouse.spark, *copies)
+        draft.replace(FACT_SALES, source.facts, order=["date_key", "sale_key"])
         rebuild_monthly_sales(draft)
 
 
@@ -58,7 +59,8 @@ def clone_star(
     """Start a new warehouse from exported Parquet tables, sharing their files.
 
     Jobs never change a stored file, so this copy is independent although it costs nothing. The
-    exported facts count as history, outside any batch.
+    exported facts count as history, outside any batch. They are not divided by month until the
+    tables are clustered, so do that before loading into the copy regularly.
     """
     warehouse = Warehouse(spark, location)
     with warehouse.change() as draft:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -70,19 +71,28 @@ def rule_violations(star: Star) -> DataFrame:
     return union_all(_rule_violations(table, star.read(table)) for table in STAR_TABLES)
 
 
-def _rule_violations(table: Table, rows: DataFrame) -> DataFrame:
-    def rule(column: str, name: str, broken: Column) -> Column:
-        labels = (F.lit(column).alias("column_name"), F.lit(name).alias("rule"))
-        return F.struct(*labels, F.count_if(broken).alias("violations"))
+def broken_rules(table: Table) -> Column:
+    """The rules that a row breaks, such as ``quantity:range,discount:not_null``; null if none."""
+    names = (F.when(broken, f"{column}:{rule}") for column, rule, broken in _rules(table))
+    return F.nullif(F.concat_ws(",", *names), F.lit(""))
+
 
-    rules = []
+def _rules(table: Table) -> Iterator[tuple[str, str, Column]]:
     for field in table.fields:
         value = F.col(field.name)
         if field.required:
-            rules.append(rule(field.name, "not_null", value.isNull()))
+            yield field.name, "not_null", value.isNull()
         if field.max_length is not None:
-            rules.append(rule(field.name, "length", F.length(value) > field.max_length))
+            yield field.name, "length", F.length(value) > field.max_length
         if field.low is not None or field.high is not None:
-            rules.append(rule(field.name, "range", ~within_bounds(field, value)))
-    counted = rows.agg(F.count("*").alias("row_count"), F.array(*rules).alias("rules"))
+            yield field.name, "range", ~within_bounds(field, value)
+
+
+def _rule_violations(table: Table, rows: DataFrame) -> DataFrame:
+    def rule(column: str, name: str, broken: Column) -> Column:
+        labels = (F.lit(column).alias("column_name"), F.lit(name).alias("rule"))
+        return F.struct(*labels, F.count_if(broken).alias("violations"))
+
+    rules = F.array(*starmap(rule, _rules(table)))
+    counted = rows.agg(F.count("*").alias("row_count"), rules.alias("rules"))
     return counted.select(F.lit(table.name).alias("table_name"), F.inline("rules"), "row_count")

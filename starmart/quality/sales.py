@@ -68,8 +68,11 @@ class PreparedSales:
         )
         return cls(rows, materialize(values, "sales_values"))
 
-    def batch_sizes(self) -> dict[int | None, int]:
-        return dict(self.values.where("is_batch").select("batch_id", "row_count").collect())
+    def batch_sizes(self) -> dict[int, int]:
+        sizes = dict(self.values.where("is_batch").select("batch_id", "row_count").collect())
+        if None in sizes:
+            raise ValueError("Every sale needs a batch_id")
+        return sizes
 
     def order_dates(self) -> DataFrame:
         return self.values.select("order_date").dropna()
@@ -99,7 +102,8 @@ def judge_sales(sales: PreparedSales, members: Star, rules: SaleRules) -> DataFr
 
     ``members`` should hold the sales' days already.
     """
-    rows = use_all_cores(sales.rows, FEED_ORDER)
+    # Dealt out by month, a small delivery is stored in few files.
+    rows = use_all_cores(sales.rows, ["batch_id", F.substring("order_date", 1, 7)])
     rows = _with_measures(look_up(rows, _keys_by_text(sales, members, rules), row_id=FEED_ORDER))
     names = ", ".join(f"if({failed}, '{name}', NULL)" for name, failed in FAILED_TESTS.items())
     reasons = f"if({' OR '.join(FAILED_TESTS.values())}, concat_ws(',', {names}), NULL)"
@@ -113,6 +117,20 @@ def judge_sales(sales: PreparedSales, members: Star, rules: SaleRules) -> DataFr
     )
 
 
+def stored_keys(star: Star, feeds: Feeds) -> DataFrame:
+    """Each sale with the keys of the stored members that it names, and its parsed measures.
+
+    ``in_catalog`` tells apart from that whether the product feed lists the product.
+    """
+    catalog = SaleRules(feeds.products, feeds.regions).listed_products
+    sales, rules = PreparedSales.scan(feeds.sales), SaleRules(star.products, feeds.regions)
+    rows = look_up(sales.rows, _keys_by_text(sales, star, rules), row_id=FEED_ORDER)
+    listed = {"product_id": catalog.withColumn("in_catalog", F.lit(True))}
+    rows = _with_measures(look_up(rows, listed, row_id=FEED_ORDER)).fillna({"in_catalog": False})
+    measures = (F.col(f"fact_{name}").alias(name) for name in MEASURES)
+    return rows.select(*ORIGIN, *DIMENSION_KEYS, *measures, "in_catalog")
+
+
 def dry_run(star: Star, feeds: Feeds) -> DataFrame:
     """Judge the sales as a load of the feeds would, but store nothing. Found keys all read 0."""
     sales, rules = in_parallel(

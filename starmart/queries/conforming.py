@@ -11,7 +11,7 @@ from starmart.operators.columns import union_all
 from starmart.operators.dedup import keep_first
 from starmart.plans.dimensions import new_members
 from starmart.quality.members import MemberFeed, calendar_of
-from starmart.quality.sales import PreparedSales, SaleRules, judge_sales
+from starmart.quality.sales import stored_keys
 from starmart.queries.trial import SEED
 from starmart.sources.files import write_csv
 from starmart.sources.tables import read_feed, read_feeds, read_star, read_table
@@ -66,11 +66,9 @@ def anti_join_new_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lookup_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each sale's keys in the star as it is stored, and its measures; null where there is none."""
-    star, feeds = read_star(spark, data_dir), read_feeds(spark, data_dir)
-    rules = SaleRules(feeds.products, feeds.regions)
-    resolved = judge_sales(PreparedSales.scan(feeds.sales), star, rules)
-    return resolved.select("line_no", *DIMENSION_KEYS, *MEASURES)
+    """Each sale's stored keys and its measures, or nulls, and whether its product is listed."""
+    resolved = stored_keys(read_star(spark, data_dir), read_feeds(spark, data_dir))
+    return resolved.select("line_no", *DIMENSION_KEYS, *MEASURES, "in_catalog")
 
 
 def sample_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,8 @@ UNION ALL SELECT 'dim_date', CAST(full_date AS VARCHAR) FROM dates WHERE is_new
 
 RESOLVED_SALES = f"""
 WITH {STORED_MEMBERS}, {SPELLINGS}, {VERDICTS}
-SELECT line_no, product_key, date_key, customer_key, region_key,
-       quantity, unit_price, discount, total_amount
-FROM judged
+SELECT line_no, p.product_key, date_key, customer_key, region_key,
+       quantity, j.unit_price, discount, total_amount,
+       EXISTS (FROM product_feed c WHERE c.product_id = {present("j.product_id")}) AS in_catalog
+FROM judged j LEFT JOIN dim_product p ON p.product_id = {present("j.product_id")}
 """

@@ -28,7 +28,7 @@ def date(text: str) -> str:
     return f"TRY_CAST(CASE WHEN {is_iso} THEN {text} END AS DATE)"
 
 
-def _after_insert(members: str, dimension: str, key: str, natural_key: str) -> str:
+def after_insert(members: str, dimension: str, key: str, natural_key: str) -> str:
     return f"""{members} AS (
     SELECT *, false AS is_new FROM {dimension}
     UNION ALL BY NAME
@@ -83,10 +83,10 @@ valid_dates AS (
           FROM sales_feed GROUP BY 1)
     WHERE full_date IS NOT NULL
 ),
-{_after_insert("products", "dim_product", "product_key", "product_id")},
-{_after_insert("customers", "dim_customer", "customer_key", "customer_id")},
-{_after_insert("regions", "dim_region", "region_key", "region_name")},
-{_after_insert("dates", "dim_date", "date_key", "full_date")}
+{after_insert("products", "dim_product", "product_key", "product_id")},
+{after_insert("customers", "dim_customer", "customer_key", "customer_id")},
+{after_insert("regions", "dim_region", "region_key", "region_name")},
+{after_insert("dates", "dim_date", "date_key", "full_date")}
 """
 
 # The same four names for the dimensions as they are stored.

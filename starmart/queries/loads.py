@@ -19,13 +19,26 @@ from starmart.model import (
 )
 from starmart.operators.columns import union_all
 from starmart.operators.lookup import look_up
-from starmart.plans import batches, dimensions, edits, etl, extend, facts, layout, monthly, schema
+from starmart.plans import (
+    archive,
+    batches,
+    dimensions,
+    edits,
+    etl,
+    extend,
+    facts,
+    layout,
+    mergers,
+    monthly,
+    schema,
+)
 from starmart.quality.members import MemberFeed
 from starmart.quality.sales import dry_run
 from starmart.queries.trial import now, trial_name, trial_warehouse
 from starmart.reports.trends import discount_impact
 from starmart.sources.tables import read_feed, read_feeds, read_star, read_table
 from starmart.storage.scratch import materialize, scratch_folder
+from starmart.storage.warehouse import Warehouse
 
 AUDIT_COLUMNS = (
     "table_name",
@@ -48,14 +61,15 @@ def create_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged feeds, and return the audit of that load."""
-    audit = etl.load_feeds(trial_warehouse(spark, data_dir), read_feeds(spark, data_dir), now())
-    return audit.select(*AUDIT_COLUMNS)
+    warehouse, feeds = trial_warehouse(spark, data_dir), read_feeds(spark, data_dir)
+    return etl.load_feeds(warehouse, feeds, now(), recount=True).select(*AUDIT_COLUMNS)
 
 
 def load_uploaded_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all uploads as one delivery, and return the audit of that load."""
     warehouse, files = trial_warehouse(spark, data_dir), read_table(spark, data_dir, INBOX_FILES)
-    return etl.load_uploads(warehouse, files, batch_id=1, load_time=now()).select(*AUDIT_COLUMNS)
+    audit = etl.load_uploads(warehouse, files, batch_id=1, load_time=now(), recount=True)
+    return audit.select(*AUDIT_COLUMNS)
 
 
 def load_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +108,7 @@ def load_dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the staged feeds, and return the facts that the load added."""
     warehouse = trial_warehouse(spark, data_dir)
-    etl.load_feeds(warehouse, read_feeds(spark, data_dir), now(), recount=False)
+    etl.load_feeds(warehouse, read_feeds(spark, data_dir), now())
     release = warehouse.open()
     added = release.read(FACT_SALES, release.batches(FACT_SALES))
     origin = ["line_no", "batch_id", "sale_key", "order_id"]
@@ -177,11 +191,30 @@ def add_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the city dimension, and return every fact with its city."""
     warehouse = trial_warehouse(spark, data_dir)
     extend.add_dimension(warehouse, extend.DIM_CITY, DIM_CUSTOMER, now())
+    return _with_cities(warehouse, warehouse.read(FACT_SALES), "sale_key", "total_amount")
+
+
+def load_extended_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add the city dimension, load the staged feeds, and return the new facts with their cities."""
+    warehouse = trial_warehouse(spark, data_dir)
+    extend.add_dimension(warehouse, extend.DIM_CITY, DIM_CUSTOMER, now())
+    etl.load_feeds(warehouse, read_feeds(spark, data_dir), now())
     release = warehouse.open()
-    sales = release.read(FACT_SALES).select("sale_key", "total_amount", "city_key")
-    cities = release.read(extend.DIM_CITY).select("city_key", "country", "city")
-    placed = look_up(sales, {"city_key": cities}, row_id=["sale_key"])
-    return placed.select(*sales.columns, "country", "city")
+    added = release.read(FACT_SALES, release.batches(FACT_SALES))
+    return _with_cities(warehouse, added, "line_no", "customer_key", "total_amount")
+
+
+def merge_imported_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the sister shop's star in, and say what became of each of its facts."""
+    imported = read_star(spark, data_dir, prefix="import_")
+    return mergers.merge_star(trial_warehouse(spark, data_dir), imported, "sister_shop", now())
+
+
+def remove_reloaded_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the facts that were loaded twice, and show each month's totals and removals."""
+    warehouse = trial_warehouse(spark, data_dir)
+    monthly.refresh_monthly_sales(warehouse)
+    return archive.remove_reloaded_facts(warehouse)
 
 
 def backfill_net_amount(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -196,6 +229,12 @@ def cluster_and_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.cluster_and_analyze(trial_warehouse(spark, data_dir, trial_name()))
 
 
+def _with_cities(warehouse: Warehouse, sales: DataFrame, *columns: str) -> DataFrame:
+    cities = warehouse.read(extend.DIM_CITY).select("city_key", "country", "city")
+    placed = look_up(sales, {"city_key": cities}, row_id=["sale_key"])
+    return placed.select(*columns, *cities.columns)
+
+
 def _load_dimension(
     spark: SparkSession, data_dir: str, dimension: Dimension, feed: str
 ) -> DataFrame:

@@ -1,6 +1,15 @@
 """What the exact queries of :mod:`starmart.queries.loads` return, in DuckDB's SQL."""
 
-from starmart.queries.feeds_sql import MEMBERS, WHOLE_LOAD, number, present, price, stripped
+from starmart.queries.feeds_sql import (
+    MEMBERS,
+    WHOLE_LOAD,
+    after_insert,
+    number,
+    present,
+    price,
+    stripped,
+)
+from starmart.queries.quality_sql import RELOADED_FACTS
 from starmart.queries.reports_sql import MONTHLY_SALES, PANELS, REVENUE, SALES_SUMMARY
 
 _PRODUCT = "product_key, product_id, product_name, category, subcategory, unit_price"
@@ -261,3 +270,73 @@ SELECT sale_key, total_amount, cities.*
 FROM fact_sales LEFT JOIN dim_customer c USING (customer_key)
 LEFT JOIN cities ON cities.country = c.country AND cities.city = c.city
 """
+
+NEW_FACTS_WITH_CITIES = f"""
+WITH {WHOLE_LOAD},
+cities AS (
+    SELECT country, city, row_number() OVER (ORDER BY min(is_new), country, city) AS city_key
+    FROM customers WHERE country IS NOT NULL AND city IS NOT NULL GROUP BY country, city
+)
+SELECT f.line_no, customer_key, total_amount, city_key, t.country, t.city
+FROM new_facts f JOIN customers c USING (customer_key)
+LEFT JOIN cities t ON t.country = c.country AND t.city = c.city
+"""
+
+MERGED_FACTS = f"""
+WITH valid_products AS (
+    SELECT product_key AS line_no, product_id FROM import_dim_product
+    WHERE length(product_id) <= 50 AND length(product_name) <= 200 AND length(category) <= 100
+      AND coalesce(length(subcategory), 0) <= 100 AND unit_price >= 0
+),
+valid_customers AS (
+    SELECT customer_key AS line_no, customer_id FROM import_dim_customer
+    WHERE length(customer_id) <= 50 AND length(customer_name) <= 200
+      AND coalesce(length(segment), 0) <= 50 AND coalesce(length(country), 0) <= 100
+      AND coalesce(length(city), 0) <= 100
+),
+valid_regions AS (
+    SELECT region_key AS line_no, region_name FROM import_dim_region
+    WHERE length(region_name) <= 100 AND length(country) <= 100 AND length(continent) <= 50
+),
+valid_dates AS (
+    SELECT date_key AS line_no, full_date FROM import_dim_date
+    WHERE day BETWEEN 1 AND 31 AND month BETWEEN 1 AND 12 AND quarter BETWEEN 1 AND 4
+      AND length(day_of_week) <= 20
+      AND full_date IS NOT NULL AND year IS NOT NULL AND is_weekend IS NOT NULL
+),
+{after_insert("products", "dim_product", "product_key", "product_id")},
+{after_insert("customers", "dim_customer", "customer_key", "customer_id")},
+{after_insert("regions", "dim_region", "region_key", "region_name")},
+{after_insert("dates", "dim_date", "date_key", "full_date")},
+valid_facts AS (
+    FROM import_fact_sales
+    WHERE COLUMNS('_key$') IS NOT NULL
+      AND quantity > 0 AND unit_price >= 0 AND discount BETWEEN 0 AND 1 AND total_amount >= 0
+),
+loaded AS (
+    SELECT sale_key, p.product_key, d.date_key, c.customer_key, r.region_key, total_amount
+    FROM valid_facts f
+    JOIN valid_products ip ON ip.line_no = f.product_key JOIN products p USING (product_id)
+    JOIN valid_dates id ON id.line_no = f.date_key JOIN dates d USING (full_date)
+    JOIN valid_customers ic ON ic.line_no = f.customer_key JOIN customers c USING (customer_id)
+    JOIN valid_regions ir ON ir.line_no = f.region_key JOIN regions r USING (region_name)
+)
+SELECT sale_key AS import_sale_key,
+       CASE WHEN l.sale_key IS NOT NULL THEN 'loaded'
+            WHEN sale_key IN (SELECT sale_key FROM valid_facts) THEN 'no_member'
+            ELSE 'broken_rule' END AS outcome,
+       l.* EXCLUDE (sale_key)
+FROM import_fact_sales LEFT JOIN loaded l USING (sale_key)
+"""
+
+MONTHS_WITH_REMOVALS = f"""
+SELECT year, month,
+       coalesce(sum(total_amount) FILTER (NOT removed), 0) AS monthly_revenue,
+       count(DISTINCT customer_key) FILTER (NOT removed) AS unique_customers,
+       count(*) FILTER (NOT removed) AS total_orders,
+       count(*) FILTER (removed) AS removed_facts,
+       coalesce(sum(total_amount) FILTER (removed), 0) AS removed_revenue
+FROM (SELECT *, sale_key IN (SELECT sale_key FROM ({RELOADED_FACTS})) AS removed FROM fact_sales)
+LEFT JOIN dim_date USING (date_key)
+GROUP BY year, month
+"""

@@ -17,6 +17,8 @@ from pyspark.sql.types import StructType
 DEFAULT_SETTINGS = {
     # A load compiles more than the 100 plans that Spark keeps, and the next batch needs them again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Facts lie in a folder per month, and listing a few hundred is quicker than starting a job.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

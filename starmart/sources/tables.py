@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from functools import partial
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +27,9 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
 
 
-def read_star(spark: SparkSession, data_dir: str) -> Star:
-    """An exported star schema, ready for the reports."""
-    return Star(partial(read_table, spark, data_dir))
+def read_star(spark: SparkSession, data_dir: str, prefix: str = "") -> Star:
+    """An exported star schema, ready for the reports. Its files' names may have a prefix."""
+    return Star(lambda table: read_table(spark, data_dir, replace(table, name=prefix + table.name)))
 
 
 def read_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:

@@ -1,43 +1,91 @@
-"""The warehouse's tables and its summary view under their names, for SQL."""
+"""The warehouse's tables and its summary view under their names, for SQL.
+
+A catalog changes one object per statement, so all names resolve through one pointer:
+
+    fact_sales  ->  _release  ->  _fact_sales
+
+``_fact_sales`` is an external table with one partition per stored folder, and the view ``_release``
+says which partitions of every table count. New folders are registered first, unseen. Then one
+statement moves ``_release``, and all tables change together. No location or view text grows with
+the number of loads.
+"""
 
 from __future__ import annotations
 
-import os.path
-from collections.abc import Sequence
+import hashlib
+import re
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from starmart.functions import sql_text
 from starmart.model import Table
-from starmart.storage.folders import matching
+from starmart.operators.columns import quoted
 
 SUMMARY_VIEW = "vw_sales_summary"
+POINTER_VIEW = "_release"
 
-# Totalling per buyer comes before the customer join. That gives the exact distinct count, and it
-# shrinks even the busiest account to a few rows before anything is shuffled by customer.
+# Region and date come first, so that filters on them apply before anything is shuffled. The facts of
+# the 32 best sellers are dealt over 256 lanes, each with a copy of the product. Totalling per buyer
+# gives the exact distinct count, and shrinks the busiest account before the customer join.
 SUMMARY_VIEW_QUERY = """
-SELECT b.year, b.month, r.region_name, b.category, c.segment,
+WITH best_sellers AS (
+    SELECT collect_list(product_key) AS product_keys
+    FROM (
+        SELECT product_key FROM {prefix}fact_sales
+        GROUP BY product_key ORDER BY count(*) DESC, product_key LIMIT 32
+    )
+), sales AS (
+    SELECT d.year, d.month, r.region_name, f.product_key, f.customer_key, f.quantity, f.total_amount,
+           if(array_contains((TABLE best_sellers), f.product_key), hash(f.sale_key) & 255, 0) AS lane
+    FROM {prefix}fact_sales f
+    JOIN {prefix}dim_region r USING (region_key)
+    JOIN {prefix}dim_date d USING (date_key)
+), products AS (
+    SELECT product_key, category, explode(sequence(0, last_lane)) AS lane
+    FROM (
+        SELECT *, if(array_contains((TABLE best_sellers), product_key), 255, 0) AS last_lane
+        FROM {prefix}dim_product
+    )
+), buyers AS (
+    SELECT year, month, region_name, category, customer_key,
+           count(*) AS orders, sum(quantity) AS units, sum(total_amount) AS revenue
+    FROM sales JOIN products USING (product_key, lane)
+    GROUP BY ALL
+)
+SELECT b.year, b.month, b.region_name, b.category, c.segment,
        sum(b.orders) AS total_orders,
        sum(b.units) AS total_quantity,
        CAST(sum(b.revenue) AS DECIMAL(22, 2)) AS total_revenue,
        CAST(sum(b.revenue) AS DOUBLE) / count(*) AS avg_revenue_per_customer
-FROM (
-    SELECT d.year, d.month, f.region_key, p.category, f.customer_key,
-           count(*) AS orders, sum(f.quantity) AS units, sum(f.total_amount) AS revenue
-    FROM {prefix}fact_sales f
-    JOIN {prefix}dim_product p USING (product_key)
-    JOIN {prefix}dim_date d USING (date_key)
-    GROUP BY ALL
-) b
+FROM buyers b
 JOIN {prefix}dim_customer c USING (customer_key)
-JOIN {prefix}dim_region r USING (region_key)
 GROUP BY ALL
 """
+_SUMMARY_COMMENT = "Orders, units and revenue by month, region, category and segment"
+
+
+class _Partition(NamedTuple):
+    """A folder in the catalog. A generation lasts for as long as its table only gains folders."""
+
+    generation: int
+    release: int
+    folder: int
+
+    def __str__(self) -> str:
+        return "PARTITION (_generation = {}, _release = {}, _folder = {})".format(*self)
 
 
 def identifier(*parts: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
+    return ".".join(map(quoted, parts))
+
+
+def storage_table(database: str, table: Table) -> str:
+    """The external table behind a name, which also holds its statistics."""
+    return identifier(database, f"_{table.name}")
 
 
 def claim_database(spark: SparkSession, database: str, location: str) -> None:
@@ -48,42 +96,100 @@ def claim_database(spark: SparkSession, database: str, location: str) -> None:
         raise ValueError(f"The database {database} exists for another location, {found}")
 
 
-def create_summary_view(spark: SparkSession, database: str) -> None:
-    """Define the view unless it exists. It follows the tables through later loads."""
-    view = identifier(database, SUMMARY_VIEW)
-    if not spark.catalog.tableExists(view):
-        query = SUMMARY_VIEW_QUERY.format(prefix=f"{identifier(database)}.")
-        comment = "Orders, units and revenue by month, region, category and segment"
-        spark.sql(f"CREATE VIEW {view} COMMENT '{comment}' AS {query}")
-
-
-def point_table(spark: SparkSession, database: str, table: Table, folders: Sequence[str]) -> None:
-    """Create or alter an external table so that it has all columns and reads these folders."""
-    name, location = identifier(database, table.name), _one_location(spark, folders)
+def show_release(
+    spark: SparkSession,
+    database: str,
+    location: str,
+    number: int,
+    tables: Mapping[Table, Sequence[str]],
+) -> None:
+    """Let all names read these folders from one moment on. After a failure, call it again."""
+    sources, obsolete = [], {}
+    for table, folders in tables.items():
+        own = [folder for folder in folders if folder.startswith(f"{location}/")]
+        name = storage_table(database, table)
+        registered = _declare(spark, name, table, f"{location}/{table.name}", partitioned=True)
+        generation, obsolete[name] = _register(spark, name, registered, own, number)
+        if own:
+            sources.append((table, f"{name} WHERE _generation = {generation} AND _release <= {number}"))
+        for attached in set(folders).difference(own):
+            name = identifier(database, f"_{table.name}_{_digest(attached)}")
+            _declare(spark, name, table, attached, partitioned=False)
+            sources.append((table, name))
+
+    pointer = identifier(database, POINTER_VIEW)
+    verb = "ALTER" if spark.catalog.tableExists(pointer) else "CREATE"
+    spark.sql(f"{verb} VIEW {pointer} AS {_all_rows(list(tables), sources)}")
+
+    for table in tables:
+        rows = f"SELECT {quoted(table.name)}.* FROM {pointer} WHERE _table = {sql_text(table.name)}"
+        _create_view(spark, identifier(database, table.name), table.comment, rows)
+    summary = SUMMARY_VIEW_QUERY.format(prefix=f"{identifier(database)}.")
+    _create_view(spark, identifier(database, SUMMARY_VIEW), _SUMMARY_COMMENT, summary)
+    for name, partitions in obsolete.items():
+        if partitions:
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(str, partitions))}")
+
+
+def drop_objects(spark: SparkSession, database: str, tables: Sequence[Table]) -> None:
+    """Drop the views and the tables from the catalog. External tables keep their files."""
+    for name in (SUMMARY_VIEW, *(table.name for table in tables), POINTER_VIEW):
+        spark.sql(f"DROP VIEW IF EXISTS {identifier(database, name)}")
+    for table in tables:
+        spark.sql(f"DROP TABLE IF EXISTS {storage_table(database, table)}")
+
+
+def _declare(
+    spark: SparkSession, name: str, table: Table, location: str, *, partitioned: bool
+) -> list[_Partition]:
+    """Create an external table, or give it the columns that it lacks. Returns its partitions."""
     if not spark.catalog.tableExists(name):
-        spark.catalog.createTable(
-            name, location, "parquet", table.schema, table.comment, recursiveFileLookup="true"
+        layout = "PARTITIONED BY (_generation BIGINT, _release BIGINT, _folder BIGINT)"
+        spark.sql(
+            f"CREATE TABLE {name} ({table.schema.toDDL()}) USING parquet {layout * partitioned} "
+            f"COMMENT {sql_text(table.comment)} LOCATION {sql_text(location)}"
         )
-        return
-    described = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
-    if added := [field for field in table.schema if field.name not in described]:
+        return []
+    present = spark.table(name).columns
+    if added := [field for field in table.schema if field.name not in present]:
         spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({StructType(added).toDDL()})")
-    if described["Location"] != location:
-        spark.sql(f"ALTER TABLE {name} SET LOCATION ?", [location])
-
-
-def drop_objects(spark: SparkSession, database: str, tables: Sequence[str]) -> None:
-    """Drop the view and the tables from the catalog. External tables keep their files."""
-    spark.sql(f"DROP VIEW IF EXISTS {identifier(database, SUMMARY_VIEW)}")
-    for name in tables:
-        spark.sql(f"DROP TABLE IF EXISTS {identifier(database, name)}")
+    shown = spark.sql(f"SHOW PARTITIONS {name}").collect() if partitioned else []
+    return [_Partition(*map(int, re.findall(r"\d+", row[0]))) for row in shown]
+
+
+def _register(
+    spark: SparkSession, name: str, registered: list[_Partition], folders: list[str], number: int
+) -> tuple[int, list[_Partition]]:
+    """Add the partitions that are missing. Returns their generation, and those of earlier ones."""
+    wanted = {_digest(folder): folder for folder in folders}
+    generation = max((partition.generation for partition in registered), default=number)
+    present = {partition.folder for partition in registered if partition.generation == generation}
+    if present - wanted.keys():
+        generation, present = number, set()
+    additions = [
+        f"{_Partition(generation, number, digest)} LOCATION {sql_text(wanted[digest])}"
+        for digest in wanted.keys() - present
+    ]
+    if additions:
+        spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(additions)}")
+    return generation, [partition for partition in registered if partition.generation < generation]
+
+
+def _all_rows(tables: Sequence[Table], sources: Sequence[tuple[Table, str]]) -> str:
+    """A query with one struct column per table. A filter on ``_table`` leaves a plain scan."""
+    types = (f"CAST(NULL AS {t.schema.simpleString()}) AS {quoted(t.name)}" for t in tables)
+    branches = [f"SELECT '' AS _table, {', '.join(types)} WHERE false"]
+    for table, source in sources:
+        row = f"struct({', '.join(map(quoted, table.columns))})"
+        columns = ", ".join(row if other is table else "NULL" for other in tables)
+        branches.append(f"SELECT {sql_text(table.name)}, {columns} FROM {source}")
+    return "\nUNION ALL ".join(branches)
+
+
+def _create_view(spark: SparkSession, name: str, comment: str, query: str) -> None:
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE VIEW {name} WITH SCHEMA EVOLUTION COMMENT {sql_text(comment)} AS {query}")
 
 
-def _one_location(spark: SparkSession, folders: Sequence[str]) -> str:
-    """A table has a single location: the folder of one whole write, or else a glob."""
-    if len(folders) == 1:
-        return folders[0]
-    parent = os.path.commonprefix(folders).rpartition("/")[0]
-    if set(matching(spark, f"{parent}/batch=*")) == set(folders):
-        return parent
-    return parent + "/{" + ",".join(folder[len(parent) + 1 :] for folder in folders) + "}"
+def _digest(folder: str) -> int:
+    return int.from_bytes(hashlib.sha256(folder.encode()).digest()[:8]) >> 1

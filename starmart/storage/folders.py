@@ -19,7 +19,7 @@ class ConcurrentWriteError(RuntimeError):
 
 def hadoop_path(spark: SparkSession, location: str):
     """The Hadoop file system and path objects for a location."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
@@ -36,6 +36,19 @@ def make_folder(spark: SparkSession, location: str) -> str:
     return qualified(spark, location)
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    file_system, path = hadoop_path(spark, target)
+    with _PUBLISHING:
+        if file_system.exists(path) or not file_system.rename(hadoop_path(spark, source)[1], path):
+            raise ConcurrentWriteError(f"Another job has published {target}")
+
+
 def matching(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern."""
     file_system, path = hadoop_path(spark, pattern)
@@ -49,27 +62,35 @@ def unique_name() -> str:
 
 def read_latest_release(spark: SparkSession, location: str) -> tuple[int, dict]:
     """The number and content of a location's newest release file; ``(0, {})`` if it has none."""
-    file_system, pattern = hadoop_path(spark, f"{location}/_releases/*.json")
-    in_name_order = file_system.globStatus(pattern)
-    if not in_name_order:
+    # Releases are numbered without gaps, so a few probes find the last however many there are.
+    last, step = 0, 1
+    while exists(spark, _release_file(location, last + step)):
+        last, step = last + step, 2 * step
+    while step := step // 2:
+        last += step * exists(spark, _release_file(location, last + step))
+    if not last:
+        if matching(spark, f"{location}/_releases/*.json"):
+            raise FileNotFoundError(f"The first release files of {location} have been removed")
         return 0, {}
-    path = in_name_order[-1].getPath()
+    file_system, path = hadoop_path(spark, _release_file(location, last))
     stream = file_system.open(path)
     try:
-        return int(path.getName().removesuffix(".json")), json.loads(stream.readAllBytes())
+        return last, json.loads(stream.readAllBytes())
     finally:
         stream.close()
 
 
 def write_release(spark: SparkSession, location: str, number: int, content: dict) -> None:
     """Make a release file appear complete or not at all, by writing it under another name first."""
-    file_system, path = hadoop_path(spark, f"{location}/_releases/{number:010d}.json")
-    _, pending = hadoop_path(spark, f"{location}/_releases/{unique_name()}.pending")
-    stream = file_system.create(pending, False)
+    pending = f"{location}/_releases/{unique_name()}.pending"
+    file_system, path = hadoop_path(spark, pending)
+    stream = file_system.create(path, False)
     try:
         stream.write(json.dumps(content, indent=1).encode())
     finally:
         stream.close()
-    with _PUBLISHING:
-        if file_system.exists(path) or not file_system.rename(pending, path):
-            raise ConcurrentWriteError(f"Another job has published release {number} of {location}")
+    move(spark, pending, _release_file(location, number))
+
+
+def _release_file(location: str, number: int) -> str:
+    return f"{location}/_releases/{number:010d}.json"

@@ -1,8 +1,9 @@
 """Exports and report datasets that are replaced as a whole.
 
-Each write goes to a new folder below the output's location and then becomes the current one.
-Unlike an overwrite, this keeps the earlier output readable while the job runs and if it fails,
-and a mistyped location cannot erase anything.
+Readers always find the output in ``<location>/current``. A new one is written under a hidden name
+and then takes that place, so the earlier output stays readable while the job runs and if it fails.
+Nothing is erased: earlier outputs are kept in ``<location>/_earlier``, which readers of the
+location skip, and nothing else in the location is touched.
 """
 
 from __future__ import annotations
@@ -12,29 +13,43 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.storage.folders import read_latest_release, unique_name, write_release
+from starmart.storage.folders import exists, hadoop_path, make_folder, move, unique_name
+
+# Tells the outputs written here from a folder of the same name that belongs to someone else.
+_MARKER = "_STARMART_OUTPUT"
 
 
 @contextmanager
 def new_output(spark: SparkSession, location: str) -> Iterator[str]:
     """A new folder, which becomes the current output when the block ends without an error."""
-    number, _ = read_latest_release(spark, location)
-    name = unique_name()
-    yield f"{location}/{name}"
-    write_release(spark, location, number + 1, {"folder": name})
+    name, current = unique_name(), f"{location}/current"
+    pending, earlier = f"{location}/_pending/{name}", f"{location}/_earlier/{name}"
+    if exists(spark, current) and not exists(spark, f"{current}/{_MARKER}"):
+        raise FileExistsError(f"{current} is not an earlier output, so it is not replaced")
+    yield pending
+    file_system, marker = hadoop_path(spark, f"{pending}/{_MARKER}")
+    file_system.createNewFile(marker)
+    if exists(spark, f"{current}/{_MARKER}"):
+        make_folder(spark, f"{location}/_earlier")
+        move(spark, current, earlier)
+    try:
+        move(spark, pending, current)
+    except Exception:
+        if exists(spark, earlier):
+            move(spark, earlier, current)
+        raise
 
 
 def replace_output(rows: DataFrame, location: str, file_format: str, **options) -> str:
     """Write the rows as the location's current output and return the folder that holds them."""
     with new_output(rows.sparkSession, location) as folder:
         rows.write.save(folder, format=file_format, **options)
-    return folder
+    return f"{location}/current"
 
 
 def current_output(spark: SparkSession, location: str) -> str:
     """The folder with the location's current files. A plain file or folder stands for itself."""
-    _, release = read_latest_release(spark, location)
-    return f"{location}/{release['folder']}" if release else location
+    return f"{location}/current" if exists(spark, f"{location}/current/{_MARKER}") else location
 
 
 def store_table(rows: DataFrame, location: str, partition_by: str | None = None) -> DataFrame:

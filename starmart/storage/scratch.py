@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -39,7 +39,25 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     The result survives the loss of executors, has no lineage, and its true size is known.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
+    return _stored(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def iterate(
+    start: DataFrame, step: Callable[[DataFrame], DataFrame], done: Callable[[DataFrame], bool]
+) -> DataFrame:
+    """Apply ``step`` until the rows are ``done``, keeping only the newest scratch table."""
+    spark = start.sparkSession
+    folder = scratch_folder(spark, "step")
+    rows = _stored(start, folder)
+    while not done(rows):
+        (file_system, previous), folder = hadoop_path(spark, folder), scratch_folder(spark, "step")
+        with short_lived_scratch(spark):
+            rows = _stored(step(rows), folder)
+        file_system.delete(previous, True)
+    return rows
+
+
+def _stored(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

@@ -14,20 +14,21 @@ from __future__ import annotations
 import dataclasses
 import re
 import threading
-from collections.abc import Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.model import STAR_TABLES, Field, Table
+from starmart.functions.dates import month_label
+from starmart.model import DIM_DATE, Field, Table
 from starmart.operators.columns import align_to
+from starmart.operators.lookup import look_up
 from starmart.session import local_table
 from starmart.star import Star
 from starmart.storage import catalog
 from starmart.storage.folders import (
-    make_folder,
     matching,
     qualified,
     read_latest_release,
@@ -35,6 +36,8 @@ from starmart.storage.folders import (
     write_release,
 )
 
+_UPDATING_CATALOG = threading.Lock()
+
 
 @dataclasses.dataclass(frozen=True)
 class StoredTable:
@@ -75,7 +78,16 @@ class Release:
         folders = self.stored(table).folders
         if batches is not None:
             folders = [folder for folder in folders if _batch_of(folder) in batches]
-        return self._read(table, folders)
+        return self.read_folders(table, folders)
+
+    def folders_with(self, table: Table, part: str, values: Collection[str]) -> list[str]:
+        """The folders named ``part=value``, and those whose rows were not divided in that way."""
+        folders = self.stored(table).folders
+        return [folder for folder in folders if folder_part(folder, part) in {*values, None}]
+
+    def folders_after(self, table: Table, number: int) -> list[str]:
+        """The folders that were written after a release. Attached ones count as the first's."""
+        return [folder for folder in self.stored(table).folders if _release_of(folder) > number]
 
     def all_tables(self) -> list[Table]:
         """Every stored table, including the quarantines and the audit."""
@@ -88,7 +100,7 @@ class Release:
         """The deliveries that have rows in a table stored by batch."""
         return {_batch_of(folder) for folder in self.stored(table).folders} - {None}
 
-    def _read(self, table: Table, folders: Collection[str]) -> DataFrame:
+    def read_folders(self, table: Table, folders: Collection[str]) -> DataFrame:
         schema = self.stored(table).table.schema
         if not folders:
             return local_table(self.spark, [], schema)
@@ -134,12 +146,20 @@ class Draft(Release):
     def replace(self, table: Table, rows: DataFrame, order: Sequence[str] = ()) -> int:
         """Let the rows, which may derive from the table itself, be its whole content.
 
-        With ``order``, the table or each of its batches is stored sorted by those columns.
+        With ``order``, each of the table's folders is stored sorted by those columns.
         """
-        folders, figures = self._write(table, rows, order)
+        folders, figures = self._write(table, rows, order=order)
         self._update(table, folders=tuple(folders), highest_key=figures.get("highest_key"))
         return figures["rows"]
 
+    def replace_folders(
+        self, table: Table, folders: Collection[str], rows: DataFrame, **parts: Column
+    ) -> None:
+        """Let the rows take the place of some folders, divided by ``parts``. The others stay."""
+        written, figures = self._write(table, rows, parts)
+        self._add_folders(table, written, figures.get("highest_key"))
+        self._update(table, folders=tuple(sorted(set(self.stored(table).folders) - set(folders))))
+
     def append_split(
         self, table: Table, other: Table, rows: DataFrame, to_other: Column, *figures: Column
     ) -> dict:
@@ -148,10 +168,10 @@ class Draft(Release):
         Returns the number of ``rows`` and the given aggregates, as observed during the write.
         """
         target = F.when(to_other, other.name).otherwise(table.name)
-        folder, observed = self._save(table, rows.withColumn("table", target), ["table"], figures)
+        folders, observed = self._save(table, rows, {"table": target}, figures)
         for part, highest_key in ((table, observed.get("highest_key")), (other, None)):
-            folders = matching(self.spark, f"{folder}/table={part.name}/batch=*")
-            self._add_folders(part, folders, highest_key)
+            own = [folder for folder in folders if folder_part(folder, "table") == part.name]
+            self._add_folders(part, own, highest_key)
         return observed
 
     def drop_batch(self, table: Table, batch_id: int) -> None:
@@ -168,39 +188,45 @@ class Draft(Release):
     def changed_rows(self, table: Table) -> DataFrame:
         """The rows that this draft has added to the table or taken out of it."""
         changed = set(self.stored(table).folders) ^ set(self.base.stored(table).folders)
-        return self._read(table, changed)
+        return self.read_folders(table, changed)
 
     def _write(
-        self, table: Table, rows: DataFrame, order: Sequence[str] = ()
+        self,
+        table: Table,
+        rows: DataFrame,
+        parts: Mapping[str, Column] | None = None,
+        order: Sequence[str] = (),
     ) -> tuple[list[str], dict]:
         aligned = align_to(rows, self.stored(table).table.schema)
-        folder, figures = self._save(table, aligned, order=order)
-        if table.by_batch:
-            return matching(self.spark, f"{folder}/batch=*"), figures
-        return ([folder] if figures["rows"] else []), figures
+        return self._save(table, aligned, parts or {}, order=order)
 
     def _save(
         self,
         table: Table,
         rows: DataFrame,
-        partition_by: Sequence[str] = (),
+        parts: Mapping[str, Column],
         figures: Sequence[Column] = (),
         order: Sequence[str] = (),
-    ) -> tuple[str, dict]:
+    ) -> tuple[list[str], dict]:
         if table.key:
             figures = [*figures, F.max(table.key).alias("highest_key")]
         if table.by_batch:
-            rows = rows.withColumn("batch", F.col("batch_id"))
-            partition_by = [*partition_by, "batch"]
+            parts = {**parts, "batch": F.col("batch_id")}
+        if table.by_month:
+            months = self.read(DIM_DATE).select("date_key", month_label().alias("month"))
+            rows = look_up(rows, {"date_key": months}, row_id=[table.key])
+            parts = {**parts, "month": F.col("month")}
+        rows = rows.withColumns(dict(parts))
         if order:
-            rows = rows.repartitionByRange(*partition_by, *order)
+            rows = rows.repartitionByRange(*parts, *order)
         observation = Observation()
         rows = rows.observe(observation, F.count("*").alias("rows"), *figures)
         if order:
-            rows = rows.sortWithinPartitions(*partition_by, *order)
-        folder = f"{self._location}/{table.name}/{unique_name()}"
-        rows.write.partitionBy(*partition_by).parquet(folder)
-        return folder, observation.get
+            rows = rows.sortWithinPartitions(*parts, *order)
+        folder = f"{self._location}/{table.name}/{unique_name()}_r{self.number}"
+        rows.write.partitionBy(*parts).parquet(folder)
+        written = matching(self.spark, "/".join([folder, *(f"{part}=*" for part in parts)]))
+        return (written if observation.get["rows"] else []), observation.get
 
     def _add_folders(self, table: Table, folders: Sequence[str], added_key: int | None) -> None:
         with self._lock:
@@ -259,7 +285,7 @@ class Warehouse:
             content = {"tables": tables, "notes": draft.notes}
             write_release(self.spark, self.location, draft.number, content)
         if draft.database:
-            self._update_catalog(draft.database, draft)
+            self._update_catalog(draft.database)
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced tables and failed jobs, for a retention policy to expire.
@@ -268,16 +294,14 @@ class Warehouse:
         """
         written = matching(self.spark, f"{self.location}/[a-z]*/[0-9]*")
         folders = (folder for stored in self.open().tables.values() for folder in stored.folders)
-        in_use = {re.sub(r"(/table=\w+)?/batch=[^/]+$", "", folder) for folder in folders}
+        in_use = {re.sub(r"(/\w+=[^/]+)+$", "", folder) for folder in folders}
         return sorted(set(written) - in_use)
 
-    def _update_catalog(self, database: str, release: Release) -> None:
-        dimensions_first = dict.fromkeys([*(table.name for table in STAR_TABLES), *release.tables])
-        for name in dimensions_first:
-            stored = release.tables[name]
-            folders = stored.folders or [make_folder(self.spark, f"{self.location}/{name}/empty")]
-            catalog.point_table(self.spark, database, stored.table, folders)
-        catalog.create_summary_view(self.spark, database)
+    def _update_catalog(self, database: str) -> None:
+        with _UPDATING_CATALOG:
+            release = self.open()
+            folders = {stored.table: stored.folders for stored in release.tables.values()}
+            catalog.show_release(self.spark, database, self.location, release.number, folders)
 
     def _encode(self, stored: StoredTable) -> dict:
         """Own folders are recorded relative to the location, so that a warehouse can be moved."""
@@ -285,6 +309,7 @@ class Warehouse:
             "comment": stored.table.comment,
             "key": stored.table.key,
             "by_batch": stored.table.by_batch,
+            "by_month": stored.table.by_month,
             "schema": stored.table.schema.jsonValue(),
             "folders": [folder.removeprefix(f"{self.location}/") for folder in stored.folders],
             "highest_key": stored.highest_key,
@@ -296,12 +321,24 @@ class Warehouse:
             comment=entry["comment"],
             key=entry["key"],
             by_batch=entry["by_batch"],
+            by_month=entry.get("by_month", False),
             fields=tuple(Field(f.name, f.dataType) for f in StructType.fromJson(entry["schema"])),
         )
         folders = tuple(f if ":/" in f else f"{self.location}/{f}" for f in entry["folders"])
         return StoredTable(table, folders, entry["highest_key"])
 
 
+def folder_part(folder: str, part: str) -> str | None:
+    """The value of ``part`` that all rows of a stored folder share, if its name tells one."""
+    found = re.search(rf"/\d{{8}}T\w+(?:/\w+=[^/]+)*/{part}=(?!__HIVE_DEFAULT)([^/]+)", folder)
+    return found and found[1]
+
+
 def _batch_of(folder: str) -> int | None:
-    _, found, batch = folder.rpartition("/batch=")
-    return int(batch) if found and batch.lstrip("-").isdigit() else None
+    batch = folder_part(folder, "batch")
+    return batch and int(batch)
+
+
+def _release_of(folder: str) -> int:
+    found = re.search(r"_r(\d+)(/\w+=[^/]+)*$", folder)
+    return int(found[1]) if found else 1

@@ -83,7 +83,7 @@ def drop_resent_sales(warehouse: Warehouse, sales: DataFrame) -> StreamJob:
         draft.append(UNIQUE_SALES, new)
 
     unique = first_arrivals(sales, SALES_FILE_COLUMNS)
-    return StreamJob("drop_resent_sales", warehouse, unique, append, "update", large_state=True)
+    return StreamJob("drop_resent_sales", warehouse, unique, append, large_state=True)
 
 
 def watch_feed_health(warehouse: Warehouse, sales: DataFrame) -> StreamJob:

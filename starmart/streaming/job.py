@@ -20,6 +20,7 @@ log = logging.getLogger(__name__)
 
 # How often a micro-batch is tried when other jobs keep publishing ahead of it.
 PUBLISH_ATTEMPTS = 20
+_LANES = 256
 
 # State that grows with the data belongs on the executors' disks, not on their heaps.
 _LARGE_STATE_SETTINGS = {
@@ -42,18 +43,12 @@ def watch_folder(
 
 
 def first_arrivals(stream: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each combination of the columns once, however far apart its copies come. Use update mode.
+    """Each combination of the columns once, however far apart its copies come.
 
-    ``dropDuplicates`` would shuffle every copy to one task. An aggregate combines them first, and a
-    row is new exactly if all its copies so far carry the time of one and the same micro-batch.
+    The first step thins a much-repeated row in many tasks, so few copies meet in the second.
     """
-    return (
-        stream.withColumn("_seen_at", F.current_timestamp())
-        .groupBy(*columns)
-        .agg((F.min("_seen_at") == F.max("_seen_at")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    in_lanes = stream.select(*columns, (F.spark_partition_id() % _LANES).alias("_lane"))
+    return in_lanes.dropDuplicates().drop("_lane").dropDuplicates()
 
 
 @dataclass(frozen=True)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from datetime import UTC, datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.model import (
@@ -17,16 +18,16 @@ from starmart.model import (
     Table,
 )
 from starmart.operators.dedup import keep_first, keep_last
+from starmart.plans import facts
 from starmart.plans.dimensions import insert_members, load_dates, quarantine_members
 from starmart.plans.edits import usable_edits, with_edits
-from starmart.plans.facts import append_sales
 from starmart.plans.monthly import mark_monthly_sales_stale
 from starmart.quality.members import MemberFeed
 from starmart.quality.sales import PreparedSales, SaleRules
 from starmart.session import in_parallel
 from starmart.sources.feeds import conform_feed
 from starmart.storage.scratch import materialize
-from starmart.storage.warehouse import Draft, Warehouse
+from starmart.storage.warehouse import Draft, Warehouse, folder_part
 from starmart.streaming.job import StreamJob, first_arrivals
 
 NEWEST_PRODUCT_EDITS = Table(
@@ -42,14 +43,15 @@ def load_sales(
     """Turn each arriving sale into a fact or a reject, adding unseen dates first.
 
     Sales are judged against the members stored at that moment, the product feed ``catalog`` and the
-    region feed. The monthly totals are left to a refresh job.
+    region feed. Rows that any job has loaded before are skipped. The monthly totals are left to a
+    refresh job.
     """
     rules = SaleRules(catalog, regions)
 
     def load(draft: Draft, arrived: DataFrame) -> None:
         prepared, load_time = PreparedSales.scan(arrived), datetime.now(UTC)
         load_dates(draft, prepared.order_dates(), load_time)
-        append_sales(draft, prepared, rules, load_time)
+        facts.load_sales(draft, prepared, rules, load_time)
         mark_monthly_sales_stale(draft)
 
     return StreamJob("load_sales", warehouse, conform_feed("sales", sales), load)
@@ -77,32 +79,48 @@ def load_customers(warehouse: Warehouse, customers: DataFrame) -> StreamJob:
     return StreamJob("load_customers", warehouse, conform_feed("customers", customers), load)
 
 
-def apply_product_edits(warehouse: Warehouse, edits: DataFrame) -> StreamJob:
+def apply_product_edits(warehouse: Warehouse, edits: DataFrame, buckets: int = 16) -> StreamJob:
     """Keep products current from edits that come late, twice and out of order.
 
     Each column's newest edit is stored beside the dimension, so that an older one can never
     overwrite it. ``edits_seen`` counts a product's distinct usable edits.
+
+    Both tables are kept in ``buckets`` by product, and a micro-batch rewrites only the buckets of
+    its edits. Choose enough to keep a bucket small; the number can be changed at any restart.
     """
     new_edits = first_arrivals(usable_edits(DIM_PRODUCT, edits), DIMENSION_EDITS.columns)
-    return StreamJob(
-        "apply_product_edits", warehouse, new_edits, _edit_products, "update", large_state=True
-    )
+    apply = partial(_edit_products, buckets=buckets)
+    return StreamJob("apply_product_edits", warehouse, new_edits, apply, large_state=True)
 
 
-def _edit_products(draft: Draft, new_edits: DataFrame) -> None:
-    new_edits = materialize(new_edits, "new_edits")
-    contenders = draft.read(NEWEST_PRODUCT_EDITS).unionByName(new_edits)
-    newest = keep_last(contenders, ["member_id", "column_name"], ["edited_at", "edit_id"])
+def _edit_products(draft: Draft, new_edits: DataFrame, buckets: int) -> None:
+    def bucket(product_id: str) -> Column:
+        return F.format_string(f"%d-of-{buckets}", F.pmod(F.xxhash64(product_id), F.lit(buckets)))
 
+    new_edits = materialize(new_edits, "new_edits")
+    touched = {row[0] for row in new_edits.select(bucket("member_id")).distinct().collect()}
+    resting = {f"{number}-of-{buckets}" for number in range(buckets)} - touched
+    # Folders that other jobs have written are in no bucket yet, and are divided on this occasion.
+    product_folders, edit_folders = (
+        [f for f in draft.stored(table).folders if folder_part(f, "bucket") not in resting]
+        for table in (DIM_PRODUCT, NEWEST_PRODUCT_EDITS)
+    )
     draft.add_columns(DIM_PRODUCT, Field("edits_seen", BIGINT))
-    counts = new_edits.groupBy(F.col("member_id").alias("product_id")).count()
+    if not (touched or product_folders):
+        return
+
+    contenders = draft.read_folders(NEWEST_PRODUCT_EDITS, edit_folders).unionByName(new_edits)
+    newest = keep_last(contenders, ["member_id", "column_name"], ["edited_at", "edit_id"])
+    counts = new_edits.groupBy("member_id").count()
+    in_force = newest.join(counts, "member_id", "left_semi")
     products = (
-        with_edits(DIM_PRODUCT, draft.read(DIM_PRODUCT), contenders)
-        .join(counts, "product_id", "left")
+        with_edits(DIM_PRODUCT, draft.read_folders(DIM_PRODUCT, product_folders), in_force)
+        .join(counts.withColumnRenamed("member_id", "product_id"), "product_id", "left")
         .withColumn("edits_seen", F.zeroifnull("edits_seen") + F.zeroifnull("count"))
     )
+    rewrite = draft.replace_folders
     in_parallel(
         draft.spark,
-        lambda: draft.replace(NEWEST_PRODUCT_EDITS, newest),
-        lambda: draft.replace(DIM_PRODUCT, products),
+        lambda: rewrite(NEWEST_PRODUCT_EDITS, edit_folders, newest, bucket=bucket("member_id")),
+        lambda: rewrite(DIM_PRODUCT, product_folders, products, bucket=bucket("product_id")),
     )

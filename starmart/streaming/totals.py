@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
@@ -23,6 +25,10 @@ MONTHLY_BUYERS = Table(
     fields=(Field("month_number", BIGINT), Field("customer_key", BIGINT)),
 )
 
+STREAMED_MONTHS = replace(
+    MONTHLY_SALES, name="streamed_monthly_sales", comment="The monthly totals of the streamed facts"
+)
+
 DAILY_REGION_REVENUE = Table(
     name="daily_region_revenue",
     comment="Order lines and revenue per day and region, with late facts apart",
@@ -38,7 +44,11 @@ DAILY_REGION_REVENUE = Table(
 
 
 def total_months(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
-    """Maintain the monthly totals from a stream of all facts, with exact distinct buyers."""
+    """Maintain the monthly totals from a stream of all facts, with exact distinct buyers.
+
+    The stream adds up in a table of its own and copies that, so a load or a refresh that rebuilds
+    the monthly table meanwhile cannot make it count a fact twice.
+    """
     return StreamJob("total_months", warehouse, facts, _add_to_months)
 
 
@@ -48,8 +58,6 @@ def total_region_days(warehouse: Warehouse, facts: DataFrame) -> StreamJob:
 
 
 def _add_to_months(draft: Draft, facts: DataFrame) -> None:
-    if not draft.stored(MONTHLY_BUYERS).folders:
-        draft.truncate(MONTHLY_SALES)
     buyers = draft.star().with_facts(facts).monthly_buyers()
     buyers = materialize(buyers.withColumn("month_number", month_number()), "buyers")
 
@@ -62,7 +70,8 @@ def _add_to_months(draft: Draft, facts: DataFrame) -> None:
         {**year_and_month("month_number"), "unique_customers": F.lit(1)}
     )
     new_sales = buyers.withColumnsRenamed({"revenue": "monthly_revenue", "orders": "total_orders"})
-    _add_up(draft, MONTHLY_SALES, ["year", "month"], new_sales, new_buyers)
+    _add_up(draft, STREAMED_MONTHS, ["year", "month"], new_sales, new_buyers)
+    draft.replace(MONTHLY_SALES, draft.read(STREAMED_MONTHS))
     mark_monthly_sales_stale(draft)
 
 

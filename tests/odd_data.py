@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -16,7 +17,13 @@ from starmart import model
 from starmart.sources.tables import STAGED_FEEDS
 from tests.builders import calendar_day
 
-TABLES = (*model.STAR_TABLES, *STAGED_FEEDS.values(), model.DIMENSION_EDITS, model.INBOX_FILES)
+TABLES = (
+    *model.STAR_TABLES,
+    *(replace(table, name=f"import_{table.name}") for table in model.STAR_TABLES),
+    *STAGED_FEEDS.values(),
+    model.DIMENSION_EDITS,
+    model.INBOX_FILES,
+)
 
 MISSING = [None, "", "NA", "N/A", "NaN", "NULL", "null"]
 # The last two sort one way by code point and the other way in UTF-16.
@@ -33,7 +40,7 @@ def write_folder(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
     """Write a data folder; tables that are not given are empty."""
     for table in TABLES:
         rows = pa.Table.from_pylist(tables.get(table.name, []), to_arrow_schema(table.schema))
-        if table is model.FACT_SALES:
+        if table.key == model.FACT_SALES.key:
             rows = rows.drop_columns(["order_id", "net_amount", *model.ORIGIN])
         pq.write_table(rows, folder / f"{table.name}.parquet")
     return str(folder)
@@ -41,7 +48,8 @@ def write_folder(folder: Path, tables: Mapping[str, Sequence[dict]]) -> str:
 
 def write_odd_folder(folder: Path, seed: int) -> str:
     draw = _Draws(seed)
-    return write_folder(folder, {**_star(draw), **_feeds(draw), "dimension_edits": _edits(draw)})
+    tables = {**_star(draw), **_feeds(draw), "dimension_edits": _edits(draw)}
+    return write_folder(folder, tables | _unchecked_star(draw))
 
 
 class _Draws(random.Random):
@@ -133,6 +141,26 @@ def _star(draw: _Draws) -> dict[str, list[dict]]:
     return {"fact_sales": facts, **{f"dim_{name}": rows for name, rows in members.items()}}
 
 
+def _unchecked_star(draw: _Draws) -> dict[str, list[dict]]:
+    """Another shop's star, with new members, members entered twice and values that break rules."""
+
+    def changed(field: model.Field, value):
+        options = [None]
+        if field.max_length:
+            options += ["new", "x" * field.max_length, "x" * (field.max_length + 1)]
+        options += [end + step for end, step in ((field.low, -1), (field.high, 1)) if end is not None]
+        return draw.mostly([value], options, 0.06)
+
+    tables = {}
+    for table, rows in zip((model.FACT_SALES, *model.DIMENSIONS), _star(draw).values()):
+        rows += [{**row, table.key: row[table.key] - 1_000} for row in draw.sample(rows, 2)]
+        tables[f"import_{table.name}"] = [
+            {**{f.name: changed(f, row.get(f.name)) for f in table.fields}, table.key: row[table.key]}
+            for row in rows
+        ]
+    return tables
+
+
 def _feeds(draw: _Draws) -> dict[str, list[dict]]:
     def contact() -> dict | None:
         email = draw.mostly([None], ["a@shop.test", " A@shop.test ", "b@shop.test", " ", "12"], 0.2)

@@ -1,10 +1,11 @@
-"""Feed files, exports and the database copy. All content and credentials are made up."""
+"""Feed files and exports. All content, sound or broken, is made up for the tests."""
 
 from __future__ import annotations
 
 import csv
 import io
 import json
+import shutil
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -15,14 +16,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from starmart import cli
-from starmart.model import DIM_CUSTOMER, DIMENSIONS, FACT_SALES, REGION_FEED
+from starmart.model import DIM_CUSTOMER, FACT_SALES, REGION_FEED
 from starmart.operators.columns import MissingColumnsError, union_all
 from starmart.plans.etl import REFUSED_FILES, load_files, load_uploads
-from starmart.plans.facts import REJECTED_SALES
-from starmart.sources import files
-from starmart.sources.database import Database, in_process_database, publish_star
+from starmart.plans.facts import REJECTED_SALES, RedeliveryError
+from starmart.sources import files, layouts
 from starmart.sources.exports import export_customers, export_sales
-from starmart.sources.tables import read_star
 from starmart.storage.outputs import current_output
 from tests import builders
 from tests.builders import LOAD_TIME, frame, rows_of, session_settings, star_of, workbook
@@ -45,7 +44,7 @@ def delivery(tmp_path) -> files.FeedLocations:
 
 
 def test_four_plain_files_load_once(warehouse, delivery):
-    audit = load_files(warehouse, delivery, LOAD_TIME)
+    audit = load_files(warehouse, delivery, LOAD_TIME, recount=True)
     assert rows_of(audit, "table_name", "rows_after", "revenue_after") == [
         ("dim_customer", 4, None),
         ("dim_date", 6, None),
@@ -76,7 +75,7 @@ def test_absent_columns_stop_the_load_before_any_write(warehouse, delivery, tmp_
 
 def test_a_broken_workbook_stops_the_load(warehouse, delivery):
     Path(delivery.regions).write_bytes(b"not a workbook")
-    with pytest.raises(files.UnreadableFileError, match="regions.xlsx"):
+    with pytest.raises(layouts.UnreadableFileError, match="regions.xlsx"):
         load_files(warehouse, delivery, LOAD_TIME)
 
 
@@ -87,21 +86,78 @@ def test_another_date_format_is_accepted_on_request(spark, delivery):
     assert dates[:2] == [(1, "2024-12-28"), (2, "2024-12-30")]
 
 
-def test_a_file_with_another_header_is_not_misread(spark, tmp_path):
-    (tmp_path / "1.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "2.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        files.read_csv(spark, str(tmp_path)).collect()
+def folder_of(path: Path, *contents: str) -> str:
+    path.mkdir()
+    for number, content in enumerate(contents):
+        (path / f"it's part {number}").write_text(content, newline="")
+    return str(path)
 
 
-def test_records_are_numbered_through_the_splits_of_each_file(spark, tmp_path):
-    for name in ("a.csv", "b.csv"):
-        (tmp_path / name).write_text("n\n" + "".join(f"{n}\n" for n in range(1, 2_001)))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        rows = files.read_csv(spark, str(tmp_path), multiline=False)
-        assert rows.rdd.getNumPartitions() > 4
-        numbered = files.number_records(rows)
-    assert numbered.where("line_no = n").count() == numbered.count() == 4_000
+def assert_refused(warehouse, delivery, error, message):
+    before = warehouse.open().number
+    with pytest.raises(error, match=message):
+        load_files(warehouse, delivery, LOAD_TIME)
+    assert (warehouse.open().number, warehouse.unused_folders()) == (before, [])
+
+
+def test_every_file_is_read_by_its_own_layout(warehouse, delivery, tmp_path):
+    header, *lines = builders.SALES_CSV.splitlines()
+    backwards = (",".join(line.split(",")[::-1]) for line in [header, *lines[:2]])
+    spanning = f'{header},note,region\n{lines[2]},"two\n""lines"",\n",5" nail\n{lines[3]}'
+    first, *others = map(json.dumps, builders.records(builders.CUSTOMERS_CSV))
+    folders = {
+        "sales": ["\n" + "\n".join(backwards), spanning, "\n".join([header, *lines[4:]]), ""],
+        "customers": [f"\n [\n{first}]", "\n".join(others), "", "[]"],
+    }
+    locations = {feed: folder_of(tmp_path / feed, *contents) for feed, contents in folders.items()}
+    audit = load_files(warehouse, replace(delivery, **locations), LOAD_TIME, recount=True)
+    counts = rows_of(audit, "table_name", "processed", "inserted", "revenue_after")
+    assert counts[::4] == [("dim_customer", 5, 4, None), ("fact_sales", 11, 5, Decimal("376.50"))]
+    assert ("c1", "Acme") in rows_of(warehouse.read(DIM_CUSTOMER), "customer_id", "customer_name")
+
+
+def test_a_column_that_any_file_lacks_is_named(warehouse, delivery, tmp_path):
+    others = (builders.SALES_CSV.replace(name, "other", 1) for name in ("discount", "quantity"))
+    sales = folder_of(tmp_path / "sales", builders.SALES_CSV, *others)
+    assert_refused(warehouse, replace(delivery, sales=sales), MissingColumnsError, "quantity, disc")
+
+
+@pytest.mark.parametrize("opened", [["s1,"], ["s3,"], ["s3,", "s5,"], ["s11,"]])
+def test_an_unclosed_quote_stops_the_load(warehouse, delivery, opened):
+    content = builders.SALES_CSV
+    for start in opened:
+        content = content.replace(start, f'{start}"')
+    Path(delivery.sales).write_text(content)
+    assert_refused(warehouse, delivery, layouts.UnreadableFileError, "sales.csv")
+
+
+def test_line_numbers_on_only_some_rows_stop_the_load(spark, warehouse, delivery):
+    Path(delivery.customers).write_text('{"line_no": 7, "city": "First"}\n{"city": "Second"}')
+    assert_refused(warehouse, delivery, layouts.UnreadableFileError, "line_no")
+    customers = files.read_feed_files(spark, replace(delivery, use_line_no=False)).customers
+    assert rows_of(customers, "line_no", "city") == [(1, "First"), (2, "Second")]
+
+
+def test_a_large_file_is_split_and_parsed_only_once(spark, delivery, tmp_path):
+    header = builders.SALES_CSV.splitlines()[0]
+    content = "\n".join([header, *(f'{n},"a,""b""",5" nail' for n in range(1, 2_001))])
+    sales = folder_of(tmp_path / "sales", content, content)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "9000"}):
+        [scan] = layouts.scan_csv(spark, sales, ["sale_id"])
+        assert scan.rdd.getNumPartitions() > 8
+        staged = files.read_feed_files(spark, replace(delivery, sales=sales)).sales
+    assert all(name.endswith(".parquet") for name in staged.inputFiles())
+    assert staged.where("line_no = order_id").count() == staged.count() == 4_000
+
+
+def test_a_stored_batch_from_another_folder_is_refused(warehouse, delivery, tmp_path):
+    load_files(warehouse, delivery, LOAD_TIME)
+    moved = replace(delivery, sales=str(shutil.copy(delivery.sales, tmp_path / "moved.csv")))
+    with pytest.raises(RedeliveryError, match="moved.csv"):
+        load_files(warehouse, moved, LOAD_TIME)
+    assert warehouse.read(FACT_SALES).count() == 5
+    load_files(warehouse, moved, LOAD_TIME, more_files=True)
+    assert warehouse.read(FACT_SALES).count() == 10
 
 
 @given(st.lists(st.tuples(AWKWARD_TEXT, AWKWARD_TEXT, AWKWARD_TEXT), min_size=15, max_size=40))
@@ -120,6 +176,8 @@ def test_a_new_export_takes_the_place_of_the_old_one(spark, tmp_path):
         star = star_of(spark, dim_customer=[{"customer_key": 1, "customer_id": customer_id}])
         exported = export_customers(star, str(tmp_path))
     assert rows_of(exported) == [("new", None, None, None, None)]
+    assert rows_of(spark.read.json(f"{tmp_path}/current")) == [("new",)]
+    assert rows_of(spark.read.json(str(tmp_path), recursiveFileLookup=True)) == [("new",)]
 
 
 def test_exported_sales_are_ordinary_csv(spark, tmp_path):
@@ -139,38 +197,6 @@ def test_exported_sales_are_ordinary_csv(spark, tmp_path):
     }
 
 
-def test_the_database_copy_keeps_every_value(spark, odd_folder):
-    star, database = read_star(spark, odd_folder), in_process_database(spark, "values")
-    assert rows_of(publish_star(star, database)) == rows_of(publish_star(star, database))
-    copy = database.star(spark)
-    for dimension in DIMENSIONS:
-        assert rows_of(copy.read(dimension)) == rows_of(star.read(dimension))
-    complete = star.joined(product=[], date=[], customer=[], region=[])
-    assert rows_of(copy.facts) == rows_of(complete, *FACT_SALES.columns)
-
-
-def test_rows_doubled_by_a_repeated_task_are_written_afresh(spark, odd_folder):
-    doubled = []
-
-    class RepeatingOnce(Database):
-        def write(self, table, rows):
-            if table is FACT_SALES and not doubled:
-                doubled.append(table)
-                rows = rows.union(rows.limit(3))
-            super().write(table, rows)
-
-    star = read_star(spark, odd_folder)
-    report = publish_star(star, RepeatingOnce(in_process_database(spark, "doubled").url))
-    facts = report.where("table_name = 'fact_sales'").first()
-    assert doubled
-    assert facts.row_count == star.joined(product=[], date=[], customer=[], region=[]).count()
-
-
-def test_credentials_stay_out_of_logs():
-    database = Database("jdbc:example://host/db?password=made-up", {"password": "made-up"})
-    assert "made-up" not in f"{database} {database!r}"
-
-
 def test_a_folder_with_varying_headers_loads_as_uploads(spark, warehouse, delivery, tmp_path):
     rows = csv.reader(io.StringIO(builders.SALES_CSV))
     with open(tmp_path / "sales_reordered.csv", "w", newline="") as file:

@@ -40,7 +40,7 @@ LOADED_TABLES = (*STAR_TABLES, MONTHLY_SALES, REJECTED_SALES, REJECTED_MEMBERS)
 def shop(spark, tmp_path_factory) -> Warehouse:
     """The shop after one undisturbed load. Tests only read it."""
     warehouse = create_warehouse(spark, None, str(tmp_path_factory.mktemp("shop")))
-    etl.load_feeds(warehouse, shop_feeds(spark), LOAD_TIME)
+    etl.load_feeds(warehouse, shop_feeds(spark), LOAD_TIME, recount=True)
     return warehouse
 
 
@@ -144,7 +144,8 @@ def test_a_rerun_changes_nothing_and_takes_in_only_new_rows(spark, warehouse):
     assert contents(warehouse) == before
 
     with_resent_line = shop_feeds(spark, sales=[*builders.records(builders.SALES_CSV), sale()])
-    audit = etl.load_feeds(warehouse, with_resent_line, LATER).where("table_name = 'fact_sales'")
+    audit = etl.load_feeds(warehouse, with_resent_line, LATER, recount=True)
+    audit = audit.where("table_name = 'fact_sales'")
     assert rows_of(audit, "processed", "inserted", "ignored", "rows_after") == [(12, 1, 11, 6)]
     assert warehouse.read(FACT_SALES).select("sale_key").distinct().count() == 6
     assert_monthly_totals_are_current(warehouse)

@@ -1,22 +1,27 @@
 from __future__ import annotations
 
+from collections import defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
-from itertools import pairwise
+from itertools import count, pairwise
 
 import pyarrow.parquet as pq
 import pytest
 
 from starmart.model import (
+    ARCHIVED_FACTS,
     DIM_CUSTOMER,
     DIM_PRODUCT,
     DIMENSION_EDITS,
     FACT_SALES,
     MONTHLY_SALES,
 )
-from starmart.plans import dimensions, edits, etl, extend, layout, monthly, schema
+from starmart.plans import archive, dimensions, edits, etl, extend, layout, mergers, monthly, schema
 from starmart.queries.trial import trial_name, trial_warehouse
 from starmart.reports.adhoc import run_sql
+from starmart.reports.sales import monthly_sales
+from starmart.sources.tables import read_star
+from starmart.storage.warehouse import Release
 from tests.builders import (
     LATER,
     LOAD_TIME,
@@ -44,6 +49,102 @@ def edit(edit_id: int, column: str, value: str | None, hours: int = 0, member: s
     return dict(zip(DIMENSION_EDITS.columns, values))
 
 
+def description(spark, name: str) -> dict:
+    return {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+
+
+def assert_monthly_totals_are_current(warehouse):
+    assert rows_of(warehouse.read(MONTHLY_SALES)) == rows_of(monthly_sales(warehouse.star()))
+
+
+def test_named_tables_change_together_wherever_publishing_fails(spark, tmp_path, monkeypatch):
+    name, run = trial_name(), spark.sql
+    warehouse = schema.create_warehouse(spark, name, str(tmp_path))
+    tables = ("dim_customer", "dim_product", "fact_sales")
+    counts = "SELECT " + ", ".join(f"(SELECT count(*) FROM {name}.{table})" for table in tables)
+
+    def failing_at(step: int):
+        changes = count()
+
+        def sql(statement, *args):
+            if statement.startswith("ALTER") and next(changes) == step:
+                raise ConnectionError
+            return run(statement, *args)
+
+        return sql
+
+    seen, sizes = [], set()
+    for step in range(5):
+        draft = warehouse.begin()
+        draft.append(DIM_CUSTOMER, frame(spark, DIM_CUSTOMER, [customer(step)]))
+        draft.replace(DIM_PRODUCT, spark.range(step + 1).toDF("product_key"))
+        draft.append(FACT_SALES, frame(spark, FACT_SALES, [fact(step)]))
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(spark, "sql", failing_at(step))
+            warehouse.publish(draft)
+        seen.append(set(spark.sql(counts).first()))
+        warehouse.publish(warehouse.begin())
+        assert set(spark.sql(counts).first()) == {step + 1}
+        location = description(spark, f"{name}._fact_sales")["Location"]
+        sizes.add((location, len(description(spark, f"{name}._release")["View Text"])))
+    assert seen == [{0}, {1}, {2}, {3}, {5}]
+    assert len(sizes) == 1
+
+    extend.add_dimension(warehouse, extend.DIM_CITY, DIM_CUSTOMER, LOAD_TIME)
+    assert rows_of(spark.table(f"{name}.fact_sales"), "city_key") == [(None,)] * 5
+    assert spark.table(f"{name}.vw_sales_summary").count() == 0
+
+
+def test_loads_and_refreshes_open_only_the_months_that_they_touch(spark, warehouse, monkeypatch):
+    history = [fact(key, date_key=key, created_at=LOAD_TIME) for key in (1, 2, 3)]
+    schema.import_star(warehouse, star_of(spark, fact_sales=history, dim_date=MONTHS))
+    monthly.refresh_changed_months(warehouse)
+    opened, read_folders = set(), Release.read_folders
+
+    def recording(release, table, folders):
+        rows = read_folders(release, table, folders)
+        opened.update(rows.inputFiles() if table is FACT_SALES else ())
+        return rows
+
+    monkeypatch.setattr(Release, "read_folders", recording)
+    etl.load_feeds(warehouse, shop_feeds(spark, sales=[sale(order_date="2025-02-20")]), LATER)
+    assert rows_of(monthly.refresh_changed_months(warehouse).where("refreshed"), "month") == [(2,)]
+    assert [name.split("/")[-2] for name in opened] == ["month=2025-02"] * 2
+    assert_monthly_totals_are_current(warehouse)
+
+
+def test_reloaded_facts_move_to_a_growing_archive(spark, warehouse):
+    facts = [fact(key, created_at=at) for key, at in enumerate([LOAD_TIME, LOAD_TIME, LATER, None])]
+    schema.import_star(warehouse, star_of(spark, fact_sales=[*facts, fact(4, date_key=2)], dim_date=MONTHS))
+    [february] = warehouse.open().folders_with(FACT_SALES, "month", ["2025-02"])
+    months = [(2025, 1, 3, 1, 3, 1, 1), (2025, 2, 1, 1, 1, 0, 0)]
+    assert rows_of(archive.remove_reloaded_facts(warehouse)) == months
+    cleaned = warehouse.open()
+    assert february in cleaned.stored(FACT_SALES).folders
+    assert rows_of(archive.remove_reloaded_facts(warehouse)) == months
+    assert warehouse.open().number == cleaned.number
+
+    with warehouse.change() as draft:
+        draft.append(FACT_SALES, frame(spark, FACT_SALES, [fact(9, created_at=LATER)]))
+    archive.remove_reloaded_facts(warehouse)
+    assert rows_of(warehouse.read(ARCHIVED_FACTS), "sale_key") == [(2,), (9,)]
+    assert rows_of(warehouse.read(FACT_SALES), "sale_key") == [(0,), (1,), (3,), (4,)]
+
+
+def test_merging_a_star_again_adds_nothing(spark, odd_folder):
+    warehouse, imported = trial_warehouse(spark, odd_folder), read_star(spark, odd_folder, "import_")
+    stored = rows_of(warehouse.read(FACT_SALES))
+    outcomes = rows_of(mergers.merge_star(warehouse, imported, "sister", LOAD_TIME))
+    assert {row[1] for row in outcomes} == {"loaded", "broken_rule", "no_member"}
+    merged = warehouse.open()
+    facts = rows_of(merged.read(FACT_SALES))
+    assert set(stored) < set(facts) and len(facts) == len({row[0] for row in facts})
+    assert ("quantity:range",) in rows_of(merged.read(mergers.REFUSED_IMPORTS), "reasons")
+    assert_monthly_totals_are_current(warehouse)
+    assert rows_of(mergers.merge_star(warehouse, imported, "sister", LATER)) == outcomes
+    assert warehouse.open().number == merged.number
+
+
 def test_the_catalog_follows_loads_until_a_reset(spark, tmp_path):
     name, location = trial_name(), str(tmp_path / "with space")
 
@@ -179,8 +280,9 @@ def test_an_added_dimension_keeps_its_keys_through_later_loads(spark, warehouse)
     extend.add_dimension(warehouse, extend.DIM_CITY, DIM_CUSTOMER, LOAD_TIME)
     assert rows_of(warehouse.read(FACT_SALES).drop("city_key")) == before
 
+    earlier_files = set(warehouse.read(FACT_SALES).inputFiles())
     etl.load_feeds(warehouse, shop_feeds(spark, sales=[sale(customer_id="c2")]), LATER)
-    extend.add_dimension(warehouse, extend.DIM_CITY, DIM_CUSTOMER, LATER)
+    assert earlier_files < set(warehouse.read(FACT_SALES).inputFiles())
     cities = dict(rows_of(warehouse.read(extend.DIM_CITY), "city_key", "city"))
     keys = [key for _, key in rows_of(warehouse.read(FACT_SALES), "sale_key", "city_key")]
     assert cities == {1: "Ndola", 2: "Lyon", 3: "Berlin", 4: "Madrid"}
@@ -204,10 +306,13 @@ def test_clustered_files_cover_separate_ranges_and_have_statistics(spark, like_a
     facts = warehouse.read(FACT_SALES)
     assert rows_of(facts) == before
 
-    files = (pq.ParquetFile(uri.removeprefix("file://")).read() for uri in facts.inputFiles())
-    keys = sorted(list(zip(f["date_key"].to_pylist(), f["product_key"].to_pylist())) for f in files)
-    assert len(keys) == 8
-    assert all(a <= b for a, b in pairwise(key for in_file in keys for key in in_file))
+    by_month = defaultdict(list)
+    for uri in facts.inputFiles():
+        file = pq.ParquetFile(uri.removeprefix("file://")).read(["date_key", "product_key"])
+        by_month[uri.split("/")[-2]].append(list(zip(*file.to_pydict().values())))
+    assert len(by_month) >= 24 and len(facts.inputFiles()) < len(by_month) + 8
+    for files in by_month.values():
+        assert all(a <= b for a, b in pairwise(key for keys in sorted(files) for key in keys))
 
     assert len(statistics) == 7
     for table, column, *exact, estimate in statistics:
@@ -218,7 +323,7 @@ def test_clustered_files_cover_separate_ranges_and_have_statistics(spark, like_a
         )
         assert exact == expected
         assert abs(estimate - distinct) <= max(2, 0.2 * distinct)
-    described = {row[0]: row[1] for row in spark.sql(f"DESC EXTENDED {name}.fact_sales").collect()}
+    described = description(spark, f"{name}._fact_sales")
     assert described["Statistics"].endswith(f"{len(before)} rows")
     assert not described["Statistics"].startswith("0 bytes")
 

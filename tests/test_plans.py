@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import io
 import re
+from collections.abc import Iterator
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart import cli
 from starmart.model import STAR_TABLES
 from starmart.quality.sales import dry_run
 from starmart.queries import reports
+from starmart.queries.trial import trial_name, trial_warehouse
 from starmart.sources.tables import read_feeds, read_star, table_path
 from tests.builders import session_settings
 from tests.comparison import data_folder
@@ -59,16 +62,47 @@ def test_a_filter_on_reasons_does_not_parse_the_sales_again(spark):
     assert not SLOW_OPERATORS.search(plan)
 
 
-def test_the_summary_view_lets_spark_split_a_best_seller(spark, like_a_cluster, tmp_path):
+def test_the_summary_view_filters_by_region_before_the_facts_are_shuffled(spark):
+    # Only the regions and the calendar are small enough to broadcast.
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4500"}):
+        plan = plan_of(reports.run_warehouse_sql(spark, data_folder(SCALE)))
+    below_region_join = plan[plan.index("BroadcastHashJoin [region_key") :]
+    assert "SortMergeJoin [customer_key" in plan
+    assert "Exchange" not in below_region_join[: below_region_join.index("FileScan")]
+    assert "EqualTo(region_name,Europe West)" in below_region_join
+
+
+def test_a_named_table_is_a_plain_scan(spark):
+    name = trial_name()
+    trial_warehouse(spark, data_folder(SCALE), name)
+    plan = plan_of(spark.sql(f"SELECT sale_key FROM {name}.fact_sales WHERE quantity = 7"))
+    assert re.findall(r"ReadSchema: struct<(.*)>", plan) == ["sale_key:bigint,quantity:int"]
+    assert "EqualTo(quantity,7)" in plan
+
+
+def shuffles_below(node) -> Iterator[tuple[str, list[int]]]:
+    """The partitioning and the partition sizes of each shuffle of a plan that has run."""
+    if node.nodeName() == "ShuffleQueryStage":
+        sizes = node.mapStats().get().bytesByPartitionId()
+        yield node.outputPartitioning().toString(), list(sizes)
+    if node.nodeName() == "AdaptiveSparkPlan":
+        yield from shuffles_below(node.executedPlan())
+    elif node.nodeName().endswith("QueryStage"):
+        yield from shuffles_below(node.plan())
+    for place in range(node.children().size()):
+        yield from shuffles_below(node.children().apply(place))
+
+
+def test_the_summary_view_spreads_a_best_seller_by_itself(spark, like_a_cluster, tmp_path):
     star = read_star(spark, data_folder(SCALE))
-    facts = star.facts.withColumn("product_key", star.facts["sale_key"] % 2 + 1).repartition(8)
+    best_seller = star.products.first().product_key
+    product = F.when(F.hash("sale_key", "date_key") % 3 == 0, best_seller).otherwise(F.col("product_key"))
+    skewed = star.with_facts(star.facts.withColumn("product_key", product))
     for table in STAR_TABLES:
-        star.with_facts(facts).read(table).write.parquet(table_path(str(tmp_path), table))
-    scaled_down = {
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_settings(spark, scaled_down):
+        skewed.read(table).write.parquet(table_path(str(tmp_path), table))
+    with session_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
         summary = reports.sales_summary(spark, str(tmp_path))
         summary.collect()
-    assert re.search(r"SortMergeJoin\(skew=true\) \[product_key", plan_of(summary))
+    shuffles = shuffles_below(summary._jdf.queryExecution().executedPlan())
+    sizes = max((sizes for keys, sizes in shuffles if "product_key" in keys), key=sum)
+    assert max(sizes) < 1.3 * sum(sizes) / len(sizes)

@@ -42,6 +42,9 @@ EXPECTED = {
     loads.update_dim_region: loads_sql.EDITED_REGIONS,
     loads.product_price_history: loads_sql.PRICE_HISTORY,
     loads.add_dimension: loads_sql.FACTS_WITH_CITIES,
+    loads.load_extended_star: loads_sql.NEW_FACTS_WITH_CITIES,
+    loads.merge_imported_star: loads_sql.MERGED_FACTS,
+    loads.remove_reloaded_facts: loads_sql.MONTHS_WITH_REMOVALS,
     loads.refresh_monthly_sales: reports_sql.MONTHLY_SALES,
     loads.backfill_net_amount: reports_sql.DISCOUNT_IMPACT,
     reports.revenue_by_category: reports_sql.REVENUE_BY_CATEGORY,

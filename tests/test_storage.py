@@ -11,8 +11,8 @@ from starmart import Warehouse
 from starmart.model import BATCH_ID, BIGINT, Field, Table
 from starmart.plans.layout import cluster_tables
 from starmart.session import in_parallel
-from starmart.storage.folders import ConcurrentWriteError
-from starmart.storage.outputs import current_output, store_table
+from starmart.storage.folders import ConcurrentWriteError, read_latest_release, write_release
+from starmart.storage.outputs import store_table
 from starmart.storage.scratch import materialize, short_lived_scratch
 from tests.builders import frame, rows_of
 
@@ -92,10 +92,23 @@ def test_an_output_survives_a_failed_replacement(spark, tmp_path):
     store_table(spark.range(2), str(tmp_path))
     with pytest.raises(PySparkException):
         store_table(spark.range(9).where("assert_true(id < 8) IS NULL"), str(tmp_path))
-    assert spark.read.parquet(current_output(spark, str(tmp_path))).count() == 2
+    assert spark.read.parquet(f"{tmp_path}/current").count() == 2
     assert bystander.exists()
 
 
+def test_a_folder_that_is_no_output_is_not_replaced(spark, tmp_path):
+    (tmp_path / "current").mkdir()
+    with pytest.raises(FileExistsError):
+        store_table(spark.range(5), str(tmp_path))
+    assert [path.name for path in tmp_path.rglob("*")] == ["current"]
+
+
+def test_the_newest_of_many_releases_is_found(spark, tmp_path):
+    for number in range(1, 20):
+        write_release(spark, str(tmp_path), number, {"n": number})
+        assert read_latest_release(spark, str(tmp_path)) == (number, {"n": number})
+
+
 def test_intermediate_results_lie_in_the_checkpoint_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     files = materialize(spark.range(3), "test").inputFiles()

@@ -14,7 +14,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from starmart import Warehouse, model
-from starmart.plans import batches, etl
+from starmart.plans import batches, etl, monthly
 from starmart.plans.facts import REJECTED_SALES
 from starmart.plans.schema import create_warehouse, import_star
 from starmart.reports.sales import monthly_sales
@@ -36,6 +36,11 @@ from tests.builders import (
 DAYS = [calendar_day(1, date(2025, 1, 10)), calendar_day(2, date(2025, 2, 10))]
 
 
+def edit(edit_id, edited_at, column, value):
+    values = (edit_id, edited_at, "dim_product", "p", column, value)
+    return dict(zip(model.DIMENSION_EDITS.columns, values))
+
+
 class DyingAfterPublishing(Warehouse):
     """Its stream publishes a micro-batch but dies before Spark records that."""
 
@@ -102,10 +107,6 @@ def test_customers_keep_the_keys_of_their_first_delivery(deliver):
 
 
 def test_an_older_edit_never_overwrites_a_newer_one(spark, warehouse, deliver):
-    def edit(edit_id, edited_at, column, value):
-        values = (edit_id, edited_at, "dim_product", "p", column, value)
-        return dict(zip(model.DIMENSION_EDITS.columns, values))
-
     stored = [{"product_key": k, "product_id": i, "subcategory": "s"} for k, i in enumerate("pq")]
     import_star(warehouse, star_of(spark, dim_product=stored))
     newest = edit(1, LATER, "category", "New")
@@ -210,3 +211,34 @@ def test_a_reset_lets_streams_start_from_the_beginning(spark, warehouse, deliver
     release = deliver(intake.watch_feed_health, model.SALES_FEED, [sale(received_at=LOAD_TIME)])
     assert rows_of(release.read(intake.FEED_HEALTH), "row_count") == [(2,)]
     assert release.notes["stream_watch_feed_health"] == 0
+
+
+def test_sales_that_a_batch_job_has_loaded_are_not_streamed_in_again(spark, warehouse, deliver):
+    feeds = shop_feeds(spark, sales=[sale()])
+    etl.load_feeds(warehouse, feeds, LOAD_TIME)
+    job = partial(loads.load_sales, catalog=feeds.products, regions=feeds.regions)
+    release = deliver(job, model.SALES_FEED, [sale(line_no=n, batch_id=1) for n in (1, 2)])
+    assert rows_of(release.read(model.FACT_SALES), "line_no") == [(1,), (2,)]
+
+
+def test_a_refresh_beside_the_stream_counts_no_fact_twice(spark, warehouse, deliver):
+    import_star(warehouse, star_of(spark, dim_date=DAYS, fact_sales=[fact(1), fact(2)]))
+    deliver(totals.total_months, model.FACT_SALES, [fact(1)])
+    monthly.refresh_monthly_sales(warehouse)
+    release = deliver(totals.total_months, model.FACT_SALES, [fact(2)])
+    assert rows_of(release.read(model.MONTHLY_SALES)) == [(2025, 1, Decimal(2), 1, 2)]
+
+
+def test_an_edit_leaves_the_files_of_other_buckets_in_place(spark, warehouse, deliver):
+    def files_after(*edits):
+        release = deliver(loads.apply_product_edits, model.DIMENSION_EDITS, edits)
+        return set(release.read(model.DIM_PRODUCT).inputFiles())
+
+    stored = [{"product_key": key, "product_id": "p" * key} for key in range(1, 41)]
+    import_star(warehouse, star_of(spark, dim_product=stored))
+    before = files_after(edit(1, LOAD_TIME, "category", "Old"))
+    assert files_after(edit(2, LATER, "unit_price", "free")) == before
+    replaced = before - files_after(edit(3, LATER, "category", "New"))
+    assert len({name.split("/")[-2] for name in replaced}) == 1 and len(replaced) < len(before) / 4
+    products = rows_of(warehouse.read(model.DIM_PRODUCT), "category", "edits_seen")
+    assert products == [("New", 2)] + [(None, 0)] * 39
