@@ -15,8 +15,9 @@ from starmart.llm.packing import pack_documents
 from starmart.llm.quality import drop_low_quality
 from starmart.llm.queries import read, severity_model
 from starmart.llm.substring_dedup import remove_repeated_windows
-from starmart.llm.tasks import checkpoint, exact_column
+from starmart.llm.tasks import checkpoint
 from starmart.llm.toxicity import drop_toxic
+from starmart.operators.columns import quoted
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,7 +38,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut runs of 20 words that occurred earlier, and correct ``n_chars``. Every row stays."""
     others = [name for name in docs.columns if name != "text"]
-    carried = F.struct(*map(exact_column, others)).alias("others")
+    carried = F.struct(*map(quoted, others)).alias("others")
     cleaned = remove_repeated_windows(docs.select("doc_id", "text", carried), window=20)
     columns = {"text": F.col("text")} | {name: F.col("others")[name] for name in others}
     if "n_chars" in columns:

@@ -64,8 +64,8 @@ def find_similar_vectors(
         raise ValueError("threshold must be above 0 and at most 1, and probes at least 1")
     spark = embeddings.sparkSession
     ship_package(spark)
-    vector = F.col("embedding").cast("array<double>")
-    rows = wrap(embeddings, F.col("vec_id").cast("long").alias("id"), _usable(vector).alias("vector"))
+    vector = _usable(F.col("embedding").cast("array<double>"))
+    rows = wrap(embeddings, F.col("vec_id").cast("long").alias("id"), vector.alias("vector"))
     with working_tables(spark, "similar_vectors") as keep:
         equal = rows.where(F.col("vector").isNotNull()).groupBy("vector")
         nodes = equal.agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))

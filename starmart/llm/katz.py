@@ -15,7 +15,7 @@ recognizer" (1987).
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -29,25 +29,28 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import group_sums, offsets_of
 from starmart.llm.ngram_tables import (
     Block,
-    address_of,
-    answer_requests,
     distinct_rows,
     find_rows,
+    look_up_keys,
     read_answers,
-    send_from_parcels,
+    send_from,
     send_to_shards,
     tokenize,
 )
 from starmart.llm.parcels import (
     PARCELS,
     Columns,
+    Route,
+    address_of,
+    contents,
     gather,
     meet,
     parcel,
     send_from_blocks,
-    shard_count,
+    shards_for,
 )
 from starmart.llm.tasks import (
+    BLOCK_BYTES,
     KEY_SCHEMA,
     KEYS,
     checkpoint,
@@ -64,7 +67,6 @@ MAX_DISCOUNTED = 5
 # Discounted counts are whole multiples of 1 / UNIT, so their sums are exact in any order.
 UNIT = 4096
 TEXT_BYTES_PER_SHARD = 6 << 20
-TEXT_BYTES_PER_WORD_SHARD = 32 << 20
 
 _COUNTS = f"{PARCELS}, total long, spectrum array<long>"
 _SCORES = f"{KEY_SCHEMA}, n_tokens long, n_known long, base_score double, score double"
@@ -74,7 +76,6 @@ _SCORES = f"{KEY_SCHEMA}, n_tokens long, n_known long, base_score double, score
 class Level:
     """The n-grams of one length. ``spectrum[r]`` of them were seen r times, the last or more."""
 
-    shards: int
     total: int
     spectrum: list[int]
 
@@ -89,14 +90,16 @@ class KatzModel:
     """A model's folder and summary. Its tables are ``words``, ``counts_N`` and ``backoffs_N``."""
 
     location: str
+    shards: int
     levels: dict[int, Level]
 
     @classmethod
     def load(cls, spark: SparkSession, location: str) -> KatzModel:
-        _, levels = read_latest_release(spark, location)
-        if not levels:
+        _, summary = read_latest_release(spark, location)
+        if not summary:
             raise FileNotFoundError(f"There is no complete model in {location}")
-        return cls(location, {int(n): Level(**level) for n, level in levels.items()})
+        levels = {int(n): Level(**level) for n, level in summary["levels"].items()}
+        return cls(location, summary["shards"], levels)
 
     @property
     def order(self) -> int:
@@ -119,6 +122,17 @@ class KatzModel:
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         return spark.read.schema(PARCELS).parquet(f"{self.location}/{name}")
 
+    def look_up(
+        self,
+        askers: DataFrame,
+        n_askers: int,
+        keys: Callable[[Columns], Columns],
+        names: Sequence[str],
+        n_values: int,
+    ) -> DataFrame:
+        tables = [self.table(askers.sparkSession, name) for name in names]
+        return look_up_keys(askers, n_askers, keys, tables, self.shards, n_values)
+
 
 class _Entries(NamedTuple):
     """What is stored about n-grams. ``backoffs`` are the bits of log10 weights in float32."""
@@ -153,30 +167,30 @@ def train_katz(documents: DataFrame, location: str, order: int = 3) -> KatzModel
     """
     if order < 2:
         raise ValueError("order must be at least 2")
-    spark, size, model = documents.sparkSession, text_bytes(documents), KatzModel(location, {})
+    spark = documents.sparkSession
+    shards = shards_for(spark, text_bytes(documents), TEXT_BYTES_PER_SHARD)
+    model = KatzModel(location, shards.size, {})
 
-    def count(n: int, shards: int, counted: DataFrame) -> None:
+    def count(n: int, counted: DataFrame) -> None:
         stored = store(counted, f"{location}/counts_{n}")
         sums = (F.sum(F.col("spectrum")[count]) for count in range(MAX_DISCOUNTED + 3))
         total, *spectrum = (value or 0 for value in stored.agg(F.sum("total"), *sums).first())
-        model.levels[n] = Level(shards, total, spectrum)
+        model.levels[n] = Level(total, spectrum)
 
     # Keys of their own keep repeated rows apart. The blocks are stored before anything reads them.
     texts = keyed_texts(documents.select(F.monotonically_increasing_id().alias("doc_id"), "text"))
     with ExitStack() as scratch:
         with passing_table(send_from_blocks(texts, tokenize), "tokens") as hashed:
-            shards = shard_count(spark, size, TEXT_BYTES_PER_WORD_SHARD)
-            sent = send_from_parcels(hashed, partial(_send_word_counts, shards=shards))
-            words = store(meet([sent], partial(_number_words, shards=shards)), f"{location}/words")
-            count(1, shards, meet([words], _word_counts, _COUNTS))
-            blocks = scratch.enter_context(_encoded(hashed, [words], shards, n_values=1))
-        shards = shard_count(spark, size, TEXT_BYTES_PER_SHARD)
+            sent = send_from(hashed, shards, _block_words)
+            numbered = meet([sent], partial(_number_words, shards=shards.size))
+            count(1, meet([store(numbered, f"{location}/words")], _word_counts, _COUNTS))
+            blocks = scratch.enter_context(_encoded(hashed, shards.size, model, ["words"], 1))
         for n in range(2, order + 1):
-            sent = send_from_parcels(blocks, partial(_send_ngram_counts, n=n, shards=shards))
-            count(n, shards, meet([sent], _add_counts, _COUNTS))
+            sent = send_from(blocks, shards, partial(_block_ngrams, n=n))
+            count(n, meet([sent], _add_counts, _COUNTS))
     for n in range(1, order):
         store(_backoffs(spark, model, n), f"{location}/backoffs_{n}")
-    write_release(spark, location, 1, {n: asdict(level) for n, level in model.levels.items()})
+    write_release(spark, location, 1, asdict(model))
     return model
 
 
@@ -188,19 +202,15 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     alone. Null and repeated ids do not matter, other columns are passed on unless they have one of
     these names, and no rows give no rows.
     """
-    spark, table = documents.sparkSession, partial(model.table, documents.sparkSession)
-    # A corpus larger than the training data needs more tasks than the model has shards.
-    copies = text_bytes(documents) // (2 * TEXT_BYTES_PER_SHARD * model.levels[2].shards) + 1
+    n_blocks, answers = text_bytes(documents) // BLOCK_BYTES + 1, []
     with ExitStack() as scratch:
         with passing_table(send_from_blocks(keyed_texts(documents), tokenize), "tokens") as hashed:
-            tables, shards = [table("words"), table("backoffs_1")], model.levels[1].shards
-            blocks = scratch.enter_context(_encoded(hashed, tables, shards, 4, copies))
-        answers = []
+            encoded = _encoded(hashed, n_blocks, model, ["words", "backoffs_1"], n_values=4)
+            blocks = scratch.enter_context(encoded)
         for n in range(model.order, 1, -1):
-            ask = partial(_ask_for_ngrams, n=n, shards=model.levels[n].shards)
-            tables = [table(f"counts_{n}"), *([table(f"backoffs_{n}")] if n < model.order else [])]
-            requests = send_from_parcels(blocks, ask)
-            answered = answer_requests(requests, tables, _n_values(model, n), copies)
+            names = [f"counts_{n}", *[f"backoffs_{n}"] * (n < model.order)]
+            keys = partial(_distinct_ngrams, n=n)
+            answered = model.look_up(blocks, n_blocks, keys, names, _n_values(model, n))
             answers.insert(0, scratch.enter_context(passing_table(answered, "answers")))
         scores = meet([blocks, *answers], partial(_score_block, model=model), _SCORES)
         scores = checkpoint(scores.dropDuplicates(KEYS), "scores")
@@ -217,107 +227,103 @@ def _block(columns: Columns) -> Block:
     return Block(*columns[: len(Block._fields)])
 
 
-def _send_word_counts(number: int, columns: Columns, shards: int) -> pa.Table:
+def _block_words(columns: Columns) -> tuple[Columns, np.ndarray]:
     block = _block(columns)
-    counts = np.bincount(block.tokens[1:], minlength=len(block.words))
-    return send_to_shards([block.words], shards, number, counts)
+    return [block.words], np.bincount(block.tokens[1:], minlength=len(block.words))
 
 
 def _number_words(sent: pa.Table, shards: int) -> pa.Table:
     """Frequent words get small ids, which compress well. The unknown word is 0."""
-    (hashes, counts), shard = gather(sent)[0], address_of(sent)
+    (_, hashes, counts), shard = gather(sent), address_of(sent)
     hashes, which = np.unique(hashes, return_inverse=True)
     counts = group_sums(which, counts, len(hashes))
     order = np.argsort(-counts, kind="stable")
     ids = np.arange(1, len(order) + 1) * shards + shard
-    return parcel(shard, shard, hashes[order], ids, counts[order])
+    return parcel(shard, hashes[order], ids, counts[order])
 
 
 def _word_counts(words: pa.Table) -> pa.Table:
-    (_, ids, counts), _ = gather(words)
+    _, ids, counts = contents(words)
     return _counts_parcel(address_of(words), [ids], counts)
 
 
 @contextmanager
 def _encoded(
-    hashed: DataFrame, tables: Sequence[DataFrame], shards: int, n_values: int, copies: int = 1
+    hashed: DataFrame, n_blocks: int, model: KatzModel, names: Sequence[str], n_values: int
 ) -> Iterator[DataFrame]:
     """The blocks with word ids for their hashes, followed by the words' further values."""
 
-    def ask(number: int, columns: Columns) -> pa.Table:
-        return send_to_shards([_block(columns).words], shards, number)
-
     def encode(stored: pa.Table, answers: pa.Table) -> pa.Table:
-        block, number = _block(gather(stored)[0]), address_of(stored)
-        ids, *values = read_answers(answers, [block.words], shards, n_values)
+        block = _block(contents(stored))
+        ids, *values = read_answers(answers, [block.words], model.shards, n_values)
         ids, firsts, places = np.unique(ids, return_index=True, return_inverse=True)
         block = block._replace(tokens=places[block.tokens], words=ids)
-        return parcel(number, number, *block, *(column[firsts] for column in values))
+        return parcel(address_of(stored), *block, *(column[firsts] for column in values))
 
-    answers = answer_requests(send_from_parcels(hashed, ask), tables, n_values, copies)
+    answers = model.look_up(hashed, n_blocks, lambda block: [_block(block).words], names, n_values)
     with passing_table(meet([hashed, answers], encode), "word_ids") as blocks:
         yield blocks
 
 
-def _send_ngram_counts(number: int, columns: Columns, n: int, shards: int) -> pa.Table:
+def _block_ngrams(columns: Columns, n: int) -> tuple[Columns, np.ndarray]:
     grams, _, which = _block(columns).ngrams(n)
-    return send_to_shards(grams, shards, number, np.bincount(which))
+    return grams, np.bincount(which)
 
 
 def _add_counts(sent: pa.Table) -> pa.Table:
-    (*grams, counts), _ = gather(sent)
+    _, *grams, counts = gather(sent)
     grams, which = distinct_rows(grams)
     return _counts_parcel(address_of(sent), grams, group_sums(which, counts, len(grams[0])))
 
 
 def _counts_parcel(shard: int, grams: Columns, counts: np.ndarray) -> pa.Table:
     spectrum = np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)
-    counted = parcel(shard, shard, *grams, counts).append_column("total", [[counts.sum()]])
+    counted = parcel(shard, *grams, counts).append_column("total", [[counts.sum()]])
     return counted.append_column("spectrum", pa.array([spectrum]))
 
 
 def _backoffs(spark: SparkSession, model: KatzModel, n: int) -> DataFrame:
     """The spare count and the backoff weight of each context of ``n`` words."""
-    table = partial(model.table, spark)
+    table, shards = partial(model.table, spark), Route.to(model.shards)
 
     def suffix_answers(length: int, names: list[str], n_values: int) -> DataFrame:
-        ask = partial(_ask_for_suffixes, shards=model.levels[length - 1].shards)
-        tables = [table(f"{name}_{length - 1}") for name in names]
-        return answer_requests(send_from_parcels(table(f"counts_{length}"), ask), tables, n_values)
+        askers, shorter = table(f"counts_{length}"), [f"{name}_{length - 1}" for name in names]
+        return model.look_up(askers, model.shards, _distinct_suffixes, shorter, n_values)
 
     continuations = [table(f"counts_{n + 1}"), suffix_answers(n + 1, ["counts"], 1)]
-    sources = [table(f"counts_{n}"), meet(continuations, partial(_send_masses, model=model))]
+    masses = meet(continuations, partial(_send_masses, model=model, shards=shards))
+    sources = [table(f"counts_{n}"), shards.deliver(masses)]
     if n > 1:
         sources.append(suffix_answers(n, ["counts", "backoffs"], 2))
     return meet(sources, partial(_normalise, model=model))
 
 
-def _ask_for_suffixes(shard: int, columns: Columns, shards: int) -> pa.Table:
-    return send_to_shards(distinct_rows(columns[1:-1])[0], shards, shard)
+def _distinct_suffixes(columns: Columns) -> Columns:
+    return distinct_rows(columns[1:-1])[0]
 
 
 def _suffix_values(grams: Columns, answers: pa.Table, model: KatzModel, n_values: int) -> Columns:
     suffixes, which = distinct_rows(grams[1:])
-    values = read_answers(answers, suffixes, model.levels[len(suffixes)].shards, n_values)
+    values = read_answers(answers, suffixes, model.shards, n_values)
     return [column[which] for column in values]
 
 
-def _send_masses(stored: pa.Table, answers: pa.Table, model: KatzModel) -> pa.Table:
+def _send_masses(stored: pa.Table, answers: pa.Table, model: KatzModel, shards: Route) -> pa.Table:
     """Tell each context what its continuations here weigh, after it and after its suffix."""
-    (*grams, counts), _ = gather(stored)
+    *grams, counts = contents(stored)
     level, below = model.levels[len(grams)], model.levels[len(grams) - 1]
     [suffix_counts] = _suffix_values(grams, answers, model, 1)
     contexts, which = distinct_rows(grams[:-1])
     masses = (level.discounted(counts), below.discounted(suffix_counts))
     sums = (group_sums(which, mass, len(contexts[0])) for mass in masses)
-    return send_to_shards(contexts, below.shards, address_of(stored), *sums)
+    return send_to_shards(shards, address_of(stored), contexts, *sums)
 
 
 def _normalise(stored: pa.Table, sent: pa.Table, *answers: pa.Table, model: KatzModel) -> pa.Table:
-    (*contexts, counts), shard = gather(stored)[0], address_of(stored)
+    (*contexts, counts), shard = contents(stored), address_of(stored)
     seen = seen_below = np.zeros_like(counts)
     if len(sent):
-        (*keys, masses, masses_below), _ = gather(sent)
+        _, *keys, masses, masses_below = gather(sent)
         rows = find_rows(contexts, keys)
         seen, seen_below = (group_sums(rows, mass, len(counts)) for mass in (masses, masses_below))
     spares = seen == counts * UNIT
@@ -327,15 +333,15 @@ def _normalise(stored: pa.Table, sent: pa.Table, *answers: pa.Table, model: Katz
     else:
         _, total_below = model.word_masses()
     weights = ((total - seen) / total) / ((total_below - seen_below) / total_below)
-    return parcel(shard, shard, spares, np.log10(weights).astype(np.float32).view(np.uint32))
+    return parcel(shard, spares, np.log10(weights).astype(np.float32).view(np.uint32))
 
 
-def _ask_for_ngrams(number: int, columns: Columns, n: int, shards: int) -> pa.Table:
-    return send_to_shards(_block(columns).ngrams(n)[0], shards, number)
+def _distinct_ngrams(columns: Columns, n: int) -> Columns:
+    return _block(columns).ngrams(n)[0]
 
 
 def _score_block(stored: pa.Table, *answers: pa.Table, model: KatzModel) -> pa.Table:
-    columns, _ = gather(stored)
+    columns = contents(stored)
     block, words = _block(columns), _Entries(*columns[len(Block._fields) :])
 
     def evaluate(n: int) -> tuple[np.ndarray, _Entries, np.ndarray]:
@@ -347,7 +353,7 @@ def _score_block(stored: pa.Table, *answers: pa.Table, model: KatzModel) -> pa.T
             return np.log10(masses / total)[block.tokens], words, block.tokens
         scores, shorter, shorter_at = evaluate(n - 1)
         grams, ends, which = block.ngrams(n)
-        entries = _Entries(*read_answers(answers[n - 2], grams, level.shards, _n_values(model, n)))
+        entries = _Entries(*read_answers(answers[n - 2], grams, model.shards, _n_values(model, n)))
         counts, contexts = entries.counts[which], shorter_at[ends - 1]
         seen = counts > 0
         scores[ends[~seen]] += shorter.backoffs[contexts[~seen]].astype(np.uint32).view(np.float32)

@@ -66,7 +66,7 @@ def find_near_duplicates(
     *,
     tile_nodes: int = TILE_NODES,
 ) -> DataFrame:
-    """Link documents whose sets of word shingles have a Jaccard similarity of ``threshold`` or more.
+    """Link documents whose word shingles have a Jaccard similarity of ``threshold`` or more.
 
     A to Z count as lower case, and a text with fewer than ``shingle_words`` words is one shingle.
     A null or wordless text links with nothing. Every link is confirmed on the full sets; a pair
@@ -190,7 +190,8 @@ def _pivot_links(
     pairs = with_both(pairs, nodes, "sketch").where(close).select("node", "pivot")
     compared = with_both(checkpoint(pairs, "pairs"), sets, "shingles")
     shared = F.size(F.array_intersect("ours", "theirs")).cast("long")
-    return compared.where(_similar(shared, F.size("ours").cast("long") + F.size("theirs"), threshold))
+    both_sizes = F.size("ours").cast("long") + F.size("theirs")
+    return compared.where(_similar(shared, both_sizes, threshold))
 
 
 def _similar[T: (Column, np.ndarray)](shared: T, both_sizes: T, threshold: float) -> T:
@@ -223,7 +224,8 @@ def _open_tiles(
         return F.sequence(F.lit(0), F.col(tiles) - 1)
 
     def seat(probe_tile: Column, tile: Column, probe: bool) -> Column:
-        return F.struct(probe_tile.alias("probe_tile"), tile.alias("tile"), F.lit(probe).alias("probe"))
+        place = probe_tile.alias("probe_tile"), tile.alias("tile")
+        return F.struct(*place, F.lit(probe).alias("probe"))
 
     as_member = F.transform(each("probe_tiles"), lambda other: seat(other, own("tiles"), False))
     as_probe = F.transform(each("tiles"), lambda other: seat(own("probe_tiles"), other, True))
@@ -245,7 +247,7 @@ def _tile_links(tiles: DataFrame, sets: DataFrame, threshold: float) -> DataFram
 
 def _candidates(tile: pa.Table, limit: int) -> pa.Table:
     """The rows of a tile that are in a close pair, and for each probe its partners' seats."""
-    bands, sketches = (from_lists(tile[name])[0].reshape(len(tile), -1) for name in ("bands", "sketch"))
+    bands, sketches = _lists_to_matrix(tile["bands"]), _lists_to_matrix(tile["sketch"])
     is_probe, roots = tile["probe"].to_numpy(), tile["root"].to_numpy()
     probes, others = np.flatnonzero(is_probe), np.flatnonzero(~is_probe)
     first, second = np.nonzero(roots[probes, None] != roots[others])
@@ -288,3 +290,7 @@ def _confirm(tile: pa.Table, threshold: float) -> pa.Table:
 
 def _matrix_to_lists(matrix: np.ndarray) -> pa.ListArray:
     return as_lists(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))
+
+
+def _lists_to_matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return from_lists(lists)[0].reshape(len(lists), -1)

@@ -17,12 +17,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import changes, mix, number_values, offsets_of, ranges
-from starmart.llm.parcels import PARCELS, Columns, deal, dealing_order, gather, meet, parcel, unpack
+from starmart.llm.parcels import (
+    PARCELS,
+    Columns,
+    Route,
+    address_of,
+    contents,
+    dealing_order,
+    gather,
+    meet,
+    parcel,
+    unpack,
+)
 from starmart.llm.tasks import KEYS
 from starmart.llm.texts import Texts
 
 # The hash of the token that ends a text. It is also the context of the next text's first word.
 _BOUNDARY = 0
+_ASKERS_PER_SHARD = 2
 
 
 class Block(NamedTuple):
@@ -51,7 +63,7 @@ def tokenize(texts: pa.RecordBatch, number: int) -> pa.Table:
     hashes = lower.hashes(words.starts, words.ends)
     tokens, hashes = number_values(np.insert(hashes, offsets_of(words.per_text), _BOUNDARY))
     keys = (texts[key].to_numpy() for key in KEYS)
-    return parcel(number, number, *keys, words.per_text + 1, tokens, hashes)
+    return parcel(number, *keys, words.per_text + 1, tokens, hashes)
 
 
 def distinct_rows(columns: Columns) -> tuple[Columns, np.ndarray]:
@@ -70,52 +82,61 @@ def distinct_rows(columns: Columns) -> tuple[Columns, np.ndarray]:
     return [column[firsts] for column in columns], which
 
 
-def send_to_shards(keys: Columns, shards: int, sender: int, *values: np.ndarray) -> pa.Table:
-    return deal(_homes(keys, shards), sender, *keys, *values)
+def send_to_shards(shards: Route, sender: int, keys: Columns, *values: np.ndarray) -> pa.Table:
+    return shards.deal(_homes(keys, shards.size), sender, *keys, *values)
 
 
-def send_from_parcels(parcels: DataFrame, send: Callable[[int, Columns], pa.Table]) -> DataFrame:
-    """Collect the parcels that ``send(address, columns)`` makes from each block or shard."""
+def send_from(parcels: DataFrame, shards: Route, records: Callable[[Columns], tuple]) -> DataFrame:
+    """From each stored block or shard, send the keys and values that ``records`` returns."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for address, payload in zip(batch["address"], batch["payload"]):
-                yield from send(address.as_py(), unpack(payload.as_py())).to_batches()
+                found = records(unpack(payload.as_py()))
+                yield from send_to_shards(shards, address.as_py(), *found).to_batches()
 
-    return parcels.select("address", "payload").mapInArrow(work, PARCELS)
+    return shards.deliver(parcels.select("address", "payload").mapInArrow(work, PARCELS))
 
 
-def answer_requests(
-    requests: DataFrame, tables: Sequence[DataFrame], n_values: int, copies: int = 1
+def look_up_keys(
+    askers: DataFrame,
+    n_askers: int,
+    keys: Callable[[Columns], Columns],
+    tables: Sequence[DataFrame],
+    shards: int,
+    n_values: int,
 ) -> DataFrame:
     """Send each asker the first ``n_values`` values of its keys, or zeros where a key is absent.
 
-    With several ``copies`` of each shard, every copy serves its own share of the askers.
+    If askers far outnumber the shards, each shard is copied and every copy serves some of them.
     """
-    copy = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1)))
+    copies, way_back = n_askers // (_ASKERS_PER_SHARD * shards) + 1, Route.to(n_askers)
+    requests = send_from(askers, Route.to(shards), lambda columns: (keys(columns),))
+    every_copy = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(copies - 1)))
     sources = [
-        requests.withColumn("copy", F.pmod(F.xxhash64("sender"), F.lit(copies))),
-        *(table.withColumn("copy", copy) for table in tables),
+        requests.withColumn("copy", F.pmod(F.xxhash64("payload"), F.lit(copies))),
+        *(table.withColumn("copy", every_copy) for table in tables),
     ]
-    return meet(sources, partial(_answer, n_values=n_values), by=("address", "copy"))
+    answer = partial(_answer, n_values=n_values, way_back=way_back)
+    return way_back.deliver(meet(sources, answer, by=("address", "copy")))
 
 
-def _answer(requests: pa.Table, *tables: pa.Table, n_values: int) -> pa.Table:
+def _answer(requests: pa.Table, *tables: pa.Table, n_values: int, way_back: Route) -> pa.Table:
     if not len(requests):
-        return deal(np.empty(0, np.int64), 0)
-    keys, sizes = gather(requests)
-    stored = [column for table in tables for column in gather(table)[0]]
+        return requests.select(["address", "payload"])
+    askers, *keys = gather(requests)
+    stored = [column for table in tables for column in contents(table)]
     stored = stored or [np.empty(0, np.int64)] * (len(keys) + n_values)
     rows = find_rows(stored[: len(keys)], keys)
     values = (np.append(column, 0)[rows] for column in stored[len(keys) :][:n_values])
-    return deal(np.repeat(requests["sender"].to_numpy(), sizes), address_of(requests), *values)
+    return way_back.deal(askers, address_of(requests), *values)
 
 
 def read_answers(answers: pa.Table, keys: Columns, shards: int, n_values: int) -> Columns:
     """The values that came back, in the order of the keys that were sent."""
     values = [np.zeros(len(keys[0]), np.int64) for _ in range(n_values)]
     order = dealing_order(_homes(keys, shards))
-    for column, dealt in zip(values, gather(answers)[0]):
+    for column, dealt in zip(values, gather(answers)[1:]):
         column[order] = dealt
     return values
 
@@ -129,10 +150,6 @@ def find_rows(stored: Columns, keys: Columns) -> np.ndarray:
     return rows[which[n_stored:]]
 
 
-def address_of(parcels: pa.Table) -> int:
-    return parcels["address"][0].as_py()
-
-
 def _fingerprints(keys: Columns) -> np.ndarray:
     """A single word's id or hash is its own fingerprint, so ids can be chosen to suit a shard."""
     fingerprints = keys[0].view(np.uint64)

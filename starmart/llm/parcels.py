@@ -8,31 +8,35 @@ task's memory however large or repetitive the corpus is.
 
 from __future__ import annotations
 
+import math
 import struct
 from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import changes
+from starmart.llm.arrays import changes, mix
 from starmart.llm.tasks import BLOCK_BYTES, KEY_SCHEMA, KEYS, map_blocks
 
-PARCELS = "address long, sender long, payload binary"
+PARCELS = "address long, payload binary"
+# A task divides its records among at most this many parcels, which keeps parcels worth packing.
+MAX_FAN_OUT = 16_384
 
 Columns = list[np.ndarray]
 
 # Before each column: how it is coded, bytes per value, number of values, and their base.
 _HEADER = struct.Struct("<BIIq")
 _ABOVE_BASE, _DIFFERENCES, _BYTE_ROWS = range(3)
-_MEMO = -1
+# Longer planes get a compressed block, and so an entropy code, of their own.
+_SHORT_PLANE = 256
 _compressor = zstandard.ZstdCompressor(level=1)
 _decompressor = zstandard.ZstdDecompressor()
 
@@ -45,7 +49,8 @@ def pack(*columns: np.ndarray) -> bytes:
         parts.append(stream.compress(header))
         for plane in planes:
             parts.append(stream.compress(np.ascontiguousarray(plane)))
-            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+            if len(plane) > _SHORT_PLANE:
+                parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
     return b"".join([*parts, stream.flush()])
 
 
@@ -86,52 +91,97 @@ def unpack(payload: bytes) -> Columns:
     return columns
 
 
-def parcel(address: int, sender: int, *columns: np.ndarray) -> pa.Table:
-    return _parcels([address], sender, [pack(*columns)])
+def parcel(address: int, *columns: np.ndarray) -> pa.Table:
+    """A single parcel, such as a stored block or shard."""
+    return _parcels([address], [pack(*columns)])
+
+
+def contents(single: pa.Table) -> Columns:
+    """The columns of a single parcel; none if there is no parcel."""
+    return [column for payload in single["payload"] for column in unpack(payload.as_py())]
+
+
+def address_of(parcels: pa.Table) -> int:
+    return parcels["address"][0].as_py()
 
 
 def dealing_order(addresses: np.ndarray) -> np.ndarray:
-    """The order in which ``deal`` sends records: by address, and otherwise as given."""
+    """The order in which records are sent: by address, and otherwise as given."""
     return np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
 
 
-def deal(addresses: np.ndarray, sender: int, *columns: np.ndarray) -> pa.Table:
-    """Put each record into the parcel for its address."""
-    order = dealing_order(addresses)
-    addresses = addresses[order]
-    firsts = np.flatnonzero(changes(addresses))
-    payloads = [
-        pack(*(column[order[start:end]] for column in columns))
-        for start, end in pairwise([*firsts, len(order)])
-    ]
-    return _parcels(addresses[firsts], sender, payloads)
-
-
-def gather(parcels: pa.Table) -> tuple[Columns, np.ndarray]:
-    """The records of one or more parcels, one after the other, and the number in each parcel."""
-    contents = [unpack(payload.as_py()) for payload in parcels["payload"]]
-    sizes = np.array([len(content[0]) for content in contents], np.int64)
-    return [np.concatenate(parts) for parts in zip(*contents)], sizes
-
-
-def _parcels(addresses: Sequence[int], sender: int, payloads: Sequence[bytes]) -> pa.Table:
-    return pa.table(
-        {
-            "address": np.asarray(addresses, np.int64),
-            "sender": np.full(len(payloads), sender, np.int64),
-            "payload": pa.array(payloads, pa.binary()),
-        }
-    )
+def gather(parcels: pa.Table) -> Columns:
+    """The sender of each record that was dealt here, then the records' columns, by sender."""
+    received = (unpack(payload.as_py()) for payload in parcels["payload"])
+    in_order = sorted(received, key=lambda columns: columns[0][0])
+    columns = [np.concatenate(parts) for parts in zip(*in_order)]
+    if columns and (columns[0][1:] < columns[0][:-1]).any():
+        order = dealing_order(columns[0])
+        return [column[order] for column in columns]
+    return columns
 
 
-def shard_count(spark: SparkSession, amount: int, per_shard: int) -> int:
-    """Enough shards to hold this amount, and to keep every core busy."""
-    return max(amount // per_shard + 1, spark.sparkContext.defaultParallelism)
+@dataclass(frozen=True)
+class Route:
+    """The way to about ``size`` addresses.
 
+    With millions of shards, a block would have one record for each. Records then take a further
+    shuffle, on which those of many blocks for one group of addresses are combined.
+    """
 
-def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
-    """The shard that the upper half of each 64-bit hash chooses."""
-    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
+    size: int
+    fan_out: int
+
+    @classmethod
+    def to(cls, size: int) -> Route:
+        shuffles = max(math.ceil(math.log(size, MAX_FAN_OUT)), 1)
+        return cls(size, int(size ** (1 / shuffles)) + 1)
+
+    def deal(self, addresses: np.ndarray, sender: int, *columns: np.ndarray) -> pa.Table:
+        """In a task: put each record into the parcel that leads to its address."""
+        return self._forward(self.fan_out, np.full(len(addresses), sender), *columns, addresses)
+
+    def deliver(self, dealt: DataFrame) -> DataFrame:
+        """Turn what the tasks have dealt into parcels with their final addresses."""
+        groups = self.fan_out
+        while groups < self.size:
+            dealt, groups = self._relay(dealt, groups), groups * self.fan_out
+        return dealt
+
+    def _relay(self, dealt: DataFrame, groups: int) -> DataFrame:
+        def divide(parcels: pa.Table) -> pa.Table:
+            if address_of(parcels) < 0:
+                return parcels.drop_columns("lane")
+            return self._forward(groups * self.fan_out, *gather(parcels))
+
+        # Lanes cut a group into parts of about a shard's size.
+        lane = F.pmod(F.xxhash64("payload"), F.lit(self.size // groups + 1))
+        in_lanes = dealt.withColumn("lane", lane).groupBy("address", "lane")
+        return in_lanes.applyInArrow(divide, PARCELS)
+
+    def _forward(self, groups: int, *columns: np.ndarray) -> pa.Table:
+        """The last column holds the final addresses, and travels along until they are reached."""
+        if groups < self.size:
+            addresses = (mix(columns[-1]) % np.uint64(groups)).view(np.int64)
+        else:
+            *columns, addresses = columns
+        order = dealing_order(addresses)
+        firsts = np.flatnonzero(changes(addresses[order]))
+        payloads = [
+            pack(*(column[order[start:end]] for column in columns))
+            for start, end in pairwise([*firsts, len(order)])
+        ]
+        return _parcels(addresses[order[firsts]], payloads)
+
+
+def _parcels(addresses: Sequence[int], payloads: Sequence[bytes]) -> pa.Table:
+    columns = [np.asarray(addresses, np.int64), pa.array(payloads, pa.binary())]
+    return pa.table(columns, ["address", "payload"])
+
+
+def shards_for(spark: SparkSession, amount: int, per_shard: int) -> Route:
+    """Enough shards to hold this amount, and to keep every core busy."""
+    return Route.to(max(amount // per_shard + 1, spark.sparkContext.defaultParallelism))
 
 
 def send_from_blocks(
@@ -159,30 +209,31 @@ def meet(
     schema: str = PARCELS,
     by: Sequence[str] = ("address",),
 ) -> DataFrame:
-    """For each address, call ``work`` with its parcels from each source, sorted by sender."""
+    """For each address, call ``work`` with its parcels from each source."""
     n_sources = len(sources)
 
     def apart(parcels: pa.Table) -> pa.Table:
-        parcels = parcels.sort_by("sender")
-        return work(*(parcels.filter(pc.field("source") == n) for n in range(n_sources)))
+        source = parcels["source"].to_numpy()
+        return work(*(parcels.filter(source == n) for n in range(n_sources)))
 
     numbered = (
-        source.select(*by, "sender", "payload", F.lit(number).alias("source"))
+        source.select(*by, "payload", F.lit(number).alias("source"))
         for number, source in enumerate(sources)
     )
     return reduce(DataFrame.union, numbered).groupBy(*by).applyInArrow(apart, schema)
 
 
 class Questions(NamedTuple):
-    """The records that a block sends, the shard of each, and what the block wants to remember."""
+    """The records that a block sends, the hashes that choose their shards, and what it remembers."""
 
     records: Columns
-    shards: np.ndarray
+    hashes: np.ndarray
     memo: Columns
 
 
 def ask_corpus(
     texts: DataFrame,
+    shards: Route,
     ask: Callable[[pa.RecordBatch], Questions],
     answer: Callable[..., np.ndarray],
     conclude: Callable[..., dict[str, pa.Array | np.ndarray]],
@@ -196,31 +247,42 @@ def ask_corpus(
     ``schema``, with one value per text. The result has these and the ``KEYS``, which are unique.
     """
 
+    # A block's memo makes the whole trip under the negative address ~number.
     def send(block: pa.RecordBatch, number: int) -> pa.Table:
-        records, shards, memo = ask(block)
+        records, hashes, memo = ask(block)
+        homes = ((hashes >> np.uint64(32)) * np.uint64(shards.size) >> np.uint64(32)).view(np.int64)
         keys = (block[key].to_numpy() for key in KEYS)
-        own = parcel(~number, number, np.array([len(shards)]), *keys, *memo)
-        return pa.concat_tables([own, deal(shards, number, np.arange(len(shards)), *records)])
+        own = parcel(~number, np.array([len(homes)]), *keys, *memo)
+        return pa.concat_tables([own, shards.deal(homes, number, np.arange(len(homes)), *records)])
 
     def reply(parcels: pa.Table) -> pa.Table:
-        address = parcels["address"][0].as_py()
-        if address < 0:
-            return _parcels([~address], _MEMO, parcels["payload"].to_pylist())
-        (tickets, *records), sizes = gather(parcels)
+        memos, questions = _memos_and_records(parcels)
+        if not len(questions):
+            return memos
+        blocks, tickets, *records = gather(questions)
         answers = answer(*records)
         told = np.flatnonzero(answers)
-        blocks = np.repeat(parcels["sender"].to_numpy(), sizes)
-        return deal(blocks[told], address, tickets[told], answers[told])
+        replies = shards.deal(blocks[told], address_of(questions), tickets[told], answers[told])
+        return pa.concat_tables([memos, replies])
 
     def receive(parcels: pa.Table) -> pa.Table:
-        is_memo = pc.field("sender") == _MEMO
-        ([asked], doc_keys, text_keys, *memo), _ = gather(parcels.filter(is_memo))
+        own, replies = _memos_and_records(parcels)
+        [asked], doc_keys, text_keys, *memo = contents(own)
         answers = np.zeros(asked, np.int64)
-        for payload in parcels.filter(~is_memo)["payload"]:
-            tickets, told = unpack(payload.as_py())
+        if len(replies):
+            _, tickets, told = gather(replies)
             answers[tickets] = told
         return pa.table({"doc_key": doc_keys, "text_key": text_keys, **conclude(answers, *memo)})
 
-    replies = send_from_blocks(texts, send, block_bytes).groupBy("address")
-    by_block = replies.applyInArrow(reply, PARCELS).groupBy("address")
+    def grouped(dealt: DataFrame, group: Column) -> GroupedData:
+        return shards.deliver(dealt).withColumn("group", group).groupBy("group")
+
+    sent, address = send_from_blocks(texts, send, block_bytes), F.col("address")
+    replies = grouped(sent, F.pmod(address, F.lit(shards.size))).applyInArrow(reply, PARCELS)
+    by_block = grouped(replies, F.greatest(address, F.bitwise_not(address)))
     return by_block.applyInArrow(receive, f"{KEY_SCHEMA}, {schema}").dropDuplicates(KEYS)
+
+
+def _memos_and_records(parcels: pa.Table) -> tuple[pa.Table, pa.Table]:
+    parcels, is_memo = parcels.drop_columns("group"), parcels["address"].to_numpy() < 0
+    return parcels.filter(is_memo), parcels.filter(~is_memo)

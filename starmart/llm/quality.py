@@ -148,7 +148,8 @@ def _verdicts(
     cutoffs = checkpoint(choose_cutoffs(holdout, risk, confidence), "cutoffs")
     judged = look_up(measured, {"stratum": cutoffs.select("stratum", "cutoff")}, row_id=KEYS)
     kept = ~F.col("base_failed") & F.coalesce(F.col("excess") <= F.col("cutoff"), F.lit(True))
-    return judged.select(*KEYS, *COUNTS, "base_failed", kept.alias("kept"), "excess", "cutoff"), keys
+    verdicts = judged.select(*KEYS, *COUNTS, "base_failed", kept.alias("kept"), "excess", "cutoff")
+    return verdicts, keys
 
 
 def _measure(texts: DataFrame) -> DataFrame:

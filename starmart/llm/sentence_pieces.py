@@ -167,7 +167,7 @@ class Pieces:
 
 
 def _build_trie(scored: dict[str, tuple[float, int]]) -> dict:
-    """Maps a character to ``[the trie of what may follow, score, ids of the piece ending here]``."""
+    """Maps a character to ``[the trie of what follows, score, ids of the piece ending here]``."""
     trie: dict = {}
     for piece, (score, number) in scored.items():
         branches = trie

@@ -31,8 +31,8 @@ def assign_shards(documents: DataFrame, max_bytes: int = 64 << 20) -> DataFrame:
     limit on its own gets a shard to itself; only such shards exceed it.
 
     The result also adds ``n_bytes`` (0 for a null text), the row's ``hash``, and its bucket's
-    ``depth``, ``prefix`` and ``bucket_bytes``. Null ids are hashed like any other, other columns are
-    passed on unless they have one of these names, and no rows give no rows.
+    ``depth``, ``prefix`` and ``bucket_bytes``. Null ids are hashed like any other, other columns
+    are passed on unless they have one of these names, and no rows give no rows.
     """
     if max_bytes < 1:
         raise ValueError("max_bytes must be at least 1")
@@ -82,7 +82,8 @@ def split_buckets(sizes: DataFrame, max_bytes: int, first_depth: int) -> DataFra
         F.sum("n_rows").alias("n_rows"),
     ]
     siblings = Window.partitionBy("depth", F.shiftright("prefix", 1))
-    parent = (total.over(siblings) for total in (F.sum("bucket_bytes"), F.min("lowest"), F.max("highest")))
+    joint = F.sum("bucket_bytes"), F.min("lowest"), F.max("highest")
+    parent = (total.over(siblings) for total in joint)
     decisions = {
         "exists": (F.col("depth") == 0) | splits(*parent),
         "splits": splits(F.col("bucket_bytes"), F.col("lowest"), F.col("highest")),
@@ -98,12 +99,14 @@ def split_buckets(sizes: DataFrame, max_bytes: int, first_depth: int) -> DataFra
         pending = pending.withColumn("prefix", _prefix("lowest", F.lit(bottom)))
         depths = F.explode(F.sequence(F.lit(top), F.lit(bottom)))
         cells = pending.groupBy("prefix").agg(*totals).withColumn("depth", depths)
-        tree = cells.groupBy("depth", _prefix("lowest", F.col("depth")).alias("prefix")).agg(*totals)
+        ancestors = cells.withColumn("prefix", _prefix("lowest", F.col("depth")))
+        tree = ancestors.groupBy("depth", "prefix").agg(*totals)
         buckets = checkpoint(tree.withColumns(decisions).where("`exists`"), "buckets")
-        final.append(buckets.where(~F.col("splits")))
+        settled = buckets.where(~F.col("splits"))
+        final.append(settled.select("depth", "prefix", "bucket_bytes", "n_rows"))
         oversized = buckets.where(F.col("splits") & (F.col("depth") == bottom))
         if oversized.isEmpty():
-            return reduce(DataFrame.union, final).select("depth", "prefix", "bucket_bytes", "n_rows")
+            return reduce(DataFrame.union, final)
         pending = pending.join(oversized.select("prefix"), "prefix", "semi")
         top, bottom = bottom + 1, min(bottom + BITS_PER_PASS, HASH_BITS)
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import group_minima, number_values, offsets_of, owners, ranges
-from starmart.llm.parcels import Questions, ask_corpus, shard_count, shard_of
+from starmart.llm.parcels import Questions, ask_corpus, shards_for
 from starmart.llm.spans import SPANS, covered, flatten_spans, merge_windows
 from starmart.llm.tasks import block_slices, checkpoint, keyed_texts, text_bytes, with_results
 from starmart.llm.texts import Texts
@@ -40,10 +40,11 @@ def remove_repeated_windows(documents: DataFrame, window: int = 20) -> DataFrame
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    shards = shard_count(documents.sparkSession, text_bytes(documents), TEXT_BYTES_PER_SHARD)
+    shards = shards_for(documents.sparkSession, text_bytes(documents), TEXT_BYTES_PER_SHARD)
     found = ask_corpus(
         keyed_texts(documents),
-        partial(_earliest_windows, window=window, shards=shards),
+        shards,
+        partial(_earliest_windows, window=window),
         _starts_earlier,
         partial(_removed_spans, window=window),
         f"n_words long, removed_spans {SPANS}",
@@ -64,15 +65,15 @@ def rolling_hashes(tokens: np.ndarray, window: int, base: int) -> np.ndarray:
     return (sums[window:] - sums[:-window]) * powers[window - 1 :]
 
 
-def _earliest_windows(block: pa.RecordBatch, window: int, shards: int) -> Questions:
+def _earliest_windows(block: pa.RecordBatch, window: int) -> Questions:
     texts = Texts.of(block["text"])
     words = texts.words()
     tokens = texts.hashes(words.starts, words.ends)
     rows, starts = _window_places(words.per_text, window)
     places = offsets_of(words.per_text)[rows] + starts
     which, keys = number_values(rolling_hashes(tokens, window, _KEY_BASE)[places])
-    homes = np.empty(len(keys), np.int64)
-    homes[which] = shard_of(rolling_hashes(tokens, window, _SHARD_BASE)[places], shards)
+    homes = np.empty(len(keys), np.uint64)
+    homes[which] = rolling_hashes(tokens, window, _SHARD_BASE)[places]
     ids = block["doc_key"].to_numpy()[rows]
     first_ids, first_starts, later = _earliest(which, len(keys), ids, starts)
     return Questions([keys, first_ids, first_starts], homes, [words.per_text, which, later])

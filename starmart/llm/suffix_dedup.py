@@ -36,7 +36,7 @@ from starmart.llm.arrays import (
     owners,
     ranges,
 )
-from starmart.llm.parcels import Questions, ask_corpus, shard_count, shard_of
+from starmart.llm.parcels import Questions, ask_corpus, shards_for
 from starmart.llm.spans import SPANS, covered, flatten_spans, merge_windows
 from starmart.llm.tasks import (
     KEYS,
@@ -76,20 +76,20 @@ def remove_repeated_bytes(
     if min_length < 1:
         raise ValueError("min_length must be at least 1")
     spark, texts = documents.sparkSession, keyed_texts(documents)
-    shards = shard_count(spark, text_bytes(documents), TEXT_BYTES_PER_SHARD)
     counted = ask_corpus(
         texts,
-        partial(_anchors, length=min_length, shards=shards),
+        shards_for(spark, text_bytes(documents), TEXT_BYTES_PER_SHARD),
+        partial(_anchors, length=min_length),
         partial(_anchor_kinds, crowded_runs=crowded_runs),
         _run_kinds,
         "kinds binary, n_shared long",
     )
     with passing_table(counted.where(F.col("n_shared") > 0), "shared_runs") as shared:
         snippets = shared.agg(F.sum("n_shared")).first()[0] or 0
-        shards = shard_count(spark, snippets, SNIPPETS_PER_SHARD)
         found = ask_corpus(
             texts.join(shared, KEYS),
-            partial(_snippets, length=min_length, shards=shards),
+            shards_for(spark, snippets, SNIPPETS_PER_SHARD),
+            partial(_snippets, length=min_length),
             partial(_repeated_suffixes, length=min_length),
             partial(_removed_spans, length=min_length),
             f"removed_spans {SPANS}",
@@ -194,13 +194,13 @@ def _smallest_grams(eights: np.ndarray, n_suffixes: int, q: int, choices: int) -
     return hashes
 
 
-def _anchors(block: pa.RecordBatch, length: int, shards: int) -> Questions:
+def _anchors(block: pa.RecordBatch, length: int) -> Questions:
     runs = _runs(Texts.of(block["text"]), length)
     which, anchors = number_values(runs.anchors)
     # Within a shard half of the hash is enough: a collision only sends a few snippets in vain.
     records = [anchors.astype(np.uint32), np.bincount(which)]
     runs_per_text = np.bincount(runs.rows, minlength=len(block))
-    return Questions(records, shard_of(anchors, shards), [runs_per_text, which])
+    return Questions(records, anchors, [runs_per_text, which])
 
 
 def _anchor_kinds(anchors: np.ndarray, counts: np.ndarray, crowded_runs: int) -> np.ndarray:
@@ -215,7 +215,7 @@ def _run_kinds(answers: np.ndarray, runs_per_text: np.ndarray, which: np.ndarray
     return {"kinds": Texts(kinds, offsets).to_arrow(), "n_shared": n_shared}
 
 
-def _snippets(block: pa.RecordBatch, length: int, shards: int) -> Questions:
+def _snippets(block: pa.RecordBatch, length: int) -> Questions:
     """A snippet is a row of bytes: the run's text, zeros, and last the number of its suffixes."""
     texts, kinds = Texts.of(block["text"]), Texts.of(block["kinds"]).data
     runs = _runs(texts, length)
@@ -234,7 +234,7 @@ def _snippets(block: pa.RecordBatch, length: int, shards: int) -> Questions:
     routes[crowded] = texts.hashes(places[crowded], places[crowded] + length)
     runs_per_text = np.bincount(runs.rows, minlength=len(block))
     memo = [runs_per_text, runs.starts, runs.sizes, which, ids > first_ids[which]]
-    return Questions([snippets, first_ids], shard_of(routes, shards), memo)
+    return Questions([snippets, first_ids], routes, memo)
 
 
 def _in_use(sizes: np.ndarray, length: int) -> np.ndarray:

@@ -32,11 +32,6 @@ _LAST_ID = 2**63 - 1
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def exact_column(name: str) -> Column:
-    """The column with this name, even if it has dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def text_or_empty() -> Column:
     return F.coalesce(F.col("text").cast("string"), F.lit(""))
 

@@ -33,6 +33,7 @@ MIN_EVIDENCE = 10.8
 PENALTY = 0.02
 FIT_STEPS = 600
 
+_TEXT_COUNTS = "feature long, toxic long, clean long"
 _SCORES = "severity double, p_toxic double, grade int"
 # Digits, lower-case letters and the bytes of all non-ASCII characters.
 _IN_WORD = np.array([chr(byte).isalnum() or byte >= 0x80 for byte in range(256)])
@@ -179,13 +180,13 @@ def _word_features(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
 def _select_markers(examples: DataFrame, max_features: int) -> list[int]:
     toxic = F.col("grade") > 0
     n_toxic, n_clean = examples.agg(F.count_if(toxic), F.count_if(~toxic)).first()
-    counts = map_blocks(examples, _text_counts, "feature long, toxic long, clean long", _BLOCK_BYTES)
+    counts = map_blocks(examples, _text_counts, _TEXT_COUNTS, _BLOCK_BYTES)
     totals = counts.groupBy("feature").agg(*(F.sum(n).alias(n) for n in ("toxic", "clean")))
     in_toxic, in_clean = F.col("toxic"), F.col("clean")
 
     def log_likelihood(first: Column, second: Column) -> Column:
-        terms = (F.when(n > 0, n * F.log(n / (first + second))).otherwise(0) for n in (first, second))
-        return sum(terms)
+        both = first + second
+        return sum(F.when(n > 0, n * F.log(n / both)).otherwise(0) for n in (first, second))
 
     evidence = 2 * (
         log_likelihood(in_toxic, in_clean)

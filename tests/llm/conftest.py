@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark import SparkContext
 
+from starmart.llm import parcels
 from tests.llm.corpora import frame, odd_corpus
 
 
@@ -13,3 +15,10 @@ def corpus():
 @pytest.fixture(scope="session")
 def documents(spark, corpus):
     return frame(spark, corpus)
+
+
+@pytest.fixture
+def many_shards(monkeypatch):
+    """Records take several shuffles to their shards, as they do in a very large corpus."""
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 20)
+    monkeypatch.setattr(parcels, "MAX_FAN_OUT", 3)

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 
 from starmart.llm.arrays import smallest_linked
 from starmart.llm.ngram_tables import distinct_rows
-from starmart.llm.parcels import deal, gather, pack, unpack
+from starmart.llm.parcels import MAX_FAN_OUT, Route, gather, pack, unpack
 from starmart.llm.tasks import block_slices, passing_table
 from starmart.llm.texts import Texts
 from starmart.storage.folders import matching
@@ -27,13 +27,18 @@ def test_packed_columns_come_back(columns):
 
 def test_records_reach_their_address_in_order():
     rows = np.arange(12, dtype=np.uint8).reshape(4, 3)
-    parcels = deal(np.array([70_000, 1, 70_000, 1]), 9, np.array([4, 3, 2, 1]), rows)
-    (numbers, matrix), sizes = gather(parcels)
+    parcels = Route.to(2).deal(np.array([70_000, 1, 70_000, 1]), 9, np.array([4, 3, 2, 1]), rows)
+    senders, numbers, matrix = gather(parcels)
     assert parcels["address"].to_pylist() == [1, 70_000]
-    assert (numbers.tolist(), sizes.tolist()) == ([3, 1, 4, 2], [2, 2])
+    assert (numbers.tolist(), senders.tolist()) == ([3, 1, 4, 2], [9] * 4)
     assert matrix.tolist() == rows[[1, 3, 0, 2]].tolist()
 
 
+def test_a_block_makes_few_parcels_even_for_millions_of_shards():
+    addresses = np.arange(0, 20_000_000, 400)
+    assert len(Route.to(20_000_000).deal(addresses, 0)) <= MAX_FAN_OUT < len(addresses)
+
+
 @many
 @given(texts)
 def test_words_are_found_and_only_equal_words_share_a_hash(values):

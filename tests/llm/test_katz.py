@@ -63,7 +63,7 @@ def assert_scores_match(scored, plain):
         assert row["score"] == pytest.approx(plain.score(row["text"]), rel=1e-6)
 
 
-@pytest.mark.parametrize("order", [2, 3, 4])
+@pytest.mark.parametrize("order", [2, 4])
 def test_scores_equal_the_plain_recursion(spark, tmp_path, documents, corpus, order):
     trained = train_katz(documents, str(tmp_path / "model"), order)
     model = KatzModel.load(spark, trained.location)
@@ -75,6 +75,12 @@ def test_scores_equal_the_plain_recursion(spark, tmp_path, documents, corpus, or
     assert_scores_match(scored, plain)
 
 
+def test_scores_are_the_same_by_way_of_relays(spark, tmp_path, documents, corpus, many_shards):
+    model = train_katz(documents, str(tmp_path / "model"))
+    plain = PlainKatz([text for _, text in corpus], 3)
+    assert_scores_match(score_documents(documents, model).collect(), plain)
+
+
 def test_every_distribution_sums_to_one(spark, tmp_path, monkeypatch):
     chance = random.Random(3)
     texts = [" ".join(chance.choices("abcde", [9, 5, 3, 1, 1], k=6)) for _ in range(40)]
@@ -87,8 +93,8 @@ def test_every_distribution_sums_to_one(spark, tmp_path, monkeypatch):
     model = train_katz(frame(spark, list(enumerate(texts))), str(tmp_path / "model"))
     words = [*"abcde", "only", "this", "new"]
     probes = [f"{u} {v} {w}" for u in words for v in words for w in words]
-    # So small a share makes every shard answer from several copies.
-    monkeypatch.setattr(katz, "TEXT_BYTES_PER_SHARD", 100)
+    # A corpus that seems so large makes every shard answer from several copies.
+    monkeypatch.setattr(katz, "BLOCK_BYTES", 100)
     scored = score_documents(frame(spark, list(enumerate(probes)), 7), model)
     assert_scores_match(scored.collect(), plain)
 

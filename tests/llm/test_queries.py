@@ -92,7 +92,8 @@ def test_every_row_has_a_result(spark, folder, query, table, key):
 
 
 def test_toxic_documents_outside_the_training_labels_are_caught(spark):
-    documents, labels = (queries.read(spark, data_folder("sf0.1"), t) for t in ("documents", "labels"))
+    folder = data_folder("sf0.1")
+    documents, labels = (queries.read(spark, folder, name) for name in ("documents", "labels"))
     grades, held_out = labels.select("doc_id", F.col("toxic").alias("grade")), "doc_id % 4 = 0"
     training = grades.where(f"NOT {held_out}")
     model = train_severity(documents, training, escalate_at=queries.SEVERITY_STEPS)

@@ -34,12 +34,16 @@ def outcome(cleaned):
     return bag((*row[:3], tuple(map(tuple, row[3])), bytes(row[4])) for row in rows)
 
 
-@pytest.mark.parametrize(("length", "crowded_runs"), [(50, 8192), (50, 3), (11, 20), (1, 500)])
+@pytest.mark.parametrize(("length", "crowded_runs"), [(50, 3), (11, 20), (1, 500)])
 def test_removal_equals_brute_force(documents, corpus, length, crowded_runs):
     cleaned = remove_repeated_bytes(documents, length, crowded_runs=crowded_runs)
     assert outcome(cleaned) == bag(brute_force(corpus, length))
 
 
+def test_removal_is_the_same_by_way_of_relays(documents, corpus, many_shards):
+    assert outcome(remove_repeated_bytes(documents)) == bag(brute_force(corpus, 50))
+
+
 def test_matches_need_the_full_length_and_never_cross_documents(spark):
     text = "".join(random.Random(1).choices("abcdefgh", k=120))
     rows = [(1, text[:60]), (2, text[60:]), (3, text[30:90]), (4, text[:49] + "!"), (5, text[:50])]
