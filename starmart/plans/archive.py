@@ -38,7 +38,7 @@ def remove_reloaded_facts(warehouse: Warehouse) -> DataFrame:
 
 
 def months_with_removals(release: Release) -> DataFrame:
-    """The stored monthly totals beside each month's archived facts; unknown days are a null month."""
+    """The monthly totals beside each month's archived facts; unknown days are a null month."""
     star = release.star()
     days = {"date_key": star.dates.select("date_key", "year", "month")}
     undated = look_up(star.facts, days, row_id=["sale_key"], how="left_anti")

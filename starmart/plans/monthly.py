@@ -41,13 +41,14 @@ def refresh_changed_months(warehouse: Warehouse, since: datetime | None = None)
     Returns the stored table, with ``refreshed`` marking the recomputed months.
     """
     with warehouse.change() as draft:
-        unseen = draft.folders_after(FACT_SALES, 0 if since else draft.notes.get(_REFRESHED_RELEASE, 0))
+        last_seen = 0 if since else draft.notes.get(_REFRESHED_RELEASE, 0)
+        unseen = draft.folders_after(FACT_SALES, last_seen)
         since, new_facts = since or refreshed_to(draft), draft.read_folders(FACT_SALES, unseen)
         if unseen:
             draft.notes[_REFRESHED_RELEASE] = draft.base.number
         if since is not None:
             new_facts = new_facts.where(F.col("created_at") >= since)
-        months = replace_months(draft, new_facts)
+        months = __replace_months(draft, new_facts)
         newest = new_facts.agg(F.unix_micros(F.max("created_at"))).first()[0]
         if newest is not None:
             since = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=newest)
@@ -88,7 +89,7 @@ def months_of(release: Release, facts: DataFrame) -> dict[str, dict]:
     return {month["label"]: month.asDict() for month in months}
 
 
-def replace_months(draft: Draft, changed_facts: DataFrame) -> DataFrame:
+def _replace_months(draft: Draft, changed_facts: DataFrame) -> DataFrame:
     """Recompute the months of these facts and return those months."""
     touched = months_of(draft, changed_facts)
     months = local_table(draft.spark, touched.values(), MONTHLY_SALES.schema[:2])

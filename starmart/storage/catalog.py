@@ -28,9 +28,9 @@ from starmart.operators.columns import quoted
 SUMMARY_VIEW = "vw_sales_summary"
 POINTER_VIEW = "_release"
 
-# Region and date come first, so that filters on them apply before anything is shuffled. The facts of
-# the 32 best sellers are dealt over 256 lanes, each with a copy of the product. Totalling per buyer
-# gives the exact distinct count, and shrinks the busiest account before the customer join.
+# Region and date come first, so that filters on them apply before the facts are shuffled. The facts
+# of the 32 best sellers are dealt over 256 lanes, each with a copy of the product. Totalling per
+# buyer gives the exact distinct count, and shrinks the busiest account before the customer join.
 SUMMARY_VIEW_QUERY = """
 WITH best_sellers AS (
     SELECT collect_list(product_key) AS product_keys
@@ -39,8 +39,8 @@ WITH best_sellers AS (
         GROUP BY product_key ORDER BY count(*) DESC, product_key LIMIT 32
     )
 ), sales AS (
-    SELECT d.year, d.month, r.region_name, f.product_key, f.customer_key, f.quantity, f.total_amount,
-           if(array_contains((TABLE best_sellers), f.product_key), hash(f.sale_key) & 255, 0) AS lane
+    SELECT d.year, d.month, r.region_name, product_key, customer_key, quantity, total_amount,
+           if(array_contains((TABLE best_sellers), product_key), hash(sale_key) & 255, 0) AS lane
     FROM {prefix}fact_sales f
     JOIN {prefix}dim_region r USING (region_key)
     JOIN {prefix}dim_date d USING (date_key)
@@ -111,7 +111,8 @@ def show_release(
         registered = _declare(spark, name, table, f"{location}/{table.name}", partitioned=True)
         generation, obsolete[name] = _register(spark, name, registered, own, number)
         if own:
-            sources.append((table, f"{name} WHERE _generation = {generation} AND _release <= {number}"))
+            published = f"_generation = {generation} AND _release <= {number}"
+            sources.append((table, f"{name} WHERE {published}"))
         for attached in set(folders).difference(own):
             name = identifier(database, f"_{table.name}_{_digest(attached)}")
             _declare(spark, name, table, attached, partitioned=False)
@@ -188,7 +189,8 @@ def _all_rows(tables: Sequence[Table], sources: Sequence[tuple[Table, str]]) ->
 
 def _create_view(spark: SparkSession, name: str, comment: str, query: str) -> None:
     if not spark.catalog.tableExists(name):
-        spark.sql(f"CREATE VIEW {name} WITH SCHEMA EVOLUTION COMMENT {sql_text(comment)} AS {query}")
+        options = f"WITH SCHEMA EVOLUTION COMMENT {sql_text(comment)}"
+        spark.sql(f"CREATE VIEW {name} {options} AS {query}")
 
 
 def _digest(folder: str) -> int:

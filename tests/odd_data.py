@@ -148,14 +148,15 @@ def _unchecked_star(draw: _Draws) -> dict[str, list[dict]]:
         options = [None]
         if field.max_length:
             options += ["new", "x" * field.max_length, "x" * (field.max_length + 1)]
-        options += [end + step for end, step in ((field.low, -1), (field.high, 1)) if end is not None]
+        bounds = (field.low, -1), (field.high, 1)
+        options += [bound + step for bound, step in bounds if bound is not None]
         return draw.mostly([value], options, 0.06)
 
     tables = {}
     for table, rows in zip((model.FACT_SALES, *model.DIMENSIONS), _star(draw).values()):
         rows += [{**row, table.key: row[table.key] - 1_000} for row in draw.sample(rows, 2)]
         tables[f"import_{table.name}"] = [
-            {**{f.name: changed(f, row.get(f.name)) for f in table.fields}, table.key: row[table.key]}
+            row | {field.name: changed(field, row.get(field.name)) for field in table.fields[1:]}
             for row in rows
         ]
     return tables

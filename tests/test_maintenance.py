@@ -115,7 +115,8 @@ def test_loads_and_refreshes_open_only_the_months_that_they_touch(spark, warehou
 
 def test_reloaded_facts_move_to_a_growing_archive(spark, warehouse):
     facts = [fact(key, created_at=at) for key, at in enumerate([LOAD_TIME, LOAD_TIME, LATER, None])]
-    schema.import_star(warehouse, star_of(spark, fact_sales=[*facts, fact(4, date_key=2)], dim_date=MONTHS))
+    facts.append(fact(4, date_key=2))
+    schema.import_star(warehouse, star_of(spark, fact_sales=facts, dim_date=MONTHS))
     [february] = warehouse.open().folders_with(FACT_SALES, "month", ["2025-02"])
     months = [(2025, 1, 3, 1, 3, 1, 1), (2025, 2, 1, 1, 1, 0, 0)]
     assert rows_of(archive.remove_reloaded_facts(warehouse)) == months
@@ -132,7 +133,8 @@ def test_reloaded_facts_move_to_a_growing_archive(spark, warehouse):
 
 
 def test_merging_a_star_again_adds_nothing(spark, odd_folder):
-    warehouse, imported = trial_warehouse(spark, odd_folder), read_star(spark, odd_folder, "import_")
+    warehouse = trial_warehouse(spark, odd_folder)
+    imported = read_star(spark, odd_folder, "import_")
     stored = rows_of(warehouse.read(FACT_SALES))
     outcomes = rows_of(mergers.merge_star(warehouse, imported, "sister", LOAD_TIME))
     assert {row[1] for row in outcomes} == {"loaded", "broken_rule", "no_member"}

@@ -96,7 +96,8 @@ def shuffles_below(node) -> Iterator[tuple[str, list[int]]]:
 def test_the_summary_view_spreads_a_best_seller_by_itself(spark, like_a_cluster, tmp_path):
     star = read_star(spark, data_folder(SCALE))
     best_seller = star.products.first().product_key
-    product = F.when(F.hash("sale_key", "date_key") % 3 == 0, best_seller).otherwise(F.col("product_key"))
+    one_in_three = F.hash("sale_key", "date_key") % 3 == 0
+    product = F.when(one_in_three, best_seller).otherwise(F.col("product_key"))
     skewed = star.with_facts(star.facts.withColumn("product_key", product))
     for table in STAR_TABLES:
         skewed.read(table).write.parquet(table_path(str(tmp_path), table))

@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from starmart.model import DIM_PRODUCT
 from starmart.queries import conforming, loads, reports
 from tests.builders import calendar_day, fact, rows_of, sale, staged
 from tests.odd_data import write_folder
@@ -19,8 +20,8 @@ NOVELTY = {"product_name": "Kite", "category": "Toys"}
 @pytest.fixture(scope="module")
 def run(spark, tmp_path_factory):
     def product(key, category, subcategory, price):
-        names = {"product_id": f"p{key}", "product_name": "Kite", "category": category}
-        return {"product_key": key, **names, "subcategory": subcategory, "unit_price": Decimal(price)}
+        values = key, f"p{key}", "Kite", category, subcategory, Decimal(price)
+        return dict(zip(DIM_PRODUCT.columns, values))
 
     def sold(key, amount, day, product, customer, region, **changes):
         keys = {"product_key": product, "customer_key": customer, "region_key": region}
@@ -77,7 +78,8 @@ def test_regions_share_the_revenue_of_known_regions(run):
 
 
 def test_quarters_are_labelled(run):
-    assert run(reports.quarterly_performance) == [(2023, 4, 10, "2023-Q4"), (2024, 1, 90, "2024-Q1")]
+    expected = [(2023, 4, 10, "2023-Q4"), (2024, 1, 90, "2024-Q1")]
+    assert run(reports.quarterly_performance) == expected
 
 
 def test_each_place_has_its_share_of_the_level_above(run):
