@@ -48,7 +48,7 @@ def refresh_changed_months(warehouse: Warehouse, since: datetime | None = None)
             draft.notes[_REFRESHED_RELEASE] = draft.base.number
         if since is not None:
             new_facts = new_facts.where(F.col("created_at") >= since)
-        months = __replace_months(draft, new_facts)
+        months = _replace_months(draft, new_facts)
         newest = new_facts.agg(F.unix_micros(F.max("created_at"))).first()[0]
         if newest is not None:
             since = datetime.fromtimestamp(0, UTC) + timedelta(microseconds=newest)
@@ -74,7 +74,7 @@ def update_monthly_sales(draft: Draft, changed_facts: DataFrame | None = None) -
     if not draft.notes.get(_COMPLETE):
         rebuild_monthly_sales(draft)
     else:
-        replace_months(draft, changed_facts or draft.changed_rows(FACT_SALES))
+        _replace_months(draft, changed_facts or draft.changed_rows(FACT_SALES))
 
 
 def mark_monthly_sales_stale(draft: Draft) -> None:
