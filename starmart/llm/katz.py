@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import group_sums, offsets_of
 from starmart.llm.ngram_tables import (
     Block,
+    count_rows,
     distinct_rows,
     find_rows,
     look_up_keys,
@@ -142,6 +143,19 @@ class _Entries(NamedTuple):
     backoffs: np.ndarray | None = None
 
 
+class _Evaluation(NamedTuple):
+    """A block's distinct n-grams with their log10 probabilities, and the one ``at`` each token.
+
+    A token too near the start of its text for an n-gram keeps the score of a shorter one.
+    """
+
+    grams: Columns
+    entries: _Entries
+    scores: np.ndarray
+    at: np.ndarray
+    token_scores: np.ndarray
+
+
 def good_turing_losses(spectrum: Sequence[int]) -> list[int]:
     """What Katz's discount takes from a count of 0, 1, 2 and so on, times ``UNIT``.
 
@@ -266,8 +280,7 @@ def _encoded(
 
 
 def _block_ngrams(columns: Columns, n: int) -> tuple[Columns, np.ndarray]:
-    grams, _, which = _block(columns).ngrams(n)
-    return grams, np.bincount(which)
+    return _block(columns).count_ngrams(n)
 
 
 def _add_counts(sent: pa.Table) -> pa.Table:
@@ -299,7 +312,7 @@ def _backoffs(spark: SparkSession, model: KatzModel, n: int) -> DataFrame:
 
 
 def _distinct_suffixes(columns: Columns) -> Columns:
-    return distinct_rows(columns[1:-1])[0]
+    return count_rows(columns[1:-1])[0]
 
 
 def _suffix_values(grams: Columns, answers: pa.Table, model: KatzModel, n_values: int) -> Columns:
@@ -337,31 +350,33 @@ def _normalise(stored: pa.Table, sent: pa.Table, *answers: pa.Table, model: Katz
 
 
 def _distinct_ngrams(columns: Columns, n: int) -> Columns:
-    return _block(columns).ngrams(n)[0]
+    return _block(columns).count_ngrams(n)[0]
 
 
 def _score_block(stored: pa.Table, *answers: pa.Table, model: KatzModel) -> pa.Table:
     columns = contents(stored)
     block, words = _block(columns), _Entries(*columns[len(Block._fields) :])
 
-    def evaluate(n: int) -> tuple[np.ndarray, _Entries, np.ndarray]:
-        """Each token's log10 probability after n - 1 tokens, the n-grams, and each token's one."""
+    def evaluate(n: int) -> _Evaluation:
         level = model.levels[n]
         if n == 1:
             unknown, total = model.word_masses()
             masses = np.where(words.counts > 0, level.discounted(words.counts), unknown)
-            return np.log10(masses / total)[block.tokens], words, block.tokens
-        scores, shorter, shorter_at = evaluate(n - 1)
-        grams, ends, which = block.ngrams(n)
+            scores = np.log10(masses / total)
+            return _Evaluation([block.words], words, scores, block.tokens, scores[block.tokens])
+        shorter, ends = evaluate(n - 1), block.ngram_ends(n)
+        # An n-gram is the pair of its context and its suffix, which are both one word shorter.
+        (contexts, suffixes), which = distinct_rows([shorter.at[:-1][ends[1:]], shorter.at[ends]])
+        grams = [shorter.grams[0][contexts], *(column[suffixes] for column in shorter.grams)]
         entries = _Entries(*read_answers(answers[n - 2], grams, model.shards, _n_values(model, n)))
-        counts, contexts = entries.counts[which], shorter_at[ends - 1]
-        seen = counts > 0
-        scores[ends[~seen]] += shorter.backoffs[contexts[~seen]].astype(np.uint32).view(np.float32)
-        totals = (shorter.counts + shorter.spares)[contexts[seen]] * UNIT
-        scores[ends[seen]] = np.log10(level.discounted(counts[seen]) / totals)
-        gram_at = np.zeros(len(scores), which.dtype)
-        gram_at[ends] = which
-        return scores, entries, gram_at
+
+        weights = shorter.entries.backoffs.astype(np.uint32).view(np.float32)
+        scores, seen = weights[contexts] + shorter.scores[suffixes], entries.counts > 0
+        totals = (shorter.entries.counts + shorter.entries.spares)[contexts[seen]] * UNIT
+        scores[seen] = np.log10(level.discounted(entries.counts[seen]) / totals)
+        at, token_scores = np.zeros(len(ends), which.dtype), shorter.token_scores
+        at[ends], token_scores[ends] = which, scores[which]
+        return _Evaluation(grams, entries, scores, at, token_scores)
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values[1:], offsets_of(block.n_tokens)[:-1])
@@ -374,6 +389,6 @@ def _score_block(stored: pa.Table, *answers: pa.Table, model: KatzModel) -> pa.T
             "n_tokens": block.n_tokens,
             "n_known": per_text(np.sign(words.counts)[block.tokens]),
             "base_score": per_text(add_one[block.tokens]),
-            "score": per_text(evaluate(model.order)[0]),
+            "score": per_text(evaluate(model.order).token_scores),
         }
     )

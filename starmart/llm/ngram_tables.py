@@ -12,11 +12,12 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import changes, mix, number_values, offsets_of, ranges
+from starmart.llm.arrays import changes, number_values, offsets_of
 from starmart.llm.parcels import (
     PARCELS,
     Columns,
@@ -27,6 +28,7 @@ from starmart.llm.parcels import (
     gather,
     meet,
     parcel,
+    shard_of,
     unpack,
 )
 from starmart.llm.tasks import KEYS
@@ -49,11 +51,17 @@ class Block(NamedTuple):
     tokens: np.ndarray
     words: np.ndarray
 
-    def ngrams(self, n: int) -> tuple[Columns, np.ndarray, np.ndarray]:
-        """The distinct n-grams, the positions at which one ends, and which one ends there."""
-        ends = np.flatnonzero(ranges(0, self.n_tokens) >= n - 2) + 1
-        grams, which = distinct_rows([self.tokens[ends - back] for back in reversed(range(n))])
-        return [self.words[column] for column in grams], ends, which
+    def count_ngrams(self, n: int) -> tuple[Columns, np.ndarray]:
+        """The distinct n-grams, sorted, and how often each occurs."""
+        tokens, inside = self.tokens.astype(np.int32), self.ngram_ends(n)[n - 1 :]
+        grams, counts = count_rows([tokens[i:][: len(inside)][inside] for i in range(n)])
+        return [self.words.take(column) for column in grams], counts
+
+    def ngram_ends(self, n: int) -> np.ndarray:
+        """Marks the tokens with n - 1 others before them, from their text's opening boundary on."""
+        inside = np.ones(len(self.tokens) + n, bool)
+        inside[offsets_of(self.n_tokens)[:, None] + np.arange(1, n - 1)] = inside[0] = False
+        return inside[: len(self.tokens)]
 
 
 def tokenize(texts: pa.RecordBatch, number: int) -> pa.Table:
@@ -66,22 +74,56 @@ def tokenize(texts: pa.RecordBatch, number: int) -> pa.Table:
     return parcel(number, *keys, words.per_text + 1, tokens, hashes)
 
 
+def count_rows(columns: Columns) -> tuple[Columns, np.ndarray]:
+    """The distinct rows of non-negative columns, sorted, and how often each occurs."""
+    widths = [_bits(column) for column in columns]
+    if sum(widths) > 63:
+        rows, which = distinct_rows(columns)
+        return rows, np.bincount(which)
+    codes = np.zeros_like(columns[0], np.int64)
+    for column, width in zip(columns, widths):
+        codes <<= width
+        codes |= column
+    codes.sort()
+    firsts = np.flatnonzero(changes(codes))
+    distinct, shifts = codes[firsts], sum(widths) - np.cumsum(widths)
+    rows = [distinct >> shift & (1 << width) - 1 for shift, width in zip(shifts, widths)]
+    return rows, np.diff(firsts, append=len(codes))
+
+
 def distinct_rows(columns: Columns) -> tuple[Columns, np.ndarray]:
     """The distinct rows of non-negative columns, sorted, and each row's place among them."""
-    codes = columns[0]
+    codes = columns[0].astype(np.int64)
     for column in columns[1:]:
-        radix = int(column.max(initial=0)) + 1
-        if (int(codes.max(initial=0)) + 1) * radix >= 2**63:
-            codes = distinct_rows([codes])[1].astype(np.int64)
-        codes = codes * radix + column
-    order = np.argsort(codes)
-    new = changes(codes[order])
-    which = np.empty(len(codes), np.int32)
-    which[order] = np.cumsum(new, dtype=np.int32) - 1
-    firsts = order[new]
+        if _bits(codes) + _bits(column) + len(codes).bit_length() > 63:
+            codes = _rank(codes)[1].astype(np.int64)
+        codes <<= _bits(column)
+        codes |= column
+    firsts, which = _rank(codes)
     return [column[firsts] for column in columns], which
 
 
+def _rank(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A position of each distinct code, in their order, and the rank of every code."""
+    shift = len(codes).bit_length()
+    if _bits(codes) + shift > 63:
+        order = np.argsort(codes)
+        new = changes(codes[order])
+    else:
+        # Sorting codes with their positions attached is several times quicker than argsort.
+        order = codes << shift | np.arange(len(codes))
+        order.sort()
+        new = changes(order >> shift)
+        order &= (1 << shift) - 1
+    ranks = np.empty(len(codes), np.int32)
+    ranks[order] = np.cumsum(new, dtype=np.int32) - 1
+    return order[new], ranks
+
+
+def _bits(values: np.ndarray) -> int:
+    return int(values.max(initial=0)).bit_length()
+
+
 def send_to_shards(shards: Route, sender: int, keys: Columns, *values: np.ndarray) -> pa.Table:
     return shards.deal(_homes(keys, shards.size), sender, *keys, *values)
 
@@ -143,20 +185,17 @@ def read_answers(answers: pa.Table, keys: Columns, shards: int, n_values: int) -
 
 def find_rows(stored: Columns, keys: Columns) -> np.ndarray:
     """The row of each key among a shard's distinct keys, or -1."""
-    n_stored = len(stored[0])
-    which, distinct = number_values(np.concatenate([_fingerprints(stored), _fingerprints(keys)]))
-    rows = np.full(len(distinct), -1)
-    rows[which[:n_stored]] = np.arange(n_stored)
-    return rows[which[n_stored:]]
+    return pd.Index(_fingerprints(stored)).get_indexer(_fingerprints(keys))
 
 
 def _fingerprints(keys: Columns) -> np.ndarray:
-    """A single word's id or hash is its own fingerprint, so ids can be chosen to suit a shard."""
-    fingerprints = keys[0].view(np.uint64)
-    for column in keys[1:]:
-        fingerprints = mix(fingerprints) + column.view(np.uint64)
-    return fingerprints if len(keys) == 1 else mix(fingerprints)
+    fingerprints = np.zeros(len(keys[0]), np.uint64)
+    for column in keys:
+        fingerprints ^= column.view(np.uint64)
+        fingerprints *= np.uint64(0xD1342543DE82EF95)
+    return fingerprints
 
 
 def _homes(keys: Columns, shards: int) -> np.ndarray:
-    return (_fingerprints(keys) % np.uint64(shards)).view(np.int64)
+    """A single word goes by its remainder, so its id can be chosen to share its hash's shard."""
+    return keys[0] % shards if len(keys) == 1 else shard_of(_fingerprints(keys), shards)

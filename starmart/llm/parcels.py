@@ -23,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import changes, mix
+from starmart.llm.arrays import changes, mix, offsets_of
 from starmart.llm.tasks import BLOCK_BYTES, KEY_SCHEMA, KEYS, map_blocks
 
 PARCELS = "address long, payload binary"
@@ -139,7 +139,8 @@ class Route:
 
     def deal(self, addresses: np.ndarray, sender: int, *columns: np.ndarray) -> pa.Table:
         """In a task: put each record into the parcel that leads to its address."""
-        return self._forward(self.fan_out, np.full(len(addresses), sender), *columns, addresses)
+        senders = np.broadcast_to(sender, len(addresses))
+        return self._forward(self.fan_out, senders, *columns, addresses)
 
     def deliver(self, dealt: DataFrame) -> DataFrame:
         """Turn what the tasks have dealt into parcels with their final addresses."""
@@ -166,12 +167,12 @@ class Route:
         else:
             *columns, addresses = columns
         order = dealing_order(addresses)
-        firsts = np.flatnonzero(changes(addresses[order]))
+        addresses, sizes = np.unique(addresses, return_counts=True)
         payloads = [
             pack(*(column[order[start:end]] for column in columns))
-            for start, end in pairwise([*firsts, len(order)])
+            for start, end in pairwise(offsets_of(sizes))
         ]
-        return _parcels(addresses[order[firsts]], payloads)
+        return _parcels(addresses, payloads)
 
 
 def _parcels(addresses: Sequence[int], payloads: Sequence[bytes]) -> pa.Table:
@@ -184,6 +185,11 @@ def shards_for(spark: SparkSession, amount: int, per_shard: int) -> Route:
     return Route.to(max(amount // per_shard + 1, spark.sparkContext.defaultParallelism))
 
 
+def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
+    """The shard that the upper half of each 64-bit hash chooses."""
+    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).view(np.int64)
+
+
 def send_from_blocks(
     texts: DataFrame,
     send: Callable[[pa.RecordBatch, int], pa.Table],
@@ -224,7 +230,7 @@ def meet(
 
 
 class Questions(NamedTuple):
-    """The records that a block sends, the hashes that choose their shards, and what it remembers."""
+    """A block's records, the hashes that choose their shards, and what it wants to remember."""
 
     records: Columns
     hashes: np.ndarray
@@ -250,7 +256,7 @@ def ask_corpus(
     # A block's memo makes the whole trip under the negative address ~number.
     def send(block: pa.RecordBatch, number: int) -> pa.Table:
         records, hashes, memo = ask(block)
-        homes = ((hashes >> np.uint64(32)) * np.uint64(shards.size) >> np.uint64(32)).view(np.int64)
+        homes = shard_of(hashes, shards.size)
         keys = (block[key].to_numpy() for key in KEYS)
         own = parcel(~number, np.array([len(homes)]), *keys, *memo)
         return pa.concat_tables([own, shards.deal(homes, number, np.arange(len(homes)), *records)])

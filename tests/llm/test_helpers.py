@@ -1,12 +1,14 @@
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starmart.llm.arrays import smallest_linked
-from starmart.llm.ngram_tables import distinct_rows
+from starmart.llm.ngram_tables import count_rows, distinct_rows
 from starmart.llm.parcels import MAX_FAN_OUT, Route, gather, pack, unpack
 from starmart.llm.tasks import block_slices, passing_table
 from starmart.llm.texts import Texts
@@ -62,7 +64,9 @@ def test_blocks_cover_all_rows_and_exceed_the_limit_by_one_text_at_most(values,
 @many
 @given(st.lists(st.tuples(*[st.sampled_from([0, 1, 7, 2**38])] * 3)))
 def test_distinct_rows_are_sorted_even_if_they_overflow_one_integer(rows):
-    distinct, which = distinct_rows(list(np.array(rows, np.int64).reshape(-1, 3).T))
+    columns = list(np.array(rows, np.int64).reshape(-1, 3).T)
+    (distinct, which), (counted, counts) = distinct_rows(columns), count_rows(columns)
+    assert list(zip(zip(*counted), counts)) == sorted(Counter(rows).items())
     distinct = list(zip(*(column.tolist() for column in distinct)))
     assert distinct == sorted(set(rows))
     assert [distinct[place] for place in which] == rows
