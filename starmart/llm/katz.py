@@ -61,6 +61,7 @@ from starmart.llm.tasks import (
     text_bytes,
     with_results,
 )
+from starmart.operators.columns import union_all
 from starmart.storage.folders import read_latest_release, write_release
 
 # Larger counts are reliable and are not discounted.
@@ -68,6 +69,8 @@ MAX_DISCOUNTED = 5
 # Discounted counts are whole multiples of 1 / UNIT, so their sums are exact in any order.
 UNIT = 4096
 TEXT_BYTES_PER_SHARD = 6 << 20
+# The blocks are scored in this many turns, which divides the disk space that their lookups take.
+SCORING_TURNS = 2
 
 _COUNTS = f"{PARCELS}, total long, spectrum array<long>"
 _SCORES = f"{KEY_SCHEMA}, n_tokens long, n_known long, base_score double, score double"
@@ -203,7 +206,7 @@ def train_katz(documents: DataFrame, location: str, order: int = 3) -> KatzModel
             sent = send_from(blocks, shards, partial(_block_ngrams, n=n))
             count(n, meet([sent], _add_counts, _COUNTS))
     for n in range(1, order):
-        store(_backoffs(spark, model, n), f"{location}/backoffs_{n}")
+        _store_backoffs(spark, model, n)
     write_release(spark, location, 1, asdict(model))
     return model
 
@@ -216,20 +219,30 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     alone. Null and repeated ids do not matter, other columns are passed on unless they have one of
     these names, and no rows give no rows.
     """
-    n_blocks, answers = text_bytes(documents) // BLOCK_BYTES + 1, []
+    n_blocks = text_bytes(documents) // BLOCK_BYTES + 1
     with ExitStack() as scratch:
         with passing_table(send_from_blocks(keyed_texts(documents), tokenize), "tokens") as hashed:
             encoded = _encoded(hashed, n_blocks, model, ["words", "backoffs_1"], n_values=4)
             blocks = scratch.enter_context(encoded)
+        turn = F.pmod(F.xxhash64("address"), F.lit(SCORING_TURNS))
+        scores = union_all(
+            _score_blocks(blocks.where(turn == number), n_blocks // SCORING_TURNS + 1, model)
+            for number in range(SCORING_TURNS)
+        )
+    perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
+    return with_results(documents, scores.dropDuplicates(KEYS).withColumn("perplexity", perplexity))
+
+
+def _score_blocks(blocks: DataFrame, n_blocks: int, model: KatzModel) -> DataFrame:
+    with ExitStack() as scratch:
+        answers = []
         for n in range(model.order, 1, -1):
             names = [f"counts_{n}", *[f"backoffs_{n}"] * (n < model.order)]
             keys = partial(_distinct_ngrams, n=n)
             answered = model.look_up(blocks, n_blocks, keys, names, _n_values(model, n))
             answers.insert(0, scratch.enter_context(passing_table(answered, "answers")))
         scores = meet([blocks, *answers], partial(_score_block, model=model), _SCORES)
-        scores = checkpoint(scores.dropDuplicates(KEYS), "scores")
-    perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
-    return with_results(documents, scores.withColumn("perplexity", perplexity))
+        return checkpoint(scores, "scores")
 
 
 def _n_values(model: KatzModel, n: int) -> int:
@@ -295,8 +308,8 @@ def _counts_parcel(shard: int, grams: Columns, counts: np.ndarray) -> pa.Table:
     return counted.append_column("spectrum", pa.array([spectrum]))
 
 
-def _backoffs(spark: SparkSession, model: KatzModel, n: int) -> DataFrame:
-    """The spare count and the backoff weight of each context of ``n`` words."""
+def _store_backoffs(spark: SparkSession, model: KatzModel, n: int) -> None:
+    """Store the spare count and the backoff weight of each context of ``n`` words."""
     table, shards = partial(model.table, spark), Route.to(model.shards)
 
     def suffix_answers(length: int, names: list[str], n_values: int) -> DataFrame:
@@ -305,10 +318,11 @@ def _backoffs(spark: SparkSession, model: KatzModel, n: int) -> DataFrame:
 
     continuations = [table(f"counts_{n + 1}"), suffix_answers(n + 1, ["counts"], 1)]
     masses = meet(continuations, partial(_send_masses, model=model, shards=shards))
-    sources = [table(f"counts_{n}"), shards.deliver(masses)]
-    if n > 1:
-        sources.append(suffix_answers(n, ["counts", "backoffs"], 2))
-    return meet(sources, partial(_normalise, model=model))
+    with passing_table(shards.deliver(masses), "masses") as delivered:
+        sources = [table(f"counts_{n}"), delivered]
+        if n > 1:
+            sources.append(suffix_answers(n, ["counts", "backoffs"], 2))
+        store(meet(sources, partial(_normalise, model=model)), f"{model.location}/backoffs_{n}")
 
 
 def _distinct_suffixes(columns: Columns) -> Columns:
