@@ -107,7 +107,7 @@ def test_every_file_is_read_by_its_own_layout(warehouse, delivery, tmp_path):
     first, *others = map(json.dumps, builders.records(builders.CUSTOMERS_CSV))
     folders = {
         "sales": ["\n" + "\n".join(backwards), spanning, "\n".join([header, *lines[4:]]), ""],
-        "customers": [f"\n [\n{first}]", "\n".join(others), "", "[]"],
+        "customers": [f"\ufeff\n [\n{first}]", "\n".join(others), "", "[]"],
     }
     locations = {feed: folder_of(tmp_path / feed, *contents) for feed, contents in folders.items()}
     audit = load_files(warehouse, replace(delivery, **locations), LOAD_TIME, recount=True)
@@ -131,6 +131,12 @@ def test_an_unclosed_quote_stops_the_load(warehouse, delivery, opened):
     assert_refused(warehouse, delivery, layouts.UnreadableFileError, "sales.csv")
 
 
+@pytest.mark.parametrize("content", [b"[{}]\n[{}]", b"{} {}", b"[{}, {", b"{}\n7", b'{"\xff": 1}'])
+def test_json_that_cannot_be_read_whole_stops_the_load(warehouse, delivery, content):
+    Path(delivery.customers).write_bytes(content)
+    assert_refused(warehouse, delivery, layouts.UnreadableFileError, "customers.json")
+
+
 def test_line_numbers_on_only_some_rows_stop_the_load(spark, warehouse, delivery):
     Path(delivery.customers).write_text('{"line_no": 7, "city": "First"}\n{"city": "Second"}')
     assert_refused(warehouse, delivery, layouts.UnreadableFileError, "line_no")
