@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
@@ -24,6 +25,7 @@ from pyspark.sql.types import StructType
 from starmart.functions import sql_text
 from starmart.model import Table
 from starmart.operators.columns import quoted
+from starmart.session import in_parallel
 
 SUMMARY_VIEW = "vw_sales_summary"
 POINTER_VIEW = "_release"
@@ -104,27 +106,29 @@ def show_release(
     tables: Mapping[Table, Sequence[str]],
 ) -> None:
     """Let all names read these folders from one moment on. After a failure, call it again."""
-    sources, obsolete = [], {}
-    for table, folders in tables.items():
-        own = [folder for folder in folders if folder.startswith(f"{location}/")]
+    pointer, obsolete = identifier(database, POINTER_VIEW), {}
+
+    def sources_of(table: Table) -> list[str]:
+        own = [folder for folder in tables[table] if folder.startswith(f"{location}/")]
         name = storage_table(database, table)
         registered = _declare(spark, name, table, f"{location}/{table.name}", partitioned=True)
         generation, obsolete[name] = _register(spark, name, registered, own, number)
-        if own:
-            published = f"_generation = {generation} AND _release <= {number}"
-            sources.append((table, f"{name} WHERE {published}"))
-        for attached in set(folders).difference(own):
-            name = identifier(database, f"_{table.name}_{_digest(attached)}")
-            _declare(spark, name, table, attached, partitioned=False)
-            sources.append((table, name))
-
-    pointer = identifier(database, POINTER_VIEW)
-    verb = "ALTER" if spark.catalog.tableExists(pointer) else "CREATE"
-    spark.sql(f"{verb} VIEW {pointer} AS {_all_rows(list(tables), sources)}")
-
-    for table in tables:
+        published = f"{name} WHERE _generation = {generation} AND _release <= {number}"
+        sources = [published] if own else []
+        for attached in set(tables[table]).difference(own):
+            sources.append(identifier(database, f"_{table.name}_{_digest(attached)}"))
+            _declare(spark, sources[-1], table, attached, partitioned=False)
+        return sources
+
+    def name_table(table: Table) -> None:
         rows = f"SELECT {quoted(table.name)}.* FROM {pointer} WHERE _table = {sql_text(table.name)}"
         _create_view(spark, identifier(database, table.name), table.comment, rows)
+
+    sources = in_parallel(spark, *(partial(sources_of, table) for table in tables))
+    verb = "ALTER" if spark.catalog.tableExists(pointer) else "CREATE"
+    spark.sql(f"{verb} VIEW {pointer} AS {_all_rows(dict(zip(tables, sources)))}")
+
+    in_parallel(spark, *(partial(name_table, table) for table in tables))
     summary = SUMMARY_VIEW_QUERY.format(prefix=f"{identifier(database)}.")
     _create_view(spark, identifier(database, SUMMARY_VIEW), _SUMMARY_COMMENT, summary)
     for name, partitions in obsolete.items():
@@ -176,14 +180,14 @@ def _register(
     return generation, [partition for partition in registered if partition.generation < generation]
 
 
-def _all_rows(tables: Sequence[Table], sources: Sequence[tuple[Table, str]]) -> str:
+def _all_rows(sources: Mapping[Table, Sequence[str]]) -> str:
     """A query with one struct column per table. A filter on ``_table`` leaves a plain scan."""
-    types = (f"CAST(NULL AS {t.schema.simpleString()}) AS {quoted(t.name)}" for t in tables)
+    types = (f"CAST(NULL AS {t.schema.simpleString()}) AS {quoted(t.name)}" for t in sources)
     branches = [f"SELECT '' AS _table, {', '.join(types)} WHERE false"]
-    for table, source in sources:
+    for table, own in sources.items():
         row = f"struct({', '.join(map(quoted, table.columns))})"
-        columns = ", ".join(row if other is table else "NULL" for other in tables)
-        branches.append(f"SELECT {sql_text(table.name)}, {columns} FROM {source}")
+        columns = ", ".join(row if other is table else "NULL" for other in sources)
+        branches += [f"SELECT {sql_text(table.name)}, {columns} FROM {source}" for source in own]
     return "\nUNION ALL ".join(branches)
 
 
