@@ -1,8 +1,8 @@
 """Encoding texts with a SentencePiece vocabulary by streaming Viterbi, and decoding them again.
 
-A text is cut into the pieces whose scores have the highest sum. That is how SentencePiece applies a
-unigram model. The scores of a BPE model are merge ranks: its ids are valid and decode to the same
-text, but they need not be the ids that merging would give.
+Under a unigram model, the best path through a text is the one whose pieces have the highest sum of
+scores. Under a BPE model, a step is only allowed if merging would leave its piece and the one
+before it as they are. Exactly one path has only such steps, and it is the result of merging.
 
 Texts are not normalised. A space is put in front, as SentencePiece does, and characters without a
 piece (among them a literal ``▁``) are spelled in byte pieces, so decoding restores every text.
@@ -10,8 +10,10 @@ piece (among them a literal ``▁``) are spelled in byte pieces, so decoding res
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +31,9 @@ from starmart.llm.tokenizing import WordCache, read_vocabulary
 UNKNOWN_PENALTY = 10.0
 _UNKNOWN_TEXT = " ⁇ "
 _BLOCK_BYTES = 4 << 20
+_REMEMBERED_STEPS = 1 << 18
+# Numbers in a model file: the field of the trainer's settings, that of the model type, and BPE.
+_TRAINER_SPEC, _MODEL_TYPE, _BPE = 2, 3, 2
 
 
 def encode_pieces(documents: DataFrame, model: str | None = None) -> DataFrame:
@@ -76,13 +81,14 @@ def _checked_model(rows: DataFrame, model: str | None) -> bytes:
 
 @lru_cache(maxsize=1)
 def load_pieces(proto: bytes) -> Pieces:
-    return Pieces(SentencePieceProcessor(model_proto=proto))
+    return Pieces(proto)
 
 
 class Pieces:
     """The pieces of one model, with real spaces in the place of ``▁``."""
 
-    def __init__(self, model: SentencePieceProcessor):
+    def __init__(self, proto: bytes):
+        model = SentencePieceProcessor(model_proto=proto)
         self.scored: dict[str, tuple[float, int]] = {}
         self._byte_ids, self._unknown, spellings = {}, model.unk_id(), []
         for number in range(model.get_piece_size()):
@@ -98,9 +104,13 @@ class Pieces:
                     self.scored[piece] = (model.get_score(number), number)
         if len(self._byte_ids) != 256:
             raise ValueError("The model must have byte fallback")
-        self.fallback_score = min(self.scored.values())[0] - UNKNOWN_PENALTY
+        steps, self._allowed = self.scored, None
+        if _field(_field(proto, _TRAINER_SPEC), _MODEL_TYPE) == _BPE:
+            steps = {piece: (0.0, number) for piece, (_, number) in self.scored.items()}
+            self._allowed = lru_cache(_REMEMBERED_STEPS)(self._survive_merging)
+        self.fallback_score = min(steps.values())[0] - UNKNOWN_PENALTY
         self._spellings = pa.array(spellings, pa.large_binary())
-        self._trie = _build_trie(self.scored)
+        self._trie = _build_trie(steps)
         self._spans_words = any(" " in piece.lstrip(" ") for piece in self.scored)
         self._cache = WordCache(self._encode_words)
 
@@ -109,25 +119,26 @@ class Pieces:
 
         The window holds one entry for each boundary at which a piece may still be under way, so it
         is never longer than the longest piece. An entry has the best path to its boundary, as
-        backpointers ``(position, ids, previous)``. What all these paths share is committed. Of
-        equal scores, the path whose last piece is longest wins.
+        backpointers ``(position, ids, previous, piece)``. What all these paths share is committed.
+        Of equal scores, the path whose last piece is longest wins.
         """
-        trie, window = self._trie, []
-        score, path = 0.0, [0, (), None]
+        trie, allowed, window = self._trie, self._allowed, []
+        score, path = 0.0, [0, (), None, ""]
         committed = path
         for position, character in enumerate(characters, 1):
             window.append((trie, score, path))
             fallback, before, score, alive = score + self.fallback_score, path, None, []
             for branches, start_score, start in window:
                 if node := branches.get(character):
-                    longer, piece_score, ids = node
+                    longer, piece_score, ids, piece = node
                     if longer:
                         alive.append((longer, start_score, start))
-                    if ids and (score is None or start_score + piece_score > score):
-                        score, path = start_score + piece_score, [position, ids, start]
+                    better = ids and (score is None or start_score + piece_score > score)
+                    if better and (allowed is None or allowed(start[3], piece)):
+                        score, path = start_score + piece_score, [position, ids, start, piece]
             if score is None or fallback > score:
                 spelled = [self._byte_ids[byte] for byte in character.encode()]
-                score, path = fallback, [position, spelled, before]
+                score, path = fallback, [position, spelled, before, character]
             window = alive
             if not window or window[0][2] is not committed:
                 shared = path
@@ -162,19 +173,31 @@ class Pieces:
         spaces = firsts[data[firsts] == 0x20]
         return texts.without(spaces, spaces + 1).to_arrow()
 
+    def _survive_merging(self, left: str, right: str) -> bool:
+        """Whether BPE, which joins the best and then the leftmost pair first, gives these two."""
+        symbols = [*left, *right]
+        while merges := [
+            (-self.scored[first + second][0], place)
+            for place, (first, second) in enumerate(pairwise(symbols))
+            if first + second in self.scored
+        ]:
+            _, place = min(merges)
+            symbols[place : place + 2] = [symbols[place] + symbols[place + 1]]
+        return symbols == ([left, right] if left else [right])
+
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         return pa.array([[*self.stream(word)] for word in words.to_pylist()], pa.list_(pa.int32()))
 
 
 def _build_trie(scored: dict[str, tuple[float, int]]) -> dict:
-    """Maps a character to ``[the trie of what follows, score, ids of the piece ending here]``."""
+    """Maps a character to the trie of what follows, and the score, ids and piece ending here."""
     trie: dict = {}
     for piece, (score, number) in scored.items():
         branches = trie
         for character in piece:
-            node = branches.setdefault(character, [{}, 0.0, ()])
+            node = branches.setdefault(character, [{}, 0.0, (), ""])
             branches = node[0]
-        node[1:] = score, (number,)
+        node[1:] = score, (number,), piece
     return trie
 
 
@@ -185,3 +208,19 @@ def _ids_up_to(path: list) -> list[int]:
         ids += path[1][::-1]
         path = path[2]
     return ids[::-1]
+
+
+def _field(message: bytes, wanted: int) -> bytes | int:
+    """A top-level field of a protocol buffer. The library does not tell a model's type."""
+    stream = io.BytesIO(message)
+
+    def integer() -> int:
+        (byte,) = stream.read(1)
+        return byte if byte < 0x80 else byte & 0x7F | integer() << 7
+
+    while stream.tell() < len(message):
+        number, kind = divmod(integer(), 8)
+        value = integer() if kind == 0 else stream.read({1: 8, 5: 4}.get(kind) or integer())
+        if number == wanted:
+            return value
+    return b""

@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from itertools import cycle, islice
+from itertools import chain, cycle, islice
 
 import pyarrow as pa
 import pytest
@@ -12,12 +12,20 @@ from starmart.llm.sentence_pieces import decode_pieces, encode_pieces, load_piec
 from starmart.llm.tokenizing import read_vocabulary
 from tests.llm.corpora import bag
 
+TEXTS = st.text("the ringa.=-\n▁é語😀", max_size=80) | st.text(" a=", max_size=80) | st.text()
+
 
 @pytest.fixture(scope="module")
 def proto():
     return read_vocabulary(None, "piece_bpe_32k.model")
 
 
+@pytest.fixture(scope="module")
+def unigram(proto):
+    """The same pieces and scores, with the model type in the trainer's settings set to unigram."""
+    return proto.replace(b"\x18\x02\x20", b"\x18\x01\x20")
+
+
 def whole_lattice_viterbi(pieces, text):
     """The best segmentation from a table over the whole text, traced back only at its end."""
     best = [(0.0, 0, [])]
@@ -38,26 +46,34 @@ def whole_lattice_viterbi(pieces, text):
 
 
 @settings(max_examples=300)
-@given(st.text("the ringa.=-\n▁é語😀", max_size=80) | st.text())
-def test_streaming_finds_the_best_segmentation_and_decodes_exactly(proto, text):
-    pieces = load_pieces(proto)
+@given(TEXTS)
+def test_streaming_finds_the_best_segmentation_and_decodes_exactly(unigram, text):
+    pieces = load_pieces(unigram)
     assert list(pieces.stream(text)) == whole_lattice_viterbi(pieces, text)
     ids = pieces.encode(pa.array([text]))
     assert ids.to_pylist() == [whole_lattice_viterbi(pieces, text and f" {text}")]
     assert pieces.decode(ids).to_pylist() == [text.encode()]
 
 
+@settings(max_examples=30)
+@given(st.lists(TEXTS, min_size=20))
+def test_a_bpe_model_gives_the_ids_of_merging(proto, texts):
+    texts = [text.replace("▁", " " * 21) for text in texts]
+    expected = SentencePieceProcessor(model_proto=proto).encode(texts, num_threads=1)
+    assert load_pieces(proto).encode(pa.array(texts)).to_pylist() == expected
+
+
 def test_ids_are_committed_while_an_endless_word_is_read(proto):
-    pieces, word = load_pieces(proto), "internationalisation"
-    first = list(islice(pieces.stream(cycle(word)), 50))
-    assert first == whole_lattice_viterbi(pieces, word * 50)[:50]
+    word = "internationalisation"
+    first = list(islice(load_pieces(proto).stream(chain(" ", cycle(word))), 50))
+    assert first == SentencePieceProcessor(model_proto=proto).encode(word * 50)[:50]
 
 
-def test_documents_round_trip_and_sentencepiece_reads_the_ids(documents, corpus, proto):
+def test_documents_round_trip_with_the_ids_of_sentencepiece(documents, corpus, proto):
     encoded, library = encode_pieces(documents), SentencePieceProcessor(model_proto=proto)
     for row in encoded.collect():
         assert row["round_trip"]
-        assert library.decode(row["piece_ids"]) == (row["text"] or "")
+        assert row["piece_ids"] == library.encode(row["text"] or "")
     decoded = decode_pieces(encoded.drop("text"))
     assert bag(decoded, "doc_id", "text") == bag((doc_id, text or "") for doc_id, text in corpus)
 
