@@ -69,7 +69,7 @@ MAX_DISCOUNTED = 5
 # Discounted counts are whole multiples of 1 / UNIT, so their sums are exact in any order.
 UNIT = 4096
 TEXT_BYTES_PER_SHARD = 6 << 20
-# The blocks are scored in this many turns, which divides the disk space that their lookups take.
+# Documents are scored in this many turns, which divides the disk space that their lookups take.
 SCORING_TURNS = 2
 
 _COUNTS = f"{PARCELS}, total long, spectrum array<long>"
@@ -219,22 +219,19 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     alone. Null and repeated ids do not matter, other columns are passed on unless they have one of
     these names, and no rows give no rows.
     """
-    n_blocks = text_bytes(documents) // BLOCK_BYTES + 1
-    with ExitStack() as scratch:
-        with passing_table(send_from_blocks(keyed_texts(documents), tokenize), "tokens") as hashed:
-            encoded = _encoded(hashed, n_blocks, model, ["words", "backoffs_1"], n_values=4)
-            blocks = scratch.enter_context(encoded)
-        turn = F.pmod(F.xxhash64("address"), F.lit(SCORING_TURNS))
-        scores = union_all(
-            _score_blocks(blocks.where(turn == number), n_blocks // SCORING_TURNS + 1, model)
-            for number in range(SCORING_TURNS)
-        )
+    texts, turn = keyed_texts(documents), F.pmod(F.xxhash64(*KEYS), F.lit(SCORING_TURNS))
+    n_blocks = text_bytes(documents) // (BLOCK_BYTES * SCORING_TURNS) + 1
+    parts = (texts.where(turn == number) for number in range(SCORING_TURNS))
+    scores = union_all(_score_texts(part, n_blocks, model) for part in parts)
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
     return with_results(documents, scores.dropDuplicates(KEYS).withColumn("perplexity", perplexity))
 
 
-def _score_blocks(blocks: DataFrame, n_blocks: int, model: KatzModel) -> DataFrame:
+def _score_texts(texts: DataFrame, n_blocks: int, model: KatzModel) -> DataFrame:
     with ExitStack() as scratch:
+        with passing_table(send_from_blocks(texts, tokenize), "tokens") as hashed:
+            encoded = _encoded(hashed, n_blocks, model, ["words", "backoffs_1"], n_values=4)
+            blocks = scratch.enter_context(encoded)
         answers = []
         for n in range(model.order, 1, -1):
             names = [f"counts_{n}", *[f"backoffs_{n}"] * (n < model.order)]
