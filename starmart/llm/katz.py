@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.arrays import group_sums, offsets_of
+from starmart.llm.arrays import changes, group_sums, offsets_of
 from starmart.llm.ngram_tables import (
     Block,
     count_rows,
@@ -51,24 +51,24 @@ from starmart.llm.parcels import (
     shards_for,
 )
 from starmart.llm.tasks import (
-    BLOCK_BYTES,
     KEY_SCHEMA,
     KEYS,
     checkpoint,
     keyed_texts,
     passing_table,
     store,
-    text_bytes,
     with_results,
 )
 from starmart.operators.columns import union_all
+from starmart.operators.sizing import estimated_bytes
 from starmart.storage.folders import read_latest_release, write_release
 
 # Larger counts are reliable and are not discounted.
 MAX_DISCOUNTED = 5
 # Discounted counts are whole multiples of 1 / UNIT, so their sums are exact in any order.
 UNIT = 4096
-TEXT_BYTES_PER_SHARD = 6 << 20
+# Tokenized blocks of this size hold about a million tokens.
+BLOCK_BYTES_PER_SHARD = 3 << 20
 # Documents are scored in this many turns, which divides the disk space that their lookups take.
 SCORING_TURNS = 2
 
@@ -185,26 +185,20 @@ def train_katz(documents: DataFrame, location: str, order: int = 3) -> KatzModel
     if order < 2:
         raise ValueError("order must be at least 2")
     spark = documents.sparkSession
-    shards = shards_for(spark, text_bytes(documents), TEXT_BYTES_PER_SHARD)
-    model = KatzModel(location, shards.size, {})
-
-    def count(n: int, counted: DataFrame) -> None:
-        stored = store(counted, f"{location}/counts_{n}")
-        sums = (F.sum(F.col("spectrum")[count]) for count in range(MAX_DISCOUNTED + 3))
-        total, *spectrum = (value or 0 for value in stored.agg(F.sum("total"), *sums).first())
-        model.levels[n] = Level(total, spectrum)
-
     # Keys of their own keep repeated rows apart. The blocks are stored before anything reads them.
     texts = keyed_texts(documents.select(F.monotonically_increasing_id().alias("doc_id"), "text"))
     with ExitStack() as scratch:
         with passing_table(send_from_blocks(texts, tokenize), "tokens") as hashed:
+            shards = shards_for(spark, estimated_bytes(hashed), BLOCK_BYTES_PER_SHARD)
+            model = KatzModel(location, shards.size, {})
             sent = send_from(hashed, shards, _block_words)
             numbered = meet([sent], partial(_number_words, shards=shards.size))
-            count(1, meet([store(numbered, f"{location}/words")], _word_counts, _COUNTS))
+            words = store(numbered, f"{location}/words")
+            _store_counts(model, 1, meet([words], _word_counts, _COUNTS))
             blocks = scratch.enter_context(_encoded(hashed, shards.size, model, ["words"], 1))
         for n in range(2, order + 1):
             sent = send_from(blocks, shards, partial(_block_ngrams, n=n))
-            count(n, meet([sent], _add_counts, _COUNTS))
+            _store_counts(model, n, meet([sent], _add_counts, _COUNTS))
     for n in range(1, order):
         _store_backoffs(spark, model, n)
     write_release(spark, location, 1, asdict(model))
@@ -220,16 +214,16 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     these names, and no rows give no rows.
     """
     texts, turn = keyed_texts(documents), F.pmod(F.xxhash64(*KEYS), F.lit(SCORING_TURNS))
-    n_blocks = text_bytes(documents) // (BLOCK_BYTES * SCORING_TURNS) + 1
     parts = (texts.where(turn == number) for number in range(SCORING_TURNS))
-    scores = union_all(_score_texts(part, n_blocks, model) for part in parts)
+    scores = union_all(_score_texts(part, model) for part in parts)
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
     return with_results(documents, scores.dropDuplicates(KEYS).withColumn("perplexity", perplexity))
 
 
-def _score_texts(texts: DataFrame, n_blocks: int, model: KatzModel) -> DataFrame:
+def _score_texts(texts: DataFrame, model: KatzModel) -> DataFrame:
     with ExitStack() as scratch:
         with passing_table(send_from_blocks(texts, tokenize), "tokens") as hashed:
+            n_blocks = max(hashed.count(), 1)
             encoded = _encoded(hashed, n_blocks, model, ["words", "backoffs_1"], n_values=4)
             blocks = scratch.enter_context(encoded)
         answers = []
@@ -299,6 +293,13 @@ def _add_counts(sent: pa.Table) -> pa.Table:
     return _counts_parcel(address_of(sent), grams, group_sums(which, counts, len(grams[0])))
 
 
+def _store_counts(model: KatzModel, n: int, counted: DataFrame) -> None:
+    stored = store(counted, f"{model.location}/counts_{n}")
+    sums = (F.sum(F.col("spectrum")[count]) for count in range(MAX_DISCOUNTED + 3))
+    total, *spectrum = (value or 0 for value in stored.agg(F.sum("total"), *sums).first())
+    model.levels[n] = Level(total, spectrum)
+
+
 def _counts_parcel(shard: int, grams: Columns, counts: np.ndarray) -> pa.Table:
     spectrum = np.bincount(np.minimum(counts, MAX_DISCOUNTED + 2), minlength=MAX_DISCOUNTED + 3)
     counted = parcel(shard, *grams, counts).append_column("total", [[counts.sum()]])
@@ -337,9 +338,11 @@ def _send_masses(stored: pa.Table, answers: pa.Table, model: KatzModel, shards:
     *grams, counts = contents(stored)
     level, below = model.levels[len(grams)], model.levels[len(grams) - 1]
     [suffix_counts] = _suffix_values(grams, answers, model, 1)
-    contexts, which = distinct_rows(grams[:-1])
+    # The rows are sorted, so the continuations of a context are neighbours.
+    firsts = np.flatnonzero(np.any([changes(column) for column in grams[:-1]], axis=0))
+    contexts = [column[firsts] for column in grams[:-1]]
     masses = (level.discounted(counts), below.discounted(suffix_counts))
-    sums = (group_sums(which, mass, len(contexts[0])) for mass in masses)
+    sums = (np.diff(offsets_of(mass)[firsts], append=mass.sum()) for mass in masses)
     return send_to_shards(shards, address_of(stored), contexts, *sums)
 
 

@@ -37,6 +37,7 @@ from starmart.llm.texts import Texts
 # The hash of the token that ends a text. It is also the context of the next text's first word.
 _BOUNDARY = 0
 _ASKERS_PER_SHARD = 2
+_SCRAMBLE = np.uint64(0xD1342543DE82EF95)
 
 
 class Block(NamedTuple):
@@ -95,7 +96,7 @@ def distinct_rows(columns: Columns) -> tuple[Columns, np.ndarray]:
     """The distinct rows of non-negative columns, sorted, and each row's place among them."""
     codes = columns[0].astype(np.int64)
     for column in columns[1:]:
-        if _bits(codes) + _bits(column) + len(codes).bit_length() > 63:
+        if _bits(codes) + _bits(column) + len(codes).bit_length() > 64:
             codes = _rank(codes)[1].astype(np.int64)
         codes <<= _bits(column)
         codes |= column
@@ -106,13 +107,13 @@ def distinct_rows(columns: Columns) -> tuple[Columns, np.ndarray]:
 def _rank(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """A position of each distinct code, in their order, and the rank of every code."""
     shift = len(codes).bit_length()
-    if _bits(codes) + shift > 63:
+    if _bits(codes) + shift > 64:
         order = np.argsort(codes)
         new = changes(codes[order])
     else:
         # Sorting codes with their positions attached is several times quicker than argsort.
         order = codes << shift | np.arange(len(codes))
-        order.sort()
+        order.view(np.uint64).sort()
         new = changes(order >> shift)
         order &= (1 << shift) - 1
     ranks = np.empty(len(codes), np.int32)
@@ -189,10 +190,10 @@ def find_rows(stored: Columns, keys: Columns) -> np.ndarray:
 
 
 def _fingerprints(keys: Columns) -> np.ndarray:
-    fingerprints = np.zeros(len(keys[0]), np.uint64)
-    for column in keys:
+    fingerprints = keys[0].view(np.uint64) * _SCRAMBLE
+    for column in keys[1:]:
         fingerprints ^= column.view(np.uint64)
-        fingerprints *= np.uint64(0xD1342543DE82EF95)
+        fingerprints *= _SCRAMBLE
     return fingerprints
 
 

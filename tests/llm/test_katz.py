@@ -7,7 +7,6 @@ from functools import cache
 
 import pytest
 
-from starmart.llm import katz
 from starmart.llm.katz import UNIT, KatzModel, good_turing_losses, score_documents, train_katz
 from tests.llm.corpora import frame, lower_words, odd_corpus
 
@@ -81,7 +80,7 @@ def test_scores_are_the_same_by_way_of_relays(spark, tmp_path, documents, corpus
     assert_scores_match(score_documents(documents, model).collect(), plain)
 
 
-def test_every_distribution_sums_to_one(spark, tmp_path, monkeypatch):
+def test_every_distribution_sums_to_one(spark, tmp_path):
     chance = random.Random(3)
     texts = [" ".join(chance.choices("abcde", [9, 5, 3, 1, 1], k=6)) for _ in range(40)]
     texts += ["only this"] * 9
@@ -93,9 +92,8 @@ def test_every_distribution_sums_to_one(spark, tmp_path, monkeypatch):
     model = train_katz(frame(spark, list(enumerate(texts))), str(tmp_path / "model"))
     words = [*"abcde", "only", "this", "new"]
     probes = [f"{u} {v} {w}" for u in words for v in words for w in words]
-    # A corpus that seems so large makes every shard answer from several copies.
-    monkeypatch.setattr(katz, "BLOCK_BYTES", 100)
-    scored = score_documents(frame(spark, list(enumerate(probes)), 7), model)
+    # With so many blocks, every shard answers from several copies.
+    scored = score_documents(frame(spark, list(enumerate(probes)), 2 * model.shards), model)
     assert_scores_match(scored.collect(), plain)
 
 
