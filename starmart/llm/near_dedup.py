@@ -1,14 +1,14 @@
 """Groups of near-duplicate documents, by MinHash bands, odd sketches and exact confirmation.
 
 Documents with equal shingle sets become one *node*. Nodes that share a band lie in one *bucket*,
-and two rounds settle every pair in a bucket without listing the pairs:
+and two passes settle every pair in a bucket without listing the pairs:
 
 1. Each node is compared with the first node of the bucket. That links a group of copies of any size
    with as many comparisons as it has members.
 2. Where a bucket's other nodes still lie in several components, those outside the largest are
    compared with all the rest, in tiles of bounded size that return a spanning forest.
 
-In both rounds the odd sketches dismiss dissimilar pairs before any shingle set is moved.
+In both passes the odd sketches dismiss dissimilar pairs before any shingle set is moved.
 """
 
 from __future__ import annotations

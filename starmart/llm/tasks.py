@@ -107,7 +107,8 @@ def store(rows: DataFrame, folder: str) -> DataFrame:
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
-        rows.write.parquet(folder)
+        # By default Parquet buffers 100 rows before it looks at their size, and parcels are large.
+        rows.write.option("parquet.page.size.row.check.min", 1).parquet(folder)
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)
