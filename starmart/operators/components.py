@@ -22,10 +22,10 @@ def connected_components(links: DataFrame, first: str, second: str) -> DataFrame
     edges = links.where(F.col(first) != F.col(second)).select(
         F.greatest(first, second).alias("node"), F.least(first, second).alias("root")
     )
-    return iterate(edges.distinct(), _contract, _only_stars)
+    return iterate(edges.distinct(), _shrink, _only_stars)
 
 
-def _contract(edges: DataFrame) -> DataFrame:
+def _shrink(edges: DataFrame) -> DataFrame:
     return _small_star(materialize(_large_star(edges), "edges"))
 
 
