@@ -36,7 +36,7 @@ from starmart.session import build_session
 from starmart.sources import exports
 from starmart.sources.database import Database
 from starmart.sources.files import FeedLocations, read_feed_files
-from starmart.sources.layouts import UnreadableFileError
+from starmart.sources.passages import UnreadableFileError
 from starmart.sources.tables import read_feeds, read_star, read_table
 from starmart.star import Star
 from starmart.storage.folders import ConcurrentWriteError

@@ -5,6 +5,7 @@ from __future__ import annotations
 import csv
 import io
 import json
+import random
 import shutil
 from dataclasses import replace
 from datetime import date
@@ -14,6 +15,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starmart import cli
 from starmart.model import DIM_CUSTOMER, FACT_SALES, REGION_FEED
@@ -22,11 +24,13 @@ from starmart.plans.etl import REFUSED_FILES, load_files, load_uploads
 from starmart.plans.facts import REJECTED_SALES, RedeliveryError
 from starmart.sources import files, layouts
 from starmart.sources.exports import export_customers, export_sales
+from starmart.sources.passages import UnreadableFileError
 from starmart.storage.outputs import current_output
 from tests import builders
 from tests.builders import LOAD_TIME, frame, rows_of, session_settings, star_of, workbook
 
 AWKWARD_TEXT = st.none() | st.text('a #,"\\\r\n\t\0é😀', max_size=5)
+TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "600", "spark.sql.files.openCostInBytes": "0"}
 
 
 @pytest.fixture
@@ -75,7 +79,7 @@ def test_absent_columns_stop_the_load_before_any_write(warehouse, delivery, tmp_
 
 def test_a_broken_workbook_stops_the_load(warehouse, delivery):
     Path(delivery.regions).write_bytes(b"not a workbook")
-    with pytest.raises(layouts.UnreadableFileError, match="regions.xlsx"):
+    with pytest.raises(UnreadableFileError, match="regions.xlsx"):
         load_files(warehouse, delivery, LOAD_TIME)
 
 
@@ -128,18 +132,18 @@ def test_an_unclosed_quote_stops_the_load(warehouse, delivery, opened):
     for start in opened:
         content = content.replace(start, f'{start}"')
     Path(delivery.sales).write_text(content)
-    assert_refused(warehouse, delivery, layouts.UnreadableFileError, "sales.csv")
+    assert_refused(warehouse, delivery, UnreadableFileError, "sales.csv")
 
 
 @pytest.mark.parametrize("content", [b"[{}]\n[{}]", b"{} {}", b"[{}, {", b"{}\n7", b'{"\xff": 1}'])
 def test_json_that_cannot_be_read_whole_stops_the_load(warehouse, delivery, content):
     Path(delivery.customers).write_bytes(content)
-    assert_refused(warehouse, delivery, layouts.UnreadableFileError, "customers.json")
+    assert_refused(warehouse, delivery, UnreadableFileError, "customers.json")
 
 
 def test_line_numbers_on_only_some_rows_stop_the_load(spark, warehouse, delivery):
     Path(delivery.customers).write_text('{"line_no": 7, "city": "First"}\n{"city": "Second"}')
-    assert_refused(warehouse, delivery, layouts.UnreadableFileError, "line_no")
+    assert_refused(warehouse, delivery, UnreadableFileError, "line_no")
     customers = files.read_feed_files(spark, replace(delivery, use_line_no=False)).customers
     assert rows_of(customers, "line_no", "city") == [(1, "First"), (2, "Second")]
 
@@ -156,6 +160,66 @@ def test_a_large_file_is_split_and_parsed_only_once(spark, delivery, tmp_path):
     assert staged.where("line_no = order_id").count() == staged.count() == 4_000
 
 
+def awkward_products(count: int) -> list[list[str]]:
+    """Rows of five texts. One value fills several splits with lines that look like records."""
+    chance = random.Random(count)
+    pieces = ["a", " ", ",", '"', "\\", "\r", "\n", "\r\n", "\0", "é😀", "{", "]", '",\n"']
+    rows = [
+        [str(number), *("".join(chance.choices(pieces, k=chance.randint(1, 6))) for _ in range(4))]
+        for number in range(1, count + 1)
+    ]
+    rows[count // 2][2] = "7,looks,like,a,record\n\n" * 90
+    return rows
+
+
+@pytest.mark.parametrize("settings", [{}, TINY_SPLITS], ids=["whole", "split"])
+def test_csv_values_that_span_lines_are_read_at_any_file_size(spark, delivery, tmp_path, settings):
+    header = ["product_id", "product_name", "category", "subcategory", "unit_price"]
+    rows, contents = awkward_products(80), []
+    for line_end in ("\n", "\r\n", "\r"):
+        text = io.StringIO()
+        csv.writer(text, lineterminator=line_end, quoting=csv.QUOTE_ALL).writerows([header, *rows])
+        contents.append(f'\ufeff\n{text.getvalue()} \n81,5" nail,,""{line_end}82,b,c,d,e,"more\n"')
+    rows += [["81", '5" nail', None, "", None], ["82", "b", "c", "d", "e"]]
+    folder = folder_of(tmp_path / "products", *contents)
+    with session_settings(spark, settings):
+        products = files.read_feed_files(spark, replace(delivery, products=folder)).products
+    expected = [(int(row[0]), *row) for row in rows for _ in contents]
+    assert sorted(map(tuple, products.select("line_no", *header).collect())) == expected
+
+
+def test_large_json_arrays_are_split_between_objects(spark, like_a_cluster, delivery, tmp_path):
+    rows = awkward_products(40)
+    objects = [{"customer_id": row[0], "tags": [{"x": row[2:]}], "city": row[1]} for row in rows]
+    leading_commas = "\ufeff[" + "\r\n,".join(map(json.dumps, objects)) + "]\n\n"
+    contents = [json.dumps(objects, indent=1), leading_commas, json.dumps(objects)]
+    folder = folder_of(tmp_path / "customers", *contents)
+    with session_settings(spark, TINY_SPLITS):
+        customers = files.read_feed_files(spark, replace(delivery, customers=folder)).customers
+    found = customers.select("line_no", "customer_id", "city").collect()
+    assert sorted(map(tuple, found)) == [(int(row[0]), *row[:2]) for row in rows for _ in contents]
+
+
+def test_a_line_break_in_a_value_does_not_leave_a_file_to_one_task(spark, like_a_cluster, tmp_path):
+    content = "\n".join(["id,name", *(f'{number},"two\nlines"' for number in range(600))])
+    folder_of(tmp_path / "batch_id=3", content)
+    with session_settings(spark, TINY_SPLITS):
+        [scan] = layouts.scan_csv(spark, str(tmp_path), ["name", "batch_id"])
+    tasks = scan.groupBy("name", "batch_id", F.shiftright("_place", 33)).count().collect()
+    assert {task[:2] for task in tasks} == {("two\nlines", 3)}
+    assert sum(task[3] for task in tasks) == 600 > 2 * max(task[3] for task in tasks)
+
+
+@pytest.mark.parametrize(
+    ("scan", "content"),
+    [(layouts.scan_csv, 'id\n"open\n' + "7\n" * 900), (layouts.scan_json, "[" + "{},\n" * 400)],
+    ids=["csv", "json"],
+)
+def test_a_large_file_that_ends_inside_a_value_is_refused(spark, tmp_path, scan, content):
+    with session_settings(spark, TINY_SPLITS), pytest.raises(UnreadableFileError, match="partner"):
+        scan(spark, folder_of(tmp_path / "feed", content), ["id"])
+
+
 def test_a_stored_batch_from_another_folder_is_refused(warehouse, delivery, tmp_path):
     load_files(warehouse, delivery, LOAD_TIME)
     moved = replace(delivery, sales=str(shutil.copy(delivery.sales, tmp_path / "moved.csv")))
