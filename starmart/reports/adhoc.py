@@ -22,5 +22,5 @@ def run_sql(
     """
     for table in release.all_tables():
         release.read(table).createOrReplaceTempView(table.name)
-    release.spark.sql(SUMMARY_VIEW_QUERY.format(prefix="")).createOrReplaceTempView(SUMMARY_VIEW)
+    release.spark.sql(SUMMARY_VIEW_QUERY.format(tables="")).createOrReplaceTempView(SUMMARY_VIEW)
     return release.spark.sql(statement, dict(parameters or {}))

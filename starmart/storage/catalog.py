@@ -23,7 +23,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.functions import sql_text
-from starmart.model import Table
+from starmart.model import STAR_TABLES, Table
 from starmart.operators.columns import quoted
 from starmart.session import in_parallel
 
@@ -34,23 +34,23 @@ POINTER_VIEW = "_release"
 # of the 32 best sellers are dealt over 256 lanes, each with a copy of the product. Totalling per
 # buyer gives the exact distinct count, and shrinks the busiest account before the customer join.
 SUMMARY_VIEW_QUERY = """
-WITH best_sellers AS (
+WITH {tables}best_sellers AS (
     SELECT collect_list(product_key) AS product_keys
     FROM (
-        SELECT product_key FROM {prefix}fact_sales
+        SELECT product_key FROM fact_sales
         GROUP BY product_key ORDER BY count(*) DESC, product_key LIMIT 32
     )
 ), sales AS (
     SELECT d.year, d.month, r.region_name, product_key, customer_key, quantity, total_amount,
            if(array_contains((TABLE best_sellers), product_key), hash(sale_key) & 255, 0) AS lane
-    FROM {prefix}fact_sales f
-    JOIN {prefix}dim_region r USING (region_key)
-    JOIN {prefix}dim_date d USING (date_key)
+    FROM fact_sales f
+    JOIN dim_region r USING (region_key)
+    JOIN dim_date d USING (date_key)
 ), products AS (
     SELECT product_key, category, explode(sequence(0, last_lane)) AS lane
     FROM (
         SELECT *, if(array_contains((TABLE best_sellers), product_key), 255, 0) AS last_lane
-        FROM {prefix}dim_product
+        FROM dim_product
     )
 ), buyers AS (
     SELECT year, month, region_name, category, customer_key,
@@ -64,7 +64,7 @@ SELECT b.year, b.month, b.region_name, b.category, c.segment,
        CAST(sum(b.revenue) AS DECIMAL(22, 2)) AS total_revenue,
        CAST(sum(b.revenue) AS DOUBLE) / count(*) AS avg_revenue_per_customer
 FROM buyers b
-JOIN {prefix}dim_customer c USING (customer_key)
+JOIN dim_customer c USING (customer_key)
 GROUP BY ALL
 """
 _SUMMARY_COMMENT = "Orders, units and revenue by month, region, category and segment"
@@ -121,16 +121,20 @@ def show_release(
         return sources
 
     def name_table(table: Table) -> None:
-        rows = f"SELECT {quoted(table.name)}.* FROM {pointer} WHERE _table = {sql_text(table.name)}"
+        rows = _rows_of(table, pointer)
         _create_view(spark, identifier(database, table.name), table.comment, rows)
 
+    def name_summary() -> None:
+        # The pointer is read once, so a query that is planned while it moves sees one release.
+        star = "".join(f"{table.name} AS ({_rows_of(table, 'pinned')}), " for table in STAR_TABLES)
+        summary = SUMMARY_VIEW_QUERY.format(tables=f"pinned AS (TABLE {pointer}), {star}")
+        _create_view(spark, identifier(database, SUMMARY_VIEW), _SUMMARY_COMMENT, summary)
+
     sources = in_parallel(spark, *(partial(sources_of, table) for table in tables))
     verb = "ALTER" if spark.catalog.tableExists(pointer) else "CREATE"
     spark.sql(f"{verb} VIEW {pointer} AS {_all_rows(dict(zip(tables, sources)))}")
 
-    in_parallel(spark, *(partial(name_table, table) for table in tables))
-    summary = SUMMARY_VIEW_QUERY.format(prefix=f"{identifier(database)}.")
-    _create_view(spark, identifier(database, SUMMARY_VIEW), _SUMMARY_COMMENT, summary)
+    in_parallel(spark, name_summary, *(partial(name_table, table) for table in tables))
     for name, partitions in obsolete.items():
         if partitions:
             spark.sql(f"ALTER TABLE {name} DROP IF EXISTS {', '.join(map(str, partitions))}")
@@ -191,6 +195,10 @@ def _all_rows(sources: Mapping[Table, Sequence[str]]) -> str:
     return "\nUNION ALL ".join(branches)
 
 
+def _rows_of(table: Table, pointer: str) -> str:
+    return f"SELECT {quoted(table.name)}.* FROM {pointer} WHERE _table = {sql_text(table.name)}"
+
+
 def _create_view(spark: SparkSession, name: str, comment: str, query: str) -> None:
     if not spark.catalog.tableExists(name):
         options = f"WITH SCHEMA EVOLUTION COMMENT {sql_text(comment)}"

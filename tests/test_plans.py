@@ -80,6 +80,13 @@ def test_a_named_table_is_a_plain_scan(spark):
     assert "EqualTo(quantity,7)" in plan
 
 
+def test_the_summary_view_reads_one_release_and_only_its_own_columns(spark):
+    summary = reports.sales_summary(spark, data_folder(SCALE))
+    analyzed = summary._jdf.queryExecution().analyzed().toString()
+    assert len(re.findall(r"View \(.*`_release`", analyzed)) == 1
+    assert "ReadSchema: struct<customer_key:bigint,segment:string>" in plan_of(summary)
+
+
 def shuffles_below(node) -> Iterator[tuple[str, list[int]]]:
     """The partitioning and the partition sizes of each shuffle of a plan that has run."""
     if node.nodeName() == "ShuffleQueryStage":
