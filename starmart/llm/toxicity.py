@@ -25,7 +25,7 @@ from starmart.llm.tasks import block_slices, map_blocks, passing_table, ship_pac
 from starmart.llm.texts import LOW_BYTES, Texts, eight_bytes_at
 from starmart.storage.folders import read_latest_release, write_release
 
-STEM_BYTES = (4, 5, 6)
+STEM_BYTES = (4, 5, 6, 7, 8)
 # A marker is at least this many times as common in toxic examples as in clean ones,
 MIN_LIFT = 8
 # and its G statistic reaches this value, which chance does about once in 1,000 times.

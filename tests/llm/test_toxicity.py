@@ -46,6 +46,15 @@ def test_held_out_grades_are_predicted(graded, model):
     assert mean(abs(row["severity"] - row["doc_id"] % 4) for row in scored) < 0.1
 
 
+def test_new_forms_of_a_long_stem_are_told_from_harmless_words_that_start_alike(spark):
+    # "blatherx" is made up to stand for abuse. Every text has a form of its own.
+    chance, stems = random.Random(16), ["blathers", "blatherx"]
+    rows = [(n, prose(chance, 70) + f" {stems[n % 2]}{n}" * 3) for n in range(300)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(200)], GRADES)
+    kept = drop_toxic(frame(spark, rows[200:]), train_severity(frame(spark, rows), labels))
+    assert bag(kept) == bag(rows[200::2])
+
+
 def test_odd_clean_rows_stay_under_a_stored_model(spark, tmp_path, documents, corpus, model):
     model.save(spark, str(tmp_path))
     assert SeverityModel.load(spark, str(tmp_path)) == model
