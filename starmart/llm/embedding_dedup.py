@@ -2,8 +2,8 @@
 
 Equal vectors become one node. Each node joins its few nearest cells, so that neighbours on two
 sides of a border still meet, and a pair is counted in the first cell that it shares. A large cell
-is cut into tiles that are multiplied pairwise. A product returns link counts and a spanning forest,
-never the pairs themselves.
+is cut into tiles, and a task multiplies two of them block by block. It returns link counts and a
+spanning forest, never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +38,10 @@ MAX_CELLS = 16_384
 SAMPLE_PER_CELL = 32
 MAX_SAMPLE_VALUES = 1 << 24
 KMEANS_STEPS = 10
+# A vector is shuffled once for each tile of its cell. So a cell has at most this many tiles,
+FEW_TILES = 8
+# unless they would then hold more numbers than this each.
+MAX_TILE_VALUES = 1 << 22
 
 _PRODUCTS_AT_ONCE = 1 << 22
 
@@ -47,7 +52,7 @@ def find_similar_vectors(
     *,
     cells: int | None = None,
     probes: int = 6,
-    tile_vectors: int = 2048,
+    block_vectors: int = 2048,
 ) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``) with a cosine of ``threshold`` or more, in doubles.
 
@@ -70,12 +75,15 @@ def find_similar_vectors(
         equal = rows.where(F.col("vector").isNotNull()).groupBy("vector")
         nodes = equal.agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         nodes = checkpoint(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
-        place = partial(_place, centroids=_centroids(nodes, cells), probes=probes)
+        centroids = _centroids(nodes, cells)
+        place = partial(_place, centroids=centroids, probes=probes)
         placed = nodes.select("node", "copies", "vector").mapInArrow(
             place, "node long, copies long, vector array<double>, cells array<int>"
         )
-        products = _tile_pairs(checkpoint(placed, "placed"), tile_vectors).applyInArrow(
-            lambda tiles: _compare(tiles, threshold), "node long, root long, links long"
+        pairs = _tile_pairs(checkpoint(placed, "placed"), centroids.shape[1], block_vectors)
+        products = pairs.applyInArrow(
+            lambda tiles: _compare(tiles, threshold, block_vectors),
+            "node long, root long, links long",
         )
         by_vector = keep(_groups(nodes, checkpoint(products, "links")))
 
@@ -99,6 +107,12 @@ def spherical_kmeans(units: np.ndarray, cells: int) -> np.ndarray:
     return centroids
 
 
+def count_tiles(n_vectors: int, width: int, block_vectors: int) -> int:
+    """Into how many tiles a cell of so many vectors is cut."""
+    largest = max(MAX_TILE_VALUES // width, block_vectors)
+    return max(min(n_vectors // block_vectors + 1, FEW_TILES), n_vectors // largest + 1)
+
+
 def _usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     return F.when(finite & F.exists(vector, lambda value: value != 0), vector)
@@ -143,11 +157,12 @@ def _place(
         yield batch.append_column("cells", as_lists(cells.ravel(), np.full(*cells.shape)))
 
 
-def _tile_pairs(placed: DataFrame, tile_vectors: int) -> GroupedData:
+def _tile_pairs(placed: DataFrame, width: int, block_vectors: int) -> GroupedData:
     """The nodes grouped by cell and pair of tiles, each with its own ``tile``."""
     entries = placed.withColumn("cell", F.explode("cells"))
     sizes = dict(entries.groupBy("cell").count().collect())
-    tiles = [sizes.get(cell, 0) // tile_vectors + 1 for cell in range(max(sizes, default=0) + 1)]
+    cells = range(max(sizes, default=0) + 1)
+    tiles = [count_tiles(sizes.get(cell, 0), width, block_vectors) for cell in cells]
     n_tiles = constant(tiles, "array<bigint>")[F.col("cell")]
     seated = entries.withColumn("tile", F.pmod(F.xxhash64("node"), n_tiles))
     paired = seated.withColumn("other", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
@@ -155,7 +170,7 @@ def _tile_pairs(placed: DataFrame, tile_vectors: int) -> GroupedData:
     return paired.withColumns(ends).groupBy("cell", "low", "high")
 
 
-def _compare(tiles: pa.Table, threshold: float) -> pa.Table:
+def _compare(tiles: pa.Table, threshold: float, block: int) -> pa.Table:
     """For each linked node of two tiles: how many rows it is linked with, and a node it reaches."""
     cell, low, high = (tiles[name][0].as_py() for name in ("cell", "low", "high"))
     nodes, copies, tile = (tiles[name].to_numpy() for name in ("node", "copies", "tile"))
@@ -163,21 +178,26 @@ def _compare(tiles: pa.Table, threshold: float) -> pa.Table:
     cells = from_lists(tiles["cells"])[0].reshape(len(tiles), -1).T
     left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
 
-    linked = units[left] @ units[right].T >= threshold
-    if low == high:
-        linked = np.triu(linked, 1)
-    any_left, any_right = linked.any(axis=1), linked.any(axis=0)
-    left, right, linked = left[any_left], right[any_right], linked[any_left][:, any_right]
-    linked &= widths[left, None] == widths[right]
-    for ours in np.where(cells < cell, cells, -1)[:, left]:
-        for theirs in cells[:, right]:
-            linked &= ours[:, None] != theirs
-
-    first, second = np.nonzero(linked)
-    first, second = left[first], right[second]
-    links = group_sums(first, copies[second], len(nodes))
-    links += group_sums(second, copies[first], len(nodes))
-    reached = smallest_linked(first, second, len(nodes))
+    def linked_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        linked = units[rows] @ units[columns].T >= threshold
+        if rows[0] == columns[0]:
+            linked = np.triu(linked, 1)
+        in_row, in_column = linked.any(axis=1), linked.any(axis=0)
+        rows, columns, linked = rows[in_row], columns[in_column], linked[in_row][:, in_column]
+        linked &= widths[rows, None] == widths[columns]
+        for ours in np.where(cells[:, rows] < cell, cells[:, rows], -1):
+            for theirs in cells[:, columns]:
+                linked &= ours[:, None] != theirs
+        first, second = np.nonzero(linked)
+        return rows[first], columns[second]
+
+    links, reached = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
+    for row, column in product(range(0, len(left), block), range(0, len(right), block)):
+        if low < high or row <= column:
+            first, second = linked_pairs(left[row : row + block], right[column : column + block])
+            links += group_sums(first, copies[second], len(nodes))
+            links += group_sums(second, copies[first], len(nodes))
+            reached = smallest_linked(reached[first], reached[second], len(nodes))[reached]
     roots = group_minima(reached, nodes, len(nodes))[reached]
     return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 

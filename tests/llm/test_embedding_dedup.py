@@ -4,8 +4,9 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
-from starmart.llm.embedding_dedup import find_similar_vectors, spherical_kmeans
+from starmart.llm.embedding_dedup import count_tiles, find_similar_vectors, spherical_kmeans
 from tests.llm.corpora import bag
 
 
@@ -31,15 +32,23 @@ def outcome(groups):
     return bag(groups, "vec_id", "n_links", "component_id", "kept")
 
 
-def test_with_every_cell_probed_each_link_counts_exactly_once(spark, like_a_cluster):
+@pytest.mark.parametrize("block", [70, 9], ids=["tiles of one block", "tiles of several"])
+def test_with_every_cell_probed_each_link_counts_exactly_once(spark, like_a_cluster, block):
     chance = np.random.default_rng(6)
     spread = chance.normal(size=(200, 6))
     crowd = spread[0] + chance.normal(scale=0.2, size=(100, 6))
     vectors = chance.permutation(np.concatenate([spread, crowd, spread[[1] * 150], 3 * spread[:5]]))
-    groups = find_similar_vectors(vectors_frame(spark, vectors), cells=3, probes=3, tile_vectors=70)
+    rows = vectors_frame(spark, vectors)
+    groups = find_similar_vectors(rows, cells=3, probes=3, block_vectors=block)
     assert outcome(groups) == bag(brute_force(vectors))
 
 
+def test_tiles_grow_to_their_memory_limit_before_they_multiply():
+    sizes = [0, 5_000, 400_000, 4_000_000]
+    assert [count_tiles(size, 64, 2048) for size in sizes] == [1, 3, 8, 62]
+    assert count_tiles(400_000, 4096, 2048) == 196
+
+
 def test_recall_is_high_even_for_pairs_barely_above_the_threshold(spark):
     chance = np.random.default_rng(7)
     originals, noise = unit(chance.normal(size=(2500, 64))), chance.normal(size=(2500, 64))
