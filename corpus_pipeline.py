@@ -3,10 +3,17 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder with the tables
 ``documents`` and ``labels``. All but the last return the columns that they were given, whatever
 their names. Null ids come after all others, and no rows give no rows.
+
+    spark-submit corpus_pipeline.py DATA_DIR OUTPUT
+
+keeps every stage's result below ``OUTPUT``, and after a failure resumes at the stage that failed.
 """
 
 from __future__ import annotations
 
+import argparse
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +21,12 @@ from starmart.llm.near_dedup import drop_near_duplicates
 from starmart.llm.packing import pack_documents
 from starmart.llm.quality import drop_low_quality
 from starmart.llm.queries import read, severity_model
+from starmart.llm.stages import run_stages
 from starmart.llm.substring_dedup import remove_repeated_windows
-from starmart.llm.tasks import checkpoint
+from starmart.llm.tasks import working_tables
 from starmart.llm.toxicity import drop_toxic
 from starmart.operators.columns import quoted
+from starmart.session import build_session
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,5 +74,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is stored as Parquet for the next to read."""
     docs = read(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = checkpoint(stage(spark, docs, sf_dir), name)
+        with working_tables(spark, name) as keep:
+            docs = keep(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None, spark: SparkSession | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data_dir", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where the results of the stages are kept")
+    options = parser.parse_args(arguments)
+    for entry in run_stages(spark or build_session(), STAGES, options.data_dir, options.output):
+        print(json.dumps(entry))
+
+
+if __name__ == "__main__":
+    main()

@@ -1,8 +1,10 @@
 from __future__ import annotations
 
+import json
 import random
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -64,3 +66,25 @@ def test_stages_take_odd_rows_clashing_columns_and_no_rows(spark, documents, dat
     if name != "packing":
         assert result.dtypes == docs.dtypes
         assert all(row[column] == "theirs" for row in rows for column in CLASHING_NAMES)
+
+
+def test_a_failed_job_resumes_after_its_last_stage(spark, data_dir, tmp_path, monkeypatch, capsys):
+    def job(source, **conditions):
+        stages = [
+            (name, lambda _spark, docs, _folder, condition=condition: docs.where(condition))
+            for name, condition in conditions.items()
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        corpus_pipeline.main([source, str(tmp_path)], spark)
+        return [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+
+    failing = "assert_true(doc_id < 5) IS NULL"
+    with pytest.raises(PySparkException):
+        job(data_dir, first="doc_id < 10", second=failing)
+    report = job(data_dir, first=failing, second="doc_id > 7")
+    assert [(entry["rows_in"], entry["rows_out"]) for entry in report] == [(404, 10), (10, 2)]
+    assert bag(spark.read.parquet(report[-1]["folder"]), "doc_id") == bag([(8,), (9,)])
+    assert job(data_dir, first=failing, second=failing) == report
+    for source, names in ((str(tmp_path), ["first", "second"]), (data_dir, ["first", "third"])):
+        with pytest.raises(ValueError, match="other documents or stages"):
+            job(source, **dict.fromkeys(names, failing))
