@@ -203,9 +203,11 @@ def _compare(tiles: pa.Table, threshold: float, block: int) -> pa.Table:
 
 
 def _groups(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """The vectors with a link or a copy. All others are groups of their own, and need no row."""
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(links, "node", "root")
-    rooted = nodes.join(counts, "node", "left").join(roots, "node", "left")
+    linked = nodes.join(counts, "node", "left").where(F.isnotnull("links") | (F.col("copies") > 1))
+    rooted = linked.join(roots, "node", "left")
     rooted = checkpoint(rooted.withColumn("root", F.coalesce("root", "node")), "rooted")
     ids = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     n_links = F.coalesce("links", F.lit(0)) + F.col("copies") - 1
