@@ -1,9 +1,9 @@
 """Groups of near-duplicate embeddings, by spherical k-means cells and blocked cosine products.
 
-Equal vectors become one node. Each node joins its few nearest cells, so that neighbours on two
-sides of a border still meet, and a pair is counted in the first cell that it shares. A large cell
-is cut into tiles, and a task multiplies two of them block by block. It returns link counts and a
-spanning forest, never the pairs themselves.
+Equal vectors become one node, which lives in its nearest cell. The cells are laid end to end and
+cut into tiles, and a task multiplies two tiles block by block. A node skips only the cells whose
+border is too far away for any link to cross, so the result is that of comparing all pairs. Tasks
+return link counts and a spanning forest, never the pairs themselves.
 """
 
 from __future__ import annotations
@@ -18,12 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from starmart.functions import constant
 from starmart.llm.arrays import (
     as_lists,
     from_lists,
     group_minima,
-    group_sums,
+    mix,
+    offsets_of,
     owners,
     ranges,
     smallest_linked,
@@ -38,12 +38,15 @@ MAX_CELLS = 16_384
 SAMPLE_PER_CELL = 32
 MAX_SAMPLE_VALUES = 1 << 24
 KMEANS_STEPS = 10
-# A vector is shuffled once for each tile of its cell. So a cell has at most this many tiles,
+# A vector is shuffled once for each tile within its reach. So there are at most this many tiles,
 FEW_TILES = 8
 # unless they would then hold more numbers than this each.
 MAX_TILE_VALUES = 1 << 22
 
 _PRODUCTS_AT_ONCE = 1 << 22
+# Widens a vector's reach by more than rounding can narrow it, even where centroids coincide.
+_ROUNDING = 1e-5
+_PLACED = "node long, copies long, vector array<double>, cell int"
 
 
 def find_similar_vectors(
@@ -51,13 +54,12 @@ def find_similar_vectors(
     threshold: float = 0.9,
     *,
     cells: int | None = None,
-    probes: int = 6,
     block_vectors: int = 2048,
 ) -> DataFrame:
     """Link rows (``vec_id``, ``embedding``) with a cosine of ``threshold`` or more, in doubles.
 
-    By default there are as many ``cells`` as the square root of the distinct vectors. Every vector
-    is compared in its ``probes`` nearest ones. No link is ever false; more probes miss fewer.
+    By default there are as many ``cells`` as the square root of the distinct vectors. They only
+    save work: no link is false or missed. Vectors that form no clusters are nearly all compared.
 
     The result adds ``n_links`` (other rows linked directly, repeats of the row included),
     ``component_id`` (the smallest id that links lead to; null ids come last) and ``kept`` (whether
@@ -65,8 +67,8 @@ def find_similar_vectors(
     component, links with nothing, and so do vectors of different lengths with each other. Other
     columns are passed on unless they have one of these names, and no rows give no rows.
     """
-    if not 0 < threshold <= 1 or probes < 1:
-        raise ValueError("threshold must be above 0 and at most 1, and probes at least 1")
+    if not 0 < threshold <= 1:
+        raise ValueError("threshold must be above 0 and at most 1")
     spark = embeddings.sparkSession
     ship_package(spark)
     vector = _usable(F.col("embedding").cast("array<double>"))
@@ -76,13 +78,11 @@ def find_similar_vectors(
         nodes = equal.agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
         nodes = checkpoint(nodes.withColumn("node", F.monotonically_increasing_id()), "nodes")
         centroids = _centroids(nodes, cells)
-        place = partial(_place, centroids=centroids, probes=probes)
-        placed = nodes.select("node", "copies", "vector").mapInArrow(
-            place, "node long, copies long, vector array<double>, cells array<int>"
-        )
-        pairs = _tile_pairs(checkpoint(placed, "placed"), centroids.shape[1], block_vectors)
+        place = partial(_place, centroids=centroids)
+        placed = nodes.select("node", "copies", "vector").mapInArrow(place, _PLACED)
+        pairs = _tile_pairs(checkpoint(placed, "placed"), centroids, threshold, block_vectors)
         products = pairs.applyInArrow(
-            lambda tiles: _compare(tiles, threshold, block_vectors),
+            lambda tiles: _compare(tiles, centroids, threshold, block_vectors),
             "node long, root long, links long",
         )
         by_vector = keep(_groups(nodes, checkpoint(products, "links")))
@@ -101,18 +101,31 @@ def spherical_kmeans(units: np.ndarray, cells: int) -> np.ndarray:
     centroids = units[:cells].copy()
     for _ in range(KMEANS_STEPS):
         sums = np.zeros_like(centroids)
-        np.add.at(sums, _nearest_cells(units, centroids, 1)[:, 0], units)
+        np.add.at(sums, _nearest_cells(units, centroids), units)
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         np.divide(sums, lengths, out=centroids, where=lengths > 0)
     return centroids
 
 
 def count_tiles(n_vectors: int, width: int, block_vectors: int) -> int:
-    """Into how many tiles a cell of so many vectors is cut."""
+    """Into how many tiles so many vectors are cut."""
     largest = max(MAX_TILE_VALUES // width, block_vectors)
     return max(min(n_vectors // block_vectors + 1, FEW_TILES), n_vectors // largest + 1)
 
 
+def cells_in_reach(
+    units: np.ndarray, homes: np.ndarray, centroids: np.ndarray, threshold: float
+) -> np.ndarray:
+    """For each vector, whose nearest centroid is in ``homes``, the cells that may hold a link.
+
+    All members of another cell lie beyond the plane halfway between the two centroids. A link
+    spans an angle of at most ``acos(threshold)``, so it cannot cross a plane further off than that.
+    """
+    lead = (units * homes).sum(axis=1, keepdims=True) - units @ centroids.T
+    apart = np.sqrt(np.maximum(2 - 2 * homes @ centroids.T, 0))
+    return lead <= math.sqrt(1 - threshold**2) * apart + _ROUNDING
+
+
 def _usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
     return F.when(finite & F.exists(vector, lambda value: value != 0), vector)
@@ -140,64 +153,85 @@ def _units(vectors: pa.Array, width: int | None = None) -> np.ndarray:
     return units / np.linalg.norm(units, axis=1, keepdims=True)
 
 
-def _nearest_cells(units: np.ndarray, centroids: np.ndarray, probes: int) -> np.ndarray:
-    probes, step = min(probes, len(centroids)), _PRODUCTS_AT_ONCE // len(centroids)
-    nearest = np.empty((len(units), probes), np.int32)
+def _nearest_cells(units: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    nearest, step = np.empty(len(units), np.int32), _PRODUCTS_AT_ONCE // len(centroids)
     for start in range(0, len(units), step):
-        cosines = units[start : start + step] @ centroids.T
-        nearest[start : start + step] = np.argpartition(cosines, -probes, axis=1)[:, -probes:]
+        nearest[start : start + step] = (units[start : start + step] @ centroids.T).argmax(axis=1)
     return nearest
 
 
-def _place(
-    batches: Iterator[pa.RecordBatch], centroids: np.ndarray, probes: int
-) -> Iterator[pa.RecordBatch]:
+def _place(batches: Iterator[pa.RecordBatch], centroids: np.ndarray) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        cells = _nearest_cells(_units(batch["vector"], centroids.shape[1]), centroids, probes)
-        yield batch.append_column("cells", as_lists(cells.ravel(), np.full(*cells.shape)))
-
-
-def _tile_pairs(placed: DataFrame, width: int, block_vectors: int) -> GroupedData:
-    """The nodes grouped by cell and pair of tiles, each with its own ``tile``."""
-    entries = placed.withColumn("cell", F.explode("cells"))
-    sizes = dict(entries.groupBy("cell").count().collect())
-    cells = range(max(sizes, default=0) + 1)
-    tiles = [count_tiles(sizes.get(cell, 0), width, block_vectors) for cell in cells]
-    n_tiles = constant(tiles, "array<bigint>")[F.col("cell")]
-    seated = entries.withColumn("tile", F.pmod(F.xxhash64("node"), n_tiles))
-    paired = seated.withColumn("other", F.explode(F.sequence(F.lit(0), n_tiles - 1)))
+        cells = _nearest_cells(_units(batch["vector"], centroids.shape[1]), centroids)
+        yield batch.append_column("cell", pa.array(cells))
+
+
+def _tile_pairs(
+    placed: DataFrame, centroids: np.ndarray, threshold: float, block_vectors: int
+) -> GroupedData:
+    """The nodes grouped by pair of tiles: their own ``tile``, and one within their reach."""
+    counted = dict(placed.groupBy("cell").count().collect())
+    sizes = np.array([counted.get(cell, 0) for cell in range(len(centroids))])
+    n_tiles = count_tiles(int(sizes.sum()), centroids.shape[1], block_vectors)
+    seat = partial(_seat, centroids=centroids, sizes=sizes, n_tiles=n_tiles, threshold=threshold)
+    seated = placed.mapInArrow(seat, f"{_PLACED}, tile long, others array<long>")
+    paired = seated.withColumn("other", F.explode("others")).drop("others")
     ends = {"low": F.least("tile", "other"), "high": F.greatest("tile", "other")}
-    return paired.withColumns(ends).groupBy("cell", "low", "high")
+    return paired.withColumns(ends).groupBy("low", "high")
 
 
-def _compare(tiles: pa.Table, threshold: float, block: int) -> pa.Table:
+def _seat(
+    batches: Iterator[pa.RecordBatch],
+    centroids: np.ndarray,
+    sizes: np.ndarray,
+    n_tiles: int,
+    threshold: float,
+) -> Iterator[pa.RecordBatch]:
+    """Add each node's tile and those in its reach. Small cells share one, large ones span many."""
+    offsets, step = offsets_of(sizes), _PRODUCTS_AT_ONCE // len(centroids)
+    per_tile = offsets[-1] // n_tiles + 1
+    starts = np.arange(n_tiles) * per_tile
+    first_cells = np.searchsorted(offsets[1:], starts, "right")
+    end_cells = np.searchsorted(offsets[:-1], starts + per_tile)
+    for part in (batch[i : i + step] for batch in batches for i in range(0, len(batch), step)):
+        cell, units = part["cell"].to_numpy(), _units(part["vector"], centroids.shape[1])
+        seats = offsets[cell] + mix(part["node"].to_numpy()).view(np.int64) % sizes[cell]
+        near = cells_in_reach(units, centroids[cell], centroids, threshold) & (sizes > 0)
+        others = np.stack([near[:, i:j].any(axis=1) for i, j in zip(first_cells, end_cells)], 1)
+        seated = part.append_column("tile", pa.array(seats // per_tile))
+        yield seated.append_column("others", as_lists(np.nonzero(others)[1], others.sum(axis=1)))
+
+
+def _compare(tiles: pa.Table, centroids: np.ndarray, threshold: float, block: int) -> pa.Table:
     """For each linked node of two tiles: how many rows it is linked with, and a node it reaches."""
-    cell, low, high = (tiles[name][0].as_py() for name in ("cell", "low", "high"))
+    tiles = tiles.sort_by([("cell", "ascending"), ("node", "ascending")])
+    low, high = (tiles[name][0].as_py() for name in ("low", "high"))
     nodes, copies, tile = (tiles[name].to_numpy() for name in ("node", "copies", "tile"))
-    units, (_, widths) = _units(tiles["vector"]), from_lists(tiles["vector"])
-    cells = from_lists(tiles["cells"])[0].reshape(len(tiles), -1).T
+    units, (_, widths) = _units(tiles["vector"], centroids.shape[1]), from_lists(tiles["vector"])
+    cell = tiles["cell"].to_numpy()
     left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
 
-    def linked_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def links_between(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The rows and the columns that have a link, and which of them are linked."""
+        same_block, targets = rows[0] == columns[0], centroids[np.unique(cell[rows])]
+        near = cells_in_reach(units[columns], centroids[cell[columns]], targets, threshold)
+        columns = columns[near.any(axis=1)]
         linked = units[rows] @ units[columns].T >= threshold
-        if rows[0] == columns[0]:
-            linked = np.triu(linked, 1)
+        if same_block:
+            linked &= rows[:, None] < columns
         in_row, in_column = linked.any(axis=1), linked.any(axis=0)
         rows, columns, linked = rows[in_row], columns[in_column], linked[in_row][:, in_column]
-        linked &= widths[rows, None] == widths[columns]
-        for ours in np.where(cells[:, rows] < cell, cells[:, rows], -1):
-            for theirs in cells[:, columns]:
-                linked &= ours[:, None] != theirs
-        first, second = np.nonzero(linked)
-        return rows[first], columns[second]
+        return rows, columns, linked & (widths[rows, None] == widths[columns])
 
     links, reached = np.zeros(len(nodes), np.int64), np.arange(len(nodes))
-    for row, column in product(range(0, len(left), block), range(0, len(right), block)):
-        if low < high or row <= column:
-            first, second = linked_pairs(left[row : row + block], right[column : column + block])
-            links += group_sums(first, copies[second], len(nodes))
-            links += group_sums(second, copies[first], len(nodes))
-            reached = smallest_linked(reached[first], reached[second], len(nodes))[reached]
+    for i, j in product(range(0, len(left), block), range(0, len(right), block)):
+        if low < high or i <= j:
+            rows, columns, linked = links_between(left[i : i + block], right[j : j + block])
+            links[rows] += np.einsum("ij,j->i", linked, copies[columns])
+            links[columns] += np.einsum("ij,i->j", linked, copies[rows])
+            ours, theirs = reached[rows], reached[columns]
+            first, second = np.nonzero(linked & (ours[:, None] != theirs))
+            reached = smallest_linked(ours[first], theirs[second], len(nodes))[reached]
     roots = group_minima(reached, nodes, len(nodes))[reached]
     return pa.table({"node": nodes, "root": roots, "links": links}).filter(links > 0)
 

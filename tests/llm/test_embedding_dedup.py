@@ -6,7 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starmart.llm.embedding_dedup import count_tiles, find_similar_vectors, spherical_kmeans
+from starmart.llm.embedding_dedup import (
+    cells_in_reach,
+    count_tiles,
+    find_similar_vectors,
+    spherical_kmeans,
+)
 from tests.llm.corpora import bag
 
 
@@ -33,13 +38,13 @@ def outcome(groups):
 
 
 @pytest.mark.parametrize("block", [70, 9], ids=["tiles of one block", "tiles of several"])
-def test_with_every_cell_probed_each_link_counts_exactly_once(spark, like_a_cluster, block):
+def test_each_link_counts_exactly_once(spark, like_a_cluster, block):
     chance = np.random.default_rng(6)
     spread = chance.normal(size=(200, 6))
     crowd = spread[0] + chance.normal(scale=0.2, size=(100, 6))
     vectors = chance.permutation(np.concatenate([spread, crowd, spread[[1] * 150], 3 * spread[:5]]))
     rows = vectors_frame(spark, vectors)
-    groups = find_similar_vectors(rows, cells=3, probes=3, block_vectors=block)
+    groups = find_similar_vectors(rows, cells=3, block_vectors=block)
     assert outcome(groups) == bag(brute_force(vectors))
 
 
@@ -59,7 +64,35 @@ def test_recall_is_high_even_for_pairs_barely_above_the_threshold(spark):
     found = np.array([row[1] for row in sorted(outcome(groups))])
     expected = np.array([row[1] for row in brute_force(vectors)])
     assert (found <= expected).all()
-    assert found.sum() / expected.sum() >= 0.98
+    assert found.sum() == expected.sum()
+
+
+def test_a_crowd_of_near_copies_keeps_all_its_links(spark):
+    chance = np.random.default_rng(9)
+    spread = chance.normal(size=(34_000, 64))
+    crowd = spread[0] + chance.normal(scale=0.1, size=(17_000, 64))
+    vectors = chance.permutation(np.concatenate([spread, crowd]))
+    units = unit(vectors)
+    expected = [(part @ units.T >= 0.9).sum(axis=1) - 1 for part in np.array_split(units, 1000)]
+    found = [row[1] for row in sorted(outcome(find_similar_vectors(vectors_frame(spark, vectors))))]
+    np.testing.assert_array_equal(found, np.concatenate(expected))
+
+
+def test_no_link_is_lost_where_most_cells_are_skipped(spark):
+    vectors = np.random.default_rng(10).normal(size=(3000, 4))
+    groups = find_similar_vectors(vectors_frame(spark, vectors), cells=300, block_vectors=16)
+    assert outcome(groups) == bag(brute_force(vectors))
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.9, 0.99])
+def test_only_cells_without_a_link_are_out_of_reach(threshold):
+    units = unit(np.random.default_rng(11).normal(size=(2000, 3)))
+    centroids = spherical_kmeans(units, 40)
+    cells = (units @ centroids.T).argmax(axis=1)
+    near = cells_in_reach(units, centroids[cells], centroids, threshold)
+    first, second = np.nonzero(units @ units.T >= threshold)
+    assert near[first, cells[second]].all()
+    assert not near.all()
 
 
 def test_unusable_vectors_link_with_nothing(spark):
