@@ -15,7 +15,7 @@ recognizer" (1987).
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -32,10 +32,12 @@ from starmart.llm.ngram_tables import (
     count_rows,
     distinct_rows,
     find_rows,
+    in_shards,
     look_up_keys,
     read_answers,
     send_from,
     send_to_shards,
+    store_rows,
     tokenize,
 )
 from starmart.llm.parcels import (
@@ -56,7 +58,6 @@ from starmart.llm.tasks import (
     checkpoint,
     keyed_texts,
     passing_table,
-    store,
     with_results,
 )
 from starmart.operators.columns import union_all
@@ -91,7 +92,7 @@ class Level:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A model's folder and summary. Its tables are ``words``, ``counts_N`` and ``backoffs_N``."""
+    """A model's folder and summary. The n-grams of each length are the table ``ngrams_N``."""
 
     location: str
     shards: int
@@ -123,19 +124,20 @@ class KatzModel:
         freed = math.sumprod(spectrum, good_turing_losses(spectrum))
         return freed or UNIT, (self.n_tokens + (not freed)) * UNIT
 
-    def table(self, spark: SparkSession, name: str) -> DataFrame:
-        return spark.read.schema(PARCELS).parquet(f"{self.location}/{name}")
+    def schema(self, n: int) -> str:
+        """The ids of an n-gram's words and its ``count``. A single word also has its ``hash``.
 
-    def look_up(
-        self,
-        askers: DataFrame,
-        n_askers: int,
-        keys: Callable[[Columns], Columns],
-        names: Sequence[str],
-        n_values: int,
-    ) -> DataFrame:
-        tables = [self.table(askers.sparkSession, name) for name in names]
-        return look_up_keys(askers, n_askers, keys, tables, self.shards, n_values)
+        A possible context adds its ``spare`` count, 0 or 1, and the log10 ``backoff`` weight.
+        """
+        keys = ["hash long"] * (n == 1) + [f"word_{i + 1} long" for i in range(n)]
+        as_context = ["spare long", "backoff float"] * (n < self.order)
+        return ", ".join([*keys, "count long", *as_context])
+
+    def folder(self, n: int) -> str:
+        return f"{self.location}/ngrams_{n}"
+
+    def table(self, spark: SparkSession, n: int) -> DataFrame:
+        return spark.read.schema(self.schema(n)).parquet(self.folder(n))
 
 
 class _Entries(NamedTuple):
@@ -188,19 +190,34 @@ def train_katz(documents: DataFrame, location: str, order: int = 3) -> KatzModel
     # Keys of their own keep repeated rows apart. The blocks are stored before anything reads them.
     texts = keyed_texts(documents.select(F.monotonically_increasing_id().alias("doc_id"), "text"))
     with ExitStack() as scratch:
-        with passing_table(send_from_blocks(texts, tokenize), "tokens") as hashed:
-            shards = shards_for(spark, estimated_bytes(hashed), BLOCK_BYTES_PER_SHARD)
-            model = KatzModel(location, shards.size, {})
-            sent = send_from(hashed, shards, _block_words)
-            numbered = meet([sent], partial(_number_words, shards=shards.size))
-            words = store(numbered, f"{location}/words")
-            _store_counts(model, 1, meet([words], _word_counts, _COUNTS))
-            blocks = scratch.enter_context(_encoded(hashed, shards.size, model, ["words"], 1))
-        for n in range(2, order + 1):
-            sent = send_from(blocks, shards, partial(_block_ngrams, n=n))
-            _store_counts(model, n, meet([sent], _add_counts, _COUNTS))
-    for n in range(1, order):
-        _store_backoffs(spark, model, n)
+        # For each length: the counts, then the backoffs. They are removed once stored as rows.
+        tables = {n: [] for n in range(1, order + 1)}
+        lifetimes = {n: scratch.enter_context(ExitStack()) for n in tables}
+
+        def hold(n: int, parcels: DataFrame) -> DataFrame:
+            return lifetimes[n].enter_context(passing_table(parcels, "ngrams"))
+
+        def add_level(n: int, counted: DataFrame) -> None:
+            tables[n].append(hold(n, counted))
+            model.levels[n] = _level(tables[n][0])
+
+        with ExitStack() as counting:
+            with passing_table(send_from_blocks(texts, tokenize), "tokens") as hashed:
+                shards = shards_for(spark, estimated_bytes(hashed), BLOCK_BYTES_PER_SHARD)
+                model = KatzModel(location, shards.size, {})
+                sent = send_from(hashed, shards, _block_words)
+                words = hold(1, meet([sent], partial(_number_words, shards=shards.size)))
+                add_level(1, meet([words], _word_counts, _COUNTS))
+                blocks = counting.enter_context(_encoded(hashed, shards.size, model, words, 1))
+            for n in range(2, order + 1):
+                sent = send_from(blocks, shards, partial(_block_ngrams, n=n))
+                add_level(n, meet([sent], _add_counts, _COUNTS))
+        for n in range(1, order):
+            with _backoffs(model, tables, n) as backoffs:
+                tables[n].append(hold(n, backoffs))
+        for n, (counts, *backoffs) in reversed(tables.items()):
+            store_rows([words if n == 1 else counts, *backoffs], model.schema(n), model.folder(n))
+            lifetimes[n].close()
     write_release(spark, location, 1, asdict(model))
     return model
 
@@ -221,16 +238,18 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
 
 
 def _score_texts(texts: DataFrame, model: KatzModel) -> DataFrame:
+    def table(n: int) -> DataFrame:
+        return in_shards(model.table(texts.sparkSession, n), n, model.shards)
+
     with ExitStack() as scratch:
         with passing_table(send_from_blocks(texts, tokenize), "tokens") as hashed:
             n_blocks = max(hashed.count(), 1)
-            encoded = _encoded(hashed, n_blocks, model, ["words", "backoffs_1"], n_values=4)
+            encoded = _encoded(hashed, n_blocks, model, table(1), n_values=4)
             blocks = scratch.enter_context(encoded)
         answers = []
         for n in range(model.order, 1, -1):
-            names = [f"counts_{n}", *[f"backoffs_{n}"] * (n < model.order)]
-            keys = partial(_distinct_ngrams, n=n)
-            answered = model.look_up(blocks, n_blocks, keys, names, _n_values(model, n))
+            keys, n_values = partial(_distinct_ngrams, n=n), _n_values(model, n)
+            answered = look_up_keys(blocks, n_blocks, keys, [table(n)], model.shards, n_values)
             answers.insert(0, scratch.enter_context(passing_table(answered, "answers")))
         scores = meet([blocks, *answers], partial(_score_block, model=model), _SCORES)
         return checkpoint(scores, "scores")
@@ -267,7 +286,7 @@ def _word_counts(words: pa.Table) -> pa.Table:
 
 @contextmanager
 def _encoded(
-    hashed: DataFrame, n_blocks: int, model: KatzModel, names: Sequence[str], n_values: int
+    hashed: DataFrame, n_blocks: int, model: KatzModel, words: DataFrame, n_values: int
 ) -> Iterator[DataFrame]:
     """The blocks with word ids for their hashes, followed by the words' further values."""
 
@@ -278,7 +297,9 @@ def _encoded(
         block = block._replace(tokens=places[block.tokens], words=ids)
         return parcel(address_of(stored), *block, *(column[firsts] for column in values))
 
-    answers = model.look_up(hashed, n_blocks, lambda block: [_block(block).words], names, n_values)
+    answers = look_up_keys(
+        hashed, n_blocks, lambda block: [_block(block).words], [words], model.shards, n_values
+    )
     with passing_table(meet([hashed, answers], encode), "word_ids") as blocks:
         yield blocks
 
@@ -293,11 +314,10 @@ def _add_counts(sent: pa.Table) -> pa.Table:
     return _counts_parcel(address_of(sent), grams, group_sums(which, counts, len(grams[0])))
 
 
-def _store_counts(model: KatzModel, n: int, counted: DataFrame) -> None:
-    stored = store(counted, f"{model.location}/counts_{n}")
+def _level(stored: DataFrame) -> Level:
     sums = (F.sum(F.col("spectrum")[count]) for count in range(MAX_DISCOUNTED + 3))
     total, *spectrum = (value or 0 for value in stored.agg(F.sum("total"), *sums).first())
-    model.levels[n] = Level(total, spectrum)
+    return Level(total, spectrum)
 
 
 def _counts_parcel(shard: int, grams: Columns, counts: np.ndarray) -> pa.Table:
@@ -306,21 +326,22 @@ def _counts_parcel(shard: int, grams: Columns, counts: np.ndarray) -> pa.Table:
     return counted.append_column("spectrum", pa.array([spectrum]))
 
 
-def _store_backoffs(spark: SparkSession, model: KatzModel, n: int) -> None:
-    """Store the spare count and the backoff weight of each context of ``n`` words."""
-    table, shards = partial(model.table, spark), Route.to(model.shards)
+@contextmanager
+def _backoffs(model: KatzModel, tables: dict[int, list[DataFrame]], n: int) -> Iterator[DataFrame]:
+    """The spare count and the backoff weight of each context of ``n`` words."""
+    shards = Route.to(model.shards)
 
-    def suffix_answers(length: int, names: list[str], n_values: int) -> DataFrame:
-        askers, shorter = table(f"counts_{length}"), [f"{name}_{length - 1}" for name in names]
-        return model.look_up(askers, model.shards, _distinct_suffixes, shorter, n_values)
+    def suffix_answers(length: int, n_values: int) -> DataFrame:
+        askers, shorter = tables[length][0], tables[length - 1]
+        return look_up_keys(askers, shards.size, _distinct_suffixes, shorter, shards.size, n_values)
 
-    continuations = [table(f"counts_{n + 1}"), suffix_answers(n + 1, ["counts"], 1)]
+    continuations = [tables[n + 1][0], suffix_answers(n + 1, 1)]
     masses = meet(continuations, partial(_send_masses, model=model, shards=shards))
     with passing_table(shards.deliver(masses), "masses") as delivered:
-        sources = [table(f"counts_{n}"), delivered]
+        sources = [tables[n][0], delivered]
         if n > 1:
-            sources.append(suffix_answers(n, ["counts", "backoffs"], 2))
-        store(meet(sources, partial(_normalise, model=model)), f"{model.location}/backoffs_{n}")
+            sources.append(suffix_answers(n, 2))
+        yield meet(sources, partial(_normalise, model=model))
 
 
 def _distinct_suffixes(columns: Columns) -> Columns:

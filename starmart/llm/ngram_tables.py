@@ -1,14 +1,16 @@
 """Sharded tables of n-grams, and corpora stored as blocks of word ids.
 
-A table has one parcel per shard, whose columns are the words of its n-grams and then their values.
-An n-gram's shard follows from a hash of all its words, so neither a frequent word nor a frequent
-phrase makes a shard large. Further tables can add values to the same rows in the same order.
+A table's columns are the words of its n-grams and then their values. While it is built, it has one
+parcel per shard, and further tables can add values to the same rows in the same order. A finished
+table is plain Parquet with one row per n-gram. An n-gram's shard follows from a hash of all its
+words, so neither a frequent word nor a frequent phrase makes a shard large.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType, StructType
 
 from starmart.llm.arrays import changes, number_values, offsets_of
 from starmart.llm.parcels import (
@@ -31,13 +34,15 @@ from starmart.llm.parcels import (
     shard_of,
     unpack,
 )
-from starmart.llm.tasks import KEYS
+from starmart.llm.tasks import KEYS, store
 from starmart.llm.texts import Texts
 
 # The hash of the token that ends a text. It is also the context of the next text's first word.
 _BOUNDARY = 0
 _ASKERS_PER_SHARD = 2
 _SCRAMBLE = np.uint64(0xD1342543DE82EF95)
+# Word ids are too many for a dictionary, and only Parquet's second version packs them into bits.
+_COMPACT = {"parquet.writer.version": "v2", "compression": "zstd"}
 
 
 class Block(NamedTuple):
@@ -141,6 +146,37 @@ def send_from(parcels: DataFrame, shards: Route, records: Callable[[Columns], tu
     return shards.deliver(parcels.select("address", "payload").mapInArrow(work, PARCELS))
 
 
+def store_rows(tables: Sequence[DataFrame], schema: str, folder: str) -> None:
+    """Write the tables' columns side by side as plain rows. Parcels hold floats as their bits."""
+    fields = StructType.fromDDL(schema)
+
+    def as_rows(*shard: pa.Table) -> pa.Table:
+        columns = (column for part in shard for column in contents(part))
+        typed = [
+            column.astype(np.uint32).view(np.float32) if field.dataType == FloatType() else column
+            for field, column in zip(fields, columns, strict=True)
+        ]
+        return pa.table(typed, fields.names)
+
+    store(meet(tables, as_rows, schema), folder, **_COMPACT)
+
+
+def in_shards(rows: DataFrame, n_keys: int, shards: int) -> DataFrame:
+    """Plain rows in any order, keys first, as a table for ``look_up_keys`` to use on its own."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            bits = (c.view(pa.uint32()) if c.type == pa.float32() else c for c in batch.columns)
+            columns = [column.to_numpy() for column in bits]
+            homes = _homes(columns[:n_keys], shards)
+            order = dealing_order(homes)
+            for start, end in pairwise([*np.flatnonzero(changes(homes[order])), len(order)]):
+                own = order[start:end]
+                yield from parcel(homes[own[0]], *(column[own] for column in columns)).to_batches()
+
+    return rows.mapInArrow(work, PARCELS)
+
+
 def look_up_keys(
     askers: DataFrame,
     n_askers: int,
@@ -168,13 +204,18 @@ def _answer(requests: pa.Table, *tables: pa.Table, n_values: int, way_back: Rout
     if not len(requests):
         return requests.select(["address", "payload"])
     askers, *keys = gather(requests)
-    stored = [column for table in tables for column in contents(table)]
+    stored = [column for table in tables for column in _whole_shard(table)]
     stored = stored or [np.empty(0, np.int64)] * (len(keys) + n_values)
     rows = find_rows(stored[: len(keys)], keys)
     values = (np.append(column, 0)[rows] for column in stored[len(keys) :][:n_values])
     return way_back.deal(askers, address_of(requests), *values)
 
 
+def _whole_shard(parcels: pa.Table) -> Columns:
+    pieces = (unpack(payload.as_py()) for payload in parcels["payload"])
+    return [np.concatenate(parts) for parts in zip(*pieces)]
+
+
 def read_answers(answers: pa.Table, keys: Columns, shards: int, n_values: int) -> Columns:
     """The values that came back, in the order of the keys that were sent."""
     values = [np.zeros(len(keys[0]), np.int64) for _ in range(n_values)]

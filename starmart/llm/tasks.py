@@ -101,14 +101,14 @@ def map_blocks(
     return rows.mapInArrow(in_blocks, schema)
 
 
-def store(rows: DataFrame, folder: str) -> DataFrame:
+def store(rows: DataFrame, folder: str, **options: str) -> DataFrame:
     """Write a table and read it back. The shuffle files that led to it are freed at once."""
     spark = rows.sparkSession
     before = spark.conf.get(_FREE_SHUFFLES)
     spark.conf.set(_FREE_SHUFFLES, "true")
     try:
         # By default Parquet buffers 100 rows before it looks at their size, and parcels are large.
-        rows.write.option("parquet.page.size.row.check.min", 1).parquet(folder)
+        rows.write.option("parquet.page.size.row.check.min", 1).options(**options).parquet(folder)
     finally:
         spark.conf.set(_FREE_SHUFFLES, before)
     return spark.read.schema(rows.schema).parquet(folder)

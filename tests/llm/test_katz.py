@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 import random
 from collections import Counter, defaultdict
+from dataclasses import replace
 from functools import cache
 
 import pytest
@@ -97,6 +98,27 @@ def test_every_distribution_sums_to_one(spark, tmp_path):
     assert_scores_match(scored.collect(), plain)
 
 
+def test_the_model_is_ordinary_tables_whose_row_order_is_free(spark, tmp_path):
+    texts = ["a b c", "a b d", "c a b c", "b", ""]
+    rows, plain = frame(spark, list(enumerate(texts))), PlainKatz(texts, 3)
+    model = train_katz(rows, str(tmp_path / "model"))
+    tables = {n: spark.read.parquet(f"{model.location}/ngrams_{n}") for n in (1, 2, 3)}
+    for n, table in tables.items():
+        seen = [counts for history, counts in plain.after.items() if len(history) == n - 1]
+        expected = sorted(count for counts in seen for count in counts.values())
+        assert sorted(row["count"] for row in table.collect()) == expected
+
+    a_b = tables[2].where("count = 3").drop("count")
+    after = tables[3].join(a_b, ["word_1", "word_2"]).collect()
+    assert sorted(row["count"] for row in after) == [1, 2]
+    assert 10 ** after[0]["backoff"] == pytest.approx(plain.distribution(("a", "b"))[1], rel=1e-6)
+
+    rewritten = replace(model, location=str(tmp_path / "rewritten"))
+    for n, table in tables.items():
+        table.repartition(3).write.parquet(rewritten.folder(n))
+    assert_scores_match(score_documents(rows, rewritten).collect(), plain)
+
+
 def test_discounts_follow_the_formula_of_katz():
     losses = good_turing_losses([0, 1000, 300, 150, 90, 60, 40, 500])
     assert 1 - losses[1] / UNIT == pytest.approx((0.6 - 0.24) / 0.76, abs=1e-3)
