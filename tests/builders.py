@@ -185,3 +185,19 @@ def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that holds, once the block has ended, the physical plans that ran in it."""
+
+    def executions():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return spark._jsparkSession.sharedState().statusStore().executionsList()
+
+    plans, before = [], executions()
+    newest = -1 if before.isEmpty() else before.last().executionId()
+    yield plans
+    backwards = executions().reverseIterator()
+    while backwards.hasNext() and (execution := backwards.next()).executionId() > newest:
+        plans.append(execution.physicalPlanDescription())
