@@ -10,6 +10,8 @@ from starmart.functions import ColumnOrName
 
 # Less input than this is not worth a task of its own.
 MIN_BYTES_PER_TASK = 512 * 1024
+# A hash table cannot spill, and takes some ten times the size of its rows in Parquet.
+MAX_HASHED_BYTES_PER_TASK = 8 * 1024 * 1024
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -21,6 +23,16 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def joined_by_hash(keys: DataFrame) -> DataFrame:
+    """Let a narrow table that is too large to broadcast be joined without sorting the other side.
+
+    If a task's share of it might not fit in memory, the choice is left to Spark.
+    """
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits = estimated_bytes(keys) <= partitions * MAX_HASHED_BYTES_PER_TASK
+    return keys.hint("shuffle_hash") if fits and not fits_broadcast(keys) else keys
+
+
 def use_all_cores(rows: DataFrame, by: Sequence[ColumnOrName]) -> DataFrame:
     """Before costly per-row work, deal out an input that is too small to give every core a split.
 

@@ -29,7 +29,7 @@ from starmart.model import (
 from starmart.operators.columns import computed_once
 from starmart.operators.lookup import look_up
 from starmart.operators.regions import RegionMatcher
-from starmart.operators.sizing import use_all_cores
+from starmart.operators.sizing import fits_broadcast, joined_by_hash, use_all_cores
 from starmart.operators.validation import storable
 from starmart.quality.members import MemberFeed, calendar_of
 from starmart.session import in_parallel
@@ -102,9 +102,12 @@ def judge_sales(sales: PreparedSales, members: Star, rules: SaleRules) -> DataFr
 
     ``members`` should hold the sales' days already.
     """
-    # Dealt out by month, a small delivery is stored in few files.
-    rows = use_all_cores(sales.rows, ["batch_id", F.substring("order_date", 1, 7)])
-    rows = _with_measures(look_up(rows, _keys_by_text(sales, members, rules), row_id=FEED_ORDER))
+    rows, tables = sales.rows, _keys_by_text(sales, members, rules)
+    if all(map(fits_broadcast, tables.values())):
+        # No join will move the rows. Dealt out by month, a small delivery is stored in few files.
+        rows = use_all_cores(rows, ["batch_id", F.substring("order_date", 1, 7)])
+    tables = {text: joined_by_hash(keys) for text, keys in tables.items()}
+    rows = _with_measures(look_up(rows, tables, row_id=FEED_ORDER))
     names = ", ".join(f"if({failed}, '{name}', NULL)" for name, failed in FAILED_TESTS.items())
     reasons = f"if({' OR '.join(FAILED_TESTS.values())}, concat_ws(',', {names}), NULL)"
     return computed_once(rows, "reasons", F.expr(reasons)).select(

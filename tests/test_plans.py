@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from starmart import cli
 from starmart.model import STAR_TABLES
-from starmart.quality.sales import dry_run
+from starmart.operators import sizing
+from starmart.quality.sales import PreparedSales, SaleRules, dry_run, judge_sales
 from starmart.queries import reports
 from starmart.queries.trial import trial_name, trial_warehouse
 from starmart.sources.tables import read_feeds, read_star, table_path
@@ -62,6 +63,20 @@ def test_a_filter_on_reasons_does_not_parse_the_sales_again(spark):
     assert not SLOW_OPERATORS.search(plan)
 
 
+def test_sales_meet_large_dimensions_without_being_sorted_or_dealt_out_first(
+    spark, like_a_cluster, monkeypatch
+):
+    monkeypatch.setattr(sizing, "MIN_BYTES_PER_TASK", 1)
+    star, feeds = read_star(spark, data_folder(SCALE)), read_feeds(spark, data_folder(SCALE))
+    sales, rules = PreparedSales.scan(feeds.sales), SaleRules(feeds.products, feeds.regions)
+    plan = plan_of(judge_sales(sales, star, rules))
+    assert re.findall(r"(\w+Join) .*LeftOuter", plan) == ["ShuffledHashJoin"] * 4
+    assert "REPARTITION_BY_NUM" not in plan
+
+    monkeypatch.setattr(sizing, "MAX_HASHED_BYTES_PER_TASK", 0)
+    assert "ShuffledHashJoin" not in plan_of(judge_sales(sales, star, rules))
+
+
 def test_the_summary_view_filters_by_region_before_the_facts_are_shuffled(spark):
     # Only the regions and the calendar are small enough to broadcast.
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4500"}):
