@@ -11,13 +11,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import cli
-from starmart.model import STAR_TABLES
+from starmart.model import ORIGIN, STAR_TABLES
 from starmart.operators import sizing
+from starmart.plans.facts import new_sales
 from starmart.quality.sales import PreparedSales, SaleRules, dry_run, judge_sales
 from starmart.queries import reports
 from starmart.queries.trial import trial_name, trial_warehouse
 from starmart.sources.tables import read_feeds, read_star, table_path
-from tests.builders import session_settings
+from tests.builders import rows_of, sale, session_settings, shop_feeds
 from tests.comparison import data_folder
 
 SCALE = "sf0.01"
@@ -77,6 +78,15 @@ def test_sales_meet_large_dimensions_without_being_sorted_or_dealt_out_first(
     assert "ShuffledHashJoin" not in plan_of(judge_sales(sales, star, rules))
 
 
+def test_further_sales_of_a_stored_batch_are_not_shuffled_to_find_repeats(spark, like_a_cluster):
+    sales = shop_feeds(spark, sales=[sale()] * 4).sales
+    earlier = sales.where("line_no <= 2").select(*ORIGIN)
+    further = new_sales(sales.where("line_no > 2"), earlier, more_files=False)
+    assert "Exchange" not in plan_of(further)
+    assert rows_of(further, "line_no") == [(3,), (4,)]
+    assert rows_of(new_sales(sales, earlier, more_files=False)) == rows_of(further)
+
+
 def test_the_summary_view_filters_by_region_before_the_facts_are_shuffled(spark):
     # Only the regions and the calendar are small enough to broadcast.
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4500"}):
