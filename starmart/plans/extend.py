@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.model import BIGINT, CREATED_AT, FACT_SALES, Dimension, Field, Table
 from starmart.operators.lookup import look_up
+from starmart.operators.sizing import joined_by_hash
 from starmart.plans.dimensions import insert_members
 from starmart.quality.integrity import orphan_keys
 from starmart.star import with_net_amount
@@ -45,20 +46,24 @@ def add_dimension(
         declaration = {"source": source.name, "natural_key": list(dimension.natural_key)}
         draft.notes[_ADDED] = {**draft.notes.get(_ADDED, {}), dimension.name: declaration}
         draft.create(dimension)
-        keys = _grow(draft, dimension, source, load_time)
+        keys = joined_by_hash(_grow(draft, dimension, source, load_time))
         facts = draft.read(FACT_SALES).drop(dimension.key)
         draft.add_columns(FACT_SALES, Field(dimension.key, BIGINT))
         draft.replace(FACT_SALES, look_up(facts, {source.key: keys}, row_id=["sale_key"]))
         check_added_keys(draft)
 
 
+def grow_added_dimensions(draft: Draft, load_time: datetime) -> list[DataFrame]:
+    """Store the new members of every added dimension, and pair its source's keys with its own."""
+    return [_grow(draft, *added, load_time) for added in _added_dimensions(draft)]
+
+
 def with_added_keys(
     draft: Draft, facts: DataFrame, row_id: Sequence[str], load_time: datetime
 ) -> DataFrame:
     """Store the new members of every added dimension, and give facts about to be stored its key."""
-    for dimension, source in _added_dimensions(draft):
-        keys = _grow(draft, dimension, source, load_time)
-        facts = look_up(facts, {source.key: keys}, row_id=row_id)
+    for keys in grow_added_dimensions(draft, load_time):
+        facts = look_up(facts, {keys.columns[0]: keys}, row_id=row_id)
     return facts
 
 

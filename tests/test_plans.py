@@ -11,14 +11,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart import cli
-from starmart.model import ORIGIN, STAR_TABLES
+from starmart.model import DIM_CUSTOMER, ORIGIN, STAR_TABLES
 from starmart.operators import sizing
+from starmart.plans.etl import load_feeds
+from starmart.plans.extend import DIM_CITY, add_dimension
 from starmart.plans.facts import new_sales
 from starmart.quality.sales import PreparedSales, SaleRules, dry_run, judge_sales
 from starmart.queries import reports
 from starmart.queries.trial import trial_name, trial_warehouse
 from starmart.sources.tables import read_feeds, read_star, table_path
-from tests.builders import rows_of, sale, session_settings, shop_feeds
+from tests.builders import LOAD_TIME, executed_plans, rows_of, sale, session_settings, shop_feeds
 from tests.comparison import data_folder
 
 SCALE = "sf0.01"
@@ -87,6 +89,19 @@ def test_further_sales_of_a_stored_batch_are_not_shuffled_to_find_repeats(spark,
     assert rows_of(new_sales(sales, earlier, more_files=False)) == rows_of(further)
 
 
+def test_an_added_dimension_costs_no_second_pass_over_the_sales(spark, warehouse, like_a_cluster):
+    add_dimension(warehouse, DIM_CITY, DIM_CUSTOMER, LOAD_TIME)
+    with executed_plans(spark) as plans:
+        load_feeds(warehouse, shop_feeds(spark), LOAD_TIME)
+    assert sum("RLIKE(quantity" in plan for plan in plans) == 1
+
+    homes = warehouse.read(DIM_CUSTOMER).join(warehouse.read(DIM_CITY), ["country", "city"])
+    cities = dict(rows_of(homes, "customer_key", "city_key"))
+    facts = rows_of(warehouse.star().facts, "customer_key", "city_key")
+    assert facts and cities
+    assert facts == [(customer, cities.get(customer)) for customer, _ in facts]
+
+
 def test_the_summary_view_filters_by_region_before_the_facts_are_shuffled(spark):
     # Only the regions and the calendar are small enough to broadcast.
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4500"}):
