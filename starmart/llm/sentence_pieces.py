@@ -14,15 +14,17 @@ import io
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from starmart.llm.arrays import offsets_of
+from starmart.llm.arrays import as_lists, number_values, offsets_of
 from starmart.llm.tasks import block_slices, ship_package, text_or_empty
 from starmart.llm.texts import Texts
 from starmart.llm.tokenizing import WordCache, read_vocabulary
@@ -32,6 +34,9 @@ UNKNOWN_PENALTY = 10.0
 _UNKNOWN_TEXT = " ⁇ "
 _BLOCK_BYTES = 4 << 20
 _REMEMBERED_STEPS = 1 << 18
+# Up to this many words, of at most this many characters, go through their lattices side by side.
+_WORDS_ABREAST, _SHORT_WORD = 1 << 16, 48
+_CODE_POINT_BITS = 21
 # Numbers in a model file: the field of the trainer's settings, that of the model type, and BPE.
 _TRAINER_SPEC, _MODEL_TYPE, _BPE = 2, 3, 2
 
@@ -111,8 +116,9 @@ class Pieces:
         self.fallback_score = min(steps.values())[0] - UNKNOWN_PENALTY
         self._spellings = pa.array(spellings, pa.large_binary())
         self._trie = _build_trie(steps)
+        self._nodes = _number_nodes(self._trie)
         self._spans_words = any(" " in piece.lstrip(" ") for piece in self.scored)
-        self._cache = WordCache(self._encode_words)
+        self._cache = WordCache(self._encode_words, _WORDS_ABREAST)
 
     def stream(self, characters: Iterable[str]) -> Iterator[int]:
         """Yield the ids of the best segmentation as soon as later text cannot change them.
@@ -186,7 +192,96 @@ class Pieces:
         return symbols == ([left, right] if left else [right])
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
-        return pa.array([[*self.stream(word)] for word in words.to_pylist()], pa.list_(pa.int32()))
+        long = pc.utf8_length(words).to_numpy() > _SHORT_WORD
+        streamed = _id_lists([*self.stream(word)] for word in words.filter(long).to_pylist())
+        ids = pa.concat_arrays([self._stream_abreast(words.filter(~long)), streamed])
+        return ids.take(np.where(long, np.cumsum(long) + (~long).sum(), np.cumsum(~long)) - 1)
+
+    def _stream_abreast(self, words: pa.StringArray) -> pa.ListArray:
+        """What :meth:`stream` gives for each of many short words, committed at the word's end."""
+        text = Texts.of(words).data.tobytes().decode()
+        characters = np.frombuffer(text.encode("utf-32-le"), "<i4")
+        bounds = offsets_of(pc.utf8_length(words).to_numpy())
+        # A step is a node of the trie or, numbered after those, a character spelled in bytes.
+        places, code_points = number_values(characters)
+        alphabet = np.array([*map(chr, code_points)], object)
+        spelled = _id_lists([self._byte_ids[byte] for byte in each.encode()] for each in alphabet)
+        pieces = np.concatenate([self._nodes.pieces, alphabet])
+        fallbacks = places + len(self._nodes.pieces)
+        steps, lengths = self._best_steps(characters, bounds, fallbacks, pieces)
+
+        on_path, starts, ends = np.zeros(len(steps), bool), bounds[:-1], bounds[1:]
+        while (unfinished := ends > starts).any():
+            starts, ends = starts[unfinished], ends[unfinished]
+            on_path[ends - 1] = True
+            ends = ends - lengths[ends - 1]
+        ids = pa.concat_arrays([self._nodes.ids, spelled]).take(steps[on_path])
+        return as_lists(ids.values, np.diff(ids.offsets.to_numpy()[offsets_of(on_path)[bounds]]))
+
+    def _best_steps(
+        self, characters: np.ndarray, bounds: np.ndarray, fallbacks: np.ndarray, pieces: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The last step of the best path through each character of the words, and its length.
+
+        An entry of the window stands for all words that have a piece under way from one position.
+        """
+        trie, sizes, window = self._nodes, np.diff(bounds), []
+        scores = np.full(len(characters), -np.inf)
+        steps, lengths = np.zeros((2, len(characters)), np.int64)
+        followed = np.ones(len(characters), bool)
+        followed[bounds[1:] - 1] = False
+        for position in range(sizes.max(initial=0)):
+            here = bounds[:-1][sizes > position] + position
+            root = np.zeros(len(here), np.int64)
+            score, step = (scores[here - 1], steps[here - 1]) if position else (root, root)
+            window.append((1, here, root, score, step))
+            alive = []
+            for length, at, nodes, start_score, before in window:
+                nodes = trie.edges.get_indexer(nodes << _CODE_POINT_BITS | characters[at]) + 1
+                reached = start_score + trie.scores[nodes]
+                better = np.flatnonzero(reached > scores[at])
+                if self._allowed:
+                    which, pairs = number_values(before[better] * len(pieces) + nodes[better])
+                    left, right = (pieces[side] for side in np.divmod(pairs, len(pieces)))
+                    better = better[np.fromiter(map(self._allowed, left, right), bool)[which]]
+                ends = at[better]
+                scores[ends], steps[ends], lengths[ends] = reached[better], nodes[better], length
+                if len(on := np.flatnonzero(trie.continues[nodes] & followed[at])):
+                    alive.append((length + 1, at[on] + 1, nodes[on], start_score[on], before[on]))
+            fallback = score + self.fallback_score
+            better = fallback > scores[here]
+            ends, window = here[better], alive
+            scores[ends], steps[ends], lengths[ends] = fallback[better], fallbacks[ends], 1
+        return steps, lengths
+
+
+class _Nodes(NamedTuple):
+    """A trie as arrays. Edge ``i`` leads to node ``i + 1``; 0 is the root, and also a dead end."""
+
+    edges: pd.Index
+    continues: np.ndarray
+    scores: np.ndarray
+    ids: pa.ListArray
+    pieces: np.ndarray
+
+
+def _number_nodes(trie: dict) -> _Nodes:
+    nodes, edges = [[trie, 0.0, (), ""]], []
+    for number, (branches, *_) in enumerate(nodes):
+        edges += [number << _CODE_POINT_BITS | ord(character) for character in branches]
+        nodes += branches.values()
+    longer, scores, ids, pieces = zip(*nodes)
+    return _Nodes(
+        pd.Index(edges, np.int64),
+        np.array([False, *map(bool, longer[1:])]),
+        np.where([*map(bool, ids)], scores, -np.inf),
+        _id_lists(ids),
+        np.array(pieces, object),
+    )
+
+
+def _id_lists(lists: Iterable[Iterable[int]]) -> pa.ListArray:
+    return pa.array([*lists], pa.list_(pa.int32()))
 
 
 def _build_trie(scored: dict[str, tuple[float, int]]) -> dict:

@@ -28,8 +28,10 @@ def read_vocabulary(path: str | None, default_name: str) -> bytes:
 class WordCache:
     """Encodes texts word by word, and remembers the most recently used words."""
 
-    def __init__(self, encode_words: Callable[[pa.StringArray], pa.ListArray]):
-        self._encode_words = encode_words
+    def __init__(
+        self, encode_words: Callable[[pa.StringArray], pa.ListArray], at_once: int = _WORDS_AT_ONCE
+    ):
+        self._encode_words, self._at_once = encode_words, at_once
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.int32()))
 
@@ -49,8 +51,8 @@ class WordCache:
         places[asked_as[asked_as >= 0]] = np.flatnonzero(asked_as >= 0)
         new = words.filter(places < 0).cast(pa.string())
         places[places < 0] = len(self._words) + np.arange(len(new))
-        starts = range(0, len(new), _WORDS_AT_ONCE)
-        encoded = [self._encode_words(new.slice(start, _WORDS_AT_ONCE)) for start in starts]
+        starts = range(0, len(new), self._at_once)
+        encoded = [self._encode_words(new.slice(start, self._at_once)) for start in starts]
         ids = pa.concat_arrays([self._ids, *encoded]).take(places)
 
         unused = np.flatnonzero(asked_as < 0)

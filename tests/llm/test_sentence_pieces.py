@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from starmart.llm.sentence_pieces import decode_pieces, encode_pieces, load_pieces
+from starmart.llm.sentence_pieces import Pieces, decode_pieces, encode_pieces, load_pieces
 from starmart.llm.tokenizing import read_vocabulary
 from tests.llm.corpora import bag
 
@@ -63,6 +63,16 @@ def test_a_bpe_model_gives_the_ids_of_merging(proto, texts):
     assert load_pieces(proto).encode(pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize("model", ["proto", "unigram"])
+def test_only_long_words_are_walked_one_by_one(request, monkeypatch, model):
+    pieces, walked, long_word = Pieces(request.getfixturevalue(model)), [], "nation" * 30
+    texts = [f"the {long_word} ring", "é語😀 a\0b ▁  =====", "unheardofwordsruntogether x"]
+    stream = pieces.stream
+    monkeypatch.setattr(pieces, "stream", lambda word: walked.append(word) or stream(word))
+    assert pieces.encode(pa.array(texts)).to_pylist() == [[*stream(f" {text}")] for text in texts]
+    assert walked == [f" {long_word}"]
+
+
 def test_ids_are_committed_while_an_endless_word_is_read(proto):
     word = "internationalisation"
     first = list(islice(load_pieces(proto).stream(chain(" ", cycle(word))), 50))
