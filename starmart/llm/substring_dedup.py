@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 from starmart.llm.arrays import group_minima, number_values, offsets_of, owners, ranges
 from starmart.llm.parcels import Questions, ask_corpus, shards_for
 from starmart.llm.spans import SPANS, covered, flatten_spans, merge_windows
-from starmart.llm.tasks import block_slices, checkpoint, keyed_texts, text_bytes, with_results
+from starmart.llm.tasks import (
+    PART_BYTES,
+    block_slices,
+    checkpoint,
+    keyed_texts,
+    release_freed_memory,
+    text_bytes,
+    with_results,
+)
 from starmart.llm.texts import Texts
 
 TEXT_BYTES_PER_SHARD = 6 << 20
@@ -66,17 +74,27 @@ def rolling_hashes(tokens: np.ndarray, window: int, base: int) -> np.ndarray:
 
 
 def _earliest_windows(block: pa.RecordBatch, window: int) -> Questions:
-    texts = Texts.of(block["text"])
-    words = texts.words()
-    tokens = texts.hashes(words.starts, words.ends)
-    rows, starts = _window_places(words.per_text, window)
-    places = offsets_of(words.per_text)[rows] + starts
-    which, keys = number_values(rolling_hashes(tokens, window, _KEY_BASE)[places])
-    homes = np.empty(len(keys), np.uint64)
-    homes[which] = rolling_hashes(tokens, window, _SHARD_BASE)[places]
+    n_words, keys, homes = _window_hashes(block["text"], window)
+    which, keys = number_values(keys)
+    homes[which] = homes.copy()
+    rows, starts = _window_places(n_words, window)
     ids = block["doc_key"].to_numpy()[rows]
     first_ids, first_starts, later = _earliest(which, len(keys), ids, starts)
-    return Questions([keys, first_ids, first_starts], homes, [words.per_text, which, later])
+    return Questions([keys, first_ids, first_starts], homes[: len(keys)], [n_words, which, later])
+
+
+def _window_hashes(column: pa.Array, window: int) -> list[np.ndarray]:
+    """The number of words of each text, and both hashes of each window."""
+    parts = []
+    for part in block_slices(column, PART_BYTES):
+        texts = Texts.of(column[part])
+        words = texts.words()
+        tokens = texts.hashes(words.starts, words.ends)
+        rows, starts = _window_places(words.per_text, window)
+        places = offsets_of(words.per_text)[rows] + starts
+        hashes = (rolling_hashes(tokens, window, base)[places] for base in (_KEY_BASE, _SHARD_BASE))
+        parts.append((words.per_text, *hashes))
+    return [np.concatenate(values) for values in zip(*parts)]
 
 
 def _starts_earlier(keys: np.ndarray, ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -114,7 +132,7 @@ def _earliest(
 
 def _cut_words(column: pa.Array, spans: pa.Array) -> pa.Array:
     parts = []
-    for block in block_slices(column):
+    for block in block_slices(column, PART_BYTES):
         texts = Texts.of(column[block])
         words = texts.words()
         rows, starts, ends = flatten_spans(spans[block])
@@ -122,4 +140,5 @@ def _cut_words(column: pa.Array, spans: pa.Array) -> pa.Array:
         next_word = np.append(words.starts, len(texts.data))[before + ends]
         until = np.minimum(next_word, texts.offsets[rows + 1])
         parts.append(texts.without(words.starts[before + starts], until).to_arrow())
+    release_freed_memory()
     return pa.concat_arrays(parts).cast(pa.string())

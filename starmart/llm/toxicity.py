@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import as_lists, changes, from_lists, mix, number_values, owners
-from starmart.llm.tasks import block_slices, map_blocks, passing_table, ship_package, text_or_empty
+from starmart.llm.tasks import (
+    PART_BYTES,
+    block_slices,
+    map_blocks,
+    passing_table,
+    release_freed_memory,
+    ship_package,
+    text_or_empty,
+)
 from starmart.llm.texts import LOW_BYTES, Texts, eight_bytes_at
 from starmart.storage.folders import read_latest_release, write_release
 
@@ -243,10 +251,12 @@ def _scores(documents: DataFrame, model: SeverityModel) -> Column:
     ship_package(documents.sparkSession)
 
     def score(column: pa.Array) -> pa.Array:
-        matrices = (_marker_matrix(column[part], model.markers)[0] for part in block_slices(column))
+        parts = block_slices(column, PART_BYTES)
+        matrices = (_marker_matrix(column[part], model.markers)[0] for part in parts)
         scores = np.concatenate([matrix.times(np.array(model.weights)) for matrix in matrices])
         above = _sigmoid(scores[:, None] - np.array([*model.thresholds, np.inf]))
         fields = [above.sum(axis=1), above[:, 0], (above >= 0.5).sum(axis=1, dtype=np.int32)]
+        release_freed_memory()
         return pa.StructArray.from_arrays(fields, ["severity", "p_toxic", "grade"])
 
     return F.arrow_udf(score, _SCORES)(text_or_empty())
