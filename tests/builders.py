@@ -200,4 +200,5 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
     yield plans
     backwards = executions().reverseIterator()
     while backwards.hasNext() and (execution := backwards.next()).executionId() > newest:
-        plans.append(execution.physicalPlanDescription())
+        if plan := execution.physicalPlanDescription():
+            plans.append(plan)

@@ -16,6 +16,7 @@ from starmart.operators import sizing
 from starmart.plans.etl import load_feeds
 from starmart.plans.extend import DIM_CITY, add_dimension
 from starmart.plans.facts import new_sales
+from starmart.plans.schema import create_warehouse
 from starmart.quality.sales import PreparedSales, SaleRules, dry_run, judge_sales
 from starmart.queries import reports
 from starmart.queries.trial import trial_name, trial_warehouse
@@ -89,11 +90,16 @@ def test_further_sales_of_a_stored_batch_are_not_shuffled_to_find_repeats(spark,
     assert rows_of(new_sales(sales, earlier, more_files=False)) == rows_of(further)
 
 
-def test_an_added_dimension_costs_no_second_pass_over_the_sales(spark, warehouse, like_a_cluster):
+def test_an_added_dimension_costs_no_second_pass_over_the_sales(
+    spark, warehouse, like_a_cluster, tmp_path
+):
+    def passes(target) -> int:
+        with executed_plans(spark) as plans:
+            load_feeds(target, shop_feeds(spark), LOAD_TIME)
+        return sum("RLIKE(quantity" in plan for plan in plans)
+
     add_dimension(warehouse, DIM_CITY, DIM_CUSTOMER, LOAD_TIME)
-    with executed_plans(spark) as plans:
-        load_feeds(warehouse, shop_feeds(spark), LOAD_TIME)
-    assert sum("RLIKE(quantity" in plan for plan in plans) == 1
+    assert passes(warehouse) == passes(create_warehouse(spark, None, str(tmp_path / "plain"))) > 0
 
     homes = warehouse.read(DIM_CUSTOMER).join(warehouse.read(DIM_CITY), ["country", "city"])
     cities = dict(rows_of(homes, "customer_key", "city_key"))
