@@ -32,9 +32,9 @@ from starmart.llm.ngram_tables import (
     count_rows,
     distinct_rows,
     find_rows,
-    in_shards,
     look_up_keys,
     read_answers,
+    read_shards,
     send_from,
     send_to_shards,
     store_rows,
@@ -232,24 +232,25 @@ def score_documents(documents: DataFrame, model: KatzModel) -> DataFrame:
     """
     texts, turn = keyed_texts(documents), F.pmod(F.xxhash64(*KEYS), F.lit(SCORING_TURNS))
     parts = (texts.where(turn == number) for number in range(SCORING_TURNS))
-    scores = union_all(_score_texts(part, model) for part in parts)
+    tables = {
+        n: read_shards(documents.sparkSession, model.folder(n), model.schema(n), n, model.shards)
+        for n in model.levels
+    }
+    scores = union_all(_score_texts(part, model, tables) for part in parts)
     perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
     return with_results(documents, scores.dropDuplicates(KEYS).withColumn("perplexity", perplexity))
 
 
-def _score_texts(texts: DataFrame, model: KatzModel) -> DataFrame:
-    def table(n: int) -> DataFrame:
-        return in_shards(model.table(texts.sparkSession, n), n, model.shards)
-
+def _score_texts(texts: DataFrame, model: KatzModel, tables: dict[int, DataFrame]) -> DataFrame:
     with ExitStack() as scratch:
         with passing_table(send_from_blocks(texts, tokenize), "tokens") as hashed:
             n_blocks = max(hashed.count(), 1)
-            encoded = _encoded(hashed, n_blocks, model, table(1), n_values=4)
+            encoded = _encoded(hashed, n_blocks, model, tables[1], n_values=4)
             blocks = scratch.enter_context(encoded)
         answers = []
         for n in range(model.order, 1, -1):
             keys, n_values = partial(_distinct_ngrams, n=n), _n_values(model, n)
-            answered = look_up_keys(blocks, n_blocks, keys, [table(n)], model.shards, n_values)
+            answered = look_up_keys(blocks, n_blocks, keys, [tables[n]], model.shards, n_values)
             answers.insert(0, scratch.enter_context(passing_table(answered, "answers")))
         scores = meet([blocks, *answers], partial(_score_block, model=model), _SCORES)
         return checkpoint(scores, "scores")

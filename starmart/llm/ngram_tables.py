@@ -16,8 +16,10 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import FloatType, StructType
 
 from starmart.llm.arrays import changes, number_values, offsets_of
@@ -34,15 +36,29 @@ from starmart.llm.parcels import (
     shard_of,
     unpack,
 )
-from starmart.llm.tasks import KEYS, store
+from starmart.llm.tasks import KEYS, freeze_imports, ship_package, store
 from starmart.llm.texts import Texts
 
+# A table's file up to this size is handed to a task in one piece.
+MAX_WHOLE_FILE_BYTES = 32 << 20
+
 # The hash of the token that ends a text. It is also the context of the next text's first word.
 _BOUNDARY = 0
 _ASKERS_PER_SHARD = 2
 _SCRAMBLE = np.uint64(0xD1342543DE82EF95)
+_ROWS_PER_BATCH = 1 << 17
 # Word ids are too many for a dictionary, and only Parquet's second version packs them into bits.
-_COMPACT = {"parquet.writer.version": "v2", "compression": "zstd"}
+# Every file has ids from the whole range, so statistics would rule none out.
+_COMPACT = {
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary": "false",
+    "parquet.enable.dictionary#backoff": "true",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "maxRecordsPerFile": "1000000",
+}
 
 
 class Block(NamedTuple):
@@ -131,13 +147,21 @@ def _bits(values: np.ndarray) -> int:
 
 
 def send_to_shards(shards: Route, sender: int, keys: Columns, *values: np.ndarray) -> pa.Table:
-    return shards.deal(_homes(keys, shards.size), sender, *keys, *values)
+    return shards.deal(_homes(keys, shards.size), sender, *map(_narrow, (*keys, *values)))
+
+
+def _narrow(column: np.ndarray) -> np.ndarray:
+    """In the smallest type that holds the values, so that picking among them stays in the cache."""
+    if column.min(initial=0) < 0:
+        return column
+    return column.astype(np.min_scalar_type(column.max(initial=0)))
 
 
 def send_from(parcels: DataFrame, shards: Route, records: Callable[[Columns], tuple]) -> DataFrame:
     """From each stored block or shard, send the keys and values that ``records`` returns."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        freeze_imports()
         for batch in batches:
             for address, payload in zip(batch["address"], batch["payload"]):
                 found = records(unpack(payload.as_py()))
@@ -161,20 +185,41 @@ def store_rows(tables: Sequence[DataFrame], schema: str, folder: str) -> None:
     store(meet(tables, as_rows, schema), folder, **_COMPACT)
 
 
-def in_shards(rows: DataFrame, n_keys: int, shards: int) -> DataFrame:
-    """Plain rows in any order, keys first, as a table for ``look_up_keys`` to use on its own."""
+def read_shards(
+    spark: SparkSession, folder: str, schema: str, n_keys: int, shards: int
+) -> DataFrame:
+    """Plain rows in any order, keys first, as a table for ``look_up_keys`` to use on its own.
+
+    Spark converts rows for Python one by one, which costs more than the lookups in them. Tasks
+    therefore decode whole files, unless the table was rewritten into large files or partitions.
+    """
+    ship_package(spark)
+    fields = to_arrow_schema(StructType.fromDDL(schema))
 
-    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def from_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bits = (c.view(pa.uint32()) if c.type == pa.float32() else c for c in batch.columns)
             columns = [column.to_numpy() for column in bits]
             homes = _homes(columns[:n_keys], shards)
+            if np.count_nonzero(changes(homes)) == 1:
+                yield from parcel(homes[0], *columns).to_batches()
+                continue
             order = dealing_order(homes)
             for start, end in pairwise([*np.flatnonzero(changes(homes[order])), len(order)]):
                 own = order[start:end]
                 yield from parcel(homes[own[0]], *(column[own] for column in columns)).to_batches()
 
-    return rows.mapInArrow(work, PARCELS)
+    def from_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for content in (content for batch in batches for content in batch["content"]):
+            file = pq.ParquetFile(pa.BufferReader(content.as_buffer()))
+            parts = file.iter_batches(_ROWS_PER_BATCH, use_threads=False)
+            yield from from_rows(part.select(fields.names).cast(fields) for part in parts)
+
+    files = spark.read.format("binaryFile").load(folder)
+    partitioned = set(fields.names) & set(files.columns)
+    if partitioned or not files.where(F.col("length") > MAX_WHOLE_FILE_BYTES).isEmpty():
+        return spark.read.schema(schema).parquet(folder).mapInArrow(from_rows, PARCELS)
+    return files.select("content").mapInArrow(from_files, PARCELS)
 
 
 def look_up_keys(
@@ -207,7 +252,7 @@ def _answer(requests: pa.Table, *tables: pa.Table, n_values: int, way_back: Rout
     stored = [column for table in tables for column in _whole_shard(table)]
     stored = stored or [np.empty(0, np.int64)] * (len(keys) + n_values)
     rows = find_rows(stored[: len(keys)], keys)
-    values = (np.append(column, 0)[rows] for column in stored[len(keys) :][:n_values])
+    values = (_narrow(np.append(column, 0))[rows] for column in stored[len(keys) :][:n_values])
     return way_back.deal(askers, address_of(requests), *values)
 
 
@@ -227,7 +272,20 @@ def read_answers(answers: pa.Table, keys: Columns, shards: int, n_values: int) -
 
 def find_rows(stored: Columns, keys: Columns) -> np.ndarray:
     """The row of each key among a shard's distinct keys, or -1."""
-    return pd.Index(_fingerprints(stored)).get_indexer(_fingerprints(keys))
+    present, wanted = _fingerprints(stored), _fingerprints(keys)
+    if not len(present):
+        return np.full(len(wanted), -1)
+    # One array access settles most keys. Only rows that lose their place need the slower index.
+    bits, numbers = len(present).bit_length() + 1, np.arange(len(present), dtype=np.int32)
+    places, asked = ((each * _SCRAMBLE >> 64 - bits).view(np.int64) for each in (present, wanted))
+    row_at = np.full(1 << bits, -1, np.int32)
+    row_at[places] = numbers
+    rows = row_at.take(asked).astype(np.int64)
+    unsettled = np.flatnonzero((present.take(rows) != wanted) & (rows >= 0))
+    hidden = np.flatnonzero(row_at.take(places) != numbers)
+    found = pd.Index(present[hidden]).get_indexer(wanted[unsettled])
+    rows[unsettled] = np.append(hidden, -1)[found]
+    return rows
 
 
 def _fingerprints(keys: Columns) -> np.ndarray:

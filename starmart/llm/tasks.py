@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import ctypes
+import gc
 import io
 import sys
 import zipfile
@@ -99,6 +100,17 @@ def release_freed_memory() -> None:
         trim(0)
 
 
+@lru_cache(maxsize=1)
+def freeze_imports() -> None:
+    """Exempt what a Python worker has loaded so far from garbage collection, once in its life.
+
+    Spark runs a full collection after every task. Walking through the objects of pandas, Arrow and
+    PySpark takes as long as a short task itself.
+    """
+    gc.collect()
+    gc.freeze()
+
+
 def map_blocks(
     rows: DataFrame,
     work: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],

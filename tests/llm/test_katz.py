@@ -6,9 +6,13 @@ from collections import Counter, defaultdict
 from dataclasses import replace
 from functools import cache
 
+import numpy as np
 import pytest
 
+from starmart.llm import ngram_tables
 from starmart.llm.katz import UNIT, KatzModel, good_turing_losses, score_documents, train_katz
+from starmart.llm.parcels import unpack
+from tests.builders import executed_plans
 from tests.llm.corpora import frame, lower_words, odd_corpus
 
 START, END, UNKNOWN = object(), object(), object()
@@ -119,6 +123,39 @@ def test_the_model_is_ordinary_tables_whose_row_order_is_free(spark, tmp_path):
     assert_scores_match(score_documents(rows, rewritten).collect(), plain)
 
 
+def test_only_large_or_partitioned_tables_are_read_row_by_row(spark, tmp_path, monkeypatch):
+    texts = ["a b c", "a b d", "c a b c", "b", ""]
+    rows, plain = frame(spark, list(enumerate(texts))), PlainKatz(texts, 2)
+    model = train_katz(rows, str(tmp_path / "model"), 2)
+    with executed_plans(spark) as plans:
+        assert_scores_match(score_documents(rows, model).collect(), plain)
+    assert plans and not any("word_1" in plan for plan in plans)
+
+    def read(folder):
+        with executed_plans(spark) as plans:
+            parcels = ngram_tables.read_shards(spark, folder, model.schema(2), 2, 3).collect()
+        found = [(shard, *row) for shard, payload in parcels for row in zip(*unpack(payload))]
+        return sorted(found), any("word_1" in plan for plan in plans)
+
+    whole, by_row = read(model.folder(2))
+    assert not by_row
+    assert sorted(row[1:] for row in whole) == sorted(map(tuple, model.table(spark, 2).collect()))
+    model.table(spark, 2).write.partitionBy("count").parquet(str(tmp_path / "partitioned"))
+    assert read(str(tmp_path / "partitioned")) == (whole, True)
+    monkeypatch.setattr(ngram_tables, "MAX_WHOLE_FILE_BYTES", 10)
+    assert read(model.folder(2)) == (whole, True)
+
+
+@pytest.mark.parametrize("size", [0, 1, 5000])
+def test_every_stored_key_is_found_and_no_other(size):
+    chance = np.random.default_rng(size)
+    stored = np.unique(chance.integers(0, 100, (size, 2)), axis=0)
+    keys = np.concatenate([chance.integers(0, 100, (9000, 2)), stored])
+    row_of = {tuple(key): row for row, key in enumerate(stored)}
+    found = ngram_tables.find_rows(list(stored.T), list(keys.T))
+    assert found.tolist() == [row_of.get(tuple(key), -1) for key in keys]
+
+
 def test_discounts_follow_the_formula_of_katz():
     losses = good_turing_losses([0, 1000, 300, 150, 90, 60, 40, 500])
     assert 1 - losses[1] / UNIT == pytest.approx((0.6 - 0.24) / 0.76, abs=1e-3)

@@ -8,7 +8,8 @@ from unittest.mock import Mock
 import numpy as np
 import pyarrow as pa
 
-from starmart.llm import substring_dedup, tasks
+from starmart.llm import ngram_tables, substring_dedup, tasks
+from starmart.llm.parcels import Route
 
 
 def test_windows_are_hashed_in_little_more_memory_than_their_records():
@@ -36,3 +37,13 @@ def test_a_task_returns_its_freed_memory_when_it_ends(monkeypatch):
     task, _ = rows.mapInArrow.call_args.args
     assert list(task([block, block])) == [block, block]
     release.assert_called_once()
+
+
+def test_a_worker_freezes_its_imports_in_its_first_task_only(monkeypatch):
+    rows, collector = Mock(), Mock()
+    monkeypatch.setattr(tasks, "gc", collector)
+    tasks.freeze_imports.cache_clear()
+    ngram_tables.send_from(rows, Route.to(2), Mock())
+    task, _ = rows.select().mapInArrow.call_args.args
+    assert list(task([])) == list(task([])) == []
+    collector.freeze.assert_called_once()
