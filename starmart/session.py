@@ -42,9 +42,10 @@ def in_parallel(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. A failure is raised after every step has ended.
     """
-    in_callers_job_group = inheritable_thread_target(spark)
+    # Each step needs its own copy of the caller's properties, where Spark notes the running query.
+    in_callers_job_group = [inheritable_thread_target(spark)(step) for step in steps]
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        futures = [pool.submit(copy_context().run, in_callers_job_group(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, step) for step in in_callers_job_group]
     return [future.result() for future in futures]
 
 
